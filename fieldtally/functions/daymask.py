@@ -1,0 +1,36 @@
+"""Sets of days within one month, held as the bits of an integer.
+
+Masks merge with ``bit_or``, so counting distinct days takes one map-side combined aggregation
+instead of the two shuffles of ``count_distinct``, and a group's state is eight bytes however many
+rows it has.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def day_bit(day: Column | str) -> Column:
+    """The mask that holds just this date: bit n stands for day n of the month."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth(day))
+
+
+def span_mask(first: Column, last: Column) -> Column:
+    """The mask of an inclusive interval within one month; 0 if it is reversed or incomplete."""
+    return F.when(first <= last, day_bit(last) * 2 - day_bit(first)).otherwise(0)
+
+
+def first_days(count: int) -> int:
+    """The mask of days 1 to ``count``."""
+    return (2 << count) - 2
+
+
+def days_mask(day: Column | str) -> Column:
+    """Aggregate: the mask of a group's dates, which must all lie in one month."""
+    return F.bit_or(day_bit(day))
+
+
+def day_count(mask: Column | str) -> Column:
+    """The number of days in a mask."""
+    return F.bit_count(mask).cast("long")
