@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,9 +27,9 @@ def total(figure: Column | str) -> Column:
     return or_zero(F.sum(figure))
 
 
-def row_total(*figures: Column | str) -> Column:
+def row_total(*names: str) -> Column:
     """The sum across columns, skipping nulls."""
-    return reduce(operator.add, map(or_zero, figures), F.lit(0))
+    return F.expr(" + ".join(f"coalesce({name}, 0)" for name in names) or "0")
 
 
 def whole(figure: Column | str) -> Column:

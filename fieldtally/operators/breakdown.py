@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fieldtally.functions.predicates import present
 
@@ -38,6 +38,10 @@ class Breakdown:
         """The value that each column stands for, by column name."""
         return {f"{self.prefix}_{at}": value for at, value in enumerate(self.values, 1)}
 
-    def columns(self, figure: Callable[[str], Column]) -> list[Column]:
-        """``figure(value)`` for every value, under the column's name."""
-        return [figure(value).alias(name) for name, value in self.labels.items()]
+    def number_of(self, column: str) -> Column:
+        """The number of the value in ``column``; 0 if it is not on the list."""
+        return F.array_position(F.lit(list(self.values)).cast("array<string>"), F.col(column))
+
+    def columns(self, figure: str) -> list[Column]:
+        """A SQL expression once for every value, with the value's number in place of ``{n}``."""
+        return [F.expr(f"{figure.format(n=n)} AS {name}") for n, name in enumerate(self.labels, 1)]

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions.dates import month_of
@@ -18,10 +18,23 @@ from fieldtally.functions.predicates import present
 from fieldtally.operators.effort import BY_EMPLOYEE
 from fieldtally.operators.extracts import in_force
 from fieldtally.operators.relational import distinct_months, merge_figures, union_tables
-from fieldtally.settings import SEEN_TIER, TIERS
+from fieldtally.settings import TIERS
 from fieldtally.workspace import materialize
 
-SEEN = f"tier{SEEN_TIER}_seen"
+COVERAGE_COLUMNS = """
+    tier1_assigned tier1_met tier1_met_pct
+    tier2_assigned tier2_met tier2_met_pct tier2_seen tier2_seen_pct
+    tier3_assigned tier3_met tier3_met_pct
+    tier4_assigned tier4_met tier4_met_pct
+    assigned visited missed coverage_pct
+""".split()
+
+# Each percentage, with the count that is achieved and the count that is assigned.
+_SHARES = {
+    **{f"tier{n}_met_pct": (f"tier{n}_met", f"tier{n}_assigned") for n in TIERS},
+    "tier2_seen_pct": ("tier2_seen", "tier2_assigned"),
+    "coverage_pct": ("visited", "assigned"),
+}
 
 
 def visit_days(visits: DataFrame, keys: Sequence[str] = BY_EMPLOYEE) -> DataFrame:
@@ -48,8 +61,8 @@ def frequency_attainment(days: DataFrame, keys: Sequence[str] = BY_EMPLOYEE) ->
     counts = []
     for tier in TIERS:
         counts.append(F.expr(f"count_if(tier = {tier} AND days >= tier) AS tier{tier}_met"))
-        if tier == SEEN_TIER:
-            counts.append(F.expr(f"count_if(tier = {tier}) AS {SEEN}"))
+        if tier == 2:
+            counts.append(F.expr("count_if(tier = 2) AS tier2_seen"))
     return days.groupBy(*keys).agg(*counts, F.count("*").alias("visited"))
 
 
@@ -78,18 +91,13 @@ def coverage_scorecard(
     if count_doctors_once:
         counts.append(accounts_visited(visits, keys))
 
-    figures: dict[str, Column] = {}
-    for tier in TIERS:
-        assigned = f"tier{tier}_assigned"
-        figures[assigned] = or_zero(assigned)
-        for name in [f"tier{tier}_met", *([SEEN] if tier == SEEN_TIER else [])]:
-            figures[name] = cap(name, assigned)
-            figures[f"{name}_pct"] = or_zero(percent(figures[name], assigned))
-    figures["assigned"] = or_zero("assigned")
-    figures["visited"] = cap("accounts" if count_doctors_once else "visited", "assigned")
-    figures["missed"] = figures["assigned"] - figures["visited"]
-    figures["coverage_pct"] = or_zero(percent(figures["visited"], "assigned"))
-    return merge_figures(keys, *counts).withColumns(figures).select(*keys, *figures)
+    merged = merge_figures(keys, *counts).fillna(0)
+    if count_doctors_once:
+        merged = merged.withColumn("visited", F.col("accounts"))
+    capped = merged.withColumns({count: F.least(count, base) for count, base in _SHARES.values()})
+    shares = {name: or_zero(percent(count, base)) for name, (count, base) in _SHARES.items()}
+    scored = capped.withColumns({**shares, "missed": F.expr("assigned - visited")})
+    return scored.selectExpr(*keys, *COVERAGE_COLUMNS)
 
 
 def coverage_by_month(visits: DataFrame, assignments: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.numbers import or_zero, total
@@ -28,14 +28,9 @@ def credit_days(reports: DataFrame) -> DataFrame:
     A first activity takes the whole day unless a second one halves it. A second activity on its
     own is believed only if the report is stored as a half day.
     """
-    has_first, has_second = present("activity1"), present("activity2")
-    second_counts = has_second & (has_first | (F.col("day_duration") == 0.5))
-    return reports.withColumns(
-        {
-            "days1": F.when(~has_first, 0.0).when(has_second, 0.5).otherwise(1.0),
-            "days2": F.when(second_counts, 0.5).otherwise(0.0),
-        }
-    )
+    first = "CASE WHEN activity1 IS NULL THEN 0D WHEN activity2 IS NULL THEN 1D ELSE 0.5D END"
+    second = "if(activity2 IS NOT NULL AND (activity1 IS NOT NULL OR day_duration = 0.5D), 0.5D, 0D)"
+    return reports.withColumns({"days1": F.expr(first), "days2": F.expr(second)})
 
 
 def split_activities(reports: DataFrame) -> DataFrame:
@@ -55,14 +50,18 @@ def effort_totals(
     Days and calls come from one pass over unsplit reports, so a day shared by two activities cannot
     count its calls twice. It works on a stream as well.
     """
+    credited = credit_days(reports)
     figures = [
         F.count("*").alias("reports"),
-        _days_spent_on(FIELD_WORK).alias("call_days"),
+        F.expr(_days_spent("activity", f"'{FIELD_WORK}'")).alias("call_days"),
         total("doctors_planned").alias("planned_calls"),
         total("doctor_calls").alias("actual_calls"),
-        *(activities.columns(_days_spent_on) if activities else ()),
     ]
-    return credit_days(reports).groupBy(*keys).agg(*figures)
+    if activities:
+        numbers = {f"number{slot}": activities.number_of(f"activity{slot}") for slot in (1, 2)}
+        credited = credited.withColumns(numbers)
+        figures += activities.columns(_days_spent("number", "{n}"))
+    return credited.groupBy(*keys).agg(*figures)
 
 
 def planned_calls(plan: DataFrame) -> DataFrame:
@@ -82,7 +81,6 @@ def calls_with_plan(totals: DataFrame, planned: DataFrame) -> DataFrame:
     )
 
 
-def _days_spent_on(activity: str) -> Column:
-    as_first = F.when(F.col("activity1") == activity, F.col("days1")).otherwise(0.0)
-    as_second = F.when(F.col("activity2") == activity, F.col("days2")).otherwise(0.0)
-    return F.sum(as_first + as_second)
+def _days_spent(slot: str, wanted: str) -> str:
+    """SQL that sums the days of the activities whose ``<slot>1`` or ``<slot>2`` is ``wanted``."""
+    return f"sum(if({slot}1 = {wanted}, days1, 0) + if({slot}2 = {wanted}, days2, 0))"

@@ -92,14 +92,16 @@ def legacy_leave_days(
 
 def leave_detail(counted: DataFrame, types: Breakdown) -> DataFrame:
     """Add a column per leave type that holds the request's days under its own type, else 0."""
-    return counted.select("*", *types.columns(_days_of_type))
+    numbered = counted.withColumn("number", types.number_of("leave_type"))
+    return numbered.select("*", *types.columns("if(number = {n}, days, 0)")).drop("number")
 
 
 def leave_summary(counted: DataFrame, types: Breakdown | None = None) -> DataFrame:
     """Per employee with any request, even one of no days: days by type, and ``leaves`` in all."""
-    by_type = types.columns(lambda name: F.sum(_days_of_type(name))) if types else ()
-    employees = attributable_leave(counted).groupBy("employee_code")
-    return employees.agg(*by_type, F.sum("days").alias("leaves"))
+    by_type = list(types.labels) if types else []
+    requests = attributable_leave(leave_detail(counted, types) if types else counted)
+    sums = requests.groupBy("employee_code").sum(*by_type, "days")
+    return sums.toDF("employee_code", *by_type, "leaves")
 
 
 def leave_by_month(
@@ -112,7 +114,3 @@ def leave_by_month(
     return dates.groupBy("employee_code", month_of("day").alias("month_start")).agg(
         F.count("*").alias("days"), day_count(days_mask("day")).alias("distinct_days")
     )
-
-
-def _days_of_type(leave_type: str) -> Column:
-    return F.when(F.col("leave_type") == leave_type, F.col("days")).otherwise(0)

@@ -36,14 +36,14 @@ def merge_figures(keys: Sequence[str], *tables: DataFrame) -> DataFrame:
     return stacked.groupBy(*keys).max(*figures).toDF(*keys, *figures)
 
 
-def keep_last(rows: DataFrame, keys: Sequence[str], *order_by: str) -> DataFrame:
-    """Per key, the row that comes last in ``order_by``; null counts as a key.
+def keep_last(rows: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
+    """Per key, the row with the largest ``order_by``; null counts as a key.
 
     It is an aggregation rather than a window, so a hot key shrinks before the shuffle.
     """
     others = [name for name in rows.columns if name not in keys]
-    last = F.max_by(F.struct(*others), F.struct(*order_by)).alias("last")
-    return rows.groupBy(*keys).agg(last).select(*keys, "last.*").select(*rows.columns)
+    kept = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), order_by).alias("kept"))
+    return kept.selectExpr(*(name if name in keys else f"kept.{name}" for name in rows.columns))
 
 
 def unpivot_metrics(

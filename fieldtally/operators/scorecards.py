@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.numbers import or_zero, ratio, row_total
-from fieldtally.functions.predicates import present
 from fieldtally.operators.breakdown import Breakdown
+from fieldtally.operators.coverage import COVERAGE_COLUMNS
 from fieldtally.operators.effort import BY_EMPLOYEE
 from fieldtally.operators.extracts import with_role
 from fieldtally.operators.joins import lookup
-from fieldtally.settings import REP, SEEN_TIER, TIERS
+from fieldtally.settings import REP, TIERS
 
 # Published headers, by column.
 _IDENTITY_LABELS = {
@@ -33,25 +33,18 @@ _EFFORT_LABELS = {
     "actual_calls": "Actual DR Calls",
     "call_average": "Doctor Call Avg",
 }
-_TIER_LABELS = {
-    "tier{}_assigned": "{}PC DR Total",
-    "tier{}_met": "{}PC Freq Met",
-    "tier{}_met_pct": "{}PC Freq Cov %",
-}
-_SEEN_LABELS = {"tier{}_seen": "{}PC Cov", "tier{}_seen_pct": "{}PC Cov %"}
-_OVERALL_LABELS = {
+_COVERAGE_LABELS = {
+    **{f"tier{n}_assigned": f"{n}PC DR Total" for n in TIERS},
+    **{f"tier{n}_met": f"{n}PC Freq Met" for n in TIERS},
+    **{f"tier{n}_met_pct": f"{n}PC Freq Cov %" for n in TIERS},
+    "tier2_seen": "2PC Cov",
+    "tier2_seen_pct": "2PC Cov %",
     "assigned": "Total DR Total",
     "visited": "Total DR Visited",
     "missed": "Total DR Missed",
     "coverage_pct": "Total DR Cov %",
 }
 
-COVERAGE_LABELS = {
-    column.format(tier): label.format(tier)
-    for tier in TIERS
-    for column, label in (_TIER_LABELS | (_SEEN_LABELS if tier == SEEN_TIER else {})).items()
-} | _OVERALL_LABELS
-
 
 def role_spine(roster: DataFrame, roles: Sequence[str]) -> DataFrame:
     """Who gets a scorecard: one row per territory of the active roster held in one of the roles."""
@@ -78,11 +71,11 @@ def with_total_days(figures: DataFrame, activities: Breakdown) -> DataFrame:
     ``accounted_days`` is that sum. ``total_days`` is the published figure, which by long-standing
     rule is 0 for someone without an eligible leave request all year, whose ``leaves`` is null.
     """
-    worked = row_total(*activities.labels).cast("double")
-    return figures.withColumn("worked_days", worked).withColumns(
+    worked = figures.withColumn("worked_days", row_total(*activities.labels).cast("double"))
+    return worked.withColumns(
         {
             "accounted_days": row_total("worked_days", "leaves"),
-            "total_days": F.when(present("leaves"), row_total("worked_days", "leaves")).otherwise(0),
+            "total_days": or_zero(F.expr("worked_days + leaves")),
         }
     )
 
@@ -99,5 +92,5 @@ def scorecard_labels(role: str, activities: Breakdown, leave_types: Breakdown) -
 
 
 def _leading_labels(role: str) -> dict[str, str]:
-    coverage = COVERAGE_LABELS if role == REP else {}
+    coverage = {name: _COVERAGE_LABELS[name] for name in COVERAGE_COLUMNS} if role == REP else {}
     return _IDENTITY_LABELS | _EFFORT_LABELS | coverage | {"leaves": "Leaves"}

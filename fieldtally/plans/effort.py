@@ -54,5 +54,5 @@ def total_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     month = Month.load(spark, data_dir, settings)
     staff = month.roster.where(present("employee_code")).select("employee_code").distinct()
     days = ["worked_days", "leaves", "accounted_days", "total_days"]
-    figures = month.figures(with_coverage=False).select("employee_code", *days)
+    figures = month.figures(with_coverage=False, by_leave_type=False).select("employee_code", *days)
     return staff.join(figures, "employee_code", "left").fillna(0, days)

@@ -27,7 +27,7 @@ class Extract:
     columns: str
 
     def rows(self, month: Month) -> DataFrame:
-        return self.source(month).select(*self.columns.split())
+        return self.source(month).selectExpr(*self.columns.split())
 
     def publish(self, month: Month, output_dir: str) -> CsvDataset:
         return write_period_csv(self.rows(month), output_dir, self.title, month.period)

@@ -12,7 +12,7 @@ from fieldtally.operators.breakdown import Breakdown
 from fieldtally.operators.relational import merge_figures
 from fieldtally.settings import DEFAULTS, REP, Settings
 from fieldtally.sources.tables import Tables
-from fieldtally.workspace import materialize
+from fieldtally.workspace import materialize, run_together
 
 
 class Month:
@@ -31,6 +31,10 @@ class Month:
     def load(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Month:
         return cls(Tables(spark, data_dir), settings)
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.tables["roster"].sparkSession
+
     @cached_property
     def roster(self) -> DataFrame:
         return extracts.active_roster(self.tables["roster"], self.period.end, self.companies)
@@ -141,17 +145,21 @@ class Month:
         """Effort and coverage per employee: the part of a scorecard that teams are judged on."""
         return merge_figures(effort.BY_EMPLOYEE, self.effort(), self.coverage)
 
-    def figures(self, with_coverage: bool, leave_types: Breakdown | None = None) -> DataFrame:
+    def figures(self, with_coverage: bool, by_leave_type: bool) -> DataFrame:
         """Effort, days by activity, leave and total days per employee."""
-        parts = [self.effort(self.activities), leave.leave_summary(self.leave_days, leave_types)]
+        # Two of the parts first run a small job to learn their columns, so they start together.
+        parts = [
+            lambda: self.effort(self.activities),
+            lambda: leave.leave_summary(self.leave_days, self.leave_types if by_leave_type else None),
+        ]
         if with_coverage:
-            parts.append(self.coverage)
-        merged = merge_figures(effort.BY_EMPLOYEE, *parts)
+            parts.append(lambda: self.coverage)
+        merged = merge_figures(effort.BY_EMPLOYEE, *run_together(self.spark, *parts))
         return scorecards.with_total_days(merged, self.activities)
 
     def scorecards(self, roles: Sequence[str]) -> DataFrame:
         """The scorecard rows of the roles, with a column per activity and per leave type."""
-        figures = self.figures(with_coverage=REP in roles, leave_types=self.leave_types)
+        figures = self.figures(with_coverage=REP in roles, by_leave_type=True)
         return scorecards.attach_metrics(scorecards.role_spine(self.roster, roles), figures)
 
     def scorecard_labels(self, role: str) -> dict[str, str]:

@@ -18,9 +18,8 @@ APPROVED = "Approved"
 DOCTOR = "Doctor"
 FIELD_WORK = "Field Work"
 
-# A doctor of tier n is due n visits a month. For one tier, being seen at all is reported too.
+# A doctor of tier n is due n visits a month.
 TIERS = (1, 2, 3, 4)
-SEEN_TIER = 2
 
 
 @dataclass(frozen=True)

@@ -15,9 +15,10 @@ from fieldtally.workspace import escape_glob, find_paths
 
 logger = logging.getLogger(__name__)
 
-# CSV as spreadsheets read it, with values left exactly as they are.
+# CSV as spreadsheets read it, in files that they can hold, with values left exactly as they are.
 CSV_DIALECT = {
     "header": True,
+    "maxRecordsPerFile": 1_000_000,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -39,6 +40,11 @@ class CsvDataset:
     schema: StructType
     headers: tuple[str, ...]
 
+    @classmethod
+    def of(cls, rows: DataFrame, labels: Mapping[str, str] | None, pattern: str) -> CsvDataset:
+        schema = StructType([rows.schema[name] for name in labels]) if labels else rows.schema
+        return cls(rows.sparkSession, pattern, schema, tuple(labels.values() if labels else rows.columns))
+
     def read(self) -> DataFrame:
         distinct = len({header.lower() for header in self.headers}) == len(self.headers)
         names = self.headers if distinct else self.schema.names
@@ -61,7 +67,7 @@ class CsvDataset:
 
 def report_layout(rows: DataFrame, labels: Mapping[str, str]) -> DataFrame:
     """The columns that ``labels`` names, in its order, under their labels."""
-    return rows.select(*labels).toDF(*labels.values())
+    return rows.selectExpr(*labels).toDF(*labels.values())
 
 
 def period_path(root: str, name: str, period: Period) -> str:
@@ -74,8 +80,7 @@ def write_csv(rows: DataFrame, path: str, labels: Mapping[str, str] | None = Non
     sheet = report_layout(rows, labels) if labels else rows
     # With one column a null would be an empty line, which readers skip; quoting keeps the row.
     sheet.write.options(**CSV_DIALECT).csv(path, "overwrite", quoteAll=len(sheet.columns) == 1)
-    schema = (rows.select(*labels) if labels else rows).schema
-    return CsvDataset(rows.sparkSession, escape_glob(path), schema, tuple(sheet.columns))
+    return CsvDataset.of(rows, labels, escape_glob(path))
 
 
 def write_period_csv(

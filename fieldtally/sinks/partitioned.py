@@ -45,8 +45,7 @@ def write_partitioned(
     ordered = rows.withColumn(folder, folder_name(F.col(key))).orderBy(folder, *order)
     writer = report_layout(ordered, {folder: folder, **labels}).write.partitionBy(folder)
     writer.options(**CSV_DIALECT).csv(path, "overwrite")
-    schema = rows.select(*labels).schema
-    return CsvDataset(rows.sparkSession, escape_glob(path), schema, tuple(labels.values()))
+    return CsvDataset.of(rows, labels, escape_glob(path))
 
 
 def write_partitioned_reports(
@@ -59,9 +58,10 @@ def write_partitioned_reports(
     """
     (key,) = values.columns
     folders = [f"for_{key}", "for_sheet"]
+    own_folder = folder_name(F.col(key))
 
     def placed(rows: DataFrame, sheet: str) -> DataFrame:
-        return rows.withColumns(dict(zip(folders, [folder_name(F.col(key)), F.lit(sheet)])))
+        return rows.withColumns(dict(zip(folders, [own_folder, F.lit(sheet)])))
 
     headers = []
     for sheet, (rows, labels) in sheets.items():
@@ -75,9 +75,7 @@ def write_partitioned_reports(
         wanted = placed(lookup(rows, values, [key], "left_semi"), sheet)
         laid_out = report_layout(wanted, {**{name: name for name in folders}, **labels})
         laid_out.write.partitionBy(*folders).options(**CSV_DIALECT).csv(path, "append")
-        pattern = f"{escape_glob(path)}/*/for_sheet={sheet}"
-        schema = rows.select(*labels).schema
-        written[sheet] = CsvDataset(rows.sparkSession, pattern, schema, tuple(labels.values()))
+        written[sheet] = CsvDataset.of(rows, labels, f"{escape_glob(path)}/*/for_sheet={sheet}")
     return written
 
 

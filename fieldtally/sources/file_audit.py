@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.functions.payloads import csv_header, csv_records, encoding_of
+from fieldtally.functions.payloads import computed_once, csv_records, encoding_of
+from fieldtally.functions.predicates import present
 from fieldtally.operators.joins import lookup
 from fieldtally.sources.crm_pages import page_records
-from fieldtally.sources.headers import MONTH, NAME, field_place
-from fieldtally.sources.landed import CRM_PAGE, LOG_FILE
+from fieldtally.sources.headers import MONTH, NAME, locate_fields
+from fieldtally.sources.landed import CRM_PAGE, LOG_FILE, with_header
 from fieldtally.sources.logs import missing_log_headers
 from fieldtally.sources.workbooks import MANAGER_SHEET, is_sheet
 from fieldtally.workspace import materialize
@@ -26,14 +27,10 @@ def audit_files(landed: DataFrame) -> DataFrame:
     payload = F.col("payload")
     is_page = F.col("kind") == CRM_PAGE
     csv_count = F.greatest(F.size(csv_records(payload)) - 1, F.lit(0))
-    inspected = landed.withColumns(
-        {
-            "header": F.when(~is_page, csv_header(payload)),
-            "records": F.when(is_page, F.array_size(page_records("string"))).otherwise(csv_count),
-        }
-    )
+    records = F.when(is_page, F.array_size(page_records("string"))).otherwise(csv_count)
+    inspected = locate_fields(with_header(landed)).withColumn("records", computed_once(records))
     bad_log = (F.col("kind") == LOG_FILE) & (F.size(missing_log_headers()) > 0)
-    bad_sheet = is_sheet(MANAGER_SHEET) & (field_place(NAME).isNull() | field_place(MONTH).isNull())
+    bad_sheet = is_sheet(MANAGER_SHEET) & ~present(f"place['{NAME}']", f"place['{MONTH}']")
     verdict = (
         F.when(F.octet_length(payload) == 0, "empty")
         .when(F.isnull("records"), "malformed")

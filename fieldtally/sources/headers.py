@@ -1,18 +1,17 @@
 """Finding the standard fields of a manager sheet among headers that drift between workbooks.
 
-The expressions read a ``header`` column holding the array of a sheet's column names. Case does not
-matter, and spaces, underscores and hyphens are interchangeable.
+Case does not matter in a header, and spaces, underscores and hyphens are interchangeable.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldtally.functions.payloads import computed_once
 from fieldtally.operators.relational import require_columns
-from fieldtally.sources.landed import place_of
 
 logger = logging.getLogger(__name__)
 
@@ -32,34 +31,26 @@ MATCHED_FIELDS = (NAME, *METRIC_ALIASES)
 SHEET_FIELDS = (NAME, MONTH, *METRIC_ALIASES)
 
 
-def loose_place(field: str) -> Column:
-    """The leftmost header that contains an alias of the field or is contained in one.
+def locate_fields(sheets: DataFrame, loose: bool = False, name: str = "place") -> DataFrame:
+    """Add a map that tells where in ``header`` each field is, counting from 1; null if nowhere.
 
-    On its own this rule takes "Plan DR Calls" for the actual calls if it comes first.
+    A metric is under the leftmost header equal to one of its aliases. Failing that, or with
+    ``loose``, it is under the leftmost that contains an alias or is contained in one. That looser
+    rule alone takes "Plan DR Calls" for the actual calls if it comes first.
     """
-    if field == NAME:
-        words = F.lit(list(NAME_WORDS))
-        matches = F.transform(_comparable(), lambda key: F.forall(words, lambda w: key.contains(w)))
-    else:
-        aliases = F.lit(_comparable_aliases(field))
-        matches = F.transform(
-            _comparable(),
-            lambda key: F.exists(aliases, lambda alias: key.contains(alias) | alias.contains(key)),
-        )
-    return F.nullifzero(F.array_position(matches, True))
-
-
-def field_place(field: str, loose: bool = False) -> Column:
-    """Where a field is, counting from 1; null if nowhere.
-
-    A header equal to an alias is preferred, unless ``loose`` asks for ``loose_place`` alone.
-    """
-    if field == MONTH:
-        return place_of(MONTH_HEADER)
-    if field == NAME or loose:
-        return loose_place(field)
-    equal = F.transform(_comparable(), lambda key: key.isin(_comparable_aliases(field)))
-    return F.coalesce(F.nullifzero(F.array_position(equal, True)), loose_place(field))
+    places = {
+        NAME: _leftmost(" AND ".join(f"contains(key, '{word}')" for word in NAME_WORDS)),
+        MONTH: f"nullifzero(array_position(header, '{MONTH_HEADER}'))",
+    }
+    for field, spellings in METRIC_ALIASES.items():
+        aliases = ", ".join(f"'{alias.upper().replace(' ', '-')}'" for alias in spellings)
+        similar = _leftmost(f"exists(array({aliases}), a -> contains(key, a) OR contains(a, key))")
+        equal = _leftmost(f"key IN ({aliases})")
+        places[field] = similar if loose else f"coalesce({equal}, {similar})"
+    entries = ", ".join(f"'{field}', int({place})" for field, place in places.items())
+    keys = F.expr("transform(header, name -> translate(upper(name), ' _', '--'))")
+    keyed = sheets.withColumn("keys", computed_once(keys))
+    return keyed.withColumn(name, computed_once(F.expr(f"map({entries})"))).drop("keys")
 
 
 def conform_sheet(sheet: DataFrame, loose: bool = False) -> DataFrame:
@@ -70,7 +61,7 @@ def conform_sheet(sheet: DataFrame, loose: bool = False) -> DataFrame:
     wanted = [field for field in SHEET_FIELDS if field not in sheet.columns]
     if wanted:
         headers = sheet.sparkSession.range(1).select(F.lit(sheet.columns).alias("header"))
-        places = dict(zip(wanted, headers.select([field_place(f, loose) for f in wanted]).first()))
+        places = locate_fields(headers, loose).first()["place"]
         columns = []
         for place, name in enumerate(sheet.columns, 1):
             fields = [field for field in wanted if places[field] == place]
@@ -83,9 +74,5 @@ def conform_sheet(sheet: DataFrame, loose: bool = False) -> DataFrame:
     return sheet
 
 
-def _comparable() -> Column:
-    return F.transform("header", lambda name: F.translate(F.upper(name), " _", "--"))
-
-
-def _comparable_aliases(field: str) -> list[str]:
-    return [alias.upper().replace(" ", "-") for alias in METRIC_ALIASES[field]]
+def _leftmost(test: str) -> str:
+    return f"nullifzero(array_position(transform(keys, key -> {test}), true))"

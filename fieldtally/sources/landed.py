@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.functions.payloads import csv_fields, csv_header, csv_records, unquote
+from fieldtally.functions.payloads import computed_once, csv_fields, csv_header, csv_records, unquote
 
 CRM_PAGE, LOG_FILE, NAME_LIST, SHEET_FILE = "crm_page", "log_csv", "name_csv", "sheet_csv"
 
@@ -35,7 +35,8 @@ def of_kind(landed: DataFrame, kind: str) -> DataFrame:
 
 def with_header(files: DataFrame) -> DataFrame:
     """Add ``header``, the column names of each CSV file."""
-    return files.withColumn("header", csv_header(F.col("payload")))
+    header = F.when(F.col("kind") != CRM_PAGE, csv_header(F.col("payload")))
+    return files.withColumn("header", computed_once(header))
 
 
 def place_of(name: str) -> Column:
@@ -49,12 +50,13 @@ def csv_rows(files: DataFrame, places: Mapping[str, Column], keep: Sequence[str]
     ``places`` tells, for each output column, which field of this file's records holds it. The
     columns in ``keep`` are copied from the file's row.
     """
-    located = files.select(*keep, "payload", F.array(*places.values()).cast("array<int>").alias("at"))
+    located = files.withColumn("places", F.array(*places.values()).cast("array<int>"))
     record = F.posexplode(csv_records(F.col("payload"))).alias("position", "record")
-    records = located.select(*keep, "at", record).where("position > 0")
-    picked = records.withColumn("fields", csv_fields("record")).selectExpr(
-        *keep,
-        "position",
-        *(f"try_element_at(fields, at[{index}]) AS {name}" for index, name in enumerate(places)),
+    cells = F.transform("places", lambda place: unquote(F.try_element_at("fields", place)))
+    return (
+        located.select(*keep, "places", record)
+        .where("position > 0")
+        .withColumn("fields", computed_once(csv_fields("record")))
+        .withColumn("cells", computed_once(cells))
+        .selectExpr(*keep, "position", *(f"cells[{at}] AS {name}" for at, name in enumerate(places)))
     )
-    return picked.withColumns({name: unquote(F.col(name)) for name in places})

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldtally.functions.predicates import present
 from fieldtally.operators.relational import union_tables
-from fieldtally.sources.headers import MATCHED_FIELDS, NAME, SHEET_FIELDS, field_place
+from fieldtally.sources.headers import MATCHED_FIELDS, NAME, SHEET_FIELDS, locate_fields
 from fieldtally.sources.landed import SHEET_FILE, csv_rows, of_kind, with_header
 
 MANAGER_SHEET = "ABM"
@@ -47,20 +48,14 @@ def open_sheet(landed: DataFrame, workbook: str, sheet: str = MANAGER_SHEET) ->
 
 def sheet_headers(landed: DataFrame) -> DataFrame:
     """Per manager sheet and field, the ``header`` chosen and the one that the loose rule would take."""
-
-    def chosen(field: str, loose: bool) -> Column:
-        return F.try_element_at("header", field_place(field, loose).cast("int"))
-
-    choices = [
-        F.struct(
-            F.lit(field).alias("field"),
-            chosen(field, loose=False).alias("header"),
-            chosen(field, loose=True).alias("loose_header"),
-        )
+    choices = ", ".join(
+        f"'{field}', header[place['{field}'] - 1], header[loose['{field}'] - 1]"
         for field in MATCHED_FIELDS
-    ]
-    sheets = with_header(landed.where(is_sheet(MANAGER_SHEET)))
-    return sheets.select("file_id", F.inline(F.array(*choices)))
+    )
+    sheets = locate_fields(_located_sheets(landed, loose=False), loose=True, name="loose")
+    return sheets.selectExpr(
+        "file_id", f"stack({len(MATCHED_FIELDS)}, {choices}) AS (field, header, loose_header)"
+    )
 
 
 def sheet_rows(
@@ -70,10 +65,8 @@ def sheet_rows(
 
     ``missing_fields`` tells a column that the sheet lacks from one whose cells are empty.
     """
-    usable = _located_sheets(landed, loose)
-    for field in required:
-        usable = usable.where(F.col(field).isNotNull())
-    places = {field: F.col(field) for field in SHEET_FIELDS}
+    usable = _located_sheets(landed, loose).where(present(*(f"place['{f}']" for f in required)))
+    places = {field: F.col("place")[field] for field in SHEET_FIELDS}
     return csv_rows(usable, places, ["file_id", "folder", "missing_fields"])
 
 
@@ -99,8 +92,6 @@ def workbook_problems(
 
 
 def _located_sheets(landed: DataFrame, loose: bool) -> DataFrame:
-    """The manager sheets, with a column per field that tells where it is."""
-    sheets = with_header(landed.where(is_sheet(MANAGER_SHEET)))
-    located = sheets.withColumns({field: field_place(field, loose) for field in SHEET_FIELDS})
-    missing = F.array(*(F.when(F.isnull(field), field) for field in SHEET_FIELDS))
-    return located.withColumn("missing_fields", F.array_compact(missing))
+    sheets = locate_fields(with_header(landed.where(is_sheet(MANAGER_SHEET))), loose)
+    missing = ", ".join(f"if(place['{field}'] IS NULL, '{field}', NULL)" for field in SHEET_FIELDS)
+    return sheets.withColumn("missing_fields", F.expr(f"array_compact(array({missing}))"))

@@ -83,5 +83,5 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
