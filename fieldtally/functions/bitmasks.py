@@ -1,8 +1,7 @@
-"""Sets of days within one month, held as the bits of an integer.
+"""Small sets held as the bits of an integer: the days of a month, or a block of 64 ids.
 
-Masks merge with ``bit_or``, so counting distinct days takes one map-side combined aggregation
-instead of the two shuffles of ``count_distinct``, and a group's state is eight bytes however many
-rows it has.
+Masks merge with ``bit_or``, so repeats vanish in the map-side half of an ordinary aggregation, and a
+group's state is eight bytes however many rows it has. The counts are exact.
 """
 
 from __future__ import annotations
@@ -34,3 +33,13 @@ def days_mask(day: Column | str) -> Column:
 def day_count(mask: Column | str) -> Column:
     """The number of days in a mask."""
     return F.bit_count(mask).cast("long")
+
+
+def id_block(identifier: str) -> Column:
+    """The block of 64 consecutive ids that an id belongs to."""
+    return F.shiftright(identifier, 6)
+
+
+def id_bit(identifier: str) -> Column:
+    """The mask that holds just this id, within its block."""
+    return F.expr(f"shiftleft(1L, int({identifier} & 63))")

@@ -12,7 +12,6 @@ LONG_DATE = "dd MMMM yyyy"
 SHORT_MONTH = "MMM''yy"
 
 _SPREADSHEET_DAY_ZERO = date(1899, 12, 30)
-_FIRST_YEAR_OF_1900S = 69
 
 
 def month_of(day: Column | str) -> Column:
@@ -20,19 +19,20 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
-def parse_sheet_date(cell: Column | str) -> Column:
+def parse_sheet_date(cell: Column) -> Column:
     """A cell holding ``yyyy-mm-dd`` or a five-digit spreadsheet day number; otherwise null."""
-    iso_date = F.regexp_substr(cell, F.lit(r"\A\d{4}-\d{2}-\d{2}\z")).try_cast("date")
-    day_number = F.regexp_substr(cell, F.lit(r"\A\d{5}\z")).cast("int")
-    return F.coalesce(iso_date, F.date_add(F.lit(_SPREADSHEET_DAY_ZERO), day_number))
+    counted = F.date_add(F.lit(_SPREADSHEET_DAY_ZERO), cell.try_cast("int"))
+    is_iso_date, is_day_number = cell.rlike(r"\A\d{4}-\d{2}-\d{2}\z"), cell.rlike(r"\A\d{5}\z")
+    return F.when(is_iso_date, cell.try_cast("date")).when(is_day_number, counted)
 
 
-def parse_log_date(cell: Column | str) -> Column:
+def parse_log_date(cell: Column) -> Column:
     """A real date written as ``d-m-yy``, with years 69 to 99 in the 1900s; otherwise null."""
-    text = F.regexp_substr(cell, F.lit(r"\A\d{1,2}-\d{1,2}-\d{2}\z"))
-    in_2000s = F.try_to_date(text, "d-M-yy")
-    centuries_back = (F.right(text, F.lit(2)) >= str(_FIRST_YEAR_OF_1900S)).cast("int")
-    return F.add_months(in_2000s, centuries_back * -1200)
+    day, year = F.substring_index(cell, "-", 1), F.substring_index(cell, "-", -1)
+    month = F.substring_index(F.substring_index(cell, "-", 2), "-", -1)
+    full_year = F.concat(F.when(year >= "69", "19").otherwise("20"), year)
+    parsed = F.concat_ws("-", full_year, month, day).try_cast("date")
+    return F.when(cell.rlike(r"\A\d{1,2}-\d{1,2}-\d{2}\z"), parsed)
 
 
 def clip(first: Column, last: Column, start: date, end: date) -> tuple[Column, Column]:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 _DECIMAL_NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 
 
-def parse_figure(cell: Column | str) -> Column:
+def parse_figure(cell: Column) -> Column:
     """A spreadsheet cell as a finite number, or null.
 
     A bare cast would also accept ``NaN``, ``Infinity`` and Java literals such as ``1d``.
     """
-    number = F.regexp_extract(cell, _DECIMAL_NUMBER, 0).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    number = cell.try_cast("double")
+    return F.when(cell.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
 def or_zero(figure: Column | str) -> Column:

@@ -24,11 +24,6 @@ _STRICT_JSON = {
 }
 
 
-def computed_once(value: Column) -> Column:
-    """``value`` as a one-row generator, so that later filters use it instead of recomputing it."""
-    return F.explode(F.array(value))
-
-
 def encoding_of(payload: Column) -> Column:
     """UTF-8 if all of the bytes are valid as such, else ISO-8859-1."""
     return F.when(F.is_valid_utf8(payload.cast("string")), UTF8).otherwise(LATIN1)

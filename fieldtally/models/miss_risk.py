@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldtally.functions.daymask import day_count, first_days
+from fieldtally.functions.bitmasks import day_count, first_days
 from fieldtally.models.evaluation import MID_MONTH, publish_evaluation
 from fieldtally.operators.coverage import listed_doctor_days
 from fieldtally.operators.extracts import doctor_lists, in_force, in_period, scored_calls

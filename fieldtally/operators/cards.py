@@ -55,7 +55,7 @@ def clean_sheet(sheet: DataFrame) -> DataFrame:
 def attach_joint_work(sheet: DataFrame, counts: DataFrame) -> DataFrame:
     """Put the manager's ``reps_worked`` for the month on every row of the cleaned sheet."""
     joined = lookup(sheet, counts, ["manager", "month_start"]).fillna(0, ["reps_worked"])
-    return joined.select(*(f"`{name.replace('`', '``')}`" for name in sheet.columns), "reps_worked")
+    return joined.select(*sheet.columns, "reps_worked")
 
 
 def manager_cards(joint_sheet: DataFrame) -> DataFrame:

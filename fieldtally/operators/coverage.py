@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions.dates import month_of
-from fieldtally.functions.daymask import day_bit, day_count, days_mask
+from fieldtally.functions.bitmasks import day_bit, day_count, days_mask
 from fieldtally.functions.numbers import cap, or_zero, percent
 from fieldtally.functions.predicates import present
 from fieldtally.operators.effort import BY_EMPLOYEE

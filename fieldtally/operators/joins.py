@@ -12,18 +12,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.workspace import materialize
+from fieldtally.workspace import materialize, shuffle_partitions
+
+# Size estimates come from compressed files; in memory the same rows are about this much larger.
+_EXPANSION = 10
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. If either side is within
-    ``spark.sql.autoBroadcastJoinThreshold`` no task can be overloaded: Spark broadcasts a small
-    table, and small rows fit in one task. Otherwise the join is salted.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The table is broadcast if it is
+    within ``spark.sql.autoBroadcastJoinThreshold``. Beyond that the join is salted, unless there are
+    too few rows to overload a task.
     """
-    if _is_small(rows) or _is_small(table):
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if _estimated_bytes(rows) <= limit:
         return rows.join(table, list(keys), how)
+    if _estimated_bytes(table) * _EXPANSION <= limit:
+        return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how)
 
 
@@ -33,7 +39,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     With n shuffle partitions, a first pass over the key columns finds the n most frequent keys; no
     other key can hold more than a task's fair share. Only their rows of ``table`` are replicated.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*keys)
     counts = rows.groupBy(key_hash.alias("_hot_key")).count()
     most_frequent = counts.orderBy(F.desc("count")).limit(tasks)
@@ -54,6 +60,5 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return salted.drop("_ways").join(replicated.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _is_small(rows: DataFrame) -> bool:
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

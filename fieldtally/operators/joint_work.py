@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.dates import month_of, parse_log_date
+from fieldtally.functions.evaluation import computed_once
 from fieldtally.functions.numbers import total
 from fieldtally.functions.predicates import present
 from fieldtally.functions.text import has_text, normalize_name, split_names
 from fieldtally.operators.joins import lookup
+from fieldtally.workspace import materialize, shuffle_partitions
 
 
 def listed_names(rep_names: DataFrame) -> DataFrame:
@@ -24,13 +26,13 @@ def outings(log: DataFrame) -> DataFrame:
 
     An entry that names nobody keeps one row, with a null ``rep_name``.
     """
-    entries = log.where(has_text("user_full_name")).select(
-        normalize_name("user_full_name").alias("manager"),
-        parse_log_date("log_date").alias("day"),
-        "work_with",
+    entries = (
+        log.withColumn("manager", computed_once(normalize_name("user_full_name")))
+        .withColumn("day", computed_once(parse_log_date(F.col("log_date"))))
+        .where("manager != '' AND day IS NOT NULL")
     )
     companion = F.explode_outer(split_names("work_with")).alias("rep_name")
-    return entries.where(present("day")).select("manager", "day", companion)
+    return entries.select("manager", "day", companion)
 
 
 def monthly_companions(log: DataFrame, listed: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def unlisted_companions(log: DataFrame, listed: DataFrame) -> DataFrame:
     """
     items = log.select(F.explode(split_names("work_with")).alias("rep_name"))
     mentioned = items.groupBy("rep_name").agg(F.count("*").alias("mentions"))
-    unlisted = mentioned.join(listed, "rep_name", "left_anti")
+    unlisted = materialize(mentioned.join(listed, "rep_name", "left_anti"))
 
     index = (
         _edit_keys(listed, unlisted, whole="added", shortened="dropped")
@@ -90,7 +92,9 @@ def _edit_keys(names: DataFrame, others: DataFrame, whole: str, shortened: str)
     """
     longest_other = others.agg(F.max(F.length("rep_name"))).scalar()
     letters = F.when(F.length("rep_name") <= longest_other + 1, F.length("rep_name")).otherwise(0)
-    places = names.withColumn("letters", letters).withColumn(
+    # Each name is about to become dozens of rows, so tasks must not be sized by the names alone.
+    spread = names.repartition(shuffle_partitions(names.sparkSession))
+    places = spread.withColumn("letters", letters).withColumn(
         "at", F.explode(F.sequence(F.lit(0), "letters"))
     )
     at = F.col("at")

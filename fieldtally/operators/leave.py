@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.dates import clip, count_working_days, month_of, working_dates
-from fieldtally.functions.daymask import day_count, days_mask
+from fieldtally.functions.bitmasks import day_count, days_mask
 from fieldtally.functions.predicates import other_than, present
 from fieldtally.operators.breakdown import Breakdown
 from fieldtally.operators.joins import lookup

@@ -13,11 +13,16 @@ class MissingColumnsError(ValueError):
     """An input lacks columns that a job cannot do without."""
 
 
+def headers_of(rows: DataFrame) -> list[str]:
+    """The column names as their author wrote them, where a column's metadata remembers that."""
+    return [field.metadata.get("header", field.name) for field in rows.schema]
+
+
 def require_columns(rows: DataFrame, names: Sequence[str], what: str) -> DataFrame:
     """Return ``rows``, or fail before any work is done if columns are absent."""
     missing = [name for name in names if name not in rows.columns]
     if missing:
-        raise MissingColumnsError(f"{what} lacks {missing}; its columns are {rows.columns}")
+        raise MissingColumnsError(f"{what} lacks {missing}; its columns are {headers_of(rows)}")
     return rows
 
 

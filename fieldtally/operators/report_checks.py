@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.dates import clip, month_of, working_dates
-from fieldtally.functions.daymask import day_bit, span_mask
+from fieldtally.functions.bitmasks import day_bit, id_bit, id_block, span_mask
 from fieldtally.functions.numbers import or_zero, total
 from fieldtally.functions.predicates import present
 from fieldtally.operators.extracts import in_period
@@ -63,7 +63,13 @@ def filing_delays(reports: DataFrame) -> DataFrame:
 
 def call_reconciliation(daily_work: DataFrame, visits: DataFrame) -> DataFrame:
     """Reports whose stated calls differ from the visits under them, and visits with no report."""
-    recorded = visits.groupBy("report_id").agg(F.count_distinct("visit_id").alias("recorded_calls"))
+    # A report's visits tend to have neighbouring ids, so they cross the shuffle as one mask.
+    blocks = visits.groupBy("report_id", id_block("visit_id"))
+    recorded = (
+        blocks.agg(F.bit_or(id_bit("visit_id")).alias("ids"))
+        .groupBy("report_id")
+        .agg(F.sum(F.bit_count("ids")).alias("recorded_calls"))
+    )
     stated = daily_work.selectExpr(
         "report_id", "employee_code", "work_date", "doctor_calls AS stated_calls", "true AS filed"
     )

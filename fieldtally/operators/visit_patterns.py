@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions.dates import month_of
-from fieldtally.functions.daymask import day_bit, day_count, days_mask
+from fieldtally.functions.bitmasks import day_bit, day_count, days_mask
 from fieldtally.functions.numbers import or_zero, total
 from fieldtally.functions.predicates import present
 from fieldtally.operators.joins import lookup
@@ -16,7 +16,8 @@ from fieldtally.operators.ordering import cumulate, quantile
 from fieldtally.operators.relational import union_tables
 from fieldtally.settings import TIERS
 
-_PAIR = ("employee_code", "account_id")
+# The account comes first because Spark's sorts are fastest when the first key tells rows apart.
+_PAIR = ("account_id", "employee_code")
 
 # 2**14 registers give a standard error of 0.8%, in sketches of at most 8 KB.
 _SKETCH_BITS = 14
@@ -42,11 +43,12 @@ def list_spells(assignments: DataFrame) -> DataFrame:
 
 def off_list_visits(visits: DataFrame, assignments: DataFrame) -> DataFrame:
     """Calls on accounts that were ``never_assigned`` to the caller, or ``not_in_force`` that day."""
-    calls = visits.where(present(*_PAIR, "work_date")).select("visit_id", *_PAIR, "work_date")
+    call = ["visit_id", "employee_code", "account_id", "work_date"]
+    calls = visits.where(present(*call)).select(*call)
     covered = F.exists("spells", lambda s: F.col("work_date").between(s["effective_on"], s["ends"]))
     reason = F.when(F.isnull("spells"), "never_assigned").otherwise("not_in_force")
     off_list = lookup(calls, list_spells(assignments), _PAIR).where(~covered.eqNullSafe(True))
-    return off_list.select(*calls.columns, reason.alias("reason")).distinct()
+    return off_list.select(*call, reason.alias("reason")).distinct()
 
 
 def shared_doctors(visits: DataFrame) -> DataFrame:
@@ -137,7 +139,7 @@ def visit_gaps(visits: DataFrame) -> DataFrame:
     keys = ["division", "tier"]
     calls = visits.where(present("division", *_PAIR, "work_date") & F.col("tier").isin(*TIERS))
     # The calendar bounds each set, however often a doctor was called on.
-    doctors = calls.groupBy(*keys, *_PAIR).agg(
+    doctors = calls.groupBy(*_PAIR, *keys).agg(
         F.sort_array(F.collect_set("work_date")).alias("dates")
     )
     following = F.slice("dates", 2, F.size("dates"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.functions.text import has_text
@@ -43,7 +43,7 @@ class PublishedSummary:
 
     summary: DataFrame
     blank_rows: int
-    first_rows: list[Row]
+    first_rows: DataFrame
 
 
 def summarize(sheet: DataFrame) -> DataFrame:
@@ -69,15 +69,16 @@ def publish_summary(
     sheet = conform_sheet(sheet, loose_headers)
     summary = summarize(sheet)
     template = Report(spark, template_dir) if template_dir else None
-    _, blank_rows, first_rows = run_together(
+    first_rows = preview(summary, ["position"], PREVIEW_ROWS)
+    _, blank_rows, shown = run_together(
         spark,
         lambda: write_summary(summary, Report(spark, output_dir), template),
         sheet.where(~has_text(NAME)).count,
-        preview(summary, ["position"], PREVIEW_ROWS).collect,
+        first_rows.collect,
     )
     if blank_rows:
         logger.warning("Dropped %d rows that name no manager", blank_rows)
-    logger.info("The summary begins:\n%s", "\n".join(map(str, first_rows)))
+    logger.info("The summary begins:\n%s", "\n".join(map(str, shown)))
     return PublishedSummary(summary, blank_rows, first_rows)
 
 

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.operators import cards, joint_work
-from fieldtally.operators.relational import require_columns
+from fieldtally.operators.relational import headers_of, require_columns
 from fieldtally.plans.landed import report_rejected_logs, report_workbook_problems
 from fieldtally.sinks.datasets import write_csv
 from fieldtally.sinks.partitioned import read_keyed, write_keyed
@@ -21,7 +21,7 @@ from fieldtally.workspace import materialize, output_folder, run_together
 JOINT_SHEET = "ABM Joint Work"
 CARDS = "ABM Cards"
 
-# Headers of the published sheet. Its other columns keep their names.
+# Headers of the published sheet. Its other columns keep the headers they came with.
 JOINT_SHEET_LABELS = {
     "manager": "ABM Name",
     "month_start": "Month Start",
@@ -53,7 +53,7 @@ def joint_sheet(sheet: DataFrame, log: DataFrame, rep_names: DataFrame) -> DataF
 
 
 def publish_joint_sheet(rows: DataFrame, output_dir: str) -> None:
-    labelled = rows.toDF(*(JOINT_SHEET_LABELS.get(name, name) for name in rows.columns))
+    labelled = rows.toDF(*map(JOINT_SHEET_LABELS.get, rows.columns, headers_of(rows)))
     write_csv(labelled, f"{output_dir}/{JOINT_SHEET}")
 
 

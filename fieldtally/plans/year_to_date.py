@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.functions.dates import month_of
@@ -17,7 +17,7 @@ from fieldtally.operators.relational import merge_figures
 from fieldtally.operators.scorecards import attach_metrics, with_call_average
 from fieldtally.settings import DEFAULTS, REP, Settings
 from fieldtally.sources.tables import Tables
-from fieldtally.workspace import escape_glob, is_folder, output_folder
+from fieldtally.workspace import escape_glob, output_folder
 
 _KEYS = ("employee_code", "month_start")
 _FIGURES = ("call_days", "actual_calls", "call_average", "tier2_met_pct", "coverage_pct")
@@ -73,9 +73,13 @@ def backfill(
     rows = monthly_figures(tables, months, settings)
     spark = rows.sparkSession
     path = f"{output_dir}/Year to date - {settings.period.year}"
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", "month_start")
-    if not is_folder(spark, path):
-        return rows
+    written = Observation()
+    writer = rows.observe(written, F.collect_set(F.month("month_start")).alias("months")).write
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", "month_start")
+    # A dynamic overwrite skips a month that has no rows now, which would keep its old ones.
+    for month in months:
+        if month.month not in written.get["months"]:
+            rows.drop("month_start").limit(0).write.parquet(f"{path}/month_start={month}", "overwrite")
     return spark.read.schema(rows.schema).parquet(escape_glob(path)).select(*rows.columns)
 
 

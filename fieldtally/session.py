@@ -11,6 +11,10 @@ SESSION_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Scorecard stages hold many small aggregations, each of which would reserve a page of 64 MB.
+    "spark.buffer.pageSize": "4m",
+    # Sketches and day sets are small, so far more than 128 groups of them fit in memory.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Loading ICU's case tables stalls every new executor for seconds; the JVM's serve for names.
     "spark.sql.icu.caseMappings.enabled": "false",
     # A monthly run compiles more classes than the default cache of 100 holds.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.operators.relational import union_tables
 from fieldtally.sinks.datasets import CSV_DIALECT, write_csv
+from fieldtally.sources.csv_files import scan_csv
 from fieldtally.sources.workbooks import MissingSheetError
 from fieldtally.workspace import escape_glob, find_paths, is_folder, run_together
 
@@ -19,14 +20,19 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Report:
-    """The report in ``folder``, which need not exist yet. A sheet is headed CSV or Parquet."""
+    """The report in ``folder``, which need not exist yet.
+
+    A sheet is a folder of headed CSV or of Parquet, or a file ``<sheet>.csv`` as a spreadsheet
+    program exports it.
+    """
 
     spark: SparkSession
     folder: str
 
     def sheets(self) -> list[str]:
-        paths = find_paths(self.spark, f"{escape_glob(self.folder)}/[!_.]*")
-        return [path.rpartition("/")[2] for path in paths if is_folder(self.spark, path)]
+        entries = find_paths(self.spark, f"{escape_glob(self.folder)}/[!_.]*")
+        sheets = (path for path in entries if path.endswith(".csv") or is_folder(self.spark, path))
+        return sorted({path.rpartition("/")[2].removesuffix(".csv") for path in sheets})
 
     def read(self, sheet: str) -> DataFrame:
         """The rows of a sheet; an error that names the other sheets if there is no such one."""
@@ -35,6 +41,8 @@ class Report:
         path = escape_glob(f"{self.folder}/{sheet}")
         if self.is_parquet(sheet):
             return self.spark.read.parquet(path)
+        if not find_paths(self.spark, path):
+            return scan_csv(self.spark, f"{path}.csv")
         return self.spark.read.options(**CSV_DIALECT).csv(path, multiLine=True)
 
     def row_counts(self) -> DataFrame:

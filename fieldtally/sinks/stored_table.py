@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.relational import keep_last, union_tables
 from fieldtally.sinks.editions import complete_parts, write_part
-from fieldtally.workspace import escape_glob
+from fieldtally.workspace import escape_glob, materialize
 
 _MONTH = "month_start"
 
@@ -50,7 +51,7 @@ class StoredTable:
         parts = [self._load(f"{self.folder}/snapshots/{batch}") for batch in snapshot]
         parts += [self._load(f"{self.folder}/changes/{batch}") for batch in later]
         if len(parts) <= 1:
-            return parts[0] if parts else self._load()
+            return parts[0] if parts else self._empty
         base, *updates = parts
         numbered = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(updates))
         changed = keep_last(union_tables(*numbered), self.keys, "_age").drop("_age")
@@ -60,12 +61,13 @@ class StoredTable:
     def matching(self, probe: DataFrame, on: Sequence[str], before: int) -> DataFrame:
         """The rows, as batch ``before`` found them, that share their ``on`` columns with ``probe``."""
         if not self.batches(before):
-            return self._load()
+            return self._empty
         stored = self.read(before)
         if self.by_month:
             months = [month for (month,) in probe.select(_MONTH).distinct().collect()]
             stored = stored.where(F.col(_MONTH).isin(months))
-        return lookup(stored, probe.select(*on).distinct(), on, "left_semi")
+        # Once stored the probe has a known size, so a small batch is broadcast to the table's scan.
+        return lookup(stored, materialize(probe.select(*on).distinct()), on, "left_semi")
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Insert or replace ``rows``, at most one per key, as the given batch. Returns them as stored."""
@@ -74,17 +76,27 @@ class StoredTable:
             self._save(self.read(before=batch + 1), f"{self.folder}/snapshots/{batch}")
         return changes
 
+    def accumulate(self, rows: DataFrame, batch: int, **figures: Column) -> DataFrame:
+        """Upsert ``figures``, aggregated per key over ``rows`` and the stored row if there is one.
+
+        The aggregates can tell that row from the new ones by its ``is_stored``.
+        """
+        stored = self.matching(rows, self.keys, before=batch).withColumn("is_stored", F.lit(True))
+        groups = union_tables(rows, stored).groupBy(*self.keys)
+        return self.upsert(groups.agg(*(f.alias(name) for name, f in figures.items())), batch)
+
+    @cached_property
+    def _empty(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet().limit(0)
+
     def _complete(self, kind: str, before: int | None = None) -> list[int]:
         batches = complete_parts(self.spark, f"{self.folder}/{kind}")
         return [batch for batch in batches if before is None or batch < before]
 
     def _save(self, rows: DataFrame, path: str) -> DataFrame:
-        write_part(rows.select(*self._load().columns), path, _MONTH if self.by_month else None)
+        write_part(rows.selectExpr(*self._empty.columns), path, _MONTH if self.by_month else None)
         return self._load(path)
 
-    def _load(self, path: str | None = None) -> DataFrame:
-        nothing = self.spark.read.schema(self.schema).parquet().limit(0)
-        if path is None:
-            return nothing
+    def _load(self, path: str) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(escape_glob(path))
-        return rows.select(*nothing.columns)
+        return rows.selectExpr(*self._empty.columns)

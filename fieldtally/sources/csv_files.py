@@ -1,32 +1,27 @@
-"""CSV exports on a file system that share a header but not necessarily an encoding."""
+"""CSV exports on a file system, read as one table."""
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.functions.payloads import LATIN1, UTF8
-from fieldtally.operators.relational import union_tables
-from fieldtally.workspace import escape_glob
+from fieldtally.operators.relational import MissingColumnsError
+from fieldtally.sources.landed import csv_rows, place_of, read_landing_folder, with_header
+
+_MAX_COLUMNS = 16_384
 
 
 def scan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed CSV as text, taking a file as ISO-8859-1 if it is not valid UTF-8.
+    """Read a headed CSV file, a folder of them or a glob, with every column as text.
 
-    Spark's reader would silently replace the invalid bytes, so a first pass checks every line.
-    Only the list of files is collected, which Spark holds for any scan anyway.
+    Each file is decoded in its own encoding and may order its columns in its own way. A task holds one
+    file in memory at a time, so a large export should come as many files.
     """
-    lines = spark.read.text(path).groupBy(F.col("_metadata.file_path"))
-    files: dict[str, list[str]] = {}
-    for location, is_utf8 in sorted(lines.agg(F.bool_and(F.is_valid_utf8("value"))).collect()):
-        files.setdefault(UTF8 if is_utf8 else LATIN1, []).append(escape_glob(unquote(location)))
-    if not files:
-        raise ValueError(f"{path} holds no CSV header")
-    return union_tables(
-        *(
-            spark.read.csv(paths, header=True, multiLine=True, escape='"', encoding=encoding)
-            for encoding, paths in files.items()
-        )
-    )
+    named = F.expr("transform(header, (name, at) -> coalesce(name, 'Column ' || string(at + 1)))")
+    files = with_header(read_landing_folder(spark, path, "csv")).withColumn("header", named)
+    columns = files.select(F.posexplode("header").alias("at", "name")).groupBy("name").min("at")
+    names = [name for name, _ in columns.orderBy("min(at)", "name").take(_MAX_COLUMNS + 1)]
+    if not 0 < len(names) <= _MAX_COLUMNS:
+        raise MissingColumnsError(f"{path} does not hold CSV with a header line")
+    places = {f"column{number}": place_of(name) for number, name in enumerate(names)}
+    return csv_rows(files, places, keep=[]).drop("position").toDF(*names)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.functions.payloads import computed_once, csv_records, encoding_of
+from fieldtally.functions.evaluation import computed_once
+from fieldtally.functions.payloads import csv_records, encoding_of
 from fieldtally.functions.predicates import present
 from fieldtally.operators.joins import lookup
 from fieldtally.sources.crm_pages import page_records

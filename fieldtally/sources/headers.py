@@ -10,8 +10,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.functions.payloads import computed_once
-from fieldtally.operators.relational import require_columns
+from fieldtally.functions.evaluation import computed_once
+from fieldtally.operators.relational import MissingColumnsError
 
 logger = logging.getLogger(__name__)
 
@@ -54,24 +54,28 @@ def locate_fields(sheets: DataFrame, loose: bool = False, name: str = "place") -
 
 
 def conform_sheet(sheet: DataFrame, loose: bool = False) -> DataFrame:
-    """Give a manager sheet's fields their standard names, keeping its other columns.
+    """Give a manager sheet's fields their standard names.
 
-    A sheet without a name column is an error. Metrics that are not found are logged and left out.
+    A sheet without a name column is an error; metrics that are not found are logged. Other columns,
+    except ``row_id``, are numbered so that no header can clash with a computed column, and keep their
+    header in their metadata.
     """
-    wanted = [field for field in SHEET_FIELDS if field not in sheet.columns]
-    if wanted:
-        headers = sheet.sparkSession.range(1).select(F.lit(sheet.columns).alias("header"))
-        places = locate_fields(headers, loose).first()["place"]
-        columns = []
-        for place, name in enumerate(sheet.columns, 1):
-            fields = [field for field in wanted if places[field] == place]
-            columns += [F.col(f"column{place}").alias(field) for field in fields or [name]]
-        numbered = sheet.toDF(*(f"column{at + 1}" for at in range(len(sheet.columns))))
-        sheet = numbered.select(*columns)
-    require_columns(sheet, [NAME], "The manager sheet")
-    if absent := [field for field in METRIC_ALIASES if field not in sheet.columns]:
+    headers = sheet.columns
+    places = {name: headers.index(name) + 1 for name in ("row_id", *SHEET_FIELDS) if name in headers}
+    if not places.keys() >= set(SHEET_FIELDS):
+        one_sheet = sheet.sparkSession.range(1).select(F.lit(headers).alias("header"))
+        places = locate_fields(one_sheet, loose).first()["place"] | places
+    numbered = sheet.toDF(*(f"column{place}" for place in range(1, len(headers) + 1)))
+    columns = []
+    for place, header in enumerate(headers, 1):
+        names = [field for field in places if places[field] == place] or [f"column{place}"]
+        columns += [numbered[place - 1].alias(name, metadata={"header": header}) for name in names]
+    conformed = numbered.select(*columns)
+    if NAME not in conformed.columns:
+        raise MissingColumnsError(f"The manager sheet has no {NAME} column among {headers}")
+    if absent := [field for field in METRIC_ALIASES if field not in conformed.columns]:
         logger.warning("The manager sheet has no column for %s", absent)
-    return sheet
+    return conformed
 
 
 def _leftmost(test: str) -> str:

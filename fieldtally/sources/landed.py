@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.functions.payloads import computed_once, csv_fields, csv_header, csv_records, unquote
+from fieldtally.functions.evaluation import computed_once
+from fieldtally.functions.payloads import csv_fields, csv_header, csv_records, unquote
 
 CRM_PAGE, LOG_FILE, NAME_LIST, SHEET_FILE = "crm_page", "log_csv", "name_csv", "sheet_csv"
 
@@ -18,12 +19,11 @@ def read_landing_folder(spark: SparkSession, path: str, kind: str) -> DataFrame:
     ``file_id`` is a hash of the file's path, so it is the same in every run.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    location = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
     return files.select(
         F.xxhash64("path").alias("file_id"),
         F.lit(kind).alias("kind"),
-        F.regexp_extract(location, r"([^/]*)/[^/]*\z", 1).alias("folder"),
-        F.substring_index(location, "/", -1).alias("file_name"),
+        F.regexp_extract("path", r"([^/]*)/[^/]*\z", 1).alias("folder"),
+        F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("landed_at"),
         F.col("content").alias("payload"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.operators.joint_work import joint_work_counts, listed_names, monthly_companions
+from fieldtally.operators.relational import union_tables
 from fieldtally.sinks.datasets import set_aside
 from fieldtally.sinks.stored_table import StoredTable
 from fieldtally.sources.landed import LOG_FILE, of_kind
@@ -35,7 +36,8 @@ def joint_work_feed(landed: DataFrame, rep_names: DataFrame, folder: str) -> Fee
         path = f"{folder}/rejected_logs/batch={batch}"
         set_aside(rejected_logs(logs), path, "Logs without a required column")
         named = companions.upsert(monthly_companions(log_rows(logs), listed_names(rep_names)), batch)
-        counts.upsert(joint_work_counts(companions.matching(named, month, before=batch + 1)), batch)
+        so_far = union_tables(named, companions.matching(named, month, before=batch)).distinct()
+        counts.upsert(joint_work_counts(so_far), batch)
 
     return Feed(of_kind(landed, LOG_FILE), apply, counts)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.functions.dates import month_of
-from fieldtally.functions.daymask import day_bit, day_count
+from fieldtally.functions.bitmasks import day_bit, id_bit, id_block
 from fieldtally.functions.predicates import present
 from fieldtally.operators.extracts import approved_doctor_calls, scored_calls
 from fieldtally.operators.joins import lookup
@@ -16,34 +16,54 @@ from fieldtally.settings import TIERS
 from fieldtally.sinks.stored_table import StoredTable
 from fieldtally.sources.tables import read_table, stream_table
 from fieldtally.streaming.feed import Feed
-from fieldtally.workspace import output_folder
+from fieldtally.workspace import materialize, output_folder
 
 UNMAPPED = "UNMAPPED"
 
 
 def daily_visits_feed(visits: DataFrame, masters: DataFrame, folder: str) -> Feed:
-    """Keep the calls per division, day and standard specialty, counting a redelivered visit once."""
-    keys = ["division", "work_date", "specialty_group"]
-    calls = (
-        scored_calls(visits)
-        .where(present("division", "work_date"))
-        .selectExpr("visit_id", "division", "work_date", "specialty", "filed_date > work_date late")
-        .dropDuplicates(["visit_id"])
-        .join(specialty_map(masters), "specialty", "left")
-        .withColumn("specialty_group", F.coalesce("standard_specialty", F.lit(UNMAPPED)))
-    )
-    days = calls.groupBy(*keys).agg(
-        F.count("*").alias("calls"), F.count_if("late").alias("late_calls")
+    """Keep the calls per division, day and standard specialty, counting a redelivered visit once.
+
+    A copy can arrive at any time, so every id has to be remembered. A second table does that with one
+    bit per visit, where ``dropDuplicates`` would keep a state row for each.
+    """
+    spark = visits.sparkSession
+    day = ["division", "work_date", "specialty_group"]
+    seen_ids = StoredTable(spark, f"{folder}/seen_ids", "block bigint, ids bigint", ["block"])
+    daily = StoredTable(
+        spark,
+        f"{folder}/daily_visits",
+        "division string, work_date date, specialty_group string, calls bigint, late_calls bigint",
+        day,
     )
-    table = StoredTable(days.sparkSession, f"{folder}/daily_visits", days.schema.toDDL(), keys)
-    return Feed(days, table.upsert, table)
+
+    def apply(calls: DataFrame, batch: int) -> None:
+        seen = seen_ids.matching(calls, ["block"], before=batch).toDF("block", "seen")
+        unseen = lookup(calls, seen, ["block"]).where("ids & coalesce(seen, 0) = 0")
+        blocks = (
+            lookup(unseen, specialty_map(masters), ["specialty"])
+            .withColumn("specialty_group", F.coalesce("standard_specialty", F.lit(UNMAPPED)))
+            .groupBy(*day, "block")
+            .agg(
+                F.expr("bit_count(bit_or(ids)) AS calls"),
+                F.expr("bit_count(bit_or(if(filed_date > work_date, ids, 0))) AS late_calls"),
+            )
+        )
+        daily.accumulate(blocks, batch, calls=F.sum("calls"), late_calls=F.sum("late_calls"))
+        all_ids = union_tables(calls, seen.toDF("block", "ids")).groupBy("block")
+        seen_ids.upsert(all_ids.agg(F.bit_or("ids").alias("ids")), batch)
+
+    calls = scored_calls(visits).where(present("division", "work_date"))
+    identity = id_block("visit_id").alias("block"), id_bit("visit_id").alias("ids")
+    details = ["division", "work_date", "filed_date", "specialty"]
+    return Feed(calls.select(*identity, *details), apply, daily)
 
 
 def attainment_feed(visits: DataFrame, folder: str) -> Feed:
     """Keep the doctors ``seen``, and ``met`` often enough, per employee, month and tier.
 
-    A second table remembers on which days each doctor was seen. A batch adds its days to those and
-    recounts only the employees, months and tiers that it touches.
+    A second table remembers on which days each doctor was seen. A batch adds its days to those, and
+    adds to the counts just the doctors that it takes across a threshold.
     """
     spark = visits.sparkSession
     group = ["employee_code", "month_start", "tier"]
@@ -52,7 +72,7 @@ def attainment_feed(visits: DataFrame, folder: str) -> Feed:
     doctor_days = StoredTable(
         spark,
         f"{folder}/doctor_days",
-        f"{group_schema}, account_id bigint, days bigint",
+        f"{group_schema}, account_id bigint, days bigint, days_before bigint",
         doctor,
         by_month=True,
     )
@@ -61,12 +81,14 @@ def attainment_feed(visits: DataFrame, folder: str) -> Feed:
     )
 
     def apply(calls: DataFrame, batch: int) -> None:
-        known = doctor_days.matching(calls, doctor, before=batch)
-        merged = union_tables(calls, known).groupBy(*doctor).agg(F.bit_or("days").alias("days"))
-        changed = doctor_days.upsert(merged, batch)
-        touched = doctor_days.matching(changed, group, before=batch + 1).groupBy(*group)
-        met = F.count_if(day_count("days") >= F.col("tier"))
-        attainment.upsert(touched.agg(F.count("*").alias("seen"), met.alias("met")), batch)
+        days_before = F.expr("bit_or(if(is_stored, days, 0))")
+        doctors = doctor_days.accumulate(calls, batch, days=F.bit_or("days"), days_before=days_before)
+        gains = doctors.selectExpr(
+            *group,
+            "bigint(days_before = 0) AS seen",
+            "bigint(bit_count(days_before) < tier AND bit_count(days) >= tier) AS met",
+        )
+        attainment.accumulate(gains, batch, seen=F.sum("seen"), met=F.sum("met"))
 
     complete = present("employee_code", "account_id", "work_date") & F.col("tier").isin(*TIERS)
     calls = scored_calls(visits).where(complete).withColumn("month_start", month_of("work_date"))
@@ -81,7 +103,7 @@ def plan_matches_feed(tour_plan: DataFrame, visits: DataFrame, folder: str) -> F
     arrive and again whenever it changes.
     """
     spark = visits.sparkSession
-    call = ["employee_code", "account_id", "plan_date", "month_start"]
+    call = ["account_id", "employee_code", "plan_date", "month_start"]
     schema = """
         employee_code string, account_id bigint, plan_date date, month_start date,
         first_visit_id bigint
@@ -92,16 +114,15 @@ def plan_matches_feed(tour_plan: DataFrame, visits: DataFrame, folder: str) -> F
     )
 
     def apply(arrivals: DataFrame, batch: int) -> None:
-        made = arrivals.where(F.isnull("plan_id")).drop("plan_id")
-        made = union_tables(made, made_calls.matching(made, call, before=batch))
-        first_visits = made.groupBy(*call).agg(F.min("first_visit_id").alias("first_visit_id"))
-        changed = made_calls.upsert(first_visits, batch)
-
-        waiting = planned_calls.matching(changed, call, before=batch)
-        plans = union_tables(arrivals.where(present("plan_id")), waiting)
-        plans = plans.drop("first_visit_id").distinct()
-        fulfilled = made_calls.matching(plans, call, before=batch + 1)
-        planned_calls.upsert(lookup(plans, fulfilled, call), batch)
+        made = arrivals.where(F.isnull("plan_id"))
+        changed = made_calls.accumulate(made, batch, first_visit_id=F.min("first_visit_id"))
+
+        new_plans = materialize(arrivals.where(present("plan_id")).drop("first_visit_id"))
+        new_plans = lookup(new_plans, made_calls.matching(new_plans, call, before=batch), call)
+        plans = union_tables(new_plans, planned_calls.matching(changed, call, before=batch))
+        matched = lookup(plans, changed.withColumnRenamed("first_visit_id", "latest"), call)
+        first_visit = F.min(F.least("first_visit_id", "latest")).alias("first_visit_id")
+        planned_calls.upsert(matched.groupBy("plan_id", *call).agg(first_visit), batch)
 
     arrivals = union_tables(
         approved_doctor_calls(tour_plan).select("employee_code", "account_id", "plan_date", "plan_id"),
