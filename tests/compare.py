@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
@@ -38,6 +39,18 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(map(_naive, row)) for row in zip(*columns)]
 
 
+def csv_lines(folder: Path) -> list[list[str]]:
+    """The header of a written dataset, then its records in the order of the part files."""
+    headers, records = set(), []
+    for part in sorted(folder.glob("part-*")):
+        with part.open(newline="", encoding="utf-8") as text:
+            header, *lines = csv.reader(text)
+        headers.add(tuple(header))
+        records += lines
+    (header,) = headers
+    return [list(header), *records]
+
+
 def assert_rows(
     frame: DataFrame, expected: Iterable[Sequence], tolerances: Mapping[str, float] | None = None
 ) -> None:
