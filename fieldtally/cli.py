@@ -20,6 +20,16 @@ from fieldtally.settings import DEFAULTS, Period, Settings
 from fieldtally.sinks.reports import Report
 from fieldtally.sources.csv_files import scan_csv
 from fieldtally.sources.workbooks import MANAGER_SHEET, MissingSheetError
+from fieldtally.streaming import joint_work, reports, visits
+
+_FEEDS = {
+    "reports": reports.stream_report_upserts,
+    "call-totals": reports.stream_call_totals,
+    "daily-visits": visits.stream_daily_visits,
+    "attainment": visits.stream_frequency_attainment,
+    "plan-matches": visits.stream_plan_matches,
+    "joint-work": joint_work.stream_joint_work,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -29,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         arguments.job(spark, arguments).show(truncate=False)
-    except (MissingColumnsError, MissingSheetError, FileNotFoundError) as error:
+    except (MissingColumnsError, MissingSheetError, FileNotFoundError, FileExistsError) as error:
         raise SystemExit(f"fieldtally: {error}") from error
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
@@ -66,6 +76,11 @@ def _merge(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return reports.groupBy("outcome").count()
 
 
+def _follow(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Apply what has arrived since the last run to one of the running tables."""
+    return _FEEDS[arguments.feed](spark, arguments.data, arguments.output)
+
+
 def _cards(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Publish a year-to-date card for every area manager."""
     log, names = _read(spark, arguments.log), _read(spark, arguments.names)
@@ -92,6 +107,9 @@ def _parser() -> argparse.ArgumentParser:
     month.add_argument("--companies", nargs="+", default=DEFAULTS.companies, metavar="CODE")
     month.add_argument("--legacy-leave", action="store_true", help="count leave by the older rules")
 
+    feed = argparse.ArgumentParser(add_help=False, parents=[tables])
+    feed.add_argument("--feed", required=True, choices=_FEEDS)
+
     sheet = argparse.ArgumentParser(add_help=False, parents=[output])
     source = sheet.add_mutually_exclusive_group(required=True)
     source.add_argument("--sheet", help="the manager sheet, as *.csv or Parquet")
@@ -115,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
         ("consolidate", _consolidate, summary),
         ("audit", _audit, tables),
         ("merge", _merge, tables),
+        ("follow", _follow, feed),
     ]:
         commands.add_parser(name, help=job.__doc__, parents=[options]).set_defaults(job=job)
     return parser

@@ -54,6 +54,11 @@ def two_decimals(figure: Column) -> Column:
     return F.rint(figure * 100) / 100
 
 
+def mean(figure: Column | str) -> Column:
+    """Aggregate: the mean at two decimals, the same in whatever order the rows were added up."""
+    return F.rint(F.round(F.avg(figure) * 100, 6)) / 100
+
+
 def ratio(part: Column | str, base: Column | str) -> Column:
     """``part / base`` at two decimals; null where the base is 0."""
     return two_decimals(F.try_divide(part, base))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.dates import SHORT_MONTH, month_of, parse_sheet_date
-from fieldtally.functions.numbers import parse_figure, ratio, total, two_decimals, whole
+from fieldtally.functions.numbers import mean, parse_figure, ratio, total, whole
 from fieldtally.functions.text import has_text, normalize_name, prefixed
 from fieldtally.operators.joins import lookup
 
@@ -70,8 +70,8 @@ def manager_cards(joint_sheet: DataFrame) -> DataFrame:
         whole(total("actual_dr_calls")).alias("calls"),
         F.sum("reps_worked").alias("reps_worked"),
         F.sum("reps_worked").alias("hqs_visited"),
-        two_decimals(F.avg("total_cov_pct")).alias("total_cov_pct"),
-        two_decimals(F.avg("tier2_freq_pct")).alias("tier2_freq_pct"),
+        mean("total_cov_pct").alias("total_cov_pct"),
+        mean("tier2_freq_pct").alias("tier2_freq_pct"),
     )
     return cards.withColumns(
         {

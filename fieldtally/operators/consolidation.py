@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.functions.numbers import or_zero, total, two_decimals
+from fieldtally.functions.numbers import mean, or_zero, total
 from fieldtally.functions.text import has_text
 from fieldtally.operators.cards import typed_figures
 from fieldtally.operators.relational import union_tables
@@ -29,7 +29,7 @@ def consolidate(sheet: DataFrame, within: Sequence[str] = ()) -> DataFrame:
             has_column = ~F.array_contains("missing_fields", name)
         return F.sum(F.when(has_column, or_zero(name))).alias(name)
 
-    means = (two_decimals(F.avg(name)).alias(name) for name in AVERAGED)
+    means = (mean(name).alias(name) for name in AVERAGED)
     return typed_figures(sheet).groupBy(*within, "abm_name").agg(*map(summed, SUMMED), *means)
 
 

@@ -40,7 +40,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     other key can hold more than a task's fair share. Only their rows of ``table`` are replicated.
     """
     tasks = shuffle_partitions(rows.sparkSession)
-    key_hash = F.xxhash64(*keys)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     counts = rows.groupBy(key_hash.alias("_hot_key")).count()
     most_frequent = counts.orderBy(F.desc("count")).limit(tasks)
     # One row of two integers per shuffle partition, whatever the size of the data.

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from fieldtally.functions.dates import month_of, parse_log_date
 from fieldtally.functions.evaluation import computed_once
 from fieldtally.functions.numbers import total
-from fieldtally.functions.predicates import present
 from fieldtally.functions.text import has_text, normalize_name, split_names
 from fieldtally.operators.joins import lookup
 from fieldtally.workspace import materialize, shuffle_partitions

@@ -6,7 +6,6 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldtally.functions.text import has_text
 from fieldtally.operators import consolidation

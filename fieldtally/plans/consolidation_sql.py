@@ -1,16 +1,21 @@
 """The consolidation of the stored manager sheet, in DuckDB SQL."""
 
-from fieldtally.plans.manager_cards_sql import TYPED_SHEET
+from fieldtally.plans.manager_cards_sql import TYPED_SHEET, mean
 
-CONSOLIDATE_MANAGERS = f"""
-SELECT abm_name, row_number() OVER (ORDER BY abm_name) AS position,
-       coalesce(sum(call_days), 0) AS call_days, coalesce(sum(actual_dr_calls), 0) AS actual_dr_calls,
-       round_even(avg(doctor_call_avg) * 100, 0) / 100 AS doctor_call_avg,
-       round_even(avg(tier2_freq_pct) * 100, 0) / 100 AS tier2_freq_pct,
-       round_even(avg(total_cov_pct) * 100, 0) / 100 AS total_cov_pct
-FROM ({TYPED_SHEET})
-GROUP BY abm_name
-"""
+
+def summary_of(sheet: str) -> str:
+    """SQL that summarises the named rows of a sheet with numeric figures."""
+    return f"""
+    SELECT abm_name, row_number() OVER (ORDER BY abm_name) AS position,
+           coalesce(sum(call_days), 0) AS call_days,
+           coalesce(sum(actual_dr_calls), 0) AS actual_dr_calls,
+           {mean("doctor_call_avg")}, {mean("tier2_freq_pct")}, {mean("total_cov_pct")}
+    FROM ({sheet})
+    GROUP BY abm_name
+    """
+
+
+CONSOLIDATE_MANAGERS = summary_of(TYPED_SHEET)
 
 CONSOLIDATION_TOTALS = f"""
 SELECT (SELECT count(*) FROM manager_sheet) AS sheet_rows,

@@ -9,7 +9,7 @@ from fieldtally.plans.month import Month
 from fieldtally.settings import DEFAULTS, Settings
 from fieldtally.sinks.datasets import CsvDataset, period_path
 from fieldtally.sinks.partitioned import write_partitioned
-from fieldtally.workspace import materialize, output_folder
+from fieldtally.workspace import materialize, output_folder, run_together
 
 SUMMARY_LABELS = {
     "division": "Division",
@@ -22,11 +22,15 @@ SUMMARY_LABELS = {
 }
 
 
-def summarize_leaders(month: Month, team_figures: DataFrame, own_figures: DataFrame) -> DataFrame:
-    """The month's leadership summary, from per-employee figures of teams and of zone managers."""
-    team = materialize(month.team)
-    rollups = leadership.team_rollups(team, team_figures)
-    effort = leadership.leader_effort(month.roster, month.nodes, own_figures)
+def summarize_leaders(month: Month, figures: DataFrame) -> DataFrame:
+    """The month's leadership summary, from scorecard figures that may repeat an employee."""
+    team, stored = run_together(
+        month.spark,
+        lambda: materialize(month.team),
+        lambda: materialize(figures.select("employee_code", *leadership.TEAM_FIGURES).distinct()),
+    )
+    rollups = leadership.team_rollups(team, stored)
+    effort = leadership.leader_effort(month.roster, month.nodes, stored)
     return materialize(leadership.leadership_summary(team, month.nodes, rollups, effort))
 
 
@@ -41,7 +45,7 @@ def leadership_summary(
 ) -> DataFrame:
     """Publish and return four team ratios and two effort figures per zone and national manager."""
     month = Month.load(spark, data_dir, settings)
-    summary = summarize_leaders(month, month.field_figures(), month.effort())
+    summary = summarize_leaders(month, month.field_figures())
     publish_leadership_summary(month, summary, output_folder(spark, output_dir))
     return summary
 

@@ -7,6 +7,11 @@ def normalized(text: str) -> str:
     return f"lower(regexp_replace({text}, '^{space}|{space}$', '', 'g'))"
 
 
+def mean(figure: str) -> str:
+    """SQL for a mean at two decimals with ties to even, under the figure's own name."""
+    return f"round_even(round(avg({figure}) * 100, 6), 0) / 100 AS {figure}"
+
+
 def _figure(cell: str) -> str:
     pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     number = f"try_cast(trim({cell}) AS DOUBLE)"
@@ -71,8 +76,7 @@ FROM (
     SELECT manager, trunc(coalesce(fsum(call_days), 0))::BIGINT AS days,
            trunc(coalesce(fsum(actual_dr_calls), 0))::BIGINT AS calls,
            sum(reps_worked)::BIGINT AS reps_worked, sum(reps_worked)::BIGINT AS hqs_visited,
-           round_even(avg(total_cov_pct ORDER BY row_id) * 100, 0) / 100 AS total_cov_pct,
-           round_even(avg(tier2_freq_pct ORDER BY row_id) * 100, 0) / 100 AS tier2_freq_pct
+           {mean("total_cov_pct")}, {mean("tier2_freq_pct")}
     FROM ({MANAGER_JOINT_WORK})
     GROUP BY manager)
 """

@@ -7,9 +7,24 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldtally.operators import coverage, effort, extracts, hierarchy, leave, scorecards
+from fieldtally.operators import extracts, hierarchy, leave
 from fieldtally.operators.breakdown import Breakdown
+from fieldtally.operators.coverage import coverage_scorecard
+from fieldtally.operators.effort import (
+    BY_EMPLOYEE,
+    calls_with_plan,
+    counted_reports,
+    effort_totals,
+    planned_calls,
+)
 from fieldtally.operators.relational import merge_figures
+from fieldtally.operators.scorecards import (
+    attach_metrics,
+    role_spine,
+    scorecard_labels,
+    with_call_average,
+    with_total_days,
+)
 from fieldtally.settings import DEFAULTS, REP, Settings
 from fieldtally.sources.tables import Tables
 from fieldtally.workspace import materialize, run_together
@@ -45,7 +60,7 @@ class Month:
 
     @cached_property
     def reports(self) -> DataFrame:
-        return effort.counted_reports(self.daily_work)
+        return counted_reports(self.daily_work)
 
     @cached_property
     def visits(self) -> DataFrame:
@@ -120,7 +135,7 @@ class Month:
     @cached_property
     def coverage(self) -> DataFrame:
         once = self.settings.count_doctors_once
-        return coverage.coverage_scorecard(self.visits, self.assignments, count_doctors_once=once)
+        return coverage_scorecard(self.visits, self.assignments, count_doctors_once=once)
 
     @cached_property
     def nodes(self) -> DataFrame:
@@ -136,14 +151,14 @@ class Month:
 
     def effort(self, activities: Breakdown | None = None) -> DataFrame:
         """Days and calls per employee, with the tour plan applied if the plan company is scored."""
-        totals = effort.effort_totals(self.reports, activities=activities).drop("reports")
+        totals = effort_totals(self.reports, activities=activities).drop("reports")
         if self.settings.uses_tour_plan:
-            totals = effort.calls_with_plan(totals, effort.planned_calls(self.plan))
-        return scorecards.with_call_average(totals)
+            totals = calls_with_plan(totals, planned_calls(self.plan))
+        return with_call_average(totals)
 
     def field_figures(self) -> DataFrame:
         """Effort and coverage per employee: the part of a scorecard that teams are judged on."""
-        return merge_figures(effort.BY_EMPLOYEE, self.effort(), self.coverage)
+        return merge_figures(BY_EMPLOYEE, self.effort(), self.coverage)
 
     def figures(self, with_coverage: bool, by_leave_type: bool) -> DataFrame:
         """Effort, days by activity, leave and total days per employee."""
@@ -154,13 +169,13 @@ class Month:
         ]
         if with_coverage:
             parts.append(lambda: self.coverage)
-        merged = merge_figures(effort.BY_EMPLOYEE, *run_together(self.spark, *parts))
-        return scorecards.with_total_days(merged, self.activities)
+        merged = merge_figures(BY_EMPLOYEE, *run_together(self.spark, *parts))
+        return with_total_days(merged, self.activities)
 
     def scorecards(self, roles: Sequence[str]) -> DataFrame:
         """The scorecard rows of the roles, with a column per activity and per leave type."""
         figures = self.figures(with_coverage=REP in roles, by_leave_type=True)
-        return scorecards.attach_metrics(scorecards.role_spine(self.roster, roles), figures)
+        return attach_metrics(role_spine(self.roster, roles), figures)
 
     def scorecard_labels(self, role: str) -> dict[str, str]:
-        return scorecards.scorecard_labels(role, self.activities, self.leave_types)
+        return scorecard_labels(role, self.activities, self.leave_types)

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from enum import Flag, auto
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.functions.numbers import total
-from fieldtally.operators.leadership import TEAM_FIGURES
 from fieldtally.operators.relational import union_tables
 from fieldtally.plans import extracts
 from fieldtally.plans.leadership import publish_leadership_summary, summarize_leaders
@@ -49,19 +48,19 @@ class MonthlyRun:
     ) -> None:
         self.month = Month(tables, settings)
         self.output_dir = output_dir
-        self.scorecards: Scorecards | None = None
-        self._spark = self.month.roster.sparkSession
+
+    @cached_property
+    def scorecards(self) -> Scorecards:
+        return Scorecards(self.month)
 
     def publish(self, outputs: Outputs = Outputs.ALL) -> Written:
         """Write the outputs, side by side where they are independent, and return them by name."""
-        jobs = []
-        if outputs & (Outputs.SCORECARDS | Outputs.REPORTS | Outputs.LEADERSHIP):
-            jobs.append(partial(self._from_scorecards, outputs))
-        if Outputs.FOCUS_CALLS in outputs:
-            jobs.append(self._focus_calls)
-        if Outputs.EXTRACTS in outputs:
-            jobs.append(self._extracts)
-        return self._together(jobs)
+        jobs = {
+            Outputs.SCORECARDS | Outputs.REPORTS | Outputs.LEADERSHIP: partial(self._score, outputs),
+            Outputs.FOCUS_CALLS: self._focus_calls,
+            Outputs.EXTRACTS: self._extracts,
+        }
+        return self._together(jobs, outputs)
 
     def _extracts(self) -> Written:
         writers = {
@@ -76,45 +75,36 @@ class MonthlyRun:
         if self.month.settings.uses_tour_plan:
             writers["approved_plan_days"] = extracts.PLAN_DAYS.publish
         jobs = (partial(write, self.month, self.output_dir) for write in writers.values())
-        return {name: [data] for name, data in zip(writers, run_together(self._spark, *jobs))}
+        return {name: [data] for name, data in zip(writers, run_together(self.month.spark, *jobs))}
 
     def _focus_calls(self) -> Written:
         counts = count_focus_calls(self.month)
         return {"focus_calls": publish_focus_calls(self.month, counts, self.output_dir)}
 
-    def _from_scorecards(self, outputs: Outputs) -> Written:
-        self.scorecards = Scorecards(self.month)
-        jobs = {
-            Outputs.LEADERSHIP: self._leadership,
-            Outputs.REPORTS: self._reports,
-            Outputs.SCORECARDS: self._role_scorecards,
-        }
-        return self._together([job for output, job in jobs.items() if output in outputs])
+    def _score(self, outputs: Outputs) -> Written:
+        """Compute the scorecards once, then write everything that is made from them."""
+        scorecards, folder = self.scorecards, self.output_dir
 
-    def _role_scorecards(self) -> Written:
-        by_role = self.scorecards.publish(self.output_dir)
-        return {
-            "rep_scorecard": [by_role[REP]],
-            "manager_scorecard": [by_role[role] for role in MANAGER_ROLES],
-        }
+        def by_role() -> Written:
+            written = scorecards.publish(folder)
+            managers = [written[role] for role in MANAGER_ROLES]
+            return {"rep_scorecard": [written[REP]], "manager_scorecard": managers}
+
+        def reports() -> Written:
+            # They repeat the scorecards' rows, so they are not listed as datasets of their own.
+            scorecards.publish_reports(folder)
+            return {}
+
+        def leadership() -> Written:
+            summary = summarize_leaders(self.month, scorecards.rows)
+            return {"leadership_summary": [publish_leadership_summary(self.month, summary, folder)]}
+
+        jobs = {Outputs.LEADERSHIP: leadership, Outputs.REPORTS: reports, Outputs.SCORECARDS: by_role}
+        return self._together(jobs, outputs)
 
-    def _reports(self) -> Written:
-        """The reports repeat the scorecards' rows, so they are not listed as datasets of their own."""
-        run_together(
-            self._spark,
-            partial(self.scorecards.publish_division_reports, self.output_dir),
-            partial(self.scorecards.publish_overall_report, self.output_dir),
-        )
-        return {}
-
-    def _leadership(self) -> Written:
-        figures = self.scorecards.rows.select("employee_code", *TEAM_FIGURES).distinct()
-        summary = summarize_leaders(self.month, figures, figures)
-        written = publish_leadership_summary(self.month, summary, self.output_dir)
-        return {"leadership_summary": [written]}
-
-    def _together(self, jobs: list[Callable[[], Written]]) -> Written:
-        results = run_together(self._spark, *jobs)
+    def _together(self, jobs: Mapping[Outputs, Callable[[], Written]], wanted: Outputs) -> Written:
+        chosen = [job for outputs, job in jobs.items() if outputs & wanted]
+        results = run_together(self.month.spark, *chosen)
         return {name: parts for written in results for name, parts in written.items()}
 
 

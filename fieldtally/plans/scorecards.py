@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,8 @@ from fieldtally.workspace import materialize, output_folder, run_together
 SCORECARD_TITLES = {"TBM": "final_KPI", "ABM": "final_KPI_ABM", "ZBM": "final_KPI_ZBM"}
 SHEET_NAMES = {role: f"final_KPI_{role}" for role in SCORED_ROLES}
 
+Sheets = dict[str, CsvDataset]
+
 # The figures that late reports can move.
 _RERUN_FIGURES = ("call_days", "actual_calls", "visited")
 
@@ -35,7 +37,6 @@ class Scorecards:
         self.month = month
         self.roles = roles
         self.rows = materialize(month.scorecards(roles))
-        self._spark = self.rows.sparkSession
 
     def publish(self, output_dir: str) -> dict[str, CsvDataset]:
         """Write one CSV per role, and keep the representatives' figures for ``rerun_month``."""
@@ -45,30 +46,26 @@ class Scorecards:
             title = SCORECARD_TITLES[role]
             return write_period_csv(rows, output_dir, title, self.month.period, labels)
 
-        written = run_together(self._spark, *(partial(write, role) for role in self.roles))
+        written = run_together(self.month.spark, *(partial(write, role) for role in self.roles))
         if REP in self.roles:
             figures = with_role(self.rows, REP).select(*scorecard_columns(REP))
-            _published_figures(self._spark, self.month, output_dir).add(figures)
+            _published_figures(self.month, output_dir).add(figures)
         return dict(zip(self.roles, written))
 
-    def publish_overall_report(self, output_dir: str) -> dict[str, CsvDataset]:
-        """Write a report with one sheet per role."""
-        folder = period_path(output_dir, "KPI", self.month.period)
-
-        def write(role: str) -> CsvDataset:
-            rows, labels = self._sheet(role)
-            return write_csv(rows, f"{folder}/{SHEET_NAMES[role]}", labels)
-
-        written = run_together(self._spark, *(partial(write, role) for role in self.roles))
-        return {SHEET_NAMES[role]: sheet for role, sheet in zip(self.roles, written)}
-
-    def publish_division_reports(self, output_dir: str) -> dict[str, CsvDataset]:
-        """Write the same sheets for each division that has representatives."""
-        return write_partitioned_reports(
-            {SHEET_NAMES[role]: self._sheet(role) for role in self.roles},
-            reporting_divisions(self.rows),
-            period_path(output_dir, "KPI by division", self.month.period),
+    def publish_reports(self, output_dir: str) -> tuple[Sheets, Sheets]:
+        """Write a report with a sheet per role: overall, and per division with representatives."""
+        sheets = {SHEET_NAMES[role]: self._sheet(role) for role in self.roles}
+        overall = period_path(output_dir, "KPI", self.month.period)
+        by_division = period_path(output_dir, "KPI by division", self.month.period)
+        divisions, *whole = run_together(
+            self.month.spark,
+            lambda: write_partitioned_reports(sheets, reporting_divisions(self.rows), by_division),
+            *(
+                partial(write_csv, rows, f"{overall}/{name}", labels)
+                for name, (rows, labels) in sheets.items()
+            ),
         )
+        return dict(zip(sheets, whole)), divisions
 
     def _sheet(self, role: str) -> tuple[DataFrame, dict[str, str]]:
         return with_role(self.rows, role), self.month.scorecard_labels(role)
@@ -80,7 +77,7 @@ def rerun_month(month: Month, output_dir: str) -> DataFrame:
     The comparison is with the month's first publication, which is never overwritten. A rerun that
     is stopped and started again therefore gives the same answer.
     """
-    editions = _published_figures(month.roster.sparkSession, month, output_dir)
+    editions = _published_figures(month, output_dir)
     earlier = [f"first_{name}" for name in _RERUN_FIGURES]
     first = editions.first().select("roster_id", *_RERUN_FIGURES).toDF("roster_id", *earlier)
     Scorecards(month, [REP]).publish(output_dir)
@@ -128,12 +125,7 @@ def division_reports(
 ) -> DataFrame:
     """Publish the overall and division reports, and return control totals of every written sheet."""
     scorecards = Scorecards(Month.load(spark, data_dir, settings))
-    folder = output_folder(spark, output_dir)
-    overall, by_division = run_together(
-        spark,
-        partial(scorecards.publish_overall_report, folder),
-        partial(scorecards.publish_division_reports, folder),
-    )
+    overall, by_division = scorecards.publish_reports(output_folder(spark, output_dir))
     every_sheet = F.explode(F.lit(list(SHEET_NAMES.values()))).alias("sheet")
     divisions = by_division[SHEET_NAMES[REP]].read().select("division").distinct()
     lines = union_tables(
@@ -151,12 +143,12 @@ def division_reports(
     )
 
 
-def _sheet_lines(sheets: Mapping[str, CsvDataset]) -> DataFrame:
+def _sheet_lines(sheets: Sheets) -> DataFrame:
     columns = ["division", "designation", "actual_calls", "call_days"]
     return union_tables(
         *(data.read().select(F.lit(name).alias("sheet"), *columns) for name, data in sheets.items())
     )
 
 
-def _published_figures(spark: SparkSession, month: Month, output_dir: str) -> Editions:
-    return Editions(spark, period_path(output_dir, "Published figures", month.period))
+def _published_figures(month: Month, output_dir: str) -> Editions:
+    return Editions(month.spark, period_path(output_dir, "Published figures", month.period))

@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.dates import month_of
 from fieldtally.operators import extracts
+from fieldtally.operators.cards import SHEET_FIGURES
 from fieldtally.operators.coverage import coverage_scorecard
 from fieldtally.operators.effort import counted_reports, effort_totals
 from fieldtally.operators.hierarchy import attach_node, resolve_parents
 from fieldtally.operators.relational import merge_figures
 from fieldtally.operators.scorecards import attach_metrics, with_call_average
+from fieldtally.paths import escape_glob
+from fieldtally.plans.consolidation import publish_summary
 from fieldtally.settings import DEFAULTS, REP, Settings
+from fieldtally.sinks.overwrite import overwriting
 from fieldtally.sources.tables import Tables
-from fieldtally.workspace import escape_glob, output_folder
+from fieldtally.workspace import output_folder
 
 _KEYS = ("employee_code", "month_start")
 _FIGURES = ("call_days", "actual_calls", "call_average", "tier2_met_pct", "coverage_pct")
@@ -79,10 +83,16 @@ def backfill(
     # A dynamic overwrite skips a month that has no rows now, which would keep its old ones.
     for month in months:
         if month.month not in written.get["months"]:
-            rows.drop("month_start").limit(0).write.parquet(f"{path}/month_start={month}", "overwrite")
+            emptied = f"{path}/month_start={month}"
+            overwriting(rows.drop("month_start").limit(0), emptied).parquet(emptied)
     return spark.read.schema(rows.schema).parquet(escape_glob(path)).select(*rows.columns)
 
 
+def as_manager_sheet(sheet: DataFrame) -> DataFrame:
+    """The stored sheet under the column names that the card and consolidation jobs read."""
+    return sheet.withColumnsRenamed(dict(zip(_FIGURES, SHEET_FIGURES)))
+
+
 def year_to_date_sheet(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
@@ -90,3 +100,12 @@ def year_to_date_sheet(
     tables = Tables(spark, data_dir)
     months = reported_months(tables["daily_work"], settings)
     return backfill(tables, months, output_folder(spark, output_dir), settings)
+
+
+def consolidate_year_to_date(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Publish and return the area managers' summary from CRM figures, with no hand-kept sheet."""
+    folder = output_folder(spark, output_dir)
+    sheet = as_manager_sheet(year_to_date_sheet(spark, data_dir, settings, folder))
+    return publish_summary(sheet, f"{folder}/Consolidated - {settings.period.year}").summary

@@ -1,6 +1,8 @@
 """The year-to-date sheet under the default settings, in DuckDB SQL."""
 
+from fieldtally.plans.consolidation_sql import summary_of
 from fieldtally.plans.coverage_sql import ratio
+from fieldtally.plans.manager_cards_sql import normalized
 from fieldtally.plans.organization_sql import RESOLVE_PARENTS
 
 YEAR_TO_DATE_SHEET = f"""
@@ -42,3 +44,10 @@ LEFT JOIN lists USING (employee_code, month_start)
 LEFT JOIN reached USING (employee_code, month_start)
 WHERE company_code = '1757' AND designation = 'TBM' AND active
 """
+
+CONSOLIDATE_YEAR_TO_DATE = summary_of(f"""
+SELECT abm_name, call_days, actual_calls::DOUBLE AS actual_dr_calls, call_average AS doctor_call_avg,
+       tier2_met_pct AS tier2_freq_pct, coverage_pct AS total_cov_pct
+FROM ({YEAR_TO_DATE_SHEET})
+WHERE {normalized("abm_name")} <> ''
+""")

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from fieldtally.paths import escape_glob, find_paths
 from fieldtally.settings import Period
-from fieldtally.workspace import escape_glob, find_paths
+from fieldtally.sinks.overwrite import overwriting
 
 logger = logging.getLogger(__name__)
 
@@ -79,7 +80,7 @@ def write_csv(rows: DataFrame, path: str, labels: Mapping[str, str] | None = Non
     """Write headed CSV in place of any earlier copy, laid out by ``labels`` if they are given."""
     sheet = report_layout(rows, labels) if labels else rows
     # With one column a null would be an empty line, which readers skip; quoting keeps the row.
-    sheet.write.options(**CSV_DIALECT).csv(path, "overwrite", quoteAll=len(sheet.columns) == 1)
+    overwriting(sheet, path).options(**CSV_DIALECT).csv(path, quoteAll=len(sheet.columns) == 1)
     return CsvDataset.of(rows, labels, escape_glob(path))
 
 
@@ -93,7 +94,7 @@ def write_period_csv(
 def set_aside(problems: DataFrame, path: str, what: str) -> int:
     """Keep inputs that need a person's attention as Parquet, warn if there are any, and count them."""
     observation = Observation()
-    problems.observe(observation, F.count("*").alias("rows")).write.parquet(path, "overwrite")
+    overwriting(problems.observe(observation, F.count("*").alias("rows")), path).parquet(path)
     if count := observation.get["rows"]:
         logger.warning("%s: %d, listed in %s", what, count, path)
     return count

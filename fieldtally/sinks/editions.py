@@ -6,7 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldtally.workspace import escape_glob, find_paths
+from fieldtally.paths import escape_glob, find_paths
+from fieldtally.sinks.overwrite import overwriting
 
 
 def complete_parts(spark: SparkSession, folder: str) -> list[int]:
@@ -17,8 +18,8 @@ def complete_parts(spark: SparkSession, folder: str) -> list[int]:
 
 def write_part(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write Parquet over whatever a stopped attempt left, and mark it as finished."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.parquet(path, "overwrite", partition_by)
+    marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+    overwriting(rows, path).options(**marked).parquet(path, partitionBy=partition_by)
 
 
 @dataclass(frozen=True)

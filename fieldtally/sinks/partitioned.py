@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.relational import union_tables
+from fieldtally.paths import escape_glob, is_folder
 from fieldtally.sinks.datasets import CSV_DIALECT, CsvDataset, report_layout
-from fieldtally.workspace import escape_glob, is_folder
+from fieldtally.sinks.overwrite import overwriting
 
 # Beyond this many keys nobody browses the folders, and their small files only slow the storage down.
 MAX_FOLDERS = 256
@@ -43,8 +44,8 @@ def write_partitioned(
     """
     folder = f"for_{key}"
     ordered = rows.withColumn(folder, folder_name(F.col(key))).orderBy(folder, *order)
-    writer = report_layout(ordered, {folder: folder, **labels}).write.partitionBy(folder)
-    writer.options(**CSV_DIALECT).csv(path, "overwrite")
+    writer = overwriting(report_layout(ordered, {folder: folder, **labels}), path)
+    writer.partitionBy(folder).options(**CSV_DIALECT).csv(path)
     return CsvDataset.of(rows, labels, escape_glob(path))
 
 
@@ -68,7 +69,7 @@ def write_partitioned_reports(
         line = F.to_csv(F.struct(*map(F.lit, labels.values())), CSV_DIALECT)
         unfilled = values.join(rows.select(key).distinct(), key, "left_anti")
         headers.append(placed(unfilled, sheet).select(*folders, line.alias("line")))
-    union_tables(*headers).write.partitionBy(*folders).mode("overwrite").text(path)
+    overwriting(union_tables(*headers), path).partitionBy(*folders).text(path)
 
     written = {}
     for sheet, (rows, labels) in sheets.items():
@@ -89,11 +90,10 @@ def write_keyed(
     """
     folder = f"for_{key}"
     if len(rows.select(key).distinct().take(max_folders + 1)) > max_folders:
-        writer = rows.orderBy(key, *order).write
+        overwriting(rows.orderBy(key, *order), path).parquet(path)
     else:
         ordered = rows.withColumn(folder, folder_name(F.col(key))).orderBy(folder, *order)
-        writer = ordered.write.partitionBy(folder)
-    writer.parquet(path, "overwrite")
+        overwriting(ordered, path).partitionBy(folder).parquet(path)
     reader = rows.sparkSession.read.schema(rows.schema)
     return reader.parquet(escape_glob(path), recursiveFileLookup=True)
 

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.operators.relational import union_tables
+from fieldtally.paths import escape_glob, find_paths, is_folder
 from fieldtally.sinks.datasets import CSV_DIALECT, write_csv
+from fieldtally.sinks.overwrite import overwriting
 from fieldtally.sources.csv_files import scan_csv
 from fieldtally.sources.workbooks import MissingSheetError
-from fieldtally.workspace import escape_glob, find_paths, is_folder, run_together
+from fieldtally.workspace import run_together
 
 logger = logging.getLogger(__name__)
 
@@ -56,10 +58,13 @@ class Report:
 
     def write(self, sheet: str, rows: DataFrame, parquet: bool = False) -> None:
         """Add a sheet or replace it, leaving the others as they are."""
+        if not sheet or sheet.startswith(("_", ".")) or "/" in sheet:
+            raise ValueError(f"{sheet!r} cannot be the name of a sheet")
+        path = f"{self.folder}/{sheet}"
         if parquet:
-            rows.write.parquet(f"{self.folder}/{sheet}", "overwrite")
+            overwriting(rows, path).parquet(path)
         else:
-            write_csv(rows, f"{self.folder}/{sheet}")
+            write_csv(rows, path)
 
 
 def replace_sheet(

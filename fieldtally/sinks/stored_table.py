@@ -10,17 +10,18 @@ snapshots are never read again and can be left to the storage's retention rules.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.relational import keep_last, union_tables
+from fieldtally.paths import escape_glob
 from fieldtally.sinks.editions import complete_parts, write_part
-from fieldtally.workspace import escape_glob, materialize
+from fieldtally.workspace import materialize
 
 _MONTH = "month_start"
 
@@ -46,28 +47,21 @@ class StoredTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that batch ``before`` started from."""
-        snapshot = self._complete("snapshots", before)[-1:]
-        later = [batch for batch in self.batches(before) if not snapshot or batch > snapshot[0]]
-        parts = [self._load(f"{self.folder}/snapshots/{batch}") for batch in snapshot]
-        parts += [self._load(f"{self.folder}/changes/{batch}") for batch in later]
-        if len(parts) <= 1:
-            return parts[0] if parts else self._empty
-        base, *updates = parts
-        numbered = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(updates))
-        changed = keep_last(union_tables(*numbered), self.keys, "_age").drop("_age")
-        # While the changes are few Spark broadcasts their keys, and the base is not shuffled.
-        return union_tables(changed, base.join(changed, list(self.keys), "left_anti"))
+        return self._merged(before, lambda rows: rows)
 
     def matching(self, probe: DataFrame, on: Sequence[str], before: int) -> DataFrame:
-        """The rows, as batch ``before`` found them, that share their ``on`` columns with ``probe``."""
+        """The rows, as batch ``before`` found them, that share their ``on`` columns with ``probe``.
+
+        Those columns must be the same in every version of a row.
+        """
         if not self.batches(before):
             return self._empty
-        stored = self.read(before)
-        if self.by_month:
-            months = [month for (month,) in probe.select(_MONTH).distinct().collect()]
-            stored = stored.where(F.col(_MONTH).isin(months))
         # Once stored the probe has a known size, so a small batch is broadcast to the table's scan.
-        return lookup(stored, materialize(probe.select(*on).distinct()), on, "left_semi")
+        wanted = materialize(probe.select(*on).distinct())
+        in_months = F.lit(True)
+        if self.by_month:
+            in_months = F.col(_MONTH).isin([m for (m,) in wanted.select(_MONTH).distinct().collect()])
+        return self._merged(before, lambda rows: lookup(rows.where(in_months), wanted, on, "left_semi"))
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Insert or replace ``rows``, at most one per key, as the given batch. Returns them as stored."""
@@ -89,6 +83,20 @@ class StoredTable:
     def _empty(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet().limit(0)
 
+    def _merged(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The last snapshot with the later changes laid over it, both narrowed beforehand."""
+        snapshot = self._complete("snapshots", before)[-1:]
+        later = [batch for batch in self.batches(before) if not snapshot or batch > snapshot[0]]
+        parts = [self._load(f"{self.folder}/snapshots/{batch}") for batch in snapshot]
+        parts += [self._load(f"{self.folder}/changes/{batch}") for batch in later]
+        base, *updates = parts or [self._empty]
+        if not updates:
+            return narrow(base)
+        numbered = (rows.withColumn("_order", F.lit(order)) for order, rows in enumerate(updates))
+        changed = keep_last(narrow(union_tables(*numbered)), self.keys, "_order").drop("_order")
+        # While the changes are few Spark broadcasts their keys, and the base is not shuffled.
+        return union_tables(changed, narrow(base).join(changed, list(self.keys), "left_anti"))
+
     def _complete(self, kind: str, before: int | None = None) -> list[int]:
         batches = complete_parts(self.spark, f"{self.folder}/{kind}")
         return [batch for batch in batches if before is None or batch < before]

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldtally.paths import is_folder
 from fieldtally.sources.schemas import HAND_KEPT_TABLES, TABLE_SCHEMAS
-from fieldtally.workspace import is_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -12,6 +11,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from fieldtally.paths import escape_glob, resolve
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
@@ -19,7 +20,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="fieldtally-"))
     return context.getCheckpointDir()
@@ -35,22 +36,6 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or fresh_folder(spark, "output")
 
 
-def escape_glob(path: str) -> str:
-    """A glob that matches just this path. Spark's readers take every path as a glob."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
-def find_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The existing paths that match a glob, on any file system that Spark can read."""
-    file_system, path = _resolve(spark, pattern)
-    return sorted(match.getPath().toString() for match in file_system.globStatus(path) or ())
-
-
-def is_folder(spark: SparkSession, location: str) -> bool:
-    file_system, path = _resolve(spark, location)
-    return file_system.isDirectory(path)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch table on shared storage.
 
@@ -60,9 +45,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = fresh_folder(spark, "scratch")
     rows.write.parquet(folder)
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -84,8 +69,3 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=len(jobs) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
-
-
-def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

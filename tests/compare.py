@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import csv
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
 
@@ -18,9 +18,6 @@ _SPARK_TYPES = {
     "DATE[]": "array<date>",
 }
 
-# A mean that lies half-way between two hundredths falls to either side, by the order of summing.
-EITHER_HUNDREDTH = 0.01 + 1e-9
-
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The (name, Spark type) of each column of a query over a folder's tables, and its rows."""
@@ -51,26 +48,21 @@ def csv_lines(folder: Path) -> list[list[str]]:
     return [list(header), *records]
 
 
-def assert_rows(
-    frame: DataFrame, expected: Iterable[Sequence], tolerances: Mapping[str, float] | None = None
-) -> None:
+def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
     """The frame holds exactly the expected rows, in any order."""
     actual = sorted(rows_of(frame), key=_order)
     wanted = sorted(map(tuple, expected), key=_order)
-    allowed = [(tolerances or {}).get(name, 1e-9) for name in frame.columns]
     for got, want in zip(actual, wanted):
-        same = len(got) == len(want) and all(map(_agree, got, want, allowed))
+        same = len(got) == len(want) and all(map(_agree, got, want))
         assert same, f"columns {frame.columns}\n     got {got}\nexpected {want}"
     assert len(actual) == len(wanted), f"got {len(actual)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(
-    frame: DataFrame, sql: str, data_dir: str, tolerances: Mapping[str, float] | None = None
-) -> None:
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """The frame has the columns, types and rows of the SQL's result."""
     columns, rows = run_sql(sql, data_dir)
     assert frame.dtypes == columns, f"got {frame.dtypes}\nexpected {columns}"
-    assert_rows(frame, rows, tolerances)
+    assert_rows(frame, rows)
 
 
 def _naive(value: object) -> object:
@@ -83,7 +75,7 @@ def _order(row: tuple) -> tuple:
     return exact, [value for value in row if isinstance(value, float)]
 
 
-def _agree(got: object, want: object, tolerance: float) -> bool:
+def _agree(got: object, want: object) -> bool:
     if isinstance(got, float) and isinstance(want, float):
-        return math.isclose(got, want, rel_tol=1e-12, abs_tol=tolerance)
+        return math.isclose(got, want, rel_tol=1e-12, abs_tol=1e-9)
     return got == want

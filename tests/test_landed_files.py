@@ -5,6 +5,7 @@ import io
 import logging
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,7 +21,7 @@ from fieldtally.sources.logs import LOG_HEADERS
 from fieldtally.streaming.joint_work import stream_joint_work
 from tests import plain_python
 from tests.builders import page
-from tests.compare import EITHER_HUNDREDTH, assert_matches_sql, assert_rows, run_sql
+from tests.compare import assert_matches_sql, assert_rows, run_sql
 
 # Deliberately awkward and corrupted files, all made up for these tests.
 GOOD_PAGE = page({"report_id": 1, "user": None}, None, {"user": {"name": 'Zoë "Z"'}, "extra": [1]})
@@ -135,8 +136,7 @@ def test_audit_and_quarantine(spark, files_dir, tmp_path):
 def test_cards_from_files_equal_cards_from_their_rows(spark, make, files_dir, tmp_path):
     decoded = store_decoded(make, files_dir, tmp_path / "decoded", need_month=True)
     cards = manager_cards.manager_cards_from_files(spark, files_dir)
-    means = dict.fromkeys(["total_cov_pct", "tier2_freq_pct"], EITHER_HUNDREDTH)
-    assert_matches_sql(cards, MANAGER_CARDS, decoded, means)
+    assert_matches_sql(cards, MANAGER_CARDS, decoded)
 
 
 def test_streamed_logs_equal_counts_over_their_rows(spark, make, files_dir, tmp_path):
@@ -161,10 +161,10 @@ def test_each_workbook_is_consolidated_by_itself(spark, make, files_dir, tmp_pat
             sum(values, 0.0) if headers[folder][field][0] else None
             for field, values in [("call_days", days), ("actual_dr_calls", calls)]
         ]
-        means = [round(sum(values) / len(values), 2) if values else None for values in ratios]
+        exact = ([Fraction(str(value)) for value in values] for values in ratios)
+        means = [float(round(sum(values) / len(values), 2)) if values else None for values in exact]
         expected.append((folder, name, *sums, *means))
-    summaries = consolidation.consolidate_workbooks(spark, files_dir)
-    assert_rows(summaries, expected, dict.fromkeys(summaries.columns[-3:], EITHER_HUNDREDTH))
+    assert_rows(consolidation.consolidate_workbooks(spark, files_dir), expected)
 
 
 def test_random_csv_survives_a_write_and_a_read(make):

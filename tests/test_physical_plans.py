@@ -4,7 +4,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from fieldtally.plans import coverage, landed, leave, manager_cards, organization, report_checks, visits
+from fieldtally.plans import (
+    coverage,
+    landed,
+    leave,
+    manager_cards,
+    organization,
+    report_checks,
+    visits,
+)
 from fieldtally.plans.month import Month
 from fieldtally.settings import SCORED_ROLES
 from fieldtally.workspace import materialize, shared_root

@@ -151,6 +151,15 @@ def test_a_backfill_by_months_equals_one_at_once(make, tmp_path):
     assert_rows(emptied.groupBy("month_start").count(), [(nov(1), 2)])
 
 
+@pytest.mark.parametrize("precious", ["target/notes.txt", "target/.git/config", "target"])
+def test_only_a_dataset_is_ever_overwritten(spark, tmp_path, precious):
+    (tmp_path / precious).parent.mkdir(parents=True, exist_ok=True)
+    (tmp_path / precious).write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), f"{tmp_path}/target")
+    assert (tmp_path / precious).read_text() == "keep me"
+
+
 def test_csv_keeps_padding_quotes_zeros_and_nulls(make, tmp_path):
     rows = [("007", ' a,"b"\nc\\ ', nov(3)), ("", "#", None), (None, None, None)]
     written = write_csv(make.frame("code string, note string, day date", rows), f"{tmp_path}/a [1]")

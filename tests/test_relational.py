@@ -27,6 +27,11 @@ def test_a_salted_join_spreads_a_hot_key(spark, without_broadcasts, hot_key):
     assert max(task["rows"] for task in tasks) < 100_000
 
 
+def test_a_salted_join_matches_keys_of_different_widths(spark, without_broadcasts):
+    rows = spark.range(100).selectExpr("int(id % 2) AS key", "id")
+    assert salted_join(rows, spark.range(2).toDF("key"), ["key"], "inner").count() == 100
+
+
 def test_keep_last_keeps_the_whole_row_with_its_nulls(make):
     rows = make.frame("id int, key string, v string", [(1, "a", "x"), (2, "a", None), (3, None, "y")])
     assert_rows(relational.keep_last(rows, ["key"], "id"), [(2, "a", None), (3, None, "y")])
