@@ -44,12 +44,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        raise SystemExit(f"fieldtally: no input at {error.getMessageParameters()['path']}") from error
+        path = error.getMessageParameters()["path"]
+        raise SystemExit(f"fieldtally: no input at {path}") from error
 
 
 def _monthly(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Publish a month's extracts, scorecards, reports and summaries."""
-    return monthly_run.monthly_kpi_run(spark, arguments.data, _settings(arguments), arguments.output)
+    settings = _settings(arguments)
+    return monthly_run.monthly_kpi_run(spark, arguments.data, settings, arguments.output)
 
 
 def _rerun(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

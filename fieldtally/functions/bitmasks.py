@@ -1,7 +1,7 @@
 """Small sets held as the bits of an integer: the days of a month, or a block of 64 ids.
 
-Masks merge with ``bit_or``, so repeats vanish in the map-side half of an ordinary aggregation, and a
-group's state is eight bytes however many rows it has. The counts are exact.
+Masks merge with ``bit_or``, so repeats vanish in the map-side half of an ordinary aggregation, and
+a group's state is eight bytes however many rows it has. The counts are exact.
 """
 
 from __future__ import annotations

@@ -22,7 +22,7 @@ from fieldtally.workspace import materialize_measured, output_folder
 
 
 def forecast_calls(daily_work: DataFrame, period: Period, weekly_off: int) -> DataFrame:
-    """Per employee who has reported by mid-month: the forecast, the outcome and last month's calls."""
+    """Per employee with a report by mid-month: the forecast, the outcome and last month's calls."""
     month = Period.of_month(period.year, period.start.month)
     spans = (*_halves(month.previous_month()), *_halves(month))
     halves = dict(zip(("older", "newer", "so_far", "rest"), spans))
@@ -32,7 +32,8 @@ def forecast_calls(daily_work: DataFrame, period: Period, weekly_off: int) -> Da
         in_half = F.col("work_date").between(half.start, half.end)
         return F.sum(F.when(in_half, or_zero("doctor_calls")))
 
-    reports = counted_reports(daily_work).where(F.col("work_date").between(spans[0].start, month.end))
+    in_both_months = F.col("work_date").between(spans[0].start, month.end)
+    reports = counted_reports(daily_work).where(in_both_months)
     sums = reports.groupBy("employee_code").agg(*(calls_in(h).alias(n) for n, h in halves.items()))
 
     # Least squares, with errors relative to an employee's level so that no one login dominates.

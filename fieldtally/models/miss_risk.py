@@ -59,7 +59,8 @@ def score_cases(history: DataFrame, base_rate: float, cases: DataFrame) -> DataF
         F.count_if("missed").alias("misses"), F.count("*").alias("cases")
     )
     any_pace = Window.partitionBy(*_OWED)
-    coarse = smoothed(F.sum("misses").over(any_pace), F.sum("cases").over(any_pace), F.lit(base_rate))
+    all_misses, all_cases = F.sum("misses").over(any_pace), F.sum("cases").over(any_pace)
+    coarse = smoothed(all_misses, all_cases, F.lit(base_rate))
     rates = counts.withColumn("coarse", coarse).withColumn(
         "fine", smoothed(F.col("misses"), F.col("cases"), F.col("coarse"))
     )
@@ -94,5 +95,6 @@ def predict_frequency_miss(
         F.avg((F.col("risk") - outcome) ** 2).alias("model_error"),
         F.avg((base_rate - outcome) ** 2).alias("baseline_error"),
     )
-    publish_evaluation(errors, output_folder(spark, output_dir), f"Miss risk error - {period.label}")
+    name = f"Miss risk error - {period.label}"
+    publish_evaluation(errors, output_folder(spark, output_dir), name)
     return scored.select("employee_code", "account_id", "tier", "days_so_far", "missed", "risk")

@@ -30,7 +30,8 @@ WITH listed AS (
     GROUP BY ALL),
 calls AS (
     SELECT * FROM visits
-    WHERE status = 'Submitted' AND brand IS NOT NULL AND date_trunc('month', work_date) = DATE '{0}')
+    WHERE status = 'Submitted' AND brand IS NOT NULL
+      AND date_trunc('month', work_date) = DATE '{0}')
 SELECT employee_code, account_id, due AS tier,
        count(DISTINCT work_date) FILTER (day(work_date) <= 15) AS days_so_far,
        count(DISTINCT work_date) < due AS missed

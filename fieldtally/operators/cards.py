@@ -32,7 +32,7 @@ CARD_ROWS = {
 
 
 def typed_figures(sheet: DataFrame) -> DataFrame:
-    """Rows that name a manager, with figures as numbers; null for a bad cell or an absent column."""
+    """Rows that name a manager, with numeric figures; null for a bad cell or an absent column."""
     figures = {
         name: parse_figure((F.col(name) if name in sheet.columns else F.lit(None)).cast("string"))
         for name in SHEET_FIGURES
@@ -41,7 +41,7 @@ def typed_figures(sheet: DataFrame) -> DataFrame:
 
 
 def clean_sheet(sheet: DataFrame) -> DataFrame:
-    """``typed_figures``, with the name normalised as ``manager`` and the month parsed and labelled."""
+    """``typed_figures``, with the normalised name as ``manager`` and a parsed, labelled month."""
     cleaned = typed_figures(sheet).withColumns(
         {
             "abm_name": normalize_name("abm_name"),
@@ -82,7 +82,7 @@ def manager_cards(joint_sheet: DataFrame) -> DataFrame:
 
 
 def card_cells(cards: DataFrame) -> DataFrame:
-    """Each card as the cells of the template: a title, and one cell per figure even if it is null."""
+    """Each card as the template's cells: a title, and a cell per figure even if it is null."""
     title = _cell(1, 1, "Title", prefixed("ABM: ", "manager"), F.lit(None))
     figures = [
         _cell(row, FIGURE_COLUMN, caption, F.lit(None), F.col(name))

@@ -57,7 +57,7 @@ def accounts_visited(visits: DataFrame, keys: Sequence[str] = BY_EMPLOYEE) -> Da
 
 
 def frequency_attainment(days: DataFrame, keys: Sequence[str] = BY_EMPLOYEE) -> DataFrame:
-    """From ``visit_days``: doctors seen often enough per tier, and doctors ``visited``, uncapped."""
+    """From ``visit_days``: doctors seen often enough per tier, and all ``visited``; uncapped."""
     counts = []
     for tier in TIERS:
         counts.append(F.expr(f"count_if(tier = {tier} AND days >= tier) AS tier{tier}_met"))

@@ -29,7 +29,7 @@ def credit_days(reports: DataFrame) -> DataFrame:
     own is believed only if the report is stored as a half day.
     """
     first = "CASE WHEN activity1 IS NULL THEN 0D WHEN activity2 IS NULL THEN 1D ELSE 0.5D END"
-    second = "if(activity2 IS NOT NULL AND (activity1 IS NOT NULL OR day_duration = 0.5D), 0.5D, 0D)"
+    second = "if(activity2 IS NOT NULL AND (activity1 IS NOT NULL OR day_duration = 0.5), 0.5D, 0D)"
     return reports.withColumns({"days1": F.expr(first), "days2": F.expr(second)})
 
 

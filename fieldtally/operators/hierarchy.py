@@ -102,7 +102,10 @@ def hierarchy_conflicts(org_nodes: DataFrame, roster: DataFrame) -> DataFrame:
     claims = union_tables(
         org_nodes.selectExpr("node_code", "parent_code", "true AS in_sheets"),
         roster.selectExpr(
-            "territory AS node_code", "parent_territory AS parent_code", "false AS in_sheets", "active"
+            "territory AS node_code",
+            "parent_territory AS parent_code",
+            "false AS in_sheets",
+            "active",
         ),
     ).where(present("node_code"))
     links = claims.groupBy("node_code", "parent_code").agg(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fieldtally.workspace import materialize, shuffle_partitions
@@ -17,13 +17,16 @@ from fieldtally.workspace import materialize, shuffle_partitions
 # Size estimates come from compressed files; in memory the same rows are about this much larger.
 _EXPANSION = 10
 
+# Salts are hashed to tasks, so it takes a few for each task before the load comes out even.
+_SALTS_PER_TASK = 4
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The table is broadcast if it is
-    within ``spark.sql.autoBroadcastJoinThreshold``. Beyond that the join is salted, unless there are
-    too few rows to overload a task.
+    within ``spark.sql.autoBroadcastJoinThreshold``. Beyond that the join is salted, unless there
+    are too few rows to overload a task.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if _estimated_bytes(rows) <= limit:
@@ -36,29 +39,39 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that spreads the most frequent keys of ``rows`` over all tasks.
 
-    With n shuffle partitions, a first pass over the key columns finds the n most frequent keys; no
-    other key can hold more than a task's fair share. Only their rows of ``table`` are replicated.
+    A first pass over the key columns finds them, and only their rows of ``table`` are replicated.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    counts = rows.groupBy(key_hash.alias("_hot_key")).count()
-    most_frequent = counts.orderBy(F.desc("count")).limit(tasks)
-    # One row of two integers per shuffle partition, whatever the size of the data.
-    hot_keys = F.broadcast(
-        materialize(most_frequent.select("_hot_key", F.least("count", F.lit(tasks)).alias("_ways")))
-    )
+    hot_keys = _hot_keys(rows, key_hash)
+    if hot_keys is None:
+        return rows.join(table, list(keys), how)
 
     def with_ways(side: DataFrame) -> DataFrame:
-        marked = side.join(hot_keys, key_hash == F.col("_hot_key"), "left")
+        marked = side.join(F.broadcast(hot_keys), key_hash == F.col("_hot_key"), "left")
         return marked.drop("_hot_key").fillna(1, ["_ways"])
 
     # The partition number separates identical rows and, unlike a random salt, repeats on a retry.
-    spread = F.xxhash64(F.spark_partition_id(), *(rows[at] for at in range(len(rows.columns))))
+    spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
     salted = with_ways(rows).withColumn("_salt", F.pmod(spread, "_ways"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
     replicated = with_ways(table).withColumn("_salt", every_salt)
     return salted.drop("_ways").join(replicated.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:
+    """The keys to split and how many ways; None if no key exceeds a task's fair share of the rows.
+
+    With n shuffle partitions, only the n most frequent keys can. The result is therefore at most n
+    pairs of integers, whatever the size of the data.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    balance = Observation()
+    is_skewed = (F.max("count") * tasks > F.sum("count")).alias("is_skewed")
+    counts = rows.groupBy(key_hash.alias("_hot_key")).count().observe(balance, is_skewed)
+    ways = F.least("count", F.lit(tasks * _SALTS_PER_TASK)).alias("_ways")
+    hot_keys = materialize(counts.orderBy(F.desc("count")).limit(tasks).select("_hot_key", ways))
+    return hot_keys if balance.get["is_skewed"] else None
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

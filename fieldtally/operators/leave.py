@@ -70,8 +70,8 @@ def legacy_leave_days(
 ) -> DataFrame:
     """Add ``days`` as older scorecards counted them.
 
-    They differ from ``leave_days`` in three ways: a request is skipped by its month numbers, without
-    regard to the year; a reversed interval runs forward from its from-date; and days beyond
+    They differ from ``leave_days`` in three ways: a request is skipped by its month numbers,
+    without regard to the year; a reversed interval runs forward from its from-date; and days beyond
     ``LEGACY_CALENDAR`` count as if they were in the period.
     """
     begins, ends = F.col("from_date"), F.col("to_date")

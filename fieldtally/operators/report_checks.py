@@ -87,9 +87,9 @@ def call_reconciliation(daily_work: DataFrame, visits: DataFrame) -> DataFrame:
 def leave_conflicts(reports: DataFrame, leave: DataFrame) -> DataFrame:
     """Reports for a day of leave, with the number of requests that cover it and the first of them.
 
-    Requests are spread over their days and counted per day before the join, so an employee's reports
-    are never paired with all of their requests. Only months with reports are spread, which keeps a
-    mistyped end date from costing more than a right one.
+    Requests are spread over their days and counted per day before the join, so an employee's
+    reports are never paired with all of their requests. Only months with reports are spread, which
+    keeps a mistyped end date from costing more than a right one.
     """
     keys = ["employee_code", "work_date"]
     dated = reports.where(present(*keys)).select("report_id", *keys, "activity1", "doctor_calls")

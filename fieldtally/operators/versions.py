@@ -30,8 +30,8 @@ def newer_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The arrived versions that should replace the stored ones, or be added to them.
 
     The later change stamp wins, then the later file, then the later place in it. A version from the
-    original export has no file, so it loses a tie. ``exported`` carries over from the stored row and
-    tells whether that export had the report at all.
+    original export has no file, so it loses a tie. ``exported`` carries over from the stored row
+    and tells whether that export had the report at all.
     """
     versions = union_tables(
         stored.withColumn("is_stored", F.lit(True)), arrived.withColumn("is_stored", F.lit(False))

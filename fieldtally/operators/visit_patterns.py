@@ -42,7 +42,7 @@ def list_spells(assignments: DataFrame) -> DataFrame:
 
 
 def off_list_visits(visits: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Calls on accounts that were ``never_assigned`` to the caller, or ``not_in_force`` that day."""
+    """Calls on accounts ``never_assigned`` to the caller, or ``not_in_force`` on that day."""
     call = ["visit_id", "employee_code", "account_id", "work_date"]
     calls = visits.where(present(*call)).select(*call)
     covered = F.exists("spells", lambda s: F.col("work_date").between(s["effective_on"], s["ends"]))

@@ -17,7 +17,8 @@ GROUP BY employee_code
 
 CALLS_WITH_PLAN = f"""
 SELECT employee_code, coalesce(listed, 0) AS plan_rows,
-       coalesce(listed, t.planned_calls) AS planned_calls, coalesce(t.actual_calls, 0) AS actual_calls
+       coalesce(listed, t.planned_calls) AS planned_calls,
+       coalesce(t.actual_calls, 0) AS actual_calls
 FROM ({CALL_TOTALS.replace("'1757'", "'1758'")}) t
 FULL JOIN (
     SELECT employee_code, count(*) AS listed FROM ({APPROVED_PLAN})

@@ -134,7 +134,7 @@ def assignments_as_of(
 def active_territories(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The CRM's territory and state records that stand in where the organisation sheets are silent."""
+    """The CRM's territory and state records, which stand in where the sheets are silent."""
     roster = read_table(spark, data_dir, "roster")
     return extracts.active_territories(roster, settings.foreign_division_names).select(
         "roster_id",

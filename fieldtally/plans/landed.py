@@ -14,7 +14,7 @@ from fieldtally.workspace import materialize, output_folder
 
 
 def load_pages(landed: DataFrame, bad_pages_path: str) -> DataFrame:
-    """The records of all readable CRM pages, parsed once. The other pages are listed at the path."""
+    """The records of all readable CRM pages, parsed once. The others are listed at the path."""
     pages = materialize(crm_pages.parse_pages(landed))
     set_aside(crm_pages.bad_pages(pages), bad_pages_path, "Unreadable CRM pages")
     return crm_pages.scan_records(pages)

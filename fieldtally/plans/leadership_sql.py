@@ -56,12 +56,14 @@ FROM ({TEAM_MANAGERS}) m
 LEFT JOIN ({RESOLVE_PARENTS}) n ON n.node_code = m.node_code
 LEFT JOIN ({TEAM_ROLLUPS}) r ON r.designation = m.designation AND r.node_code = m.node_code
 LEFT JOIN ({LEADER_EFFORT}) e
-  ON e.designation = m.designation AND e.code = if(m.designation = 'ZBM', n.employee_code, m.node_code)
+  ON e.designation = m.designation
+  AND e.code = if(m.designation = 'ZBM', n.employee_code, m.node_code)
 """
 
 ZONE_REP_RANKING = f"""
 SELECT employee_code, zone_code, coverage_pct, call_average,
-       rank() OVER (PARTITION BY zone_code ORDER BY coverage_pct DESC, call_average DESC) AS zone_rank,
+       rank() OVER (PARTITION BY zone_code ORDER BY coverage_pct DESC, call_average DESC)
+           AS zone_rank,
        count(*) OVER (PARTITION BY zone_code) AS zone_size
 FROM ({_MEMBERS})
 WHERE zone_code IS NOT NULL

@@ -79,7 +79,7 @@ def leave_summary(
 
 
 def leave_by_month(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Leave in every month of the year. Where ``days`` exceeds ``distinct_days``, requests overlap."""
+    """Leave in each month of the year. Requests overlap if ``days`` exceeds ``distinct_days``."""
     month = Month.load(spark, data_dir, settings)
     requests = leave.with_state(month.eligible_leave, month.home_states)
     return leave.leave_by_month(requests, month.calendar, month.period.year, settings.weekly_off)

@@ -58,13 +58,17 @@ counted AS (
     GROUP BY ALL)
 SELECT r.request_id, r.state_name, employee_code, leave_type, coalesce(c.days, 0) AS days
 FROM requests r
-LEFT JOIN counted c ON c.request_id = r.request_id AND c.state_name IS NOT DISTINCT FROM r.state_name
+LEFT JOIN counted c
+  ON c.request_id = r.request_id AND c.state_name IS NOT DISTINCT FROM r.state_name
 """
 
 _ATTRIBUTABLE = "employee_code IS NOT NULL AND leave_type IS NOT NULL"
 
 LEAVE_TOTALS = f"""
-SELECT employee_code, sum(days)::BIGINT AS leaves FROM ({LEAVE_DAYS}) WHERE {_ATTRIBUTABLE} GROUP BY 1
+SELECT employee_code, sum(days)::BIGINT AS leaves
+FROM ({LEAVE_DAYS})
+WHERE {_ATTRIBUTABLE}
+GROUP BY employee_code
 """
 
 LEAVE_RULE_DIFFERENCES = f"""
@@ -77,8 +81,10 @@ HAVING sum(days) <> leaves
 
 LEAVE_SUMMARY = f"""
 WITH requests AS (SELECT * FROM ({LEAVE_DAYS}) WHERE {_ATTRIBUTABLE}),
-spread AS (SELECT *, unnest((SELECT list(DISTINCT leave_type) FROM requests)) AS shown FROM requests)
-SELECT employee_code, shown AS leave_type, sum(if(spread.leave_type = shown, days, 0))::BIGINT AS days,
+spread AS (
+    SELECT *, unnest((SELECT list(DISTINCT leave_type) FROM requests)) AS shown FROM requests)
+SELECT employee_code, shown AS leave_type,
+       sum(if(spread.leave_type = shown, days, 0))::BIGINT AS days,
        sum(days)::BIGINT AS leaves
 FROM spread
 GROUP BY employee_code, shown

@@ -15,7 +15,8 @@ def mean(figure: str) -> str:
 def _figure(cell: str) -> str:
     pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     number = f"try_cast(trim({cell}) AS DOUBLE)"
-    return f"if(regexp_full_match({cell}, '{pattern}') AND isfinite({number}), {number}, NULL) {cell}"
+    is_number = f"regexp_full_match({cell}, '{pattern}') AND isfinite({number})"
+    return f"if({is_number}, {number}, NULL) AS {cell}"
 
 
 TYPED_SHEET = f"""
@@ -37,7 +38,9 @@ SELECT row_id, {normalized("abm_name")} AS manager,
 FROM ({TYPED_SHEET})
 """
 
-_LISTED = f"SELECT DISTINCT {normalized('tbm_name')} AS rep_name FROM rep_names WHERE rep_name <> ''"
+_LISTED = f"""
+SELECT DISTINCT {normalized("tbm_name")} AS rep_name FROM rep_names WHERE rep_name <> ''
+"""
 
 _OUTINGS = f"""
 SELECT manager, day, rep_name
@@ -52,7 +55,8 @@ WHERE manager <> '' AND day IS NOT NULL
 """
 
 JOINT_WORK_COUNTS = f"""
-SELECT manager, date_trunc('month', day)::DATE AS month_start, count(DISTINCT rep_name) AS reps_worked
+SELECT manager, date_trunc('month', day)::DATE AS month_start,
+       count(DISTINCT rep_name) AS reps_worked
 FROM ({_OUTINGS})
 GROUP BY ALL
 """

@@ -165,7 +165,9 @@ class Month:
         # Two of the parts first run a small job to learn their columns, so they start together.
         parts = [
             lambda: self.effort(self.activities),
-            lambda: leave.leave_summary(self.leave_days, self.leave_types if by_leave_type else None),
+            lambda: leave.leave_summary(
+                self.leave_days, self.leave_types if by_leave_type else None
+            ),
         ]
         if with_coverage:
             parts.append(lambda: self.coverage)

@@ -56,7 +56,7 @@ class MonthlyRun:
     def publish(self, outputs: Outputs = Outputs.ALL) -> Written:
         """Write the outputs, side by side where they are independent, and return them by name."""
         jobs = {
-            Outputs.SCORECARDS | Outputs.REPORTS | Outputs.LEADERSHIP: partial(self._score, outputs),
+            _FROM_SCORECARDS: partial(self._score, outputs),
             Outputs.FOCUS_CALLS: self._focus_calls,
             Outputs.EXTRACTS: self._extracts,
         }
@@ -99,7 +99,11 @@ class MonthlyRun:
             summary = summarize_leaders(self.month, scorecards.rows)
             return {"leadership_summary": [publish_leadership_summary(self.month, summary, folder)]}
 
-        jobs = {Outputs.LEADERSHIP: leadership, Outputs.REPORTS: reports, Outputs.SCORECARDS: by_role}
+        jobs = {
+            Outputs.LEADERSHIP: leadership,
+            Outputs.REPORTS: reports,
+            Outputs.SCORECARDS: by_role,
+        }
         return self._together(jobs, outputs)
 
     def _together(self, jobs: Mapping[Outputs, Callable[[], Written]], wanted: Outputs) -> Written:
@@ -109,7 +113,7 @@ class MonthlyRun:
 
 
 def manifest(spark: SparkSession, written: Written, period: str) -> DataFrame:
-    """The rows and distinct employees of each dataset, counted in the files as they were written."""
+    """The rows and distinct employees of each dataset, counted in the written files."""
     lines = [
         part.read().select(F.lit(name).alias("dataset"), "employee_code", F.lit(1).alias("rows"))
         for name, parts in written.items()

@@ -36,7 +36,7 @@ def org_ancestors(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 
 def org_roots(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The top of every node's reporting line, or the break or loop that keeps it from having one."""
+    """The top of every node's reporting line, or the break or loop that the line runs into."""
     return org_tree.org_roots(resolve_parents(spark, data_dir, settings))
 
 

@@ -43,7 +43,8 @@ WHERE NOT EXISTS (SELECT 1 FROM org_nodes o WHERE o.node_code = l.parent_code)
 UNION
 SELECT territory, 'parent_differs' FROM roster
 WHERE parent_territory IS NOT NULL AND territory IN (SELECT node_code FROM links)
-  AND NOT EXISTS (SELECT 1 FROM links WHERE node_code = territory AND parent_code = parent_territory)
+  AND NOT EXISTS (
+      SELECT 1 FROM links WHERE node_code = territory AND parent_code = parent_territory)
 UNION
 SELECT territory, 'not_in_sheets' FROM roster
 WHERE active AND territory IS NOT NULL
@@ -85,7 +86,7 @@ SELECT reached AS node_code, count(DISTINCT w.node_code) AS team_nodes,
        coalesce(sum(doctor_calls) FILTER (steps = 0), 0)::BIGINT AS own_calls,
        count(report_id) AS team_reports, coalesce(sum(doctor_calls), 0)::BIGINT AS team_calls
 FROM walks w
-LEFT JOIN (SELECT * FROM daily_work WHERE status IS DISTINCT FROM 'Saved') ON territory = w.node_code
+LEFT JOIN daily_work ON territory = w.node_code AND status IS DISTINCT FROM 'Saved'
 WHERE reached IN (SELECT node_code FROM nodes)
 GROUP BY reached
 """

@@ -50,12 +50,14 @@ class ReportStore:
 def upsert_daily_work(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the landed pages into the stored reports, and return these with the ``outcome`` of each."""
+    """Merge the landed pages into the stored reports, and return each with its ``outcome``."""
     tables = Tables(spark, data_dir)
     store = ReportStore(spark, output_folder(spark, output_dir))
     store.start_from(tables["daily_work"])
     store.merge(tables["landed_files"])
     outcome = (
-        F.when(~F.col("exported"), "inserted").when(F.isnull("file_id"), "kept").otherwise("updated")
+        F.when(~F.col("exported"), "inserted")
+        .when(F.isnull("file_id"), "kept")
+        .otherwise("updated")
     )
     return store.table.read().select(*REPORT_COLUMNS, outcome.alias("outcome"))

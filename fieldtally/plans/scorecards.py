@@ -109,7 +109,7 @@ def manager_scorecard(
 def scorecard_layout(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the three scorecards and return the headers found in the files, for their consumers."""
+    """Publish the three scorecards, and return the headers that a reader finds in the files."""
     scorecards = Scorecards(Month.load(spark, data_dir, settings))
     written = scorecards.publish(output_folder(spark, output_dir))
     return union_tables(
@@ -123,7 +123,7 @@ def scorecard_layout(
 def division_reports(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the overall and division reports, and return control totals of every written sheet."""
+    """Publish the overall and division reports, and return control totals of every sheet."""
     scorecards = Scorecards(Month.load(spark, data_dir, settings))
     overall, by_division = scorecards.publish_reports(output_folder(spark, output_dir))
     every_sheet = F.explode(F.lit(list(SHEET_NAMES.values()))).alias("sheet")

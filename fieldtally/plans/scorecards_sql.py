@@ -49,7 +49,8 @@ sheets AS (SELECT *, unnest(['TBM', 'ABM', 'ZBM']) AS role FROM reports)
 SELECT scope, s.division, 'final_KPI_' || role AS sheet, count(roster_id) AS row_count,
        coalesce(sum(actual_calls), 0)::BIGINT AS actual_calls,
        coalesce(sum(call_days), 0) AS call_days
-FROM sheets s LEFT JOIN lines l ON l.designation = role AND (scope = 'all' OR l.division = s.division)
+FROM sheets s
+LEFT JOIN lines l ON l.designation = role AND (scope = 'all' OR l.division = s.division)
 GROUP BY scope, s.division, role
 """
 

@@ -56,7 +56,7 @@ def focus_calls(
 
 
 def manager_visits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The calls that area and zone managers made themselves, with the doctor's standard specialty."""
+    """The calls that area and zone managers made themselves, with the standard specialty."""
     month = Month.load(spark, data_dir, settings)
     details = ["division", "work_date", "account_id", "specialty"]
     calls = specialties.manager_visits(

@@ -11,7 +11,8 @@ ORDER BY entry_id DESC
 """
 
 MANAGER_VISITS = f"""
-SELECT visit_id, employee_code, full_name, designation, territory, v.division, work_date, account_id,
+SELECT visit_id, employee_code, full_name, designation, territory,
+       v.division, work_date, account_id,
        specialty, standard_specialty
 FROM ({SUBMITTED_VISITS}) v
 JOIN (SELECT DISTINCT ON (employee_code) * FROM ({ACTIVE_ROSTER})

@@ -32,7 +32,8 @@ def reported_months(daily_work: DataFrame, settings: Settings) -> list[date]:
     period = settings.period
     reports = extracts.of_companies(daily_work, settings.companies)
     this_year = reports.where(F.col("work_date").between(date(period.year, 1, 1), period.end))
-    return sorted(month for (month,) in this_year.select(month_of("work_date")).distinct().collect())
+    months = this_year.select(month_of("work_date")).distinct()
+    return sorted(month for (month,) in months.collect())
 
 
 def monthly_figures(

@@ -13,7 +13,8 @@ months AS (SELECT DISTINCT month_start FROM reports),
 effort AS (
     SELECT employee_code, month_start, sum(doctor_calls)::BIGINT AS calls,
            sum(if(activity1 = 'Field Work', if(activity2 IS NULL, 1, 0.5), 0)
-               + if(activity2 = 'Field Work' AND (activity1 IS NOT NULL OR day_duration = 0.5), 0.5, 0)
+               + if(activity2 = 'Field Work' AND (activity1 IS NOT NULL OR day_duration = 0.5),
+                    0.5, 0)
            )::DOUBLE AS days
     FROM reports WHERE status IS DISTINCT FROM 'Saved' GROUP BY ALL),
 lists AS (
@@ -25,7 +26,8 @@ lists AS (
 reached AS (
     SELECT employee_code, month_start, count(*) AS visited,
            count(*) FILTER (tier = 2 AND dates >= 2) AS met
-    FROM (SELECT employee_code, date_trunc('month', work_date)::DATE AS month_start, account_id, tier,
+    FROM (SELECT employee_code, date_trunc('month', work_date)::DATE AS month_start,
+                 account_id, tier,
                  count(DISTINCT work_date) AS dates
           FROM visits
           WHERE company_code = '1757' AND status = 'Submitted' AND brand IS NOT NULL
@@ -37,7 +39,8 @@ SELECT month_start, roster_id, employee_code, division,
        coalesce(days, 0) AS call_days, coalesce(calls, 0) AS actual_calls,
        coalesce({ratio("calls", "days")}, 0) AS call_average,
        coalesce({ratio("least(coalesce(met, 0), tier2)", "tier2", 100)}, 0) AS tier2_met_pct,
-       coalesce({ratio("least(coalesce(visited, 0), assigned)", "assigned", 100)}, 0) AS coverage_pct
+       coalesce({ratio("least(coalesce(visited, 0), assigned)", "assigned", 100)}, 0)
+           AS coverage_pct
 FROM roster JOIN months ON joined_on <= last_day(month_start)
 LEFT JOIN effort USING (employee_code, month_start)
 LEFT JOIN lists USING (employee_code, month_start)
@@ -46,7 +49,8 @@ WHERE company_code = '1757' AND designation = 'TBM' AND active
 """
 
 CONSOLIDATE_YEAR_TO_DATE = summary_of(f"""
-SELECT abm_name, call_days, actual_calls::DOUBLE AS actual_dr_calls, call_average AS doctor_call_avg,
+SELECT abm_name, call_days, actual_calls::DOUBLE AS actual_dr_calls,
+       call_average AS doctor_call_avg,
        tier2_met_pct AS tier2_freq_pct, coverage_pct AS total_cov_pct
 FROM ({YEAR_TO_DATE_SHEET})
 WHERE {normalized("abm_name")} <> ''

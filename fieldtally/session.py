@@ -15,6 +15,8 @@ SESSION_CONFIG = {
     "spark.buffer.pageSize": "4m",
     # Sketches and day sets are small, so far more than 128 groups of them fit in memory.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Sheets and logs are small on disk but costly to parse, so small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
     # Loading ICU's case tables stalls every new executor for seconds; the JVM's serve for names.
     "spark.sql.icu.caseMappings.enabled": "false",
     # A monthly run compiles more classes than the default cache of 100 holds.

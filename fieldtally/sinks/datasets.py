@@ -1,4 +1,4 @@
-"""Published datasets. Each is a folder of part files, written in parallel and replaced as a whole."""
+"""Published datasets: folders of part files, written in parallel and replaced as a whole."""
 
 from __future__ import annotations
 
@@ -44,7 +44,8 @@ class CsvDataset:
     @classmethod
     def of(cls, rows: DataFrame, labels: Mapping[str, str] | None, pattern: str) -> CsvDataset:
         schema = StructType([rows.schema[name] for name in labels]) if labels else rows.schema
-        return cls(rows.sparkSession, pattern, schema, tuple(labels.values() if labels else rows.columns))
+        headers = tuple(labels.values() if labels else rows.columns)
+        return cls(rows.sparkSession, pattern, schema, headers)
 
     def read(self) -> DataFrame:
         distinct = len({header.lower() for header in self.headers}) == len(self.headers)
@@ -72,7 +73,7 @@ def report_layout(rows: DataFrame, labels: Mapping[str, str]) -> DataFrame:
 
 
 def period_path(root: str, name: str, period: Period) -> str:
-    """Where a period's dataset lies. Other periods have other paths, so a rerun leaves them alone."""
+    """Where a period's dataset lies. Each period has its own, so a rerun touches no other."""
     return f"{root}/{name} - {period.label}"
 
 
@@ -92,7 +93,7 @@ def write_period_csv(
 
 
 def set_aside(problems: DataFrame, path: str, what: str) -> int:
-    """Keep inputs that need a person's attention as Parquet, warn if there are any, and count them."""
+    """Keep inputs that need attention as Parquet, warn if there are any, and return how many."""
     observation = Observation()
     overwriting(problems.observe(observation, F.count("*").alias("rows")), path).parquet(path)
     if count := observation.get["rows"]:

@@ -13,7 +13,7 @@ from fieldtally.paths import escape_glob, is_folder
 from fieldtally.sinks.datasets import CSV_DIALECT, CsvDataset, report_layout
 from fieldtally.sinks.overwrite import overwriting
 
-# Beyond this many keys nobody browses the folders, and their small files only slow the storage down.
+# Beyond this many keys nobody browses the folders, and small files only slow the storage down.
 MAX_FOLDERS = 256
 
 
@@ -54,8 +54,8 @@ def write_partitioned_reports(
 ) -> dict[str, CsvDataset]:
     """Write ``for_<key>=<value>/for_sheet=<name>`` for each row of ``values``, replacing them all.
 
-    ``values`` has the key as its one column. ``sheets`` gives the rows and labels of each sheet; one
-    without rows for a value is written as just its header. Returns each sheet over all values.
+    ``values`` has the key as its one column. ``sheets`` gives the rows and labels of each sheet;
+    one without rows for a value is written as just its header. Returns each sheet over all values.
     """
     (key,) = values.columns
     folders = [f"for_{key}", "for_sheet"]
@@ -83,10 +83,10 @@ def write_partitioned_reports(
 def write_keyed(
     rows: DataFrame, path: str, key: str, order: Sequence[str], max_folders: int = MAX_FOLDERS
 ) -> DataFrame:
-    """Write Parquet from which ``read_keyed`` fetches one key's rows alone, and read all of it back.
+    """Write Parquet from which ``read_keyed`` fetches one key's rows, and read all of it back.
 
-    It is meant for keys whose number grows with the data. Up to ``max_folders`` of them get a folder
-    each. More share files sorted by key, whose statistics let a reader skip the other keys.
+    It is meant for keys whose number grows with the data. Up to ``max_folders`` of them get a
+    folder each. More share files sorted by key, whose statistics let a reader skip the other keys.
     """
     folder = f"for_{key}"
     if len(rows.select(key).distinct().take(max_folders + 1)) > max_folders:

@@ -30,8 +30,8 @@ _MONTH = "month_start"
 class StoredTable:
     """A table with one row per value of ``keys``, which must not be null.
 
-    With ``by_month`` it is partitioned on ``month_start``, and a batch reads only the months that it
-    touches. A key must then stay within one month.
+    With ``by_month`` it is partitioned on ``month_start``, and a batch reads only the months that
+    it touches. A key must then stay within one month.
     """
 
     spark: SparkSession
@@ -60,11 +60,14 @@ class StoredTable:
         wanted = materialize(probe.select(*on).distinct())
         in_months = F.lit(True)
         if self.by_month:
-            in_months = F.col(_MONTH).isin([m for (m,) in wanted.select(_MONTH).distinct().collect()])
-        return self._merged(before, lambda rows: lookup(rows.where(in_months), wanted, on, "left_semi"))
+            months = wanted.select(_MONTH).distinct().collect()
+            in_months = F.col(_MONTH).isin([month for (month,) in months])
+        return self._merged(
+            before, lambda rows: lookup(rows.where(in_months), wanted, on, "left_semi")
+        )
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Insert or replace ``rows``, at most one per key, as the given batch. Returns them as stored."""
+        """Insert or replace ``rows``, at most one per key, and return them as stored."""
         changes = self._save(rows, f"{self.folder}/changes/{batch}")
         if batch and batch % self.snapshot_every == 0 and batch not in self._complete("snapshots"):
             self._save(self.read(before=batch + 1), f"{self.folder}/snapshots/{batch}")

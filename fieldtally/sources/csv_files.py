@@ -14,8 +14,8 @@ _MAX_COLUMNS = 16_384
 def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV file, a folder of them or a glob, with every column as text.
 
-    Each file is decoded in its own encoding and may order its columns in its own way. A task holds one
-    file in memory at a time, so a large export should come as many files.
+    Each file is decoded in its own encoding and may order its columns in its own way. A task holds
+    one file in memory at a time, so a large export should come as many files.
     """
     named = F.expr("transform(header, (name, at) -> coalesce(name, 'Column ' || string(at + 1)))")
     files = with_header(read_landing_folder(spark, path, "csv")).withColumn("header", named)

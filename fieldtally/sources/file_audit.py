@@ -22,8 +22,8 @@ OK = "ok"
 def audit_files(landed: DataFrame) -> DataFrame:
     """Per file: its encoding, a ``verdict``, its record count and the earlier file it duplicates.
 
-    The verdict is ``empty``, ``malformed``, ``missing_columns`` or ``ok``. Payloads are read once and
-    never shuffled; copies are found by their SHA-256 digests.
+    The verdict is ``empty``, ``malformed``, ``missing_columns`` or ``ok``. Payloads are read once
+    and never shuffled; copies are found by their SHA-256 digests.
     """
     payload = F.col("payload")
     is_page = F.col("kind") == CRM_PAGE

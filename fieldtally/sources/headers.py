@@ -57,11 +57,12 @@ def conform_sheet(sheet: DataFrame, loose: bool = False) -> DataFrame:
     """Give a manager sheet's fields their standard names.
 
     A sheet without a name column is an error; metrics that are not found are logged. Other columns,
-    except ``row_id``, are numbered so that no header can clash with a computed column, and keep their
-    header in their metadata.
+    except ``row_id``, are numbered so that no header can clash with a computed column, and keep
+    their header in their metadata.
     """
     headers = sheet.columns
-    places = {name: headers.index(name) + 1 for name in ("row_id", *SHEET_FIELDS) if name in headers}
+    standard = ("row_id", *SHEET_FIELDS)
+    places = {name: headers.index(name) + 1 for name in standard if name in headers}
     if not places.keys() >= set(SHEET_FIELDS):
         one_sheet = sheet.sparkSession.range(1).select(F.lit(headers).alias("header"))
         places = locate_fields(one_sheet, loose).first()["place"] | places

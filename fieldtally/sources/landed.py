@@ -58,5 +58,5 @@ def csv_rows(files: DataFrame, places: Mapping[str, Column], keep: Sequence[str]
         .where("position > 0")
         .withColumn("fields", computed_once(csv_fields("record")))
         .withColumn("cells", computed_once(cells))
-        .selectExpr(*keep, "position", *(f"cells[{at}] AS {name}" for at, name in enumerate(places)))
+        .selectExpr(*keep, "position", *(f"cells[{n}] AS {name}" for n, name in enumerate(places)))
     )

@@ -46,7 +46,7 @@ def log_rows(landed: DataFrame) -> DataFrame:
 def name_list(landed: DataFrame) -> DataFrame:
     """Each normalised name in the first column of the landed lists, and how often it occurs."""
     cells = csv_rows(of_kind(landed, NAME_LIST), {"name": F.lit(1)}, ["file_id"])
-    names = cells.select("file_id", normalize_name("name").alias("rep_name")).where("rep_name != ''")
+    names = cells.withColumn("rep_name", normalize_name("name")).where("rep_name != ''")
     return names.groupBy("rep_name").agg(
         F.count("*").alias("entries"), F.count_distinct("file_id").alias("files")
     )

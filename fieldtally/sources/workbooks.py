@@ -38,7 +38,7 @@ def workbook_sheets(landed: DataFrame, sheet: str = MANAGER_SHEET) -> DataFrame:
 
 
 def open_sheet(landed: DataFrame, workbook: str, sheet: str = MANAGER_SHEET) -> DataFrame:
-    """The landed file of one workbook's sheet; an error that names the other sheets if it has none."""
+    """The landed file of one workbook's sheet; if it has none, an error that names the others."""
     files = landed.where(F.col("folder") == workbook)
     listing = workbook_sheets(files, sheet).first()
     if listing is None or not listing["found"]:
@@ -47,7 +47,7 @@ def open_sheet(landed: DataFrame, workbook: str, sheet: str = MANAGER_SHEET) ->
 
 
 def sheet_headers(landed: DataFrame) -> DataFrame:
-    """Per manager sheet and field, the ``header`` chosen and the one that the loose rule would take."""
+    """Per manager sheet and field, the ``header`` chosen and the loose rule's choice."""
     choices = ", ".join(
         f"'{field}', header[place['{field}'] - 1], header[loose['{field}'] - 1]"
         for field in MATCHED_FIELDS
@@ -73,7 +73,7 @@ def sheet_rows(
 def sheet_problems(
     landed: DataFrame, required: Sequence[str] = (NAME,), loose: bool = False
 ) -> DataFrame:
-    """Manager sheets with ``missing_fields``: ``rejected`` if one is required, else ``incomplete``."""
+    """Sheets with ``missing_fields``: ``rejected`` if one is required, else ``incomplete``."""
     rejected = F.arrays_overlap("missing_fields", F.lit(list(required)))
     problem = F.when(rejected, "rejected").otherwise("incomplete").alias("problem")
     sheets = _located_sheets(landed, loose).select("folder", "file_id", problem, "missing_fields")
@@ -83,7 +83,7 @@ def sheet_problems(
 def workbook_problems(
     landed: DataFrame, required: Sequence[str] = (NAME,), loose: bool = False
 ) -> DataFrame:
-    """``sheet_problems``, and workbooks with ``no_sheet`` for managers along with their ``sheets``."""
+    """``sheet_problems``, and the workbooks with ``no_sheet``, listing the ``sheets`` they have."""
     without = workbook_sheets(landed).where("NOT found")
     return union_tables(
         sheet_problems(landed, required, loose),

@@ -30,12 +30,15 @@ def joint_work_feed(landed: DataFrame, rep_names: DataFrame, folder: str) -> Fee
         [*month, "rep_name"],
         by_month=True,
     )
-    counts = StoredTable(spark, f"{folder}/joint_work", f"{month_schema}, reps_worked bigint", month)
+    counts = StoredTable(
+        spark, f"{folder}/joint_work", f"{month_schema}, reps_worked bigint", month
+    )
 
     def apply(logs: DataFrame, batch: int) -> None:
         path = f"{folder}/rejected_logs/batch={batch}"
         set_aside(rejected_logs(logs), path, "Logs without a required column")
-        named = companions.upsert(monthly_companions(log_rows(logs), listed_names(rep_names)), batch)
+        arrived = monthly_companions(log_rows(logs), listed_names(rep_names))
+        named = companions.upsert(arrived, batch)
         so_far = union_tables(named, companions.matching(named, month, before=batch)).distinct()
         counts.upsert(joint_work_counts(so_far), batch)
 

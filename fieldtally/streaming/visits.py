@@ -24,8 +24,8 @@ UNMAPPED = "UNMAPPED"
 def daily_visits_feed(visits: DataFrame, masters: DataFrame, folder: str) -> Feed:
     """Keep the calls per division, day and standard specialty, counting a redelivered visit once.
 
-    A copy can arrive at any time, so every id has to be remembered. A second table does that with one
-    bit per visit, where ``dropDuplicates`` would keep a state row for each.
+    A copy can arrive at any time, so every id has to be remembered. A second table does that with
+    one bit per visit, where ``dropDuplicates`` would keep a state row for each.
     """
     spark = visits.sparkSession
     day = ["division", "work_date", "specialty_group"]
@@ -82,7 +82,9 @@ def attainment_feed(visits: DataFrame, folder: str) -> Feed:
 
     def apply(calls: DataFrame, batch: int) -> None:
         days_before = F.expr("bit_or(if(is_stored, days, 0))")
-        doctors = doctor_days.accumulate(calls, batch, days=F.bit_or("days"), days_before=days_before)
+        doctors = doctor_days.accumulate(
+            calls, batch, days=F.bit_or("days"), days_before=days_before
+        )
         gains = doctors.selectExpr(
             *group,
             "bigint(days_before = 0) AS seen",
@@ -125,7 +127,9 @@ def plan_matches_feed(tour_plan: DataFrame, visits: DataFrame, folder: str) -> F
         planned_calls.upsert(matched.groupBy("plan_id", *call).agg(first_visit), batch)
 
     arrivals = union_tables(
-        approved_doctor_calls(tour_plan).select("employee_code", "account_id", "plan_date", "plan_id"),
+        approved_doctor_calls(tour_plan).select(
+            "employee_code", "account_id", "plan_date", "plan_id"
+        ),
         scored_calls(visits).selectExpr(
             "employee_code", "account_id", "work_date AS plan_date", "visit_id AS first_visit_id"
         ),
@@ -137,7 +141,8 @@ def stream_daily_visits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the daily call counts up to date with the visits delivered so far, and return them."""
-    visits, masters = stream_table(spark, data_dir, "visits"), read_table(spark, data_dir, "masters")
+    visits = stream_table(spark, data_dir, "visits")
+    masters = read_table(spark, data_dir, "masters")
     return daily_visits_feed(visits, masters, output_folder(spark, output_dir)).catch_up()
 
 

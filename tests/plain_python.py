@@ -41,7 +41,8 @@ def match_headers(header: list[str]) -> dict[str, tuple[str | None, str | None]]
     matches = {"abm_name": (names[0], names[0])}
     for field, spellings in METRIC_ALIASES.items():
         aliases = list(map(key, spellings))
-        loose = [h for h in header if h and any(a in key(h) or key(h) in a for a in aliases)] + [None]
+        loose = [h for h in header if h and any(a in key(h) or key(h) in a for a in aliases)]
+        loose.append(None)
         matches[field] = (([h for h in header if key(h) in aliases] + loose)[0], loose[0])
     return matches
 

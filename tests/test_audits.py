@@ -47,7 +47,7 @@ def test_planned_calls_are_kept_moved_or_dropped(make):
 
 
 def test_leave_without_a_sensible_end_still_covers_reports(make):
-    spans = [(nov(3), date(9999, 12, 31)), (date(2025, 10, 1), nov(3)), (nov(9), nov(1)), (None, nov(9))]
+    spans = [(nov(3), date.max), (date(2025, 10, 1), nov(3)), (nov(9), nov(1)), (None, nov(9))]
     leave = make("leave_requests", *({"from_date": a, "to_date": b} for a, b in spans))
     days = [nov(2), nov(3), date(2031, 1, 1), date(2025, 9, 30), None]
     reports = make("daily_work", *({"work_date": day} for day in days))

@@ -30,7 +30,8 @@ def test_a_month_is_published_and_rerun(tiny_dir, tmp_path, capsys):
 
 
 def test_cards_from_exported_files(exports, capsys):
-    inputs = {"workbook": exports / "book", "log": exports / "log.csv", "names": exports / "names.csv"}
+    files = {"workbook": "book", "log": "log.csv", "names": "names.csv"}
+    inputs = {option: exports / name for option, name in files.items()}
     run("cards", output=exports / "out", **inputs)
     assert "|rené|20|200|1|1|" in capsys.readouterr().out.replace(" ", "")
 

@@ -35,7 +35,12 @@ def test_names_lose_outer_space_and_case_only(make):
 
 
 def test_name_lists_split_at_commas_only(make):
-    expected = {"Rep One, REP TWO,": ["rep one", "rep two"], "a; b": ["a; b"], " ,,": [], None: None}
+    expected = {
+        "Rep One, REP TWO,": ["rep one", "rep two"],
+        "a; b": ["a; b"],
+        " ,,": [],
+        None: None,
+    }
     assert_maps(make, "string", text.split_names, expected)
 
 
@@ -98,7 +103,9 @@ def test_working_days_equal_a_day_by_day_count(make, weekly_off):
         expected.append((case, days, len(days)))
     interval = F.col("first"), F.col("last"), "holidays", weekly_off
     intervals = make.frame("id int, first date, last date, holidays array<date>", cases)
-    found = intervals.select("id", dates.working_dates(*interval), dates.count_working_days(*interval))
+    found = intervals.select(
+        "id", dates.working_dates(*interval), dates.count_working_days(*interval)
+    )
     assert_rows(found, expected)
 
 

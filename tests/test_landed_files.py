@@ -46,7 +46,8 @@ LOGS = [
     b"",
     b"\xef\xbb\xbf",
     b"User: Full Name,Work With,Date",
-    b'\r\n\n"Date",Date,User: Full Name,Work With\r\n1-2-25,x,Mo,"Al, ""Bo""\r\nCy"\r\n\r\n \n,,\n""\n',
+    b'\r\n\n"Date",Date,User: Full Name,Work With\r\n'
+    + b'1-2-25,x,Mo,"Al, ""Bo""\r\nCy"\r\n\r\n \n,,\n""\n',
     b"\xef\xbb\xbfUser: Full Name,Work With,Date\nRen\xc3\xa9,al,3-11-25,extra\nshort",
     b"\xef\xbb\xbfUser: Full Name,Work With,Date\nRen\xe9,al,3-11-25",
     b'User: Full Name,Work With,Date\rRen\xc3\xa9,5" tall\x85,3-11-25\rRen\xe9,\\,4-11-25',
@@ -55,7 +56,8 @@ LOGS = [
 NAME_LISTS = [b'Al\n"AL\xc2\xa0",x\n,y\n"Bo, Jr ."', b"\n\n"]
 SHEETS = [
     b"",
-    b",abm_name,Plan DR Calls,actual_dr calls,%,Month Start\n1,Mo,2,3,4,45962\n1, ,2\n,Ren\xe9,,,,45962",
+    b",abm_name,Plan DR Calls,actual_dr calls,%,Month Start\n"
+    + b"1,Mo,2,3,4,45962\n1, ,2\n,Ren\xe9,,,,45962",
     b"Name of ABM,Call Days,Call Days,ABM NAME\nMo,1,2,Bo\nMo,n/a",
     b"Manager,Month Start\nMo,45962",
 ]
@@ -82,7 +84,7 @@ def files_dir(request, make, small_dir, tmp_path):
 
 
 def store_decoded(make, files_dir, folder, need_month):
-    """Write what the files hold as the three hand-kept tables, for the SQL definitions to run on."""
+    """Write what the files hold as the three hand-kept tables, for the SQL to run on."""
     sheet_rows = plain_python.sheet_rows(files_dir, need_month)
     tables = {
         "manager_sheet": [dict(zip(SHEET_FIELDS, row[3:])) for row in sheet_rows],
@@ -174,7 +176,8 @@ def test_random_csv_survives_a_write_and_a_read(make):
         cells = ["".join(chance.choices('a é,"\n\r\\', k=chance.randint(0, 4))) for _ in range(18)]
         records = [cells[start : start + 3] for start in range(0, 18, 3)]
         text = io.StringIO()
-        csv.writer(text, quoting=chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerows(records)
+        quoting = chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        csv.writer(text, quoting=quoting).writerows(records)
         payloads.append(text.getvalue().encode(chance.choice(["utf-8", "utf-8-sig", "latin-1"])))
         expected += [(file_id, n, *(c or None for c in r)) for n, r in enumerate(records) if n]
     places = {name: F.lit(place) for place, name in enumerate("abc", 1)}
@@ -209,7 +212,8 @@ def test_flattening_drops_attributes_at_every_depth(spark):
 
 def test_rejected_logs_are_reported_with_what_they_lack(spark, make, tmp_path, caplog):
     with caplog.at_level(logging.WARNING):
-        landed.report_rejected_logs(make.files("log_csv", LOGS[0], LOGS[2], LOGS[-1]), str(tmp_path))
+        logs = make.files("log_csv", LOGS[0], LOGS[2], LOGS[-1])
+        landed.report_rejected_logs(logs, str(tmp_path))
     assert "Logs without a required column: 2" in caplog.text
     assert_rows(
         spark.read.parquet(f"{tmp_path}/Rejected logs").select("file_id", "missing_columns"),

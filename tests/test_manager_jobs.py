@@ -13,7 +13,7 @@ from fieldtally.sinks.reports import Report
 from tests.builders import nov
 from tests.compare import assert_rows, csv_lines
 
-HEADERS = ["ABM-Name", "Month Start", "Call-Days", "Plan-DR-Calls", "Actual-DR-Calls", "Total Cov. %"]
+HEADERS = "ABM-Name,Month Start,Call-Days,Plan-DR-Calls,Actual-DR-Calls,Total Cov. %".split(",")
 
 
 def raw_sheet(make, rows, headers=HEADERS):
@@ -54,7 +54,8 @@ def test_typo_suggestions_equal_comparing_all_pairs(make):
 def test_typo_suggestions_on_the_tables(spark, data_dir):
     lists = pq.read_table(f"{data_dir}/joint_work.parquet")["work_with"].to_pylist()
     listed = pq.read_table(f"{data_dir}/rep_names.parquet")["tbm_name"].to_pylist()
-    assert_rows(manager_cards.unlisted_companions(spark, data_dir), expected_unlisted(lists, listed))
+    found = manager_cards.unlisted_companions(spark, data_dir)
+    assert_rows(found, expected_unlisted(lists, listed))
 
 
 def test_only_listed_companions_count_and_each_once(make):
@@ -72,7 +73,10 @@ def test_only_listed_companions_count_and_each_once(make):
 
 def test_the_card_job_from_raw_headers_to_one_card(spark, make, tmp_path):
     name = "Zoë s/o D'Arc ."
-    rows = [(name, "45962", "10.5", "9", "100", "50", "x"), (name.upper(), "?", "10", "9", "100", "", "y")]
+    rows = [
+        (name, "45962", "10.5", "9", "100", "50", "x"),
+        (name.upper(), "?", "10", "9", "100", "", "y"),
+    ]
     sheet = raw_sheet(make, [*rows, ("Idle", *[None] * 6)], [*HEADERS, "Manager"])
     log = raw_sheet(make, [("3-11-25", "Al", name)], ["Date", "Work With", "User: Full Name"])
     published = manager_cards.publish_cards(sheet, log, names(make, "Al"), str(tmp_path))
@@ -94,7 +98,8 @@ def test_the_card_job_from_raw_headers_to_one_card(spark, make, tmp_path):
 def test_a_rerun_of_the_card_job_drops_managers_who_left(make, tmp_path):
     for manager in ("Leaver", "Joiner"):
         sheet = make("manager_sheet", {"abm_name": manager})
-        published = manager_cards.publish_cards(sheet, make("joint_work"), names(make), str(tmp_path))
+        log = make("joint_work")
+        published = manager_cards.publish_cards(sheet, log, names(make), str(tmp_path))
     assert_rows(published.cells.groupBy("manager").count(), [("joiner", 8)])
 
 

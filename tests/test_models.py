@@ -34,13 +34,15 @@ def test_miss_risk_beats_last_months_share(spark, data_dir, tmp_path):
     model, baseline = (((guess - cases.missed) ** 2).mean() for guess in (cases.risk, october))
     assert cases.risk.between(0, 1).all()
     assert model <= 0.85 * baseline
-    assert published_errors(tmp_path / "Miss risk error - Nov 2025") == pytest.approx((model, baseline))
+    published = published_errors(tmp_path / "Miss risk error - Nov 2025")
+    assert published == pytest.approx((model, baseline))
 
 
 def test_miss_risk_ignores_visits_after_mid_month(spark, tiny_dir, tmp_path):
     cut_at_mid_month(tiny_dir, tmp_path, "visits")
     shutil.copy(f"{tiny_dir}/assignments.parquet", tmp_path)
-    early, full = (predict_frequency_miss(spark, d).drop("missed") for d in (str(tmp_path), tiny_dir))
+    folders = str(tmp_path), tiny_dir
+    early, full = (predict_frequency_miss(spark, folder).drop("missed") for folder in folders)
     assert_rows(early, rows_of(full))
 
 
@@ -51,7 +53,8 @@ def test_the_forecast_beats_repeating_last_month(spark, data_dir, tmp_path):
     rows = forecasts.toPandas()
     model = (rows.forecast_calls - rows.actual_calls).abs().median()
     baseline = np.median([abs(october - actual) for _, _, actual, october in outcomes])
-    assert (rows.forecast_calls >= rows.calls_so_far).all() and np.isfinite(rows.forecast_calls).all()
+    assert (rows.forecast_calls >= rows.calls_so_far).all()
+    assert np.isfinite(rows.forecast_calls).all()
     assert model <= 0.85 * baseline
     published = published_errors(tmp_path / "Call forecast error - Nov 2025")
     assert published == pytest.approx((model, baseline), abs=1)

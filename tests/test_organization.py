@@ -42,7 +42,7 @@ def nodes_of(make, parents):
 @pytest.mark.parametrize("seed", [1, 2])
 def test_ancestors_and_roots_equal_a_step_by_step_walk(make, seed):
     parents = random_parents(seed)
-    ancestors = [(c, up, steps) for c in parents for steps, up in enumerate(walk(parents, c)) if steps]
+    ancestors = [(c, up, n) for c in parents for n, up in enumerate(walk(parents, c)) if n]
     assert_rows(org_tree.org_ancestors(nodes_of(make, parents)), ancestors)
     roots = [(code, *root_of(parents, code)) for code in parents]
     assert_rows(org_tree.org_roots(nodes_of(make, parents)), roots)
@@ -69,7 +69,7 @@ def test_the_crm_fills_in_for_the_sheets(make):
     month = make.month(
         roster=[
             {"parent_territory": "A1"},
-            {"territory": "Z1", "designation": "ZBM", "employee_code": "Z", "full_name": "Zed Head"},
+            {"territory": "Z1", "designation": "ZBM", "full_name": "Zed Head"},
             {"employee_code": "E2"},
             {"employee_code": "E2", "territory": "T9", "division": "NP"},
             {"parent_territory": "A1"},

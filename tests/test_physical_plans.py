@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from fieldtally.operators.joins import lookup
 from fieldtally.plans import (
     coverage,
     landed,
@@ -73,8 +74,16 @@ def test_distinct_days_cost_no_shuffle_of_their_own(spark, tiny_dir, plan_of, qu
     assert plan_of(query(spark, tiny_dir)).count("Exchange") == shuffles
 
 
-def test_a_lookup_is_salted_when_it_cannot_broadcast(spark, tiny_dir, plan_of, without_broadcasts):
-    assert "_salt" in plan_of(visits.manager_visits(spark, tiny_dir))
+@pytest.mark.parametrize(("key", "salted"), [("if(id % 3 = 0, 0, id)", True), ("id", False)])
+def test_only_hot_keys_get_a_lookup_salted(spark, plan_of, without_broadcasts, key, salted):
+    rows = spark.range(1000).selectExpr(f"{key} AS key")
+    assert ("_salt" in plan_of(lookup(rows, spark.range(9).toDF("key"), ["key"]))) == salted
+
+
+@pytest.mark.parametrize(("size", "broadcast"), [(1000, True), (2_000_000, False)])
+def test_a_lookup_broadcasts_only_a_small_table(spark, plan_of, size, broadcast):
+    plan = plan_of(lookup(spark.range(2_000_000), spark.range(size), ["id"]))
+    assert ("Broadcast" in plan) == broadcast
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

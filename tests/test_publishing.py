@@ -25,7 +25,8 @@ def published(spark, small_dir, tmp_path_factory):
 
 
 def test_the_run_publishes_everything_under_the_period(published):
-    titles = """Daily Work Summary Report, Holiday Master, User Details, DCR Junction, Leave Details,
+    titles = """
+        Daily Work Summary Report, Holiday Master, User Details, DCR Junction, Leave Details,
         Assignment Status, KPI Leave Details, final_KPI, final_KPI_ABM, final_KPI_ZBM, KPI,
         KPI by division, Published figures, ABM_ZBM_focused_calls 27, ABM_ZBM_focused_calls 33,
         NSM_ZBM_summary"""

@@ -33,7 +33,8 @@ def test_a_salted_join_matches_keys_of_different_widths(spark, without_broadcast
 
 
 def test_keep_last_keeps_the_whole_row_with_its_nulls(make):
-    rows = make.frame("id int, key string, v string", [(1, "a", "x"), (2, "a", None), (3, None, "y")])
+    versions = [(1, "a", "x"), (2, "a", None), (3, None, "y")]
+    rows = make.frame("id int, key string, v string", versions)
     assert_rows(relational.keep_last(rows, ["key"], "id"), [(2, "a", None), (3, None, "y")])
 
 
@@ -53,7 +54,8 @@ def test_rows_are_numbered_across_partitions(spark):
 
 def test_ranks_equal_a_count_of_better_rows(make):
     chance = random.Random(1)
-    rows = [(n, chance.choice("aab"), chance.randint(0, 5), chance.randint(0, 3)) for n in range(200)]
+    pick = chance.randint
+    rows = [(n, chance.choice("aab"), pick(0, 5), pick(0, 3)) for n in range(200)]
     expected = []
     for row in rows:
         rivals = [other for other in rows if other[1] == row[1]]
