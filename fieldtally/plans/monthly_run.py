@@ -36,6 +36,9 @@ class Outputs(Flag):
     ALL = EXTRACTS | SCORECARDS | REPORTS | FOCUS_CALLS | LEADERSHIP
 
 
+_FROM_SCORECARDS = Outputs.SCORECARDS | Outputs.REPORTS | Outputs.LEADERSHIP
+
+
 class MonthlyRun:
     """Publishes one period for the companies in ``settings``.
 
