@@ -46,7 +46,7 @@ def resolve_parents(
 def attach_node(rows: DataFrame, nodes: DataFrame, code: str, **columns: str) -> DataFrame:
     """Look up the node in column ``code``, and add its columns as ``new_name=node_column``."""
     wanted = nodes.select("node_code", *columns.values()).toDF(code, *columns)
-    return lookup(rows, wanted, [code])
+    return lookup(rows, wanted, [code], costly=True)
 
 
 def main_territories(roster: DataFrame, role: str) -> DataFrame:

@@ -21,18 +21,23 @@ _EXPANSION = 10
 _SALTS_PER_TASK = 4
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", costly: bool = False
+) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The table is broadcast if it is
     within ``spark.sql.autoBroadcastJoinThreshold``. Beyond that the join is salted, unless there
-    are too few rows to overload a task.
+    are too few rows to overload a task. Salting reads the rows twice, so ``costly`` ones are stored
+    first.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if _estimated_bytes(rows) <= limit:
         return rows.join(table, list(keys), how)
     if _estimated_bytes(table) * _EXPANSION <= limit:
         return rows.join(F.broadcast(table), list(keys), how)
+    if costly:
+        return lookup(materialize(rows), table, keys, how)
     return salted_join(rows, table, keys, how)
 
 

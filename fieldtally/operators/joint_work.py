@@ -37,7 +37,8 @@ def outings(log: DataFrame) -> DataFrame:
 def monthly_companions(log: DataFrame, listed: DataFrame) -> DataFrame:
     """The distinct companions of each manager and month, and whether each ``is_listed``."""
     months = outings(log).select("manager", month_of("day").alias("month_start"), "rep_name")
-    marked = lookup(months.distinct(), listed.withColumn("is_listed", F.lit(True)), ["rep_name"])
+    flagged = listed.withColumn("is_listed", F.lit(True))
+    marked = lookup(months.distinct(), flagged, ["rep_name"], costly=True)
     return marked.fillna({"is_listed": False, "rep_name": ""})
 
 
@@ -53,7 +54,7 @@ def joint_work_companions(log: DataFrame, listed: DataFrame) -> DataFrame:
     pairs = days.agg(
         F.count("*").alias("days"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
     )
-    return lookup(pairs, listed, ["rep_name"], "left_semi").select(*pairs.columns)
+    return lookup(pairs, listed, ["rep_name"], "left_semi", costly=True).select(*pairs.columns)
 
 
 def unlisted_companions(log: DataFrame, listed: DataFrame) -> DataFrame:

@@ -7,13 +7,17 @@ that were still unfinished, to shared storage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.functions.numbers import total
+from fieldtally.functions.numbers import row_total
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.relational import union_tables
-from fieldtally.workspace import materialize_measured
+from fieldtally.workspace import materialize, materialize_measured
+
+_FINISHED, _UNFINISHED = "outcome IS NOT NULL", "outcome IS NULL"
 
 
 def reporting_lines(nodes: DataFrame) -> DataFrame:
@@ -45,29 +49,51 @@ def org_ancestors(nodes: DataFrame) -> DataFrame:
     return pairs.where("distance > 0").select("node_code", "ancestor_code", "distance")
 
 
-def subtree_effort(nodes: DataFrame, reports: DataFrame) -> DataFrame:
-    """Reports and calls of every node together with all the nodes under it."""
-    own = reports.groupBy(F.col("territory").alias("node_code")).agg(
-        F.count("*").alias("reports"), F.sum("doctor_calls").alias("calls")
-    )
-    members = reporting_lines(nodes).join(own, "node_code", "left")
-    credits = members.select("reports", "calls", F.posexplode("line").alias("steps", "node_code"))
-    teams = credits.groupBy("node_code").agg(
-        F.count("*").alias("team_nodes"),
-        total(F.when(F.col("steps") == 0, F.col("calls"))).alias("own_calls"),
-        total("reports").alias("team_reports"),
-        total("calls").alias("team_calls"),
-        (F.min("steps") == 0).alias("is_node"),
-    )
-    return teams.where("is_node").drop("is_node")
-
-
 def org_roots(nodes: DataFrame) -> DataFrame:
     """Where each node's line ends, as ``outcome``, ``root_code`` and ``depth``.
 
     A line is ``rooted`` at a node without a parent, or ``dangling`` from a code that is no node.
     Otherwise the node is ``in_loop`` or ``below_loop``, and the loop goes by its smallest code.
-    Only a fixed-size row is kept per node, however long the lines are.
+    """
+    passes = _walk_up(nodes)
+    ended = union_tables(*passes).where(_FINISHED)
+    return union_tables(
+        ended.selectExpr("node_code", "outcome", "top AS root_code", "int(depth) AS depth"),
+        _name_loops(passes[-1].where(_UNFINISHED)),
+    )
+
+
+def subtree_effort(nodes: DataFrame, reports: DataFrame) -> DataFrame:
+    """Reports and calls of every node together with all the nodes under it.
+
+    Nodes are never paired with all their ancestors. In the pass in which a node points n steps up,
+    it carries the sums of the n levels from itself down, and hands them to that one ancestor.
+    """
+    own_work = reports.groupBy(F.col("territory").alias("node_code")).agg(
+        F.count("*").alias("team_reports"), F.sum("doctor_calls").alias("team_calls")
+    )
+    sums = ["team_nodes", "team_reports", "team_calls"]
+    loaded = nodes.join(own_work, "node_code", "left").withColumn("team_nodes", F.expr("1L"))
+    passes = _walk_up(loaded.fillna(0, sums), sums)
+
+    own = passes[0].selectExpr("node_code", *sums, "team_calls AS own_calls")
+    received = union_tables(own, *(_handed_up(walks, sums) for walks in passes))
+    teams = _summed(received, "node_code", [*sums, "own_calls"]).where("own_calls IS NOT NULL")
+
+    # Sums circle a loop more than once, so its nodes take the total of all that leads into it.
+    endless = materialize(_name_loops(passes[-1].where(_UNFINISHED)).join(own, "node_code"))
+    on_loops = endless.where("outcome = 'in_loop'").select("node_code", "root_code", "own_calls")
+    return union_tables(
+        teams.join(on_loops, "node_code", "left_anti"),
+        lookup(on_loops, _summed(endless, "root_code", sums), ["root_code"]),
+    ).select("node_code", "team_nodes", "own_calls", "team_reports", "team_calls")
+
+
+def _walk_up(nodes: DataFrame, sums: Sequence[str] = ()) -> list[DataFrame]:
+    """The walks that took part in each pass, until all have ended or are circling a loop.
+
+    In pass p an unfinished walk has reached ``top``, 2**p steps up, and ``smallest`` is the least
+    code on its way. It is one row of fixed size, however long the line is.
     """
     walks = nodes.selectExpr(
         "node_code",
@@ -77,30 +103,25 @@ def org_roots(nodes: DataFrame) -> DataFrame:
         "parent_code AS smallest",
         "node_code AS previous_top",
         "true AS progressed",
+        *sums,
     )
-    finished: list[DataFrame] = []
+    passes: list[DataFrame] = []
     while True:
         walks, seen = materialize_measured(
-            walks,
-            unfinished=F.count_if(F.isnull("outcome")),
-            progressed=F.count_if("progressed"),
+            walks, unfinished=F.count_if(F.expr(_UNFINISHED)), progressed=F.count_if("progressed")
         )
-        everyone = union_tables(walks, *finished)
-        finished.append(walks.where("outcome IS NOT NULL"))
-        unfinished = walks.where("outcome IS NULL")
+        everyone = union_tables(walks, *(earlier.where(_FINISHED) for earlier in passes))
+        passes.append(walks)
+        unfinished = walks.where(_UNFINISHED)
         if not seen["unfinished"] or (not seen["progressed"] and _stand_on_loops(unfinished)):
-            break
-        walks = _double(unfinished, everyone)
-    ended = union_tables(*finished).selectExpr(
-        "node_code", "outcome", "top AS root_code", "int(depth) AS depth"
-    )
-    return union_tables(ended, _name_loops(unfinished))
+            return passes
+        walks = _double(unfinished, everyone, sums)
 
 
-def _double(walks: DataFrame, everyone: DataFrame) -> DataFrame:
-    """Extend each walk by the walk of the node that it has reached."""
+def _double(walks: DataFrame, everyone: DataFrame, sums: Sequence[str]) -> DataFrame:
+    """Extend each walk by that of the node it has reached, and take over the sums from below."""
     onward = everyone.select("node_code", F.struct("outcome", "top", "depth", "smallest"))
-    return lookup(walks, onward.toDF("top", "onward"), ["top"]).selectExpr(
+    doubled = lookup(walks, onward.toDF("top", "onward"), ["top"]).selectExpr(
         "node_code",
         "if(onward IS NULL, 'dangling', onward.outcome) AS outcome",
         "coalesce(onward.top, top) AS top",
@@ -108,7 +129,22 @@ def _double(walks: DataFrame, everyone: DataFrame) -> DataFrame:
         "least(smallest, onward.smallest) AS smallest",
         "top AS previous_top",
         "onward IS NULL OR onward.outcome IS NOT NULL OR onward.smallest < smallest AS progressed",
+        *sums,
     )
+    if not sums:
+        return doubled
+    below = _summed(_handed_up(walks, sums), "node_code", sums)
+    below = below.select("node_code", F.struct(*sums).alias("below"))
+    added = {name: row_total(name, f"below.{name}") for name in sums}
+    return doubled.join(below, "node_code", "left").withColumns(added).drop("below")
+
+
+def _handed_up(walks: DataFrame, sums: Sequence[str]) -> DataFrame:
+    return walks.where(_UNFINISHED).selectExpr("top AS node_code", *sums)
+
+
+def _summed(rows: DataFrame, key: str, sums: Sequence[str]) -> DataFrame:
+    return rows.groupBy(key).sum(*sums).toDF(key, *sums)
 
 
 def _stand_on_loops(walks: DataFrame) -> bool:

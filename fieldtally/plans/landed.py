@@ -80,8 +80,7 @@ def landed_file_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """A verdict on every landed file. Those that fail are copied to a quarantine."""
-    landed = read_table(spark, data_dir, "landed_files")
-    audit = file_audit.audit_files(landed)
+    audit = file_audit.audit_files(read_table(spark, data_dir, "landed_files"))
     path = f"{output_folder(spark, output_dir)}/Quarantine"
-    set_aside(file_audit.quarantined_files(landed, audit), path, "Files that failed the audit")
-    return audit
+    set_aside(audit.failed, path, "Files that failed the audit")
+    return audit.files

@@ -19,11 +19,13 @@ from fieldtally.plans.scorecards import Scorecards
 from fieldtally.plans.visits import count_focus_calls, publish_focus_calls
 from fieldtally.settings import DEFAULTS, MANAGER_ROLES, REP, Settings
 from fieldtally.sinks.datasets import CsvDataset
-from fieldtally.sources.tables import Tables
+from fieldtally.sources.tables import Tables, check_tables
 from fieldtally.workspace import output_folder, run_together
 
 Written = dict[str, list[CsvDataset]]
 
+_INPUTS = "roster daily_work visits assignments leave_requests masters org_nodes".split()
+
 
 class Outputs(Flag):
     """The parts of the run, which can be combined with ``|``."""
@@ -135,7 +137,8 @@ def manifest(spark: SparkSession, written: Written, period: str) -> DataFrame:
 def monthly_kpi_run(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish everything for the period, and return a manifest of what was written."""
+    """Check the inputs, publish everything for the period, and return a manifest of it."""
+    check_tables(spark, data_dir, [*_INPUTS, "tour_plan"] if settings.uses_tour_plan else _INPUTS)
     run = MonthlyRun(Tables(spark, data_dir), output_folder(spark, output_dir), settings)
     return manifest(spark, run.publish(), settings.period.label)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -21,10 +22,14 @@ CSV_DIALECT = {
     "header": True,
     "maxRecordsPerFile": 1_000_000,
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
+# With a null marker that never occurs, a quoted empty text stays apart from a null.
+_READ_BACK = {**CSV_DIALECT, "nullValue": "\0"}
+
 
 @dataclass(frozen=True)
 class CsvDataset:
@@ -51,14 +56,13 @@ class CsvDataset:
         distinct = len({header.lower() for header in self.headers}) == len(self.headers)
         names = self.headers if distinct else self.schema.names
         schema = StructType([StructField(n, f.dataType) for n, f in zip(names, self.schema.fields)])
-        # With a null marker that never occurs, a quoted empty text stays apart from a null.
-        reader = self.spark.read.schema(schema).options(**CSV_DIALECT, nullValue="\0")
+        reader = self.spark.read.schema(schema).options(**_READ_BACK)
         return self._load(reader).toDF(*self.schema.names)
 
     def written_headers(self) -> DataFrame:
         """The first line of the files, as one ``position`` and ``label`` per column."""
         as_text = StructType([StructField(name, StringType()) for name in self.schema.names])
-        reader = self.spark.read.schema(as_text).options(escape='"', nullValue="\0")
+        reader = self.spark.read.schema(as_text).options(**_READ_BACK).option("header", False)
         cells = self._load(reader).limit(1).select(F.posexplode(F.array("*")))
         return cells.selectExpr("pos + 1 AS position", "col AS label")
 
@@ -68,8 +72,8 @@ class CsvDataset:
 
 
 def report_layout(rows: DataFrame, labels: Mapping[str, str]) -> DataFrame:
-    """The columns that ``labels`` names, in its order, under their labels."""
-    return rows.selectExpr(*labels).toDF(*labels.values())
+    """The columns that ``labels`` names, in its order, ready to be written under them."""
+    return rows.selectExpr(*labels).toDF(*map(_verbatim, labels.values()))
 
 
 def period_path(root: str, name: str, period: Period) -> str:
@@ -99,3 +103,8 @@ def set_aside(problems: DataFrame, path: str, what: str) -> int:
     if count := observation.get["rows"]:
         logger.warning("%s: %d, listed in %s", what, count, path)
     return count
+
+
+def _verbatim(header: str) -> str:
+    """Spark's CSV writer alters blank and single-quoted headers unless they are quoted again."""
+    return f"'{header}'" if re.fullmatch(r"\s+|'.+'", header, re.DOTALL) else header

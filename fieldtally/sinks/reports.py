@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.operators.relational import union_tables
-from fieldtally.paths import escape_glob, find_paths, is_folder
+from fieldtally.paths import count_paths, escape_glob, find_paths, is_folder
 from fieldtally.sinks.datasets import CSV_DIALECT, write_csv
 from fieldtally.sinks.overwrite import overwriting
 from fieldtally.sources.csv_files import scan_csv
@@ -43,9 +43,9 @@ class Report:
         path = escape_glob(f"{self.folder}/{sheet}")
         if self.is_parquet(sheet):
             return self.spark.read.parquet(path)
-        if not find_paths(self.spark, path):
-            return scan_csv(self.spark, f"{path}.csv")
-        return self.spark.read.options(**CSV_DIALECT).csv(path, multiLine=True)
+        if count_paths(self.spark, f"{path}/part-*"):
+            return self.spark.read.options(**CSV_DIALECT).csv(path, multiLine=True)
+        return scan_csv(self.spark, path + "{,.csv}")
 
     def row_counts(self) -> DataFrame:
         """The table of contents: every ``sheet`` with the ``row_count`` read back from it."""
@@ -54,7 +54,7 @@ class Report:
         return union_tables(*counts)
 
     def is_parquet(self, sheet: str) -> bool:
-        return bool(find_paths(self.spark, escape_glob(f"{self.folder}/{sheet}") + "/*.parquet"))
+        return count_paths(self.spark, escape_glob(f"{self.folder}/{sheet}") + "/*.parquet") > 0
 
     def write(self, sheet: str, rows: DataFrame, parquet: bool = False) -> None:
         """Add a sheet or replace it, leaving the others as they are."""

@@ -68,6 +68,8 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Insert or replace ``rows``, at most one per key, and return them as stored."""
+        if (last := max(self.batches(), default=0)) > batch:
+            raise ValueError(f"{self.folder} is at batch {last}; writing {batch} would corrupt it")
         changes = self._save(rows, f"{self.folder}/changes/{batch}")
         if batch and batch % self.snapshot_every == 0 and batch not in self._complete("snapshots"):
             self._save(self.read(before=batch + 1), f"{self.folder}/snapshots/{batch}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +21,23 @@ from fieldtally.workspace import materialize
 OK = "ok"
 
 
-def audit_files(landed: DataFrame) -> DataFrame:
-    """Per file: its encoding, a ``verdict``, its record count and the earlier file it duplicates.
+@dataclass(frozen=True)
+class Audit:
+    """The outcome of checking the landed files.
+
+    Attributes:
+        files: Per file its encoding, verdict, record count and the earlier file it duplicates.
+        failed: The files whose verdict is not ``ok``, whole.
+    """
+
+    files: DataFrame
+    failed: DataFrame
+
+
+def audit_files(landed: DataFrame) -> Audit:
+    """Judge every file ``empty``, ``malformed``, ``missing_columns`` or ``ok``.
 
-    The verdict is ``empty``, ``malformed``, ``missing_columns`` or ``ok``. Payloads are read once
-    and never shuffled; copies are found by their SHA-256 digests.
+    Payloads are read once and never shuffled; copies are found by their SHA-256 digests.
     """
     payload = F.col("payload")
     is_page = F.col("kind") == CRM_PAGE
@@ -38,23 +52,21 @@ def audit_files(landed: DataFrame) -> DataFrame:
         .when(bad_log | bad_sheet, "missing_columns")
         .otherwise(OK)
     )
-    verdicts = materialize(
-        inspected.withColumn("verdict", verdict).select(
-            "file_id",
-            "kind",
-            encoding_of(payload).alias("encoding"),
-            "verdict",
-            F.when(F.col("verdict") == OK, F.col("records").cast("long")).alias("records"),
-            F.sha2(payload, 256).alias("digest"),
-        )
+    is_ok = F.col("verdict") == OK
+    findings = {
+        "encoding": encoding_of(payload),
+        "records": F.when(is_ok, F.col("records").cast("long")),
+        "digest": F.sha2(payload, 256),
+    }
+    judged = materialize(
+        inspected.withColumn("verdict", verdict)
+        .withColumns({**findings, "payload": F.when(~is_ok, payload)})
+        .select(*landed.columns, "verdict", *findings)
     )
-    originals = verdicts.groupBy("digest").agg(F.min("file_id").alias("original"))
-    compared = lookup(verdicts, originals, ["digest"])
-    return compared.withColumn("duplicate_of", F.nullif("original", "file_id")).drop(
-        "digest", "original"
+    shown = ["file_id", "kind", "encoding", "verdict", "records"]
+    originals = judged.groupBy("digest").agg(F.min("file_id").alias("original"))
+    files = lookup(judged.select(*shown, "digest"), originals, ["digest"])
+    return Audit(
+        files.select(*shown, F.nullif("original", "file_id").alias("duplicate_of")),
+        judged.where(~is_ok).select(*landed.columns, "verdict"),
     )
-
-
-def quarantined_files(landed: DataFrame, audit: DataFrame) -> DataFrame:
-    """The files that failed the audit, whole, each with its verdict."""
-    return landed.join(audit.where(F.col("verdict") != OK).select("file_id", "verdict"), "file_id")

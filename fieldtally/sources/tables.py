@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from fieldtally.operators.relational import require_columns
 from fieldtally.paths import is_folder
 from fieldtally.sources.schemas import HAND_KEPT_TABLES, TABLE_SCHEMAS
+from fieldtally.workspace import run_together
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,6 +20,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def check_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
+    """Fail if a table lacks a declared column, which a scan would silently fill with nulls."""
+
+    def check(name: str) -> None:
+        declared = StructType.fromDDL(TABLE_SCHEMAS[name]).names
+        require_columns(spark.read.parquet(f"{data_dir}/{name}.parquet"), declared, f"Table {name}")
+
+    run_together(spark, *(partial(check, name) for name in names))
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 64 << 30
 ) -> DataFrame:

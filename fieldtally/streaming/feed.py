@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldtally.sinks.stored_table import StoredTable
+from fieldtally.workspace import scratch_scope
 
 _STATE_CONFIG = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -44,13 +45,17 @@ class Feed:
         writer = self.stream.writeStream.outputMode("update").trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{self.table.folder}/checkpoint")
         with _state_on_disk(self.stream.sparkSession):
-            return writer.foreachBatch(self.apply).start()
+            return writer.foreachBatch(self._run_batch).start()
 
     def catch_up(self) -> DataFrame:
         """Apply everything that has arrived since the last run, and return the table."""
         self.start().awaitTermination()
         return self.table.read()
 
+    def _run_batch(self, rows: DataFrame, batch: int) -> None:
+        with scratch_scope():
+            self.apply(rows, batch)
+
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:

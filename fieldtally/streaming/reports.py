@@ -17,7 +17,7 @@ from fieldtally.workspace import output_folder
 
 def report_upserts_feed(daily_work: DataFrame, landed: DataFrame, folder: str) -> Feed:
     """Start a table from the ``daily_work`` export, and merge a stream of landed pages into it."""
-    store = ReportStore(landed.sparkSession, folder)
+    store = ReportStore(landed.sparkSession, f"{folder}/streamed_reports")
     store.start_from(daily_work)
 
     def apply(pages: DataFrame, batch: int) -> None:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from fieldtally.paths import escape_glob, resolve
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
@@ -37,19 +41,30 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table on shared storage.
+    """Compute ``rows`` once, into a new scratch table on shared storage.
 
     Unlike a cache the table survives lost executors, cuts the lineage and tells the optimiser its
-    true size. It is removed when the application ends.
+    true size. It is removed when the application ends, or the ``scratch_scope`` around this call.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "scratch")
     rows.write.parquet(folder)
     file_system, path = resolve(spark, folder)
-    file_system.deleteOnExit(path)
+    if (scope := _scope.get()) is None:
+        file_system.deleteOnExit(path)
+    else:
+        scope.callback(file_system.delete, path, True)
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made within the block as it ends, for work that runs for ever."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and evaluate aggregates over them in the same pass."""
     observation = Observation()

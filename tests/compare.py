@@ -77,5 +77,6 @@ def _order(row: tuple) -> tuple:
 
 def _agree(got: object, want: object) -> bool:
     if isinstance(got, float) and isinstance(want, float):
-        return math.isclose(got, want, rel_tol=1e-12, abs_tol=1e-9)
+        both_nan = math.isnan(got) and math.isnan(want)
+        return both_nan or math.isclose(got, want, rel_tol=1e-12, abs_tol=1e-9)
     return got == want

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -17,10 +18,17 @@ _NEVER_NULL = {
     *"file_id folder file_name landed_at payload".split(),
 }
 _HOT_COLUMNS = {"employee_code", "account_id", "abm_name", "user_full_name", "parent_code"}
+_ODD_VALUES = {
+    pa.string(): ["", " ", 'a,"b"\r\nc\\', "../x=*", "É𝒳.", "null", "#"],
+    pa.date32(): [date(1500, 2, 28), date(2024, 11, 30), date(2025, 11, 30), date(2125, 1, 31)],
+    pa.int64(): [0, -7, 2**40],
+    pa.int32(): [0, -1, 99],
+    pa.float64(): [-0.5, float("nan"), float("inf")],
+}
 
 
 def write_damaged_copy(source: str, target: Path, seed: int = 7) -> None:
-    """Scatter nulls and repeated keys, give one key a third of the rows, and repeat some rows."""
+    """Scatter nulls, odd values, repeated keys and rows, and give one key a third of the rows."""
     random = np.random.default_rng(seed)
     for name in (*TABLE_SCHEMAS, *HAND_KEPT_TABLES):
         table = pq.read_table(f"{source}/{name}.parquet")
@@ -40,4 +48,8 @@ def _damage(table: pa.Table, field: pa.Field, random: np.random.Generator) -> pa
     if field.name in _HOT_COLUMNS and column.null_count < size / 2:
         first_value = pc.index(pc.is_valid(column), True).as_py()
         source[random.random(size) < 1 / 3] = first_value
+    if odd := _ODD_VALUES.get(field.type):
+        column = pa.chunked_array([*column.chunks, pa.array(odd, field.type)])
+        odd_source = size + random.integers(len(odd), size=size)
+        source = np.where(random.random(size) < 0.02, odd_source, source)
     return column.take(pa.array(source, mask=random.random(size) < 0.05))

@@ -48,6 +48,24 @@ def test_ancestors_and_roots_equal_a_step_by_step_walk(make, seed):
     assert_rows(org_tree.org_roots(nodes_of(make, parents)), roots)
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_team_sums_equal_a_step_by_step_walk(make, seed):
+    parents = random_parents(seed)
+    calls = {code: number**2 for number, code in enumerate(parents)}
+    reports = make("daily_work", *({"territory": c, "doctor_calls": n} for c, n in calls.items()))
+    lines = [walk(parents, code) for code in parents]
+    teams = {code: [calls[line[0]] for line in lines if code in line] for code in parents}
+    expected = [(c, len(team), calls[c], len(team), sum(team)) for c, team in teams.items()]
+    assert_rows(org_tree.subtree_effort(nodes_of(make, parents), reports), expected)
+
+
+def test_one_very_long_line_is_summed_without_pairing_its_nodes(spark, make):
+    size = 50_000
+    nodes = spark.range(size).selectExpr("string(id) node_code", "string(id + 1) parent_code")
+    teams = org_tree.subtree_effort(nodes, make("daily_work")).select("node_code", "team_nodes")
+    assert_rows(teams, [(str(number), number + 1) for number in range(size)])
+
+
 def test_a_long_tail_of_small_codes_is_not_taken_for_the_loop(make):
     line = [f"A{number:02}" for number in range(40)]
     parents = dict(zip(line, [*line[1:], "Y"])) | {"Y": "Z", "Z": "Y"}

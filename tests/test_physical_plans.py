@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from fieldtally.operators.joins import lookup
+from fieldtally.paths import is_file
 from fieldtally.plans import (
     coverage,
     landed,
@@ -16,7 +17,7 @@ from fieldtally.plans import (
 )
 from fieldtally.plans.month import Month
 from fieldtally.settings import SCORED_ROLES
-from fieldtally.workspace import materialize, shared_root
+from fieldtally.workspace import materialize, scratch_scope, shared_root
 
 UNSCALABLE = ("CartesianProduct", "NestedLoopJoin", "Python", "InPandas")
 
@@ -91,6 +92,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared_root(spark).removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_removes_only_the_scratch_tables_made_in_it(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope():
+        within = materialize(spark.range(3)).inputFiles()
+    assert not any(is_file(spark, file) for file in within)
+    assert before.count() == materialize(spark.range(3)).count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -2,16 +2,18 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from fieldtally import Period, Settings
+from fieldtally.operators.relational import MissingColumnsError
 from fieldtally.plans.monthly_run import MonthlyRun, Outputs, manifest, monthly_kpi_run
 from fieldtally.plans.scorecards import Scorecards, rerun_month
 from fieldtally.plans.year_to_date import backfill, monthly_figures
 from fieldtally.sinks.datasets import write_csv
 from fieldtally.sinks.partitioned import read_keyed, write_keyed, write_partitioned
-from tests.builders import nov
+from tests.builders import SCHEMAS, nov
 from tests.compare import assert_rows, csv_lines, rows_of
 
 OCTOBER = Period.of_month(2025, 10)
@@ -91,6 +93,16 @@ def test_a_rerun_replaces_its_period_and_no_other(spark, make, tmp_path):
     )
 
 
+def test_the_run_writes_nothing_if_an_input_has_lost_a_column(spark, make, tmp_path):
+    for name in SCHEMAS:
+        table = make.arrow(name)
+        kept = [column for column in table.column_names if column != "tier"]
+        pq.write_table(table.select(kept), tmp_path / f"{name}.parquet")
+    with pytest.raises(MissingColumnsError, match="tier"):
+        monthly_kpi_run(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+
+
 def test_the_tour_plan_is_extracted_for_the_plan_company(make, tmp_path):
     tables = make.tables(tour_plan=[{"planned_calls": 4}, {"planned_calls": None}])
     MonthlyRun(tables, str(tmp_path), Settings().for_plan_company()).publish(Outputs.EXTRACTS)
@@ -98,7 +110,7 @@ def test_the_tour_plan_is_extracted_for_the_plan_company(make, tmp_path):
 
 
 def test_activities_may_be_named_like_other_columns(make, tmp_path):
-    awkward = ["Division", "Leaves", "Sick", "a.`b`, \"c\"", "for_sheet", "sick"]
+    awkward = ["", " ", "'x'", "Division", "Leaves", "Sick", 'a.`b`,\r\n"c"', "for_sheet", "sick"]
     month = make.month(
         roster=[{}],
         masters=[{"kind": "activity", "entry_name": name} for name in awkward],
@@ -108,8 +120,9 @@ def test_activities_may_be_named_like_other_columns(make, tmp_path):
     scorecards = Scorecards(month)
     written = scorecards.publish(str(tmp_path))["TBM"]
     header, line = csv_lines(tmp_path / "final_KPI - Nov 2025")
-    assert header[-9:] == ["Leaves", *awkward, "Sick", "Total Days"]
+    assert header[header.index("Leaves") :] == ["Leaves", *awkward, "Sick", "Total Days"]
     assert line[-3:] == ["1.0", "2", "3.0"]
+    assert scorecards.publish_reports(str(tmp_path))[1]["final_KPI_TBM"].read().count() == 1
     assert_rows(written.written_headers(), enumerate(header, 1))
     assert_rows(written.read().select("division", "total_days"), [("27", 3.0)])
 
