@@ -71,9 +71,9 @@ class CsvDataset:
         return reader.csv(folders, multiLine=True, recursiveFileLookup=True)
 
 
-def report_layout(rows: DataFrame, labels: Mapping[str, str]) -> DataFrame:
-    """The columns that ``labels`` names, in its order, ready to be written under them."""
-    return rows.selectExpr(*labels).toDF(*map(_verbatim, labels.values()))
+def report_layout(rows: DataFrame, labels: Mapping[str, str], *folders: str) -> DataFrame:
+    """The columns that ``labels`` names, ready to be written under them, and partition columns."""
+    return rows.selectExpr(*labels, *folders).toDF(*map(_verbatim, labels.values()), *folders)
 
 
 def period_path(root: str, name: str, period: Period) -> str:
@@ -106,5 +106,9 @@ def set_aside(problems: DataFrame, path: str, what: str) -> int:
 
 
 def _verbatim(header: str) -> str:
-    """Spark's CSV writer alters blank and single-quoted headers unless they are quoted again."""
-    return f"'{header}'" if re.fullmatch(r"\s+|'.+'", header, re.DOTALL) else header
+    """A column name that comes out as this header.
+
+    Spark's CSV writer takes a name in single quotes literally. That protects headers which it would
+    alter, and those which would clash with a partition column.
+    """
+    return f"'{header}'" if re.fullmatch(r"(?si)\s+|'.+'|for_.*", header) else header

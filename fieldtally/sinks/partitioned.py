@@ -44,7 +44,7 @@ def write_partitioned(
     """
     folder = f"for_{key}"
     ordered = rows.withColumn(folder, folder_name(F.col(key))).orderBy(folder, *order)
-    writer = overwriting(report_layout(ordered, {folder: folder, **labels}), path)
+    writer = overwriting(report_layout(ordered, labels, folder), path)
     writer.partitionBy(folder).options(**CSV_DIALECT).csv(path)
     return CsvDataset.of(rows, labels, escape_glob(path))
 
@@ -74,7 +74,7 @@ def write_partitioned_reports(
     written = {}
     for sheet, (rows, labels) in sheets.items():
         wanted = placed(lookup(rows, values, [key], "left_semi"), sheet)
-        laid_out = report_layout(wanted, {**{name: name for name in folders}, **labels})
+        laid_out = report_layout(wanted, labels, *folders)
         laid_out.write.partitionBy(*folders).options(**CSV_DIALECT).csv(path, "append")
         written[sheet] = CsvDataset.of(rows, labels, f"{escape_glob(path)}/*/for_sheet={sheet}")
     return written

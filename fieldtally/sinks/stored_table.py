@@ -86,7 +86,8 @@ class StoredTable:
 
     @cached_property
     def _empty(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet().limit(0)
+        # The limit lets the optimiser see that there are no rows, and drop joins with them.
+        return self.spark.createDataFrame([], self.schema).limit(0)
 
     def _merged(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The last snapshot with the later changes laid over it, both narrowed beforehand."""
