@@ -1,4 +1,4 @@
-"""The risk, judged at mid-month, that a listed doctor ends the month short of visits.
+"""The risk, as seen at mid-month, that a listed doctor ends the month short of visits.
 
 A doctor's situation is their tier, the visits still owed, and the pace at which their employee is
 getting through the whole list. The risk is the share of misses in that situation last month. A rare

@@ -13,7 +13,7 @@ from fieldtally.operators.ordering import number_rows
 from fieldtally.operators.relational import preview
 from fieldtally.plans.landed import report_workbook_problems
 from fieldtally.sinks.datasets import report_layout
-from fieldtally.sinks.partitioned import write_keyed
+from fieldtally.sinks.partitioned import read_keyed, write_keyed
 from fieldtally.sinks.reports import Report, replace_sheet
 from fieldtally.sources.headers import NAME, conform_sheet
 from fieldtally.sources.tables import read_table
@@ -96,16 +96,24 @@ def consolidation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consolidate_workbooks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, loose_headers: bool = False
 ) -> DataFrame:
     """Publish and return a summary of each landed workbook, and report those that fall short."""
     landed = read_table(spark, data_dir, "landed_files")
     folder = output_folder(spark, output_dir)
 
     def publish() -> DataFrame:
-        summaries = materialize(consolidation.consolidate(sheet_rows(landed), within=["folder"]))
+        rows = sheet_rows(landed, loose=loose_headers)
+        summaries = materialize(consolidation.consolidate(rows, within=["folder"]))
         write_keyed(summaries, f"{folder}/{WORKBOOK_SUMMARIES}", "folder", [NAME])
         return summaries
 
-    summaries, _ = run_together(spark, publish, lambda: report_workbook_problems(landed, folder))
+    summaries, _ = run_together(
+        spark, publish, lambda: report_workbook_problems(landed, folder, loose=loose_headers)
+    )
     return summaries
+
+
+def read_workbook_summary(spark: SparkSession, output_dir: str, workbook: str) -> DataFrame:
+    """The published summary of one workbook, in name order."""
+    return read_keyed(spark, f"{output_dir}/{WORKBOOK_SUMMARIES}", "folder", workbook).orderBy(NAME)

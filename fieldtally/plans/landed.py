@@ -21,14 +21,16 @@ def load_pages(landed: DataFrame, bad_pages_path: str) -> DataFrame:
 
 
 def report_rejected_logs(landed: DataFrame, output_dir: str) -> int:
+    """List the logs that lack a required column, and count them."""
     path = f"{output_dir}/Rejected logs"
     return set_aside(logs.rejected_logs(landed), path, "Logs without a required column")
 
 
 def report_workbook_problems(
-    landed: DataFrame, output_dir: str, required: Sequence[str] = (NAME,)
+    landed: DataFrame, output_dir: str, required: Sequence[str] = (NAME,), loose: bool = False
 ) -> int:
-    problems = workbooks.workbook_problems(landed, required)
+    """List the workbooks that lack the manager sheet or some of its fields, and count them."""
+    problems = workbooks.workbook_problems(landed, required, loose)
     path = f"{output_dir}/Workbook problems"
     return set_aside(problems, path, "Workbooks without the manager sheet or some of its fields")
 

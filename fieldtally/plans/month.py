@@ -157,7 +157,7 @@ class Month:
         return with_call_average(totals)
 
     def field_figures(self) -> DataFrame:
-        """Effort and coverage per employee: the part of a scorecard that teams are judged on."""
+        """Effort and coverage per employee: the part of a scorecard that is rolled up to teams."""
         return merge_figures(BY_EMPLOYEE, self.effort(), self.coverage)
 
     def figures(self, with_coverage: bool, by_leave_type: bool) -> DataFrame:

@@ -21,7 +21,7 @@ from fieldtally.operators.joins import lookup
 from fieldtally.operators.relational import keep_last, union_tables
 from fieldtally.paths import escape_glob
 from fieldtally.sinks.editions import complete_parts, write_part
-from fieldtally.workspace import materialize
+from fieldtally.workspace import materialize_measured
 
 _MONTH = "month_start"
 
@@ -57,14 +57,20 @@ class StoredTable:
         if not self.batches(before):
             return self._empty
         # Once stored the probe has a known size, so a small batch is broadcast to the table's scan.
-        wanted = materialize(probe.select(*on).distinct())
-        in_months = F.lit(True)
+        extent = {"lowest": F.min(on[0]), "highest": F.max(on[0])}
         if self.by_month:
-            months = wanted.select(_MONTH).distinct().collect()
-            in_months = F.col(_MONTH).isin([month for (month,) in months])
-        return self._merged(
-            before, lambda rows: lookup(rows.where(in_months), wanted, on, "left_semi")
-        )
+            extent["months"] = F.collect_set(F.col(_MONTH).cast("string"))
+        wanted, seen = materialize_measured(probe.select(*on).distinct(), **extent)
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            if self.by_month:
+                rows = rows.where(F.col(_MONTH).cast("string").isin(seen["months"]))
+            if isinstance(seen["lowest"], int):
+                # Ids grow with time, so this lets the scan skip most of what is old.
+                rows = rows.where(F.col(on[0]).between(seen["lowest"], seen["highest"]))
+            return lookup(rows, wanted, on, "left_semi")
+
+        return self._merged(before, narrow)
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Insert or replace ``rows``, at most one per key, and return them as stored."""

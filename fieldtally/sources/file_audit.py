@@ -35,7 +35,7 @@ class Audit:
 
 
 def audit_files(landed: DataFrame) -> Audit:
-    """Judge every file ``empty``, ``malformed``, ``missing_columns`` or ``ok``.
+    """Mark every file as ``empty``, ``malformed``, ``missing_columns`` or ``ok``.
 
     Payloads are read once and never shuffled; copies are found by their SHA-256 digests.
     """
@@ -58,15 +58,15 @@ def audit_files(landed: DataFrame) -> Audit:
         "records": F.when(is_ok, F.col("records").cast("long")),
         "digest": F.sha2(payload, 256),
     }
-    judged = materialize(
+    checked = materialize(
         inspected.withColumn("verdict", verdict)
         .withColumns({**findings, "payload": F.when(~is_ok, payload)})
         .select(*landed.columns, "verdict", *findings)
     )
     shown = ["file_id", "kind", "encoding", "verdict", "records"]
-    originals = judged.groupBy("digest").agg(F.min("file_id").alias("original"))
-    files = lookup(judged.select(*shown, "digest"), originals, ["digest"])
+    originals = checked.groupBy("digest").agg(F.min("file_id").alias("original"))
+    files = lookup(checked.select(*shown, "digest"), originals, ["digest"])
     return Audit(
         files.select(*shown, F.nullif("original", "file_id").alias("duplicate_of")),
-        judged.where(~is_ok).select(*landed.columns, "verdict"),
+        checked.where(~is_ok).select(*landed.columns, "verdict"),
     )

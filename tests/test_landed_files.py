@@ -166,7 +166,9 @@ def test_each_workbook_is_consolidated_by_itself(spark, make, files_dir, tmp_pat
         exact = ([Fraction(str(value)) for value in values] for values in ratios)
         means = [float(round(sum(values) / len(values), 2)) if values else None for values in exact]
         expected.append((folder, name, *sums, *means))
-    assert_rows(consolidation.consolidate_workbooks(spark, files_dir), expected)
+    assert_rows(consolidation.consolidate_workbooks(spark, files_dir, f"{tmp_path}/out"), expected)
+    one_summary = consolidation.read_workbook_summary(spark, f"{tmp_path}/out", folders[0])
+    assert_rows(one_summary, [row for row in expected if row[0] == folders[0]])
 
 
 def test_random_csv_survives_a_write_and_a_read(make):
