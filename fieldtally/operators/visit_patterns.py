@@ -54,26 +54,27 @@ def off_list_visits(visits: DataFrame, assignments: DataFrame) -> DataFrame:
 def shared_doctors(visits: DataFrame) -> DataFrame:
     """Accounts that several divisions called on in a month, and the days on which they clashed.
 
-    Calls are reduced per employee and then per division before they meet at the account, so a
-    catch-all account brings together only one row for each division.
+    Calls are reduced per division, and per employee, before they meet at the account, so even a
+    catch-all account brings together only a few counts and one row for each division.
     """
     keys = ["account_id", "month_start"]
-    calls = (
-        visits.where(present("account_id", "division", "work_date"))
-        .select("visit_id", "account_id", "division", "employee_code", "work_date")
-        .distinct()
-        .withColumn("month_start", month_of("work_date"))
+    calls = visits.where(present("account_id", "division", "work_date")).withColumn(
+        "month_start", month_of("work_date")
     )
-    callers = calls.groupingSets(
-        [[*keys, "division"], [*keys, "employee_code"]], *keys, "division", "employee_code"
-    ).agg(F.count("*").alias("calls"), days_mask("work_date").alias("days"))
-    is_division = present("division")
-    accounts = callers.groupBy(*keys).agg(
-        F.collect_list(F.when(is_division, F.struct("division", "days"))).alias("by_division"),
-        F.count("employee_code").alias("employees"),
-        F.sum(F.when(is_division, F.col("calls"))).alias("calls"),
+    shared = (
+        calls.select("visit_id", *keys, "division", "work_date")
+        .distinct()
+        .groupBy(*keys, "division")
+        .agg(F.count("*").alias("calls"), days_mask("work_date").alias("days"))
+        .groupBy(*keys)
+        .agg(
+            F.collect_list(F.struct("division", "days")).alias("by_division"),
+            F.sum("calls").alias("calls"),
+        )
+        .where(F.size("by_division") > 1)
     )
-    return accounts.where(F.size("by_division") > 1).select(
+    callers = calls.groupBy(*keys).agg(F.count_distinct("employee_code").alias("employees"))
+    return shared.join(callers, keys).select(
         *keys,
         F.sort_array("by_division.division").alias("divisions"),
         "employees",
