@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.workspace import materialize, shuffle_partitions
+from fieldtally.workspace import materialize, materialize_measured, shuffle_partitions
 
 # Size estimates come from compressed files; in memory the same rows are about this much larger.
 _EXPANSION = 10
@@ -66,16 +66,15 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:
     """The keys to split and how many ways; None if no key exceeds a task's fair share of the rows.
 
-    With n shuffle partitions, only the n most frequent keys can. The result is therefore at most n
-    pairs of integers, whatever the size of the data.
+    A fixed number of salts is shared out in proportion to the keys' rows. That number bounds both
+    the keys that get more than one and the replication of the table, whatever the size of the data.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
-    balance = Observation()
-    is_skewed = (F.max("count") * tasks > F.sum("count")).alias("is_skewed")
-    counts = rows.groupBy(key_hash.alias("_hot_key")).count().observe(balance, is_skewed)
-    ways = F.least("count", F.lit(tasks * _SALTS_PER_TASK)).alias("_ways")
-    hot_keys = materialize(counts.orderBy(F.desc("count")).limit(tasks).select("_hot_key", ways))
-    return hot_keys if balance.get["is_skewed"] else None
+    salts = shuffle_partitions(rows.sparkSession) * _SALTS_PER_TASK
+    counts = rows.groupBy(key_hash.alias("_hot_key")).count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    split = counts.select("_hot_key", F.ceil(share * salts).alias("_ways")).where("_ways > 1")
+    hot_keys, seen = materialize_measured(split, most=F.max("_ways"))
+    return hot_keys if (seen["most"] or 0) > _SALTS_PER_TASK else None
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -1,4 +1,4 @@
-"""One output per division, manager or workbook, all written by a single Spark job."""
+"""One output per division, manager or workbook, written without a Spark job for each."""
 
 from __future__ import annotations
 
