@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,6 +98,13 @@ def rep_scorecard(
     return scorecards.rows.select(*scorecard_columns(REP))
 
 
+def rep_scorecard_compat(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """The same scorecard under the older leave rules, to reproduce one published under them."""
+    return rep_scorecard(spark, data_dir, replace(settings, legacy_leave=True), output_dir)
+
+
 def manager_scorecard(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:

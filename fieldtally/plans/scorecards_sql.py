@@ -3,7 +3,7 @@
 from fieldtally.plans.coverage_sql import COVERAGE_SCORECARD, ratio
 from fieldtally.plans.effort_sql import ACTIVITY_NAMES, CALL_TOTALS, SPLIT_ACTIVITIES, TOTAL_DAYS
 from fieldtally.plans.extracts_sql import ACTIVE_ROSTER
-from fieldtally.plans.leave_sql import LEAVE_SUMMARY
+from fieldtally.plans.leave_sql import LEAVE_DAYS, LEAVE_DAYS_COMPAT, LEAVE_SUMMARY
 
 _IDENTITY = """
 roster_id, employee_code, division, full_name, headquarter, designation, joined_on, territory,
@@ -30,6 +30,8 @@ LEFT JOIN ({COVERAGE_SCORECARD}) USING (employee_code)
 LEFT JOIN ({_DAYS}) USING (employee_code)
 """
 
+REP_SCORECARD_COMPAT = REP_SCORECARD.replace(LEAVE_DAYS, LEAVE_DAYS_COMPAT)
+
 MANAGER_SCORECARD = f"""
 SELECT {_IDENTITY}, 'Active' AS status, coalesce(COLUMNS(* EXCLUDE ({_IDENTITY})), 0)
 FROM (SELECT {_IDENTITY} FROM ({ACTIVE_ROSTER}) WHERE designation IN ('ABM', 'ZBM'))

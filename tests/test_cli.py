@@ -29,6 +29,24 @@ def test_a_month_is_published_and_rerun(tiny_dir, tmp_path, capsys):
     assert "true" not in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("job", "options", "shown"),
+    [
+        ("year-to-date", {"month": "2025-11"}, "2025-10-01"),
+        ("audit", {}, "crm_page"),
+        ("merge", {}, "updated"),
+        ("follow", {"feed": "call-totals"}, "actual_calls"),
+    ],
+)
+def test_a_job_can_be_run_again_into_its_folder(tiny_dir, tmp_path, capsys, job, options, shown):
+    accounts = []
+    for _ in range(2):
+        run(job, data=tiny_dir, output=tmp_path, **options)
+        accounts.append(capsys.readouterr().out)
+    assert shown in accounts[0]
+    assert sorted(accounts[0].splitlines()) == sorted(accounts[1].splitlines())
+
+
 def test_cards_from_exported_files(exports, capsys):
     files = {"workbook": "book", "log": "log.csv", "names": "names.csv"}
     inputs = {option: exports / name for option, name in files.items()}

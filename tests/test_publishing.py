@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from fieldtally import Period, Settings
 from fieldtally.operators.relational import MissingColumnsError
 from fieldtally.plans.monthly_run import MonthlyRun, Outputs, manifest, monthly_kpi_run
-from fieldtally.plans.scorecards import Scorecards, rerun_month
-from fieldtally.plans.year_to_date import backfill, monthly_figures
+from fieldtally.plans.scorecards import Scorecards, rep_scorecard, rerun_month
+from fieldtally.plans.year_to_date import backfill, monthly_figures, year_to_date_sheet
 from fieldtally.sinks.datasets import write_csv
 from fieldtally.sinks.partitioned import read_keyed, write_keyed, write_partitioned
 from tests.builders import SCHEMAS, nov
@@ -165,6 +165,13 @@ def test_a_backfill_by_months_equals_one_at_once(make, tmp_path):
     assert_rows(emptied.groupBy("month_start").count(), [(nov(1), 2)])
 
 
+def test_an_earlier_month_of_the_sheet_equals_that_months_scorecard(spark, small_dir):
+    figures = ["roster_id", "call_days", "actual_calls", "tier2_met_pct", "coverage_pct"]
+    sheet = year_to_date_sheet(spark, small_dir).where(F.col("month_start") == OCTOBER.start)
+    scorecard = rep_scorecard(spark, small_dir, Settings(period=OCTOBER))
+    assert_rows(sheet.select(*figures), rows_of(scorecard.select(*figures)))
+
+
 @pytest.mark.parametrize("precious", ["target/notes.txt", "target/.git/config", "target"])
 def test_only_a_dataset_is_ever_overwritten(spark, tmp_path, precious):
     (tmp_path / precious).parent.mkdir(parents=True, exist_ok=True)
