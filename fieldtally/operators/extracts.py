@@ -18,18 +18,22 @@ from fieldtally.settings import APPROVED, DOCTOR, DRAFT, SCORED_ROLES, SUBMITTED
 
 
 def of_companies(rows: DataFrame, companies: Sequence[str]) -> DataFrame:
+    """Rows of the given companies."""
     return rows.where(F.col("company_code").isin(*companies))
 
 
 def in_period(rows: DataFrame, day: str, period: Period) -> DataFrame:
+    """Rows whose column ``day`` lies in the period."""
     return rows.where(F.col(day).between(period.start, period.end))
 
 
 def with_role(rows: DataFrame, *roles: str) -> DataFrame:
+    """Rows whose designation is one of the roles."""
     return rows.where(F.col("designation").isin(*roles))
 
 
 def submitted(rows: DataFrame) -> DataFrame:
+    """Day reports that have been submitted, or the visits under them."""
     return rows.where(F.col("status") == SUBMITTED)
 
 
@@ -44,10 +48,12 @@ def scored_calls(visits: DataFrame) -> DataFrame:
 
 
 def doctor_lists(assignments: DataFrame) -> DataFrame:
+    """Assignments of doctors, as opposed to chemists and stockists."""
     return assignments.where(F.col("customer_type") == DOCTOR)
 
 
 def approved_doctor_calls(tour_plan: DataFrame) -> DataFrame:
+    """Planned calls on doctors whose day plan was approved."""
     return tour_plan.where((F.col("status") == APPROVED) & (F.col("customer_type") == DOCTOR))
 
 
@@ -58,6 +64,7 @@ def in_force(day: Column | date) -> Column:
 
 
 def master_entries(masters: DataFrame, kind: str) -> DataFrame:
+    """One of the lists in the master table: holidays, activities or specialties."""
     return masters.where(F.col("kind") == kind)
 
 

@@ -20,6 +20,7 @@ LEGACY_CALENDAR = (date(2018, 1, 1), date(2025, 12, 31))
 
 
 def granted_leave(requests: DataFrame, statuses: Sequence[str]) -> DataFrame:
+    """Requests that are in force, of any type."""
     return requests.where(F.col("status").isin(*statuses))
 
 

@@ -19,6 +19,7 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def count_paths(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob, without bringing their names into Python."""
     return len(_matches(spark, pattern))
 
 

@@ -53,6 +53,7 @@ def joint_sheet(sheet: DataFrame, log: DataFrame, rep_names: DataFrame) -> DataF
 
 
 def publish_joint_sheet(rows: DataFrame, output_dir: str) -> None:
+    """Write the result of ``joint_sheet`` with all its columns, under their published headers."""
     labelled = rows.toDF(*map(JOINT_SHEET_LABELS.get, rows.columns, headers_of(rows)))
     write_csv(labelled, f"{output_dir}/{JOINT_SHEET}")
 

@@ -44,6 +44,7 @@ class Month:
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Month:
+        """The month over the tables of a data folder."""
         return cls(Tables(spark, data_dir), settings)
 
     @property
@@ -52,14 +53,17 @@ class Month:
 
     @cached_property
     def roster(self) -> DataFrame:
+        """The territories whose holders are scored."""
         return extracts.active_roster(self.tables["roster"], self.period.end, self.companies)
 
     @cached_property
     def daily_work(self) -> DataFrame:
+        """The period's day reports, drafts included."""
         return extracts.daily_work_extract(self.tables["daily_work"], self.period, self.companies)
 
     @cached_property
     def reports(self) -> DataFrame:
+        """The day reports that count."""
         return counted_reports(self.daily_work)
 
     @cached_property
@@ -68,6 +72,7 @@ class Month:
 
     @cached_property
     def assignments(self) -> DataFrame:
+        """The doctor lists at the end of the period."""
         lists = self.tables["assignments"]
         return extracts.assignments_as_of(lists, self.period.end, self.companies)
 
@@ -94,11 +99,13 @@ class Month:
 
     @cached_property
     def leave_requests(self) -> DataFrame:
+        """The year's requests, of any type and status."""
         year = self.settings.leave_year or self.period.year
         return extracts.leave_in_year(self.tables["leave_requests"], year, self.companies)
 
     @cached_property
     def eligible_leave(self) -> DataFrame:
+        """The requests that scorecards count."""
         rules = self.settings
         return leave.eligible_leave(
             self.leave_requests, rules.granted_leave_statuses, rules.unscored_leave_types
@@ -125,11 +132,13 @@ class Month:
 
     @cached_property
     def activities(self) -> Breakdown:
+        """The period's activity catalogue, as scorecard columns."""
         catalog = extracts.activity_catalog(self.tables["masters"], self.period)
         return Breakdown.of(catalog, "activity")
 
     @cached_property
     def leave_types(self) -> Breakdown:
+        """The types of leave that anyone has taken this year, as scorecard columns."""
         return Breakdown.of(leave.attributable_leave(self.eligible_leave), "leave_type")
 
     @cached_property
@@ -146,6 +155,7 @@ class Month:
 
     @cached_property
     def team(self) -> DataFrame:
+        """Each representative with the managers above them."""
         excluded = self.settings.unsummarized_divisions
         return hierarchy.team_hierarchy(self.roster, self.nodes, excluded)
 
@@ -180,4 +190,5 @@ class Month:
         return attach_metrics(role_spine(self.roster, roles), figures)
 
     def scorecard_labels(self, role: str) -> dict[str, str]:
+        """The published columns of a role's scorecard in order, each with its header."""
         return scorecard_labels(role, self.activities, self.leave_types)

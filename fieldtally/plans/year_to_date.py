@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.dates import month_of
 from fieldtally.operators import extracts
-from fieldtally.operators.cards import SHEET_FIGURES
 from fieldtally.operators.coverage import coverage_scorecard
 from fieldtally.operators.effort import counted_reports, effort_totals
 from fieldtally.operators.hierarchy import attach_node, resolve_parents
@@ -44,7 +43,9 @@ def monthly_figures(
     Each month is scored against the roster and the doctor lists as they stood at its end.
     """
     companies, end = settings.companies, settings.period.end
-    each_month = F.explode(F.lit(list(months)).cast("array<date>"))
+    if any(month.day != 1 or month.year != end.year or month > end for month in months):
+        raise ValueError(f"Months must be given by their first day, from January up to {end}")
+    each_month = F.explode(F.lit(sorted(set(months))).cast("array<date>"))
     month_end = F.least(F.last_day("month_start"), F.lit(end))
 
     def dated(name: str) -> DataFrame:
@@ -91,7 +92,14 @@ def backfill(
 
 def as_manager_sheet(sheet: DataFrame) -> DataFrame:
     """The stored sheet under the column names that the card and consolidation jobs read."""
-    return sheet.withColumnsRenamed(dict(zip(_FIGURES, SHEET_FIGURES)))
+    return sheet.withColumnsRenamed(
+        {
+            "actual_calls": "actual_dr_calls",
+            "call_average": "doctor_call_avg",
+            "tier2_met_pct": "tier2_freq_pct",
+            "coverage_pct": "total_cov_pct",
+        }
+    )
 
 
 def year_to_date_sheet(

@@ -51,6 +51,7 @@ class Period:
         return f"{self.start:%b %Y}"
 
     def previous_month(self) -> Period:
+        """The whole calendar month before this one."""
         year, month = divmod(self.year * 12 + self.start.month - 2, 12)
         return Period.of_month(year, month + 1)
 
@@ -102,6 +103,7 @@ class Settings:
         return self.plan_company in self.companies
 
     def for_plan_company(self) -> Settings:
+        """The same settings for a run of the plan company alone."""
         return replace(self, companies=(self.plan_company,))
 
 

@@ -48,11 +48,13 @@ class CsvDataset:
 
     @classmethod
     def of(cls, rows: DataFrame, labels: Mapping[str, str] | None, pattern: str) -> CsvDataset:
+        """Describe what writing ``rows`` under ``labels`` has left at ``pattern``."""
         schema = StructType([rows.schema[name] for name in labels]) if labels else rows.schema
         headers = tuple(labels.values() if labels else rows.columns)
         return cls(rows.sparkSession, pattern, schema, headers)
 
     def read(self) -> DataFrame:
+        """The rows in the files."""
         distinct = len({header.lower() for header in self.headers}) == len(self.headers)
         names = self.headers if distinct else self.schema.names
         schema = StructType([StructField(n, f.dataType) for n, f in zip(names, self.schema.fields)])

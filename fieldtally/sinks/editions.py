@@ -30,6 +30,7 @@ class Editions:
     folder: str
 
     def add(self, rows: DataFrame) -> None:
+        """Write the next edition."""
         number = max(complete_parts(self.spark, self.folder), default=0) + 1
         write_part(rows, f"{self.folder}/{number}")
 

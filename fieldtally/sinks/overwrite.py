@@ -1,4 +1,4 @@
-"""The one way in which an earlier output is replaced."""
+"""Replacing an earlier output without endangering anything else."""
 
 from __future__ import annotations
 

@@ -32,6 +32,7 @@ class Report:
     folder: str
 
     def sheets(self) -> list[str]:
+        """The names of the sheets that exist, sorted."""
         entries = find_paths(self.spark, f"{escape_glob(self.folder)}/[!_.]*")
         sheets = (path for path in entries if path.endswith(".csv") or is_folder(self.spark, path))
         return sorted({path.rpartition("/")[2].removesuffix(".csv") for path in sheets})

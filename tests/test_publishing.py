@@ -163,6 +163,8 @@ def test_a_backfill_by_months_equals_one_at_once(make, tmp_path):
 
     emptied = backfill(make.tables(), [OCTOBER.start], str(tmp_path), settings)
     assert_rows(emptied.groupBy("month_start").count(), [(nov(1), 2)])
+    with pytest.raises(ValueError, match="first day"):
+        backfill(tables, [date(2024, 11, 1)], str(tmp_path), settings)
 
 
 def test_an_earlier_month_of_the_sheet_equals_that_months_scorecard(spark, small_dir):
