@@ -17,6 +17,7 @@ from tests.damage import write_damaged_copy
 def spark() -> SparkSession:
     config = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "20",
     }
