@@ -14,8 +14,9 @@ from tests.damage import write_damaged_copy
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     config = {
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
@@ -27,13 +28,20 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def tiny_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def tables_root() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def tiny_dir(tables_root: str) -> str:
+    return os.path.join(tables_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def small_dir(tables_root: str) -> str:
+    return os.path.join(tables_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
