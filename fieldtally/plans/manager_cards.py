@@ -11,7 +11,7 @@ from fieldtally.operators import cards, joint_work
 from fieldtally.operators.relational import headers_of, require_columns
 from fieldtally.plans.landed import report_rejected_logs, report_workbook_problems
 from fieldtally.sinks.datasets import write_csv
-from fieldtally.sinks.partitioned import read_keyed, write_keyed
+from fieldtally.sinks.partitioned import read_all_keys, read_keyed, write_keyed
 from fieldtally.sources.headers import MONTH, NAME, conform_sheet
 from fieldtally.sources.logs import conform_log, log_rows, name_list
 from fieldtally.sources.tables import Tables, read_table
@@ -38,10 +38,16 @@ _CLEAN_COLUMNS = ("row_id", "manager", "month_start", "month_label", *cards.SHEE
 
 @dataclass(frozen=True)
 class PublishedCards:
-    """One row per manager, and the cards' cells as they were written."""
+    """One row per manager, and the path under which each has a folder."""
 
     cards: DataFrame
-    cells: DataFrame
+    path: str
+
+    @property
+    def cells(self) -> DataFrame:
+        """The cells of all cards, as they were written."""
+        schema = cards.card_cells(self.cards).schema
+        return read_all_keys(self.cards.sparkSession, self.path, schema)
 
 
 def joint_sheet(sheet: DataFrame, log: DataFrame, rep_names: DataFrame) -> DataFrame:
@@ -67,9 +73,8 @@ def publish_cards(
     def write_cards() -> PublishedCards:
         figures = materialize(cards.manager_cards(rows))
         path = f"{output_dir}/{CARDS}"
-        return PublishedCards(
-            figures, write_keyed(cards.card_cells(figures), path, "manager", ["row_no"])
-        )
+        write_keyed(cards.card_cells(figures), path, "manager", ["row_no"])
+        return PublishedCards(figures, path)
 
     published, _ = run_together(
         rows.sparkSession, write_cards, partial(publish_joint_sheet, rows, output_dir)

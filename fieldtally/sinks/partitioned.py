@@ -6,15 +6,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.relational import union_tables
 from fieldtally.paths import escape_glob, is_folder
 from fieldtally.sinks.datasets import CSV_DIALECT, CsvDataset, report_layout
 from fieldtally.sinks.overwrite import overwriting
-
-# Beyond this many keys nobody browses the folders, and small files only slow the storage down.
-MAX_FOLDERS = 256
+from fieldtally.workspace import shuffle_partitions
 
 
 def folder_name(value: Column) -> Column:
@@ -50,12 +49,17 @@ def write_partitioned(
 
 
 def write_partitioned_reports(
-    sheets: Mapping[str, tuple[DataFrame, Mapping[str, str]]], values: DataFrame, path: str
+    sheets: Mapping[str, tuple[DataFrame, Mapping[str, str]]],
+    values: DataFrame,
+    path: str,
+    order: Sequence[Column | str],
 ) -> dict[str, CsvDataset]:
     """Write ``for_<key>=<value>/for_sheet=<name>`` for each row of ``values``, replacing them all.
 
     ``values`` has the key as its one column. ``sheets`` gives the rows and labels of each sheet;
     one without rows for a value is written as just its header. Returns each sheet over all values.
+
+    As in ``write_partitioned``, a sheet makes about one file per value plus one per task.
     """
     (key,) = values.columns
     folders = [f"for_{key}", "for_sheet"]
@@ -74,33 +78,32 @@ def write_partitioned_reports(
     written = {}
     for sheet, (rows, labels) in sheets.items():
         wanted = placed(lookup(rows, values, [key], "left_semi"), sheet)
-        laid_out = report_layout(wanted, labels, *folders)
+        laid_out = report_layout(wanted.orderBy(*folders, *order), labels, *folders)
         laid_out.write.partitionBy(*folders).options(**CSV_DIALECT).csv(path, "append")
         written[sheet] = CsvDataset.of(rows, labels, f"{escape_glob(path)}/*/for_sheet={sheet}")
     return written
 
 
-def write_keyed(
-    rows: DataFrame, path: str, key: str, order: Sequence[str], max_folders: int = MAX_FOLDERS
-) -> DataFrame:
-    """Write Parquet from which ``read_keyed`` fetches one key's rows, and read all of it back.
+def write_keyed(rows: DataFrame, path: str, key: str, order: Sequence[str]) -> None:
+    """Write a Parquet folder for each value of ``key``, in place of all earlier ones.
 
-    It is meant for keys whose number grows with the data. Up to ``max_folders`` of them get a
-    folder each. More share files sorted by key, whose statistics let a reader skip the other keys.
+    The cost of many small folders lies in opening their files, so they are spread over all tasks
+    however little they hold. A large one is still written by several.
     """
     folder = f"for_{key}"
-    if len(rows.select(key).distinct().take(max_folders + 1)) > max_folders:
-        overwriting(rows.orderBy(key, *order), path).parquet(path)
-    else:
-        ordered = rows.withColumn(folder, folder_name(F.col(key))).orderBy(folder, *order)
-        overwriting(ordered, path).partitionBy(folder).parquet(path)
-    reader = rows.sparkSession.read.schema(rows.schema)
-    return reader.parquet(escape_glob(path), recursiveFileLookup=True)
+    placed = rows.withColumn(folder, folder_name(F.col(key)))
+    spread = placed.repartitionByRange(shuffle_partitions(rows.sparkSession), folder, *order)
+    overwriting(spread.sortWithinPartitions(folder, *order), path).partitionBy(folder).parquet(path)
 
 
 def read_keyed(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
-    """The rows that ``write_keyed`` wrote for one value of the key."""
+    """The rows that ``write_keyed`` wrote for one value of the key, from its folder alone."""
     own_folder = key_folder(spark, path, key, value)
-    source = own_folder if is_folder(spark, own_folder) else path
-    rows = spark.read.parquet(escape_glob(source), recursiveFileLookup=True)
-    return rows.where(F.col(key) == value)
+    if not is_folder(spark, own_folder):
+        raise FileNotFoundError(f"{path} holds nothing for {key} {value!r}")
+    return spark.read.parquet(escape_glob(own_folder))
+
+
+def read_all_keys(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Everything that ``write_keyed`` wrote."""
+    return spark.read.schema(schema).parquet(escape_glob(path), recursiveFileLookup=True)

@@ -12,7 +12,13 @@ from fieldtally.plans.monthly_run import MonthlyRun, Outputs, manifest, monthly_
 from fieldtally.plans.scorecards import Scorecards, rep_scorecard, rerun_month
 from fieldtally.plans.year_to_date import backfill, monthly_figures, year_to_date_sheet
 from fieldtally.sinks.datasets import write_csv
-from fieldtally.sinks.partitioned import read_keyed, write_keyed, write_partitioned
+from fieldtally.sinks.partitioned import (
+    read_all_keys,
+    read_keyed,
+    write_keyed,
+    write_partitioned,
+    write_partitioned_reports,
+)
 from tests.builders import SCHEMAS, nov
 from tests.compare import assert_rows, csv_lines, rows_of
 
@@ -189,16 +195,30 @@ def test_csv_keeps_padding_quotes_zeros_and_nulls(make, tmp_path):
     assert_rows(written.read(), rows)
 
 
-@pytest.mark.parametrize("max_folders", [2, 100])
-def test_one_key_can_be_read_alone(spark, make, tmp_path, max_folders):
-    keys = ["a/b", "a_b", "A_B", "..", "09", "é:*", "x" * 300, ""]
+def test_every_key_has_a_folder_that_can_be_read_alone(spark, make, tmp_path):
+    keys = ["a/b", "a_b", "A_B", "..", "09", "é:*", "x" * 300, "", *map("key {}".format, range(300))]
     rows = [(key, number) for key in keys for number in range(3)]
-    path = f"{tmp_path}/keyed"
-    written = write_keyed(make.frame("key string, n int", rows), path, "key", ["n"], max_folders)
-    assert_rows(written, rows)
-    assert len(list(tmp_path.glob("keyed/for_key=*"))) == (len(keys) if max_folders > 2 else 0)
-    for key in ("a/b", "09", "", "absent"):
+    table, path = make.frame("key string, n int", rows[::-1]), f"{tmp_path}/keyed"
+    write_keyed(table, path, "key", ["n"])
+    assert_rows(read_all_keys(spark, path, table.schema), rows)
+    folders = [pq.read_table(folder).to_pydict() for folder in tmp_path.glob("keyed/for_key=*")]
+    assert sorted(folder["key"] for folder in folders) == [[key] * 3 for key in sorted(keys)]
+    assert all(folder["n"] == [0, 1, 2] for folder in folders)
+    for key in ("a/b", "09", "", "key 299"):
         assert_rows(read_keyed(spark, path, "key", key), [row for row in rows if row[0] == key])
+    with pytest.raises(FileNotFoundError, match="absent"):
+        read_keyed(spark, path, "key", "absent")
+
+
+def test_division_reports_make_few_files_but_split_a_large_division(spark, tmp_path):
+    rows = spark.range(0, 90_000, numPartitions=20).selectExpr(
+        "string(if(id % 3 > 0, 0, id % 10)) AS division", "sha2(string(id), 512) AS code"
+    )
+    sheets, divisions = {"Codes": (rows, {"code": "Code"})}, rows.select("division").distinct()
+    written = write_partitioned_reports(sheets, divisions, str(tmp_path), ["code"])
+    assert written["Codes"].read().count() == 90_000
+    assert 10 < len(list(tmp_path.glob("*/*/part-*"))) <= 20
+    assert len(list(tmp_path.glob("for_division=0/*/part-*"))) > 1
 
 
 def test_a_large_division_is_written_by_several_tasks_in_order(spark, tmp_path):
