@@ -57,7 +57,7 @@ def _monthly(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def _rerun(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Replace a published representative scorecard, and show whose figures moved."""
     month = Month.load(spark, arguments.data, _settings(arguments))
-    return rerun_month(month, arguments.output).where("changed")
+    return rerun_month(month, arguments.output, arguments.baseline).where("changed")
 
 
 def _year_to_date(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -109,6 +109,9 @@ def _parser() -> argparse.ArgumentParser:
     month.add_argument("--companies", nargs="+", default=DEFAULTS.companies, metavar="CODE")
     month.add_argument("--legacy-leave", action="store_true", help="count leave by the older rules")
 
+    rerun = argparse.ArgumentParser(add_help=False, parents=[month])
+    rerun.add_argument("--baseline", type=int, default=1, help="which publication to compare with")
+
     feed = argparse.ArgumentParser(add_help=False, parents=[tables])
     feed.add_argument("--feed", required=True, choices=_FEEDS)
 
@@ -129,7 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job, options in [
         ("monthly", _monthly, month),
-        ("rerun", _rerun, month),
+        ("rerun", _rerun, rerun),
         ("year-to-date", _year_to_date, month),
         ("cards", _cards, cards),
         ("consolidate", _consolidate, summary),

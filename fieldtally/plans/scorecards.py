@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions.numbers import total
@@ -50,7 +51,7 @@ class Scorecards:
         written = run_together(self.month.spark, *(partial(write, role) for role in self.roles))
         if REP in self.roles:
             figures = with_role(self.rows, REP).select(*scorecard_columns(REP))
-            _published_figures(self.month, output_dir).add(figures)
+            published_figures(self.month, output_dir).add(figures)
         return dict(zip(self.roles, written))
 
     def publish_reports(self, output_dir: str) -> tuple[Sheets, Sheets]:
@@ -73,17 +74,26 @@ class Scorecards:
         return with_role(self.rows, role), self.month.scorecard_labels(role)
 
 
-def rerun_month(month: Month, output_dir: str) -> DataFrame:
+def published_figures(month: Month, output_dir: str) -> Editions:
+    """The representatives' figures at each publication of the period, for just these companies."""
+    companies = "+".join(re.sub(r"\W", "_", code) for code in sorted(month.companies))
+    folder = period_path(output_dir, "Published figures", month.period)
+    return Editions(month.spark, f"{folder}/companies {companies}")
+
+
+def rerun_month(month: Month, output_dir: str, baseline: int = 1) -> DataFrame:
     """Replace a published month's representative scorecard, and show whose figures moved.
 
-    The comparison is with the month's first publication, which is never overwritten. A rerun that
-    is stopped and started again therefore gives the same answer.
+    The new figures are read back from the replaced scorecard. They are compared with publication
+    number ``baseline``, which is never overwritten, so a rerun that is stopped and started again
+    gives the same answer.
     """
-    editions = _published_figures(month, output_dir)
     earlier = [f"first_{name}" for name in _RERUN_FIGURES]
-    first = editions.first().select("roster_id", *_RERUN_FIGURES).toDF("roster_id", *earlier)
-    Scorecards(month, [REP]).publish(output_dir)
-    both = editions.latest().join(first, "roster_id", "left").fillna(0, earlier)
+    first = published_figures(month, output_dir).read(baseline)
+    first = first.select("roster_id", *_RERUN_FIGURES).toDF("roster_id", *earlier)
+    scorecards = Scorecards(month, [REP])
+    written = _with_roster_ids(scorecards.publish(output_dir)[REP].read(), scorecards.rows)
+    both = written.join(first, "roster_id", "left").fillna(0, earlier)
     changed = F.array(*earlier) != F.array(*_RERUN_FIGURES)
     return both.select(
         "roster_id", "employee_code", *earlier, *_RERUN_FIGURES, changed.alias("changed")
@@ -159,5 +169,12 @@ def _sheet_lines(sheets: Sheets) -> DataFrame:
     )
 
 
-def _published_figures(month: Month, output_dir: str) -> Editions:
-    return Editions(month.spark, period_path(output_dir, "Published figures", month.period))
+def _with_roster_ids(written: DataFrame, scored: DataFrame) -> DataFrame:
+    """Restore the id that a published scorecard omits. A line that should not be there gets null.
+
+    Lines of one holder and territory carry the same figures, so they are paired off in any order.
+    """
+    holding = ["employee_code", "territory"]
+    repeat = F.row_number().over(Window.partitionBy(holding).orderBy(holding))
+    line = F.struct(*holding, repeat.alias("repeat")).alias("line")
+    return written.select("*", line).join(scored.select("roster_id", line), "line", "left")

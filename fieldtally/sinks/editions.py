@@ -1,4 +1,4 @@
-"""Successive publications of one table, kept so that a later one can be compared with the first."""
+"""Successive publications of one table, kept so that a later one can be compared with another."""
 
 from __future__ import annotations
 
@@ -29,19 +29,14 @@ class Editions:
     spark: SparkSession
     folder: str
 
+    def numbers(self) -> list[int]:
+        return complete_parts(self.spark, self.folder)
+
     def add(self, rows: DataFrame) -> None:
         """Write the next edition."""
-        number = max(complete_parts(self.spark, self.folder), default=0) + 1
-        write_part(rows, f"{self.folder}/{number}")
-
-    def first(self) -> DataFrame:
-        return self._read(0)
-
-    def latest(self) -> DataFrame:
-        return self._read(-1)
+        write_part(rows, f"{self.folder}/{max(self.numbers(), default=0) + 1}")
 
-    def _read(self, index: int) -> DataFrame:
-        numbers = complete_parts(self.spark, self.folder)
-        if not numbers:
-            raise FileNotFoundError(f"Nothing has been published in {self.folder} yet")
-        return self.spark.read.parquet(escape_glob(f"{self.folder}/{numbers[index]}"))
+    def read(self, number: int) -> DataFrame:
+        if number not in (numbers := self.numbers()):
+            raise FileNotFoundError(f"{self.folder} has no edition {number}, only {numbers}")
+        return self.spark.read.parquet(escape_glob(f"{self.folder}/{number}"))

@@ -133,21 +133,26 @@ def test_activities_may_be_named_like_other_columns(make, tmp_path):
     assert_rows(written.read().select("division", "total_days"), [("27", 3.0)])
 
 
-def test_a_rerun_is_always_compared_with_the_first_publication(make, tmp_path):
-    staff, on_time = [{}, {"employee_code": "E2"}], [{"doctor_calls": 3}]
+def test_a_rerun_reads_its_scorecard_back_and_compares_with_its_own_company(make, tmp_path):
+    staff = [{}, {"employee_code": "E2"}, {}, {"company_code": "1758"}]
+    on_time = [{"doctor_calls": 3}]
     complete = make.month(roster=staff, daily_work=[*on_time, {"doctor_calls": 4}])
+    other_company = make.month(Settings().for_plan_company(), roster=staff)
+    Scorecards(other_company, ["TBM"]).publish(str(tmp_path))
     with pytest.raises(FileNotFoundError):
         rerun_month(complete, str(tmp_path))
     Scorecards(make.month(roster=staff, daily_work=on_time), ["TBM"]).publish(str(tmp_path))
     # What a rerun leaves behind when it is stopped half-way; made up for the test.
-    (tmp_path / "Published figures - Nov 2025" / "2").mkdir()
-    (tmp_path / "Published figures - Nov 2025" / "2" / "part-0.parquet").write_bytes(b"cut off")
+    stopped = tmp_path / "Published figures - Nov 2025" / "companies 1757" / "2"
+    stopped.mkdir()
+    (stopped / "part-0.parquet").write_bytes(b"cut off")
+    moved = ("E1", 1.0, 3, 0, 2.0, 7, 0, True)
     for _ in range(2):
-        assert_rows(
-            rerun_month(complete, str(tmp_path)),
-            [(1, "E1", 1.0, 3, 0, 2.0, 7, 0, True), (2, "E2", 0.0, 0, 0, 0.0, 0, 0, False)],
-        )
-    assert len(csv_lines(tmp_path / "final_KPI - Nov 2025")) == 3
+        result = rerun_month(complete, str(tmp_path))
+        assert_rows(result, [(1, *moved), (2, "E2", 0.0, 0, 0, 0.0, 0, 0, False), (3, *moved)])
+    assert any("final_KPI" in file and file.endswith(".csv") for file in result.inputFiles())
+    assert len(csv_lines(tmp_path / "final_KPI - Nov 2025")) == 4
+    assert rerun_month(complete, str(tmp_path), baseline=2).where("changed").count() == 0
 
 
 def test_a_backfill_by_months_equals_one_at_once(make, tmp_path):
