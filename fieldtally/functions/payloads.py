@@ -6,6 +6,8 @@ agree on neither. These expressions let every task decode the files that it scan
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,15 +58,21 @@ def csv_header(payload: Column) -> Column:
     return F.transform(csv_fields(F.regexp_extract(decode_text(payload), _RECORD, 0)), unquote)
 
 
-def json_document(payload: Column, schema: str) -> Column:
-    """A file parsed as one complete UTF-8 JSON value of the given type; otherwise null.
+def json_document(payload: Column, fields: str) -> Column:
+    """A file parsed as one complete UTF-8 JSON object with the given fields; otherwise null.
 
-    ``from_json`` stops reading where the value ends. Placing a marker after the file's text makes
-    trailing bytes, such as a second document, a fault as well.
+    ``from_json`` stops reading where a value ends. The file is therefore parsed as the first of two
+    elements of a list, and is sound only if the second is a marker that no file can have foreseen.
     """
+    marker = f"end_{uuid.uuid4().hex}"
     text = F.try_validate_utf8(payload.cast("string"))
-    marked = F.concat(F.lit('{"document":'), text, F.lit(',"ended":true}'))
-    parsed = F.from_json(marked, f"document {schema}, ended boolean, fault string", _STRICT_JSON)
-    # Binding the result to a lambda's argument parses the text once for all three fields.
-    sound = F.filter(F.array(parsed), lambda result: result["ended"] & result["fault"].isNull())
-    return F.get(sound, 0)["document"]
+    marked = F.concat(F.lit(f'{{"{marker}":['), text, F.lit(f',{{"{marker}":true}}]}}'))
+    schema = f"{marker} array<struct<{fields}, {marker}: boolean>>, fault string"
+
+    def if_sound(parsed: Column) -> Column:
+        elements = parsed[marker]
+        sound = parsed["fault"].isNull() & F.get(elements, 1)[marker]
+        return F.when(sound, F.get(elements, 0).dropFields(marker))
+
+    # Binding the result to a lambda's argument parses the text once for all its uses.
+    return F.get(F.transform(F.array(F.from_json(marked, schema, _STRICT_JSON)), if_sound), 0)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +26,7 @@ from fieldtally.operators.scorecards import (
     with_total_days,
 )
 from fieldtally.settings import DEFAULTS, REP, Settings
-from fieldtally.sources.tables import Tables
+from fieldtally.sources.tables import Tables, require_declared
 from fieldtally.workspace import materialize, run_together
 
 
@@ -51,6 +51,14 @@ class Month:
     def spark(self) -> SparkSession:
         return self.tables["roster"].sparkSession
 
+    def check_inputs(self, *names: str) -> None:
+        """Open the tables side by side, and fail if one of them lacks a declared column."""
+
+        def check(name: str) -> None:
+            require_declared(self.tables[name], name)
+
+        run_together(self.spark, *(partial(check, name) for name in names))
+
     @cached_property
     def roster(self) -> DataFrame:
         """The territories whose holders are scored."""

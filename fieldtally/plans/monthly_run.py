@@ -19,12 +19,12 @@ from fieldtally.plans.scorecards import Scorecards
 from fieldtally.plans.visits import count_focus_calls, publish_focus_calls
 from fieldtally.settings import DEFAULTS, MANAGER_ROLES, REP, Settings
 from fieldtally.sinks.datasets import CsvDataset
-from fieldtally.sources.tables import Tables, check_tables
+from fieldtally.sources.tables import Tables
 from fieldtally.workspace import output_folder, run_together
 
 Written = dict[str, list[CsvDataset]]
 
-_INPUTS = "roster daily_work visits assignments leave_requests masters org_nodes".split()
+_INPUTS = "roster daily_work visits assignments leave_requests masters".split()
 
 
 class Outputs(Flag):
@@ -59,7 +59,10 @@ class MonthlyRun:
         return Scorecards(self.month)
 
     def publish(self, outputs: Outputs = Outputs.ALL) -> Written:
-        """Write the outputs, side by side where they are independent, and return them by name."""
+        """Check the inputs, then write the outputs side by side, and return them by name."""
+        plans = ["tour_plan"] if self.month.settings.uses_tour_plan else []
+        sheets = ["org_nodes"] if Outputs.LEADERSHIP in outputs else []
+        self.month.check_inputs(*_INPUTS, *plans, *sheets)
         jobs = {
             _FROM_SCORECARDS: partial(self._score, outputs),
             Outputs.FOCUS_CALLS: self._focus_calls,
@@ -138,7 +141,6 @@ def monthly_kpi_run(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Check the inputs, publish everything for the period, and return a manifest of it."""
-    check_tables(spark, data_dir, [*_INPUTS, "tour_plan"] if settings.uses_tour_plan else _INPUTS)
     run = MonthlyRun(Tables(spark, data_dir), output_folder(spark, output_dir), settings)
     return manifest(spark, run.publish(), settings.period.label)
 

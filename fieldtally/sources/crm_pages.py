@@ -15,7 +15,7 @@ from fieldtally.sources.schemas import DAY_REPORT_RECORD
 
 def page_records(record_schema: str) -> Column:
     """The records in a page's ``payload``; null unless the whole page can be read."""
-    return json_document(F.col("payload"), f"struct<records: array<{record_schema}>>")["records"]
+    return json_document(F.col("payload"), f"records: array<{record_schema}>")["records"]
 
 
 def parse_pages(landed: DataFrame, record_schema: str = DAY_REPORT_RECORD) -> DataFrame:

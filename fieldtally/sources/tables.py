@@ -2,32 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import partial
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fieldtally.operators.relational import require_columns
 from fieldtally.paths import is_folder
 from fieldtally.sources.schemas import HAND_KEPT_TABLES, TABLE_SCHEMAS
-from fieldtally.workspace import run_together
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open one table, with its declared schema unless it is kept by hand."""
-    reader = spark.read if name in HAND_KEPT_TABLES else spark.read.schema(TABLE_SCHEMAS[name])
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+def declared_schema(name: str) -> StructType:
+    return StructType.fromDDL(TABLE_SCHEMAS[name])
 
 
-def check_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
-    """Fail if a table lacks a declared column, which a scan would silently fill with nulls."""
+def require_declared(rows: DataFrame, name: str) -> DataFrame:
+    """Return ``rows``, or fail if they lack a column that is declared for the table."""
+    return require_columns(rows, declared_schema(name).names, f"Table {name}")
 
-    def check(name: str) -> None:
-        declared = StructType.fromDDL(TABLE_SCHEMAS[name]).names
-        require_columns(spark.read.parquet(f"{data_dir}/{name}.parquet"), declared, f"Table {name}")
 
-    run_together(spark, *(partial(check, name) for name in names))
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Open one table, with its declared schema unless it is kept by hand.
+
+    A table that lacks a declared column is refused, since a scan would fill it with nulls.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    if name in HAND_KEPT_TABLES:
+        return spark.read.parquet(path)
+    _check_stored_columns(spark, path, name)
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
 def stream_table(
@@ -38,6 +40,7 @@ def stream_table(
     A backlog is worked off in batches of about ``bytes_per_batch``, so a failure costs one batch.
     """
     path = f"{data_dir}/{name}.parquet"
+    _check_stored_columns(spark, path, name)
     if not is_folder(spark, path):
         # A file stream takes a folder or a glob, but not the path of a single file.
         path = f"{data_dir}/{{{name}.parquet}}"
@@ -59,3 +62,12 @@ class Tables(dict[str, DataFrame]):
     def __missing__(self, name: str) -> DataFrame:
         self[name] = read_table(self._spark, self._data_dir, name)
         return self[name]
+
+
+def _check_stored_columns(spark: SparkSession, path: str, name: str) -> None:
+    try:
+        require_declared(spark.read.parquet(path), name)
+    except AnalysisException as error:
+        # A folder that has no files yet is an empty table.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise

@@ -33,6 +33,10 @@ BAD_PAGES = [
     GOOD_PAGE[:-20],
     GOOD_PAGE + b"}",
     GOOD_PAGE + GOOD_PAGE,
+    GOOD_PAGE + b"," + GOOD_PAGE,
+    GOOD_PAGE + b',"done":true',
+    GOOD_PAGE + b',"document":' + GOOD_PAGE,
+    GOOD_PAGE + b",{}]}",
     b"[" + GOOD_PAGE + b"]",
     b'{"records": [{"report_id": 1, "status": tru}, {"report_id": 2}]}',
     b'{"records": [{"status": "\xe9"}]}',

@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 
 from fieldtally import Period, Settings
 from fieldtally.operators.relational import MissingColumnsError
-from fieldtally.plans.monthly_run import MonthlyRun, Outputs, manifest, monthly_kpi_run
-from fieldtally.plans.scorecards import Scorecards, rep_scorecard, rerun_month
+from fieldtally.plans.extracts import submitted_visits
+from fieldtally.plans.leadership import leadership_summary
+from fieldtally.plans.monthly_run import (
+    MonthlyRun,
+    Outputs,
+    manifest,
+    monthly_kpi_run,
+    plan_company_scorecard,
+)
+from fieldtally.plans.scorecards import Scorecards, division_reports, rep_scorecard, rerun_month
 from fieldtally.plans.year_to_date import backfill, monthly_figures, year_to_date_sheet
 from fieldtally.sinks.datasets import write_csv
 from fieldtally.sinks.partitioned import (
@@ -99,16 +107,35 @@ def test_a_rerun_replaces_its_period_and_no_other(spark, make, tmp_path):
     )
 
 
-def test_the_run_writes_nothing_if_an_input_has_lost_a_column(spark, make, tmp_path):
+@pytest.mark.parametrize(
+    "query",
+    [
+        monthly_kpi_run,
+        plan_company_scorecard,
+        rep_scorecard,
+        division_reports,
+        leadership_summary,
+        submitted_visits,
+        year_to_date_sheet,
+    ],
+)
+def test_nothing_is_written_if_an_input_has_lost_a_column(spark, make, tmp_path, query):
     for name in SCHEMAS:
         table = make.arrow(name)
         kept = [column for column in table.column_names if column != "tier"]
         pq.write_table(table.select(kept), tmp_path / f"{name}.parquet")
     with pytest.raises(MissingColumnsError, match="tier"):
-        monthly_kpi_run(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
+        query(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
     assert not (tmp_path / "out").exists()
 
 
+def test_the_run_checks_tables_that_it_is_handed(make, tmp_path):
+    tables = make.tables() | {"assignments": make("assignments").drop("tier")}
+    with pytest.raises(MissingColumnsError, match="tier"):
+        MonthlyRun(tables, str(tmp_path)).publish()
+    assert not list(tmp_path.iterdir())
+
+
 def test_the_tour_plan_is_extracted_for_the_plan_company(make, tmp_path):
     tables = make.tables(tour_plan=[{"planned_calls": 4}, {"planned_calls": None}])
     MonthlyRun(tables, str(tmp_path), Settings().for_plan_company()).publish(Outputs.EXTRACTS)
