@@ -11,6 +11,7 @@ from fieldtally.functions.numbers import or_zero, total
 from fieldtally.functions.predicates import present
 from fieldtally.operators.breakdown import Breakdown
 from fieldtally.operators.extracts import without_drafts
+from fieldtally.operators.joins import lookup
 from fieldtally.operators.relational import merge_figures
 from fieldtally.settings import FIELD_WORK
 
@@ -64,6 +65,15 @@ def effort_totals(
     return credited.groupBy(*keys).agg(*figures)
 
 
+def worked_days(reports: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each employee's ``worked_days`` on the activities of a catalogue of any length."""
+    by_activity = split_activities(reports).groupBy("employee_code", "activity")
+    listed = lookup(
+        by_activity.agg(F.sum("days").alias("days")), catalog, ["activity"], "left_semi", costly=True
+    )
+    return listed.groupBy("employee_code").agg(F.sum("days").alias("worked_days"))
+
+
 def planned_calls(plan: DataFrame) -> DataFrame:
     """``plan_rows``, the number of calls on each employee's tour plan."""
     employees = plan.where(present("employee_code")).groupBy("employee_code")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,8 +45,7 @@ def resolve_parents(
 
 def attach_node(rows: DataFrame, nodes: DataFrame, code: str, **columns: str) -> DataFrame:
     """Look up the node in column ``code``, and add its columns as ``new_name=node_column``."""
-    wanted = nodes.select("node_code", *columns.values()).toDF(code, *columns)
-    return lookup(rows, wanted, [code], costly=True)
+    return lookup(rows, _node_columns(nodes, code, columns), [code], costly=True)
 
 
 def main_territories(roster: DataFrame, role: str) -> DataFrame:
@@ -56,26 +55,40 @@ def main_territories(roster: DataFrame, role: str) -> DataFrame:
     return keep_last(held, ["employee_code"], "roster_id").drop("roster_id")
 
 
-def team_hierarchy(
-    roster: DataFrame, nodes: DataFrame, unsummarized_divisions: Sequence[str]
-) -> DataFrame:
-    """Each representative with the area, zone and national nodes above their territory.
+def reporting_lines(nodes: DataFrame) -> DataFrame:
+    """For every node taken as a ``territory``, the area, zone and national nodes above it.
 
-    Where the sheets name no zone or national manager, the CRM's holder of that node is shown.
+    The upper two steps are taken once per distinct area. ``nodes`` should be a stored table: it is
+    read for every step, and adaptive execution can then split a parent that has many children.
     """
-    team = main_territories(roster, REP).where(other_than("division", unsummarized_divisions))
-    team = attach_node(team, nodes, "territory", area_code="parent_code", area_name="parent_name")
-    team = attach_node(team, nodes, "area_code", zone_code="parent_code", zone_name="parent_name")
-    team = attach_node(
-        team,
-        nodes,
+
+    def step_up(rows: DataFrame, code: str, **columns: str) -> DataFrame:
+        return rows.join(_node_columns(nodes, code, columns), code, "left")
+
+    areas = nodes.selectExpr("parent_code AS area_code").distinct()
+    areas = step_up(areas, "area_code", zone_code="parent_code", zone_name="parent_name")
+    areas = step_up(
+        areas,
         "zone_code",
         zone_holder="holder_name",
         zone_hq="hq",
         national_code="parent_code",
         national_name="parent_name",
     )
-    team = attach_node(team, nodes, "national_code", national_holder="holder_name")
+    areas = step_up(areas, "national_code", national_holder="holder_name")
+    own_area = {"area_code": "parent_code", "area_name": "parent_name"}
+    return _node_columns(nodes, "territory", own_area).join(areas, "area_code", "left")
+
+
+def team_hierarchy(
+    roster: DataFrame, nodes: DataFrame, unsummarized_divisions: Sequence[str]
+) -> DataFrame:
+    """Each representative with the area, zone and national nodes above their territory.
+
+    Where the sheets name no zone or national manager, the CRM's holder of that node is shown.
+    """
+    team = main_territories(roster, REP).where(other_than("division", unsummarized_divisions))
+    team = lookup(team, reporting_lines(nodes), ["territory"], costly=True)
     return team.selectExpr(
         "employee_code",
         "division",
@@ -128,3 +141,7 @@ def hierarchy_conflicts(org_nodes: DataFrame, roster: DataFrame) -> DataFrame:
         by_node.select("node_code", F.explode("issues").alias("issue")),
         orphans.withColumn("issue", F.lit("unknown_parent")),
     )
+
+
+def _node_columns(nodes: DataFrame, code: str, columns: Mapping[str, str]) -> DataFrame:
+    return nodes.select("node_code", *columns.values()).toDF(code, *columns)

@@ -65,17 +65,16 @@ def with_call_average(figures: DataFrame) -> DataFrame:
     return figures.withColumn("call_average", or_zero(ratio("actual_calls", "call_days")))
 
 
-def with_total_days(figures: DataFrame, activities: Breakdown) -> DataFrame:
-    """Account for the month: ``worked_days`` on catalogue activities, plus leave.
+def with_total_days(figures: DataFrame) -> DataFrame:
+    """Account for the month: ``worked_days`` on catalogue activities, plus ``leaves``.
 
     ``accounted_days`` is that sum. ``total_days`` is the published figure, which by long-standing
     rule is 0 for someone without an eligible leave request all year, whose ``leaves`` is null.
     """
-    worked = figures.withColumn("worked_days", row_total(*activities.labels).cast("double"))
-    return worked.withColumns(
+    return figures.withColumns(
         {
             "accounted_days": row_total("worked_days", "leaves"),
-            "total_days": or_zero(F.expr("worked_days + leaves")),
+            "total_days": or_zero(or_zero("worked_days") + F.col("leaves")),
         }
     )
 

@@ -11,10 +11,10 @@ from fieldtally.functions.bitmasks import day_bit, day_count, days_mask
 from fieldtally.functions.dates import month_of
 from fieldtally.functions.numbers import or_zero, total
 from fieldtally.functions.predicates import present
-from fieldtally.operators.joins import lookup
 from fieldtally.operators.ordering import cumulate, quantile
 from fieldtally.operators.relational import union_tables
 from fieldtally.settings import TIERS
+from fieldtally.workspace import materialize
 
 # The account comes first because Spark's sorts are fastest when the first key tells rows apart.
 _PAIR = ("account_id", "employee_code")
@@ -42,39 +42,44 @@ def list_spells(assignments: DataFrame) -> DataFrame:
 
 
 def off_list_visits(visits: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Calls on accounts ``never_assigned`` to the caller, or ``not_in_force`` on that day."""
+    """Calls on accounts ``never_assigned`` to the caller, or ``not_in_force`` on that day.
+
+    The spells are stored and copies are dropped by id alone, so that nothing depends on how the join
+    is partitioned. Adaptive execution can then split a busy pair, without a pass to find it.
+    """
     call = ["visit_id", "employee_code", "account_id", "work_date"]
     calls = visits.where(present(*call)).select(*call)
     covered = F.exists("spells", lambda s: F.col("work_date").between(s["effective_on"], s["ends"]))
     reason = F.when(F.isnull("spells"), "never_assigned").otherwise("not_in_force")
-    off_list = lookup(calls, list_spells(assignments), _PAIR).where(~covered.eqNullSafe(True))
-    return off_list.select(*call, reason.alias("reason")).distinct()
+    listed = calls.join(materialize(list_spells(assignments)), list(_PAIR), "left")
+    off_list = listed.where(~covered.eqNullSafe(True)).select(*call, reason.alias("reason"))
+    return off_list.dropDuplicates(["visit_id"])
 
 
 def shared_doctors(visits: DataFrame) -> DataFrame:
     """Accounts that several divisions called on in a month, and the days on which they clashed.
 
-    Calls are reduced per division, and per employee, before they meet at the account, so even a
-    catch-all account brings together only a few counts and one row for each division.
+    One aggregation reduces the calls per division and per employee before they meet at the account,
+    so even a catch-all account brings together only a few counts and one row for each division.
     """
     keys = ["account_id", "month_start"]
-    calls = visits.where(present("account_id", "division", "work_date")).withColumn(
-        "month_start", month_of("work_date")
-    )
-    shared = (
-        calls.select("visit_id", *keys, "division", "work_date")
+    calls = (
+        visits.where(present("account_id", "division", "work_date"))
+        .select("visit_id", "account_id", "division", "employee_code", "work_date")
         .distinct()
-        .groupBy(*keys, "division")
-        .agg(F.count("*").alias("calls"), days_mask("work_date").alias("days"))
-        .groupBy(*keys)
-        .agg(
-            F.collect_list(F.struct("division", "days")).alias("by_division"),
-            F.sum("calls").alias("calls"),
-        )
-        .where(F.size("by_division") > 1)
+        .withColumn("month_start", month_of("work_date"))
+    )
+    parties = ["division", "employee_code"]
+    by_party = calls.groupingSets([[*keys, party] for party in parties], *keys, *parties).agg(
+        F.count("*").alias("calls"), days_mask("work_date").alias("days")
+    )
+    of_division = present("division")
+    accounts = by_party.groupBy(*keys).agg(
+        F.collect_list(F.when(of_division, F.struct("division", "days"))).alias("by_division"),
+        F.count("employee_code").alias("employees"),
+        F.sum(F.when(of_division, F.col("calls"))).alias("calls"),
     )
-    callers = calls.groupBy(*keys).agg(F.count_distinct("employee_code").alias("employees"))
-    return shared.join(callers, keys).select(
+    return accounts.where(F.size("by_division") > 1).select(
         *keys,
         F.sort_array("by_division.division").alias("divisions"),
         "employees",

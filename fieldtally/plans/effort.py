@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.predicates import present
 from fieldtally.operators import effort
-from fieldtally.operators.relational import unpivot_metrics
+from fieldtally.operators.extracts import activity_catalog
+from fieldtally.operators.leave import leave_summary
+from fieldtally.operators.relational import merge_figures, unpivot_metrics
+from fieldtally.operators.scorecards import with_total_days
 from fieldtally.plans.month import Month
 from fieldtally.settings import DEFAULTS, Settings
 from fieldtally.sinks.datasets import write_period_csv
@@ -53,6 +56,7 @@ def total_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     """How much of the month each employee on the roster has accounted for, by work and by leave."""
     month = Month.load(spark, data_dir, settings)
     staff = month.roster.where(present("employee_code")).select("employee_code").distinct()
-    days = ["worked_days", "leaves", "accounted_days", "total_days"]
-    figures = month.figures(with_coverage=False, by_leave_type=False).select("employee_code", *days)
-    return staff.join(figures, "employee_code", "left").fillna(0, days)
+    catalog = activity_catalog(month.tables["masters"], month.period)
+    worked, leaves = effort.worked_days(month.reports, catalog), leave_summary(month.leave_days)
+    figures = with_total_days(merge_figures(effort.BY_EMPLOYEE, worked, leaves))
+    return staff.join(figures, "employee_code", "left").fillna(0, figures.columns[1:])

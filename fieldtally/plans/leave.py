@@ -36,6 +36,7 @@ def leave_days(
 ) -> DataFrame:
     """Publish and return the working days that each eligible request takes out of the period."""
     month = Month.load(spark, data_dir, settings)
+    month.leave_days = materialize(month.leave_days)
     publish_leave_detail(month, output_folder(spark, output_dir))
     return month.leave_days
 

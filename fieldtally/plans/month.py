@@ -7,6 +7,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldtally.functions.numbers import row_total
 from fieldtally.operators import extracts, hierarchy, leave
 from fieldtally.operators.breakdown import Breakdown
 from fieldtally.operators.coverage import coverage_scorecard
@@ -178,23 +179,22 @@ class Month:
         """Effort and coverage per employee: the part of a scorecard that is rolled up to teams."""
         return merge_figures(BY_EMPLOYEE, self.effort(), self.coverage)
 
-    def figures(self, with_coverage: bool, by_leave_type: bool) -> DataFrame:
-        """Effort, days by activity, leave and total days per employee."""
+    def figures(self, with_coverage: bool) -> DataFrame:
+        """Effort, days by activity, leave by type and total days per employee."""
         # Two of the parts first run a small job to learn their columns, so they start together.
         parts = [
             lambda: self.effort(self.activities),
-            lambda: leave.leave_summary(
-                self.leave_days, self.leave_types if by_leave_type else None
-            ),
+            lambda: leave.leave_summary(self.leave_days, self.leave_types),
         ]
         if with_coverage:
             parts.append(lambda: self.coverage)
         merged = merge_figures(BY_EMPLOYEE, *run_together(self.spark, *parts))
-        return with_total_days(merged, self.activities)
+        worked = row_total(*self.activities.labels).cast("double")
+        return with_total_days(merged.withColumn("worked_days", worked))
 
     def scorecards(self, roles: Sequence[str]) -> DataFrame:
         """The scorecard rows of the roles, with a column per activity and per leave type."""
-        figures = self.figures(with_coverage=REP in roles, by_leave_type=True)
+        figures = self.figures(with_coverage=REP in roles)
         return attach_metrics(role_spine(self.roster, roles), figures)
 
     def scorecard_labels(self, role: str) -> dict[str, str]:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import csv
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -48,6 +48,20 @@ def csv_lines(folder: Path) -> list[list[str]]:
     return [list(header), *records]
 
 
+def plans_run(spark: SparkSession, action: Callable[[], object]) -> list[str]:
+    """The physical plan of each query that ``action`` makes Spark run."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = store.executionsList()
+        return [listed.apply(at) for at in range(listed.size())]
+
+    before = max((run.executionId() for run in executions()), default=-1)
+    action()
+    return [run.physicalPlanDescription() for run in executions() if run.executionId() > before]
+
+
 def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
     """The frame holds exactly the expected rows, in any order."""
     actual = sorted(rows_of(frame), key=_order)

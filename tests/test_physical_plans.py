@@ -5,9 +5,11 @@ from types import SimpleNamespace
 import pytest
 
 from fieldtally.operators.joins import lookup
+from fieldtally.operators.visit_patterns import off_list_visits
 from fieldtally.paths import is_file
 from fieldtally.plans import (
     coverage,
+    effort,
     landed,
     leave,
     manager_cards,
@@ -18,6 +20,7 @@ from fieldtally.plans import (
 from fieldtally.plans.month import Month
 from fieldtally.settings import SCORED_ROLES
 from fieldtally.workspace import materialize, scratch_scope, shared_root
+from tests.compare import plans_run
 
 UNSCALABLE = ("CartesianProduct", "NestedLoopJoin", "Python", "InPandas")
 
@@ -67,9 +70,56 @@ def test_scorecards_scan_each_large_table_once(spark, tiny_dir, plan_of):
         assert plan.count(f"{table}.parquet") == 1
 
 
+@pytest.mark.parametrize(
+    ("query", "table", "scratch_tables"),
+    [
+        (visits.off_list_visits, "visits", 1),
+        (visits.shared_doctors, "visits", 0),
+        (organization.team_hierarchy, "org_nodes", 3),
+    ],
+)
+def test_large_inputs_cost_one_scan_and_few_scratch_tables(
+    spark, tiny_dir, without_broadcasts, query, table, scratch_tables
+):
+    plans = plans_run(spark, lambda: query(spark, tiny_dir).collect())
+    assert sum(plan.count(f"{table}.parquet") for plan in plans) == 1
+    assert sum("InsertIntoHadoopFsRelationCommand" in plan for plan in plans) == scratch_tables
+
+
+def test_a_busy_pair_is_split_when_visits_meet_the_lists(spark, make):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    calls = session.range(0, 60_000, numPartitions=8).selectExpr(
+        "id AS visit_id",
+        "'E1' AS employee_code",
+        "if(id % 4 > 0, 1, id) AS account_id",
+        "DATE '2025-11-03' AS work_date",
+    )
+    off_list = off_list_visits(calls, session.createDataFrame(make.arrow("assignments", {})))
+    assert "skew=true" in plans_run(session, off_list.collect)[-1]
+
+
+def test_leave_days_are_computed_once(spark, tiny_dir):
+    plans = plans_run(spark, lambda: leave.leave_days(spark, tiny_dir).collect())
+    assert sum("masters.parquet" in plan for plan in plans) == 1
+
+
+def test_total_days_need_no_column_per_activity(spark, tiny_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.pivotMaxValues", "1")
+    assert effort.total_days(session, tiny_dir).where("worked_days > 0").count() > 0
+
+
 @pytest.mark.parametrize(
     ("query", "shuffles"),
-    [(coverage.visit_days, 1), (coverage.missed_doctors, 1), (visits.plan_adherence, 2)],
+    [
+        (coverage.visit_days, 1),
+        (coverage.missed_doctors, 1),
+        (visits.plan_adherence, 2),
+        (visits.shared_doctors, 3),
+    ],
 )
 def test_distinct_days_cost_no_shuffle_of_their_own(spark, tiny_dir, plan_of, query, shuffles):
     assert plan_of(query(spark, tiny_dir)).count("Exchange") == shuffles
