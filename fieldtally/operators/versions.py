@@ -26,21 +26,32 @@ def landed_versions(records: DataFrame) -> DataFrame:
     return usable.withColumnsRenamed(_PAGE_COLUMNS)
 
 
-def newer_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The arrived versions that should replace the stored ones, or be added to them.
+def exported_versions(daily_work: DataFrame) -> DataFrame:
+    """The rows of the CRM's export as versions, which have no file."""
+    return daily_work.selectExpr(
+        "*", "bigint(NULL) AS file_id", "int(NULL) AS position", "true AS exported"
+    )
+
+
+def changed_reports(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The rows to write so that the stored reports take in the arrived versions.
 
-    The later change stamp wins, then the later file, then the later place in it. A version from the
-    original export has no file, so it loses a tie. ``exported`` carries over from the stored row
-    and tells whether that export had the report at all.
+    Among landed versions the later change stamp wins, then the later file, then the later place in
+    it. The exported version must have a later stamp still, and a new export always supersedes an
+    old one. ``exported`` tells whether any export has had the report.
     """
     versions = union_tables(
         stored.withColumn("is_stored", F.lit(True)), arrived.withColumn("is_stored", F.lit(False))
     )
-    details = [name for name in versions.columns if name not in ("report_id", "exported")]
+    details = F.struct(*(name for name in stored.columns if name not in ("report_id", "exported")))
+    is_landed, is_stored = present("file_id"), F.col("is_stored")
     recency = F.struct("modified_at", "file_id", "position", "is_stored")
-    newest = versions.groupBy("report_id").agg(
-        F.max_by(F.struct(*details), recency).alias("newest"),
+    reports = versions.groupBy("report_id").agg(
+        F.max_by(details, F.when(is_landed, recency)).alias("landed"),
+        F.min_by(details, F.when(~is_landed, is_stored)).alias("export"),
+        F.max(F.when(is_stored, F.struct(details.alias("winner"), "exported"))).alias("before"),
         (F.count_if("exported") > 0).alias("exported"),
     )
-    winners = newest.where("NOT newest.is_stored")
-    return winners.select("report_id", "newest.*", "exported").drop("is_stored")
+    winner = F.expr("if(export.modified_at > landed.modified_at, export, coalesce(landed, export))")
+    changed = reports.withColumn("winner", winner).where("NOT struct(winner, exported) <=> before")
+    return changed.select("report_id", "winner.*", "exported")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.operators.versions import landed_versions, newer_versions
+from fieldtally.operators.relational import union_tables
+from fieldtally.operators.versions import changed_reports, exported_versions, landed_versions
 from fieldtally.plans.landed import load_pages
-from fieldtally.sinks.stored_table import StoredTable
+from fieldtally.sinks.stored_table import StoredTable, by_id_range
 from fieldtally.sources.schemas import TABLE_SCHEMAS
 from fieldtally.sources.tables import Tables
 from fieldtally.workspace import output_folder
@@ -25,36 +26,42 @@ class ReportStore:
     Batch 0 of the table is the CRM export that it starts from; each later batch is one merge.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, range_bits: int = 22) -> None:
         schema = f"{TABLE_SCHEMAS['daily_work']}, file_id bigint, position int, exported boolean"
-        self.table = StoredTable(spark, f"{folder}/day_reports", schema, ["report_id"])
+        ranges = by_id_range("report_id", range_bits)
+        self.table = StoredTable(spark, f"{folder}/day_reports", schema, ["report_id"], ranges)
         self._bad_pages = f"{folder}/bad_pages"
 
-    def start_from(self, daily_work: DataFrame) -> None:
-        """Store the export, unless the table has been started before."""
-        if not self.table.batches():
-            origin = ["bigint(NULL) AS file_id", "int(NULL) AS position", "true AS exported"]
-            self.table.upsert(daily_work.selectExpr("*", *origin), 0)
+    def start_from(self, daily_work: DataFrame) -> bool:
+        """Store the export and return True, unless the table has been started before."""
+        if is_new := not self.table.batches():
+            self.table.upsert(exported_versions(daily_work), 0)
+        return is_new
 
-    def merge(self, landed: DataFrame, batch: int | None = None) -> None:
-        """Merge the CRM pages among ``landed`` as a batch, by default the next one.
+    def merge(
+        self, landed: DataFrame, batch: int | None = None, export: DataFrame | None = None
+    ) -> None:
+        """Merge the CRM pages among ``landed``, and a later ``export`` if given, as one batch.
 
-        Only reports that change are written, so merging the same pages again writes nothing.
+        Only reports that change are written, so merging the same input again writes nothing.
         """
         batch = self.table.batches()[-1] + 1 if batch is None else batch
         arrived = landed_versions(load_pages(landed, f"{self._bad_pages}/batch={batch}"))
+        if export is not None:
+            arrived = union_tables(arrived, exported_versions(export))
         stored = self.table.matching(arrived, ["report_id"], before=batch)
-        self.table.upsert(newer_versions(stored, arrived), batch)
+        self.table.upsert(changed_reports(stored, arrived), batch)
 
 
 def upsert_daily_work(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the landed pages into the stored reports, and return each with its ``outcome``."""
+    """Merge the export and the landed pages into the store, and return each report's ``outcome``."""
     tables = Tables(spark, data_dir)
     store = ReportStore(spark, output_folder(spark, output_dir))
-    store.start_from(tables["daily_work"])
-    store.merge(tables["landed_files"])
+    export, landed = tables["daily_work"], tables["landed_files"]
+    is_new = store.start_from(export)
+    store.merge(landed, export=None if is_new else export)
     outcome = (
         F.when(~F.col("exported"), "inserted")
         .when(F.isnull("file_id"), "kept")

@@ -1,16 +1,16 @@
 """A keyed Parquet table that is updated batch by batch without being rewritten each time.
 
-    <folder>/changes/<batch>     the rows that a batch inserted or replaced
-    <folder>/snapshots/<batch>   every so often, the whole table as of that batch
+    <folder>/changes/<batch>/part=<n>     the rows that a batch inserted or replaced
+    <folder>/snapshots/<batch>/part=<n>   every so often, the whole of each partition that changed
 
 A batch writes only its own folders and counts once Spark has marked them with ``_SUCCESS``. Running
-it again after a stop therefore neither loses nor repeats rows. Folders older than the last two
-snapshots are never read again and can be left to the storage's retention rules.
+it again after a stop therefore neither loses nor repeats rows. Folders older than their partition's
+last two snapshots are never read again and can be left to the storage's retention rules.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,26 +19,39 @@ from pyspark.sql import functions as F
 
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.relational import keep_last, union_tables
-from fieldtally.paths import escape_glob
+from fieldtally.paths import escape_glob, find_paths
 from fieldtally.sinks.editions import complete_parts, write_part
 from fieldtally.workspace import materialize_measured
 
-_MONTH = "month_start"
+_MOST_ID_RANGES = 4096
 
 
-@dataclass(frozen=True)
+def by_month(day: str = "month_start") -> Column:
+    """A partition for each calendar month."""
+    return F.year(day) * 100 + F.month(day)
+
+
+def by_id_range(identifier: str, range_bits: int) -> Column:
+    """A partition for each ``2 ** range_bits`` consecutive ids, which tend to be of the same age.
+
+    The ranges wrap around, so that scattered ids cannot make a partition each.
+    """
+    return F.pmod(F.shiftright(identifier, range_bits), _MOST_ID_RANGES)
+
+
+@dataclass(frozen=True, eq=False)
 class StoredTable:
     """A table with one row per value of ``keys``, which must not be null.
 
-    With ``by_month`` it is partitioned on ``month_start``, and a batch reads only the months that
-    it touches. A key must then stay within one month.
+    ``partition`` is a whole number that never changes for a key. A batch reads, and a snapshot
+    rewrites, only the partitions that were touched.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     keys: Sequence[str]
-    by_month: bool = False
+    partition: Column
     snapshot_every: int = 16
 
     def batches(self, before: int | None = None) -> list[int]:
@@ -47,30 +60,20 @@ class StoredTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that batch ``before`` started from."""
-        return self._merged(before, lambda rows: rows)
+        return self._merged(before)
 
     def matching(self, probe: DataFrame, on: Sequence[str], before: int) -> DataFrame:
         """The rows, as batch ``before`` found them, that share their ``on`` columns with ``probe``.
 
-        Those columns must be the same in every version of a row.
+        Those columns must decide the partition, and be the same in every version of a row.
         """
         if not self.batches(before):
             return self._empty
-        extent = {"lowest": F.min(on[0]), "highest": F.max(on[0])}
-        if self.by_month:
-            extent["months"] = F.collect_set(F.col(_MONTH).cast("string"))
         # Once stored the probe has a known size, so a small batch is broadcast to the table's scan.
-        wanted, seen = materialize_measured(probe.select(*on).distinct(), **extent)
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            if self.by_month:
-                rows = rows.where(F.col(_MONTH).cast("string").isin(seen["months"]))
-            if isinstance(seen["lowest"], int):
-                # Ids grow with time, so this lets the scan skip most of what is old.
-                rows = rows.where(F.col(on[0]).between(seen["lowest"], seen["highest"]))
-            return lookup(rows, wanted, on, "left_semi")
-
-        return self._merged(before, narrow)
+        wanted, seen = materialize_measured(
+            probe.select(*on).distinct(), parts=F.collect_set(self.partition)
+        )
+        return self._merged(before, seen["parts"], lambda rows: lookup(rows, wanted, on, "left_semi"))
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Insert or replace ``rows``, at most one per key, and return them as stored."""
@@ -78,7 +81,9 @@ class StoredTable:
             raise ValueError(f"{self.folder} is at batch {last}; writing {batch} would corrupt it")
         changes = self._save(rows, f"{self.folder}/changes/{batch}")
         if batch and batch % self.snapshot_every == 0 and batch not in self._complete("snapshots"):
-            self._save(self.read(before=batch + 1), f"{self.folder}/snapshots/{batch}")
+            _, *recent = self._layers(before=batch + 1)
+            touched = self._merged(batch + 1, {part for layer in recent for part in layer})
+            self._save(touched, f"{self.folder}/snapshots/{batch}")
         return changes
 
     def accumulate(self, rows: DataFrame, batch: int, **figures: Column) -> DataFrame:
@@ -95,13 +100,18 @@ class StoredTable:
         # The limit lets the optimiser see that there are no rows, and drop joins with them.
         return self.spark.createDataFrame([], self.schema).limit(0)
 
-    def _merged(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The last snapshot with the later changes laid over it, both narrowed beforehand."""
-        snapshot = self._complete("snapshots", before)[-1:]
-        later = [batch for batch in self.batches(before) if not snapshot or batch > snapshot[0]]
-        parts = [self._load(f"{self.folder}/snapshots/{batch}") for batch in snapshot]
-        parts += [self._load(f"{self.folder}/changes/{batch}") for batch in later]
-        base, *updates = parts or [self._empty]
+    def _merged(
+        self,
+        before: int | None,
+        parts: Collection[int] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The snapshots of some or all partitions with the later changes laid over them."""
+        layers = (
+            [folder for part, folder in layer.items() if parts is None or part in parts]
+            for layer in self._layers(before)
+        )
+        base, *updates = [self._load(*folders) for folders in layers if folders] or [self._empty]
         if not updates:
             return narrow(base)
         numbered = (rows.withColumn("_order", F.lit(order)) for order, rows in enumerate(updates))
@@ -109,14 +119,27 @@ class StoredTable:
         # While the changes are few Spark broadcasts their keys, and the base is not shuffled.
         return union_tables(changed, narrow(base).join(changed, list(self.keys), "left_anti"))
 
+    def _layers(self, before: int | None) -> list[dict[int, str]]:
+        """Folders by partition: first each partition's last snapshot, then every later batch."""
+
+        def folders(kind: str, batches: Sequence[int]) -> dict[int, str]:
+            patterns = (f"{escape_glob(self.folder)}/{kind}/{batch}/part=*" for batch in batches)
+            found = (path for pattern in patterns for path in find_paths(self.spark, pattern))
+            return {int(path.rpartition("=")[2]): path for path in found}
+
+        snapshots = self._complete("snapshots", before)
+        later = [batch for batch in self.batches(before) if not snapshots or batch > snapshots[-1]]
+        return [folders("snapshots", snapshots), *(folders("changes", [batch]) for batch in later)]
+
     def _complete(self, kind: str, before: int | None = None) -> list[int]:
         batches = complete_parts(self.spark, f"{self.folder}/{kind}")
         return [batch for batch in batches if before is None or batch < before]
 
     def _save(self, rows: DataFrame, path: str) -> DataFrame:
-        write_part(rows.selectExpr(*self._empty.columns), path, _MONTH if self.by_month else None)
+        placed = rows.selectExpr(*self._empty.columns).withColumn("part", self.partition)
+        write_part(placed.hint("rebalance", "part"), path, "part")
         return self._load(path)
 
-    def _load(self, path: str) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(escape_glob(path))
-        return rows.selectExpr(*self._empty.columns)
+    def _load(self, *folders: str) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(*map(escape_glob, folders), recursiveFileLookup=True)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldtally.operators.joint_work import joint_work_counts, listed_names, monthly_companions
 from fieldtally.operators.relational import union_tables
 from fieldtally.sinks.datasets import set_aside
-from fieldtally.sinks.stored_table import StoredTable
+from fieldtally.sinks.stored_table import StoredTable, by_month
 from fieldtally.sources.landed import LOG_FILE, of_kind
 from fieldtally.sources.logs import log_rows, rejected_logs
 from fieldtally.sources.tables import read_table, stream_table
@@ -28,10 +28,10 @@ def joint_work_feed(landed: DataFrame, rep_names: DataFrame, folder: str) -> Fee
         f"{folder}/companions",
         f"{month_schema}, rep_name string, is_listed boolean",
         [*month, "rep_name"],
-        by_month=True,
+        by_month(),
     )
     counts = StoredTable(
-        spark, f"{folder}/joint_work", f"{month_schema}, reps_worked bigint", month
+        spark, f"{folder}/joint_work", f"{month_schema}, reps_worked bigint", month, by_month()
     )
 
     def apply(logs: DataFrame, batch: int) -> None:

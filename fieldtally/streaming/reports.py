@@ -8,7 +8,7 @@ from fieldtally.functions.dates import month_of
 from fieldtally.functions.predicates import present
 from fieldtally.operators.effort import counted_reports, effort_totals
 from fieldtally.plans.report_store import REPORT_COLUMNS, ReportStore
-from fieldtally.sinks.stored_table import StoredTable
+from fieldtally.sinks.stored_table import StoredTable, by_month
 from fieldtally.sources.landed import CRM_PAGE, of_kind
 from fieldtally.sources.tables import read_table, stream_table
 from fieldtally.streaming.feed import Feed
@@ -31,7 +31,8 @@ def call_totals_feed(daily_work: DataFrame, folder: str) -> Feed:
     keys = ["employee_code", "month_start"]
     reports = counted_reports(daily_work).where(present("work_date"))
     totals = effort_totals(reports.withColumn("month_start", month_of("work_date")), keys)
-    table = StoredTable(totals.sparkSession, f"{folder}/call_totals", totals.schema.toDDL(), keys)
+    schema = totals.schema.toDDL()
+    table = StoredTable(totals.sparkSession, f"{folder}/call_totals", schema, keys, by_month())
     return Feed(totals, table.upsert, table)
 
 

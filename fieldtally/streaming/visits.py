@@ -13,7 +13,7 @@ from fieldtally.operators.joins import lookup
 from fieldtally.operators.relational import union_tables
 from fieldtally.operators.specialties import specialty_map
 from fieldtally.settings import TIERS
-from fieldtally.sinks.stored_table import StoredTable
+from fieldtally.sinks.stored_table import StoredTable, by_id_range, by_month
 from fieldtally.sources.tables import read_table, stream_table
 from fieldtally.streaming.feed import Feed
 from fieldtally.workspace import materialize, output_folder
@@ -29,12 +29,15 @@ def daily_visits_feed(visits: DataFrame, masters: DataFrame, folder: str) -> Fee
     """
     spark = visits.sparkSession
     day = ["division", "work_date", "specialty_group"]
-    seen_ids = StoredTable(spark, f"{folder}/seen_ids", "block bigint, ids bigint", ["block"])
+    seen_ids = StoredTable(
+        spark, f"{folder}/seen_ids", "block bigint, ids bigint", ["block"], by_id_range("block", 20)
+    )
     daily = StoredTable(
         spark,
         f"{folder}/daily_visits",
         "division string, work_date date, specialty_group string, calls bigint, late_calls bigint",
         day,
+        by_month("work_date"),
     )
 
     def apply(calls: DataFrame, batch: int) -> None:
@@ -74,10 +77,10 @@ def attainment_feed(visits: DataFrame, folder: str) -> Feed:
         f"{folder}/doctor_days",
         f"{group_schema}, account_id bigint, days bigint, days_before bigint",
         doctor,
-        by_month=True,
+        by_month(),
     )
     attainment = StoredTable(
-        spark, f"{folder}/attainment", f"{group_schema}, seen bigint, met bigint", group
+        spark, f"{folder}/attainment", f"{group_schema}, seen bigint, met bigint", group, by_month()
     )
 
     def apply(calls: DataFrame, batch: int) -> None:
@@ -110,9 +113,9 @@ def plan_matches_feed(tour_plan: DataFrame, visits: DataFrame, folder: str) -> F
         employee_code string, account_id bigint, plan_date date, month_start date,
         first_visit_id bigint
     """
-    made_calls = StoredTable(spark, f"{folder}/made_calls", schema, call, by_month=True)
+    made_calls = StoredTable(spark, f"{folder}/made_calls", schema, call, by_month())
     planned_calls = StoredTable(
-        spark, f"{folder}/planned_calls", f"plan_id bigint, {schema}", ["plan_id"], by_month=True
+        spark, f"{folder}/planned_calls", f"plan_id bigint, {schema}", ["plan_id"], by_month()
     )
 
     def apply(arrivals: DataFrame, batch: int) -> None:
