@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from fieldtally.plans.year_to_date import year_to_date_sheet
 from fieldtally.session import build_session
 from fieldtally.settings import DEFAULTS, Period, Settings
 from fieldtally.sinks.reports import Report
-from fieldtally.sources.csv_files import scan_csv
+from fieldtally.sources.csv_files import scan_csv, scan_first_column
 from fieldtally.sources.workbooks import MANAGER_SHEET, MissingSheetError
 from fieldtally.streaming import joint_work, reports, visits
 
@@ -85,7 +86,8 @@ def _follow(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _cards(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Publish a year-to-date card for every area manager."""
-    log, names = _read(spark, arguments.log), _read(spark, arguments.names)
+    log = _read(spark, arguments.log)
+    names = _read(spark, arguments.names, partial(scan_first_column, name="tbm_name"))
     return manager_cards.publish_cards(_sheet(spark, arguments), log, names, arguments.output).cards
 
 
@@ -163,5 +165,7 @@ def _sheet(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return _read(spark, arguments.sheet)
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame:
-    return scan_csv(spark, path) if path.lower().endswith(".csv") else spark.read.parquet(path)
+def _read(
+    spark: SparkSession, path: str, scan: Callable[[SparkSession, str], DataFrame] = scan_csv
+) -> DataFrame:
+    return scan(spark, path) if path.lower().endswith(".csv") else spark.read.parquet(path)

@@ -1,27 +1,106 @@
-"""CSV exports on a file system, read as one table."""
+"""CSV exports on a file system, read as text under the headers that they carry.
+
+Spark's reader applies one encoding and one header to all its files. A first pass over the lines
+therefore sorts the files into groups that agree, and each group gets a reader of its own. A file is
+split among tasks unless it has line breaks inside quotes.
+"""
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Sequence
+from typing import Any
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.operators.relational import MissingColumnsError
-from fieldtally.sources.landed import csv_rows, place_of, read_landing_folder, with_header
+from fieldtally.functions.payloads import LATIN1, UTF8
+from fieldtally.operators.relational import MissingColumnsError, union_tables
+from fieldtally.paths import escape_glob
 
-_MAX_COLUMNS = 16_384
+# What Spark's parser makes room for unless it is told otherwise.
+_DEFAULT_COLUMNS = 20_480
 
 
 def scan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed CSV file, a folder of them or a glob, with every column as text.
+    """Read a headed CSV file, a folder of them or a glob as one table.
 
-    Each file is decoded in its own encoding and may order its columns in its own way. A task holds
-    one file in memory at a time, so a large export should come as many files.
+    Each file is decoded in its own encoding and may order its columns in its own way. Repeated and
+    empty headers stay as they are.
     """
-    named = F.expr("transform(header, (name, at) -> coalesce(name, 'Column ' || string(at + 1)))")
-    files = with_header(read_landing_folder(spark, path, "csv")).withColumn("header", named)
-    columns = files.select(F.posexplode("header").alias("at", "name")).groupBy("name").min("at")
-    names = [name for name, _ in columns.orderBy("min(at)", "name").take(_MAX_COLUMNS + 1)]
-    if not 0 < len(names) <= _MAX_COLUMNS:
+    numbers: dict[tuple[str, int], int] = {}
+    aligned = []
+    for table in _tables(spark, path):
+        seen: Counter[str] = Counter()
+        names = []
+        for header in table.columns:
+            seen[header] += 1
+            names.append(f"column{numbers.setdefault((header, seen[header]), len(numbers))}")
+        aligned.append(table.toDF(*names))
+    return union_tables(*aligned).toDF(*(header for header, _ in numbers))
+
+
+def scan_first_column(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The first field of every record, whatever each file calls it."""
+    tables = _tables(spark, path)
+    renamed = (table.toDF(name, *[f"not_{name}"] * (len(table.columns) - 1)) for table in tables)
+    return union_tables(*(table.select(name) for table in renamed))
+
+
+def read_headed(spark: SparkSession, paths: Sequence[str], **options: Any) -> DataFrame:
+    """Files that share a header, with its fields as column names. Spark would renumber repeats."""
+    unheaded = spark.read.options(**options).csv(list(paths), header=False)
+    if (header := unheaded.first()) is None:
+        raise MissingColumnsError(f"{paths[0]} does not hold CSV with a header line")
+    rows = spark.read.schema(unheaded.schema).options(**options).csv(list(paths), header=True)
+    return rows.toDF(*(name or "" for name in header))
+
+
+def _tables(spark: SparkSession, path: str) -> list[DataFrame]:
+    """One table for each group of like files, in the order of their paths."""
+    tables = [
+        read_headed(
+            spark,
+            [escape_glob(unquote(file)) for file in group["files"]],
+            encoding=UTF8 if group["is_utf8"] else LATIN1,
+            multiLine=group["multi_line"],
+            maxColumns=_DEFAULT_COLUMNS + group["commas"],
+            escape='"',
+        )
+        for group in sorted(_probe(spark, path).collect(), key=lambda group: group["files"])
+    ]
+    if not tables:
         raise MissingColumnsError(f"{path} does not hold CSV with a header line")
-    places = {f"column{number}": place_of(name) for number, name in enumerate(names)}
-    return csv_rows(files, places, keep=[]).drop("position").toDF(*names)
+    return tables
+
+
+def _probe(spark: SparkSession, path: str) -> DataFrame:
+    """Group the paths by how they must be read. The result is no larger than their listing."""
+    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS line",
+        "value",
+        """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
+        "octet_length(value) - octet_length(replace(value, ',')) AS commas",
+    )
+    # A header that runs over several lines is not known from its first, so its file stays alone.
+    header = F.expr("xxhash64(binary(value), if(quotes % 2 = 1, file, ''))")
+    # Reading line by line would also skip a record that holds nothing but spaces.
+    multi_line = F.expr("quotes % 2 = 1 OR btrim(value, ' \t') = ''")
+    blocks = lines.where(~F.col("value").isin("", "﻿")).groupBy("file", "block")
+    files = blocks.agg(
+        F.bool_and(F.is_valid_utf8("value")).alias("is_utf8"),
+        F.bool_or(multi_line).alias("multi_line"),
+        F.min_by(header, "line").alias("header"),
+        F.max("commas").alias("commas"),
+    ).groupBy("file")
+    groups = files.agg(
+        F.bool_and("is_utf8").alias("is_utf8"),
+        F.bool_or("multi_line").alias("multi_line"),
+        F.min_by("header", "block").alias("header"),
+        F.max("commas").alias("commas"),
+    ).groupBy("is_utf8", "multi_line", "header")
+    paths = F.sort_array(F.collect_list("file"))
+    return groups.agg(paths.alias("files"), F.max("commas").alias("commas"))

@@ -64,7 +64,8 @@ def conform_sheet(sheet: DataFrame, loose: bool = False) -> DataFrame:
     standard = ("row_id", *SHEET_FIELDS)
     places = {name: headers.index(name) + 1 for name in standard if name in headers}
     if not places.keys() >= set(SHEET_FIELDS):
-        one_sheet = sheet.sparkSession.range(1).select(F.lit(headers).alias("header"))
+        named = F.lit([header or None for header in headers]).cast("array<string>")
+        one_sheet = sheet.sparkSession.range(1).select(named.alias("header"))
         places = locate_fields(one_sheet, loose).first()["place"] | places
     numbered = sheet.toDF(*(f"column{place}" for place in range(1, len(headers) + 1)))
     columns = []

@@ -9,20 +9,28 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.evaluation import computed_once
 from fieldtally.functions.payloads import csv_fields, csv_header, csv_records, unquote
+from fieldtally.operators.joins import lookup
+from fieldtally.operators.ordering import number_rows
+from fieldtally.paths import escape_glob, find_paths
 
 CRM_PAGE, LOG_FILE, NAME_LIST, SHEET_FILE = "crm_page", "log_csv", "name_csv", "sheet_csv"
 
 
-def read_landing_folder(spark: SparkSession, path: str, kind: str) -> DataFrame:
+def read_landing_folder(spark: SparkSession, root: str, kind: str) -> DataFrame:
     """The files under a folder, in the shape of the ``landed_files`` table.
 
-    ``file_id`` is a hash of the file's path, so it is the same in every run.
+    ``file_id`` counts them in the order in which they landed, then by path. ``folder`` is the whole
+    path below ``root``, so two workbooks of the same name stay apart.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
+    files = spark.read.format("binaryFile").load(escape_glob(root), recursiveFileLookup=True)
+    listing = files.select("modificationTime", "path")
+    ids = number_rows(listing, listing.columns, "file_id").select("path", "file_id")
+    (whole_root,) = find_paths(spark, escape_glob(root))
+    below_root = F.substr("path", F.lit(len(whole_root.rstrip("/")) + 2))
+    return lookup(files, ids, ["path"]).select(
+        "file_id",
         F.lit(kind).alias("kind"),
-        F.regexp_extract("path", r"([^/]*)/[^/]*\z", 1).alias("folder"),
+        F.regexp_extract(below_root, "(?s)(.*)/", 1).alias("folder"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("landed_at"),
         F.col("content").alias("payload"),

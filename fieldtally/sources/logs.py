@@ -17,7 +17,8 @@ LOG_HEADERS = {"user_full_name": "User: Full Name", "work_with": "Work With", "l
 def conform_log(log: DataFrame) -> DataFrame:
     """The three log columns of a table that has them under our names or the export's headers."""
     names = {header: name for name, header in LOG_HEADERS.items() if name not in log.columns}
-    renamed = log.toDF(*(names.get(column, column) for column in log.columns))
+    # Of two equal headers, the first takes the name.
+    renamed = log.toDF(*(names.pop(column, column) for column in log.columns))
     return require_columns(renamed, list(LOG_HEADERS), "The joint-work log").select(*LOG_HEADERS)
 
 

@@ -3,6 +3,7 @@
 import csv
 import io
 import logging
+import os
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from fieldtally.plans import consolidation, landed, manager_cards
 from fieldtally.plans.manager_cards_sql import JOINT_WORK_COUNTS, MANAGER_CARDS, TYPED_SHEET
 from fieldtally.sources import crm_pages, workbooks
-from fieldtally.sources.csv_files import scan_csv
+from fieldtally.sources.csv_files import scan_csv, scan_first_column
 from fieldtally.sources.headers import SHEET_FIELDS
 from fieldtally.sources.landed import csv_rows, read_landing_folder
 from fieldtally.sources.logs import LOG_HEADERS
@@ -256,3 +257,41 @@ def test_each_csv_file_falls_back_to_latin_1_by_itself(spark, tmp_path):
     rows = scan_csv(spark, str(tmp_path))
     assert rows.columns == ["Name", "Note"]
     assert_rows(rows, [("René", "x\ny"), ("Zoë", "z")])
+
+
+def test_files_on_disk_are_numbered_as_they_landed(spark, tmp_path):
+    paths = ["west/ytd/ABM.csv", "b.csv", "east/ytd/ABM.csv", "a.csv", "c.csv"]
+    for minute, path in enumerate(tmp_path / path for path in paths):
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("Name\n")
+        os.utime(path, (0, 1_700_000_000 + 60 * min(minute, 3)))
+    files = read_landing_folder(spark, f"{tmp_path}/", "sheet_csv")
+    expected = [(number, *path.rpartition("/")[::2]) for number, path in enumerate(paths, 1)]
+    assert_rows(files.select("file_id", "folder", "file_name"), expected)
+
+
+def test_a_large_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    lines = (f'{number},"{"x, " * 30}"\r\n' for number in range(60_000))
+    (tmp_path / "log.csv").write_bytes(f"\r\nId,Note\r\n{''.join(lines)}-1,é".encode("latin-1"))
+    rows = scan_csv(spark, f"{tmp_path}/log.csv")
+    tasks = F.count_distinct("task"), F.count_distinct("Id"), F.max("Note")
+    found = rows.withColumn("task", F.spark_partition_id()).agg(*tasks).first()
+    assert found[0] > 1 and found[1:] == (60_001, "é")
+
+
+def test_files_are_aligned_by_header_but_name_lists_by_position(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes("TBM Name,Nov,Nov,\nAl,1,2,3\nBo\n".encode("utf-8-sig"))
+    (tmp_path / "b.csv").write_text("Name,Nov\nCy,4\n")
+    (tmp_path / "c.csv").write_text("")
+    rows = scan_csv(spark, f"{tmp_path}/*.csv")
+    assert rows.columns == ["TBM Name", "Nov", "Nov", "", "Name"]
+    assert_rows(
+        rows.toDF(*"abcde"),
+        [("Al", "1", "2", "3", None), ("Bo", *[None] * 4), (None, "4", None, None, "Cy")],
+    )
+    assert_rows(scan_first_column(spark, str(tmp_path), "name"), [("Al",), ("Bo",), ("Cy",)])
+
+
+def test_a_record_may_have_any_number_of_fields(spark, tmp_path):
+    (tmp_path / "wide.csv").write_text("Name\nAl" + ",x" * 30_000)
+    assert_rows(scan_csv(spark, str(tmp_path)), [("Al",)])
