@@ -69,24 +69,24 @@ def publish_summary(
     summary = summarize(sheet)
     template = Report(spark, template_dir) if template_dir else None
     first_rows = preview(summary, ["position"], PREVIEW_ROWS)
-    _, blank_rows, shown = run_together(
+    _, blank_rows = run_together(
         spark,
         lambda: write_summary(summary, Report(spark, output_dir), template),
         sheet.where(~has_text(NAME)).count,
-        first_rows.collect,
     )
     if blank_rows:
         logger.warning("Dropped %d rows that name no manager", blank_rows)
-    logger.info("The summary begins:\n%s", "\n".join(map(str, shown)))
     return PublishedSummary(summary, blank_rows, first_rows)
 
 
 def consolidate_managers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish and return the summary of the stored manager sheet."""
+    """Publish and return the summary of the stored manager sheet, and show its first rows."""
     sheet = read_table(spark, data_dir, "manager_sheet")
-    return publish_summary(sheet, output_folder(spark, output_dir)).summary
+    published = publish_summary(sheet, output_folder(spark, output_dir))
+    published.first_rows.show(truncate=False)
+    return published.summary
 
 
 def consolidation_totals(spark: SparkSession, data_dir: str) -> DataFrame:

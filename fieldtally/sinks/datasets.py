@@ -78,6 +78,11 @@ def report_layout(rows: DataFrame, labels: Mapping[str, str], *folders: str) ->
     return rows.selectExpr(*labels, *folders).toDF(*map(_verbatim, labels.values()), *folders)
 
 
+def under_own_headers(rows: DataFrame) -> DataFrame:
+    """``rows``, ready to be written with their column names exactly as they are."""
+    return rows.toDF(*map(_verbatim, rows.columns))
+
+
 def period_path(root: str, name: str, period: Period) -> str:
     """Where a period's dataset lies. Each period has its own, so a rerun touches no other."""
     return f"{root}/{name} - {period.label}"

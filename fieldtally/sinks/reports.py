@@ -6,14 +6,16 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldtally.operators.relational import union_tables
+from fieldtally.operators.relational import MissingColumnsError, union_tables
 from fieldtally.paths import count_paths, escape_glob, find_paths, is_folder
-from fieldtally.sinks.datasets import CSV_DIALECT, write_csv
+from fieldtally.sinks.datasets import CSV_DIALECT, under_own_headers, write_csv
 from fieldtally.sinks.overwrite import overwriting
-from fieldtally.sources.csv_files import scan_csv
+from fieldtally.sources.csv_files import read_headed, scan_csv
 from fieldtally.sources.workbooks import MissingSheetError
 from fieldtally.workspace import run_together
 
@@ -42,10 +44,12 @@ class Report:
         if sheet not in (present := self.sheets()):
             raise MissingSheetError(self.folder, sheet, present)
         path = escape_glob(f"{self.folder}/{sheet}")
+        if count_paths(self.spark, path + "{,.csv}") > 1:
+            raise FileExistsError(f"{self.folder} has two sheets named {sheet!r}")
         if self.is_parquet(sheet):
             return self.spark.read.parquet(path)
         if count_paths(self.spark, f"{path}/part-*"):
-            return self.spark.read.options(**CSV_DIALECT).csv(path, multiLine=True)
+            return read_headed(self.spark, [path], **CSV_DIALECT, multiLine=True)
         return scan_csv(self.spark, path + "{,.csv}")
 
     def row_counts(self) -> DataFrame:
@@ -59,13 +63,20 @@ class Report:
 
     def write(self, sheet: str, rows: DataFrame, parquet: bool = False) -> None:
         """Add a sheet or replace it, leaving the others as they are."""
-        if not sheet or sheet.startswith(("_", ".")) or "/" in sheet:
-            raise ValueError(f"{sheet!r} cannot be the name of a sheet")
-        path = f"{self.folder}/{sheet}"
+        path = self.place_for(sheet)
         if parquet:
             overwriting(rows, path).parquet(path)
         else:
-            write_csv(rows, path)
+            write_csv(under_own_headers(rows), path)
+
+    def place_for(self, sheet: str) -> str:
+        """Where a sheet is written. A file of that name is not ours to delete, so it is refused."""
+        if not sheet or sheet.startswith(("_", ".")) or "/" in sheet:
+            raise ValueError(f"{sheet!r} cannot be the name of a sheet")
+        path = f"{self.folder}/{sheet}"
+        if count_paths(self.spark, escape_glob(f"{path}.csv")):
+            raise FileExistsError(f"{path}.csv would stand beside the new sheet; move it away first")
+        return path
 
 
 def replace_sheet(
@@ -73,18 +84,26 @@ def replace_sheet(
 ) -> None:
     """Publish one sheet into a report, beside copies of a template's other sheets.
 
-    The template is only read. Without one, or if it does not exist, the sheet stands alone.
+    The template is only read. Without one, or if it is absent or unusable, the sheet stands alone.
     """
-
-    def copy(name: str) -> None:
-        report.write(name, template.read(name), template.is_parquet(name))
-
-    inherited = []
-    if template is not None:
-        source, target = (find_paths(r.spark, escape_glob(r.folder)) for r in (template, report))
-        if not source:
-            logger.warning("There is no template at %s; going on without it", template.folder)
-        elif source != target:
-            inherited = [name for name in template.sheets() if name != sheet]
-    copies = (partial(copy, name) for name in inherited)
+    inherited = _other_sheets(template, report, sheet) if template else {}
+    for name in (sheet, *inherited):
+        report.place_for(name)
+    copies = (
+        partial(report.write, name, copy, template.is_parquet(name))
+        for name, copy in inherited.items()
+    )
     run_together(report.spark, partial(report.write, sheet, rows), *copies)
+
+
+def _other_sheets(template: Report, report: Report, sheet: str) -> dict[str, DataFrame]:
+    source, target = (find_paths(r.spark, escape_glob(r.folder)) for r in (template, report))
+    if source and source == target:
+        return {}
+    if not (names := template.sheets()):
+        logger.warning("There is no template at %s; going on without it", template.folder)
+    try:
+        return {name: template.read(name) for name in names if name != sheet}
+    except (MissingColumnsError, FileExistsError, PySparkException, Py4JJavaError) as error:
+        logger.warning("Going on without the unusable template %s: %.300s", template.folder, error)
+        return {}

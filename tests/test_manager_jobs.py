@@ -8,7 +8,7 @@ import pytest
 from fieldtally.operators import joint_work
 from fieldtally.operators.relational import MissingColumnsError
 from fieldtally.plans import manager_cards
-from fieldtally.plans.consolidation import publish_summary
+from fieldtally.plans.consolidation import consolidate_managers, publish_summary
 from fieldtally.sinks.reports import Report
 from tests.builders import nov
 from tests.compare import assert_rows, csv_lines
@@ -143,3 +143,45 @@ def test_the_summary_replaces_one_sheet_of_a_template(spark, make, tmp_path):
     assert_rows(template.row_counts(), [("ABM Summary", 1), ("Notes", 3), ("Numbers", 3)])
     publish_summary(make("manager_sheet", {}), f"{tmp_path}/fresh", f"{tmp_path}/no template")
     assert Report(spark, f"{tmp_path}/fresh").sheets() == ["ABM Summary"]
+
+
+def exported_template(folder, **sheets):
+    folder.mkdir()
+    for name, text in {"ABM Summary": "Outdated\n1\n", **sheets}.items():
+        (folder / f"{name}.csv").write_text(text)
+    return str(folder)
+
+
+def test_a_template_keeps_its_repeated_and_empty_headers(make, tmp_path):
+    cells = [["Metric", "Nov", "Nov", "", "'q'"], ["Days", "1", "2", "3", " a, b "]]
+    template = exported_template(tmp_path / "first", Plan='Metric,Nov,Nov,,\'q\'\nDays,1,2,3," a, b "')
+    for copy in ("second", "third"):
+        publish_summary(make("manager_sheet", {}), f"{tmp_path}/{copy}", template)
+        template = f"{tmp_path}/{copy}"
+        assert csv_lines(tmp_path / copy / "Plan") == cells
+        assert sorted(path.name for path in (tmp_path / copy).iterdir()) == ["ABM Summary", "Plan"]
+
+
+def test_an_exported_summary_is_never_left_beside_a_new_one(make, tmp_path):
+    report = exported_template(tmp_path / "report")
+    with pytest.raises(FileExistsError, match="ABM Summary.csv"):
+        publish_summary(make("manager_sheet", {}), report, report)
+    assert [path.name for path in (tmp_path / "report").iterdir()] == ["ABM Summary.csv"]
+
+
+@pytest.mark.parametrize("broken", ["Blank.csv", "Notes/part-0.csv", "Figures/part-0.parquet"])
+def test_an_unusable_template_gives_a_warning_and_a_fresh_report(make, tmp_path, caplog, broken):
+    template = exported_template(tmp_path / "template", Notes="Note\nfine\n")
+    # A sheet without a header, a second sheet of one name and a damaged one; made up for the test.
+    (tmp_path / "template" / broken).parent.mkdir(exist_ok=True)
+    (tmp_path / "template" / broken).write_text("\n\n")
+    with caplog.at_level(logging.WARNING):
+        publish_summary(make("manager_sheet", {}), f"{tmp_path}/report", template)
+    assert "unusable template" in caplog.text
+    assert [path.name for path in (tmp_path / "report").iterdir()] == ["ABM Summary"]
+
+
+def test_the_consolidation_shows_its_first_five_rows(spark, small_dir, capsys):
+    consolidate_managers(spark, small_dir)
+    shown = [line.split("|") for line in capsys.readouterr().out.splitlines() if "|" in line]
+    assert [cells[2].strip() for cells in shown] == ["position", "1", "2", "3", "4", "5"]
