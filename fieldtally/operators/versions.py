@@ -1,4 +1,4 @@
-"""Choosing the current version of a day report among stored and newly landed ones."""
+"""Versions of a CRM record: which is current, and how a new one differs from the stored one."""
 
 from __future__ import annotations
 
@@ -55,3 +55,23 @@ def changed_reports(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     winner = F.expr("if(export.modified_at > landed.modified_at, export, coalesce(landed, export))")
     changed = reports.withColumn("winner", winner).where("NOT struct(winner, exported) <=> before")
     return changed.select("report_id", "winner.*", "exported")
+
+
+def record_changes(stored: DataFrame, arrived: DataFrame, key: str) -> DataFrame:
+    """The arrived records that are ``new`` or ``changed``, with the names of the changed columns.
+
+    ``arrived`` has one row per key, and at least the columns of ``stored``, whose rows may repeat.
+    """
+    compared = sorted(name for name in stored.columns if name != key)
+    old, new = (
+        rows.select(F.col(key).alias("record_id"), F.struct(*compared).alias(side))
+        for side, rows in (("old", stored), ("new", arrived))
+    )
+    differing = ", ".join(f"if(new.{name} <=> old.{name}, NULL, '{name}')" for name in compared)
+    changes = new.join(old, "record_id", "left").where("NOT new <=> old")
+    return changes.selectExpr(
+        "record_id",
+        "if(old IS NULL, 'new', 'changed') AS change",
+        f"if(old IS NULL, array(), array_compact(array({differing}))) AS changed_columns",
+        "new.employee_code",
+    ).distinct()

@@ -120,21 +120,34 @@ class MonthlyRun:
         return {name: parts for written in results for name, parts in written.items()}
 
 
-def manifest(spark: SparkSession, written: Written, period: str) -> DataFrame:
-    """The rows and distinct employees of each dataset, counted in the written files."""
+def manifest(
+    spark: SparkSession, written: Written, period: str, figures: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The rows and distinct employees of each dataset, counted in the written files.
+
+    With ``figures``, also the ``total`` of the column that it names for a dataset.
+    """
+    summed = figures or {}
     lines = [
-        part.read().select(F.lit(name).alias("dataset"), "employee_code", F.lit(1).alias("rows"))
+        part.read().selectExpr(
+            f"'{name}' AS dataset",
+            "employee_code",
+            "1 AS rows",
+            f"double({summed.get(name, 'NULL')}) AS figure",
+        )
         for name, parts in written.items()
         for part in parts
     ]
     every_dataset = spark.range(1).select(F.explode(F.lit(list(written))).alias("dataset"))
     employees = union_tables(*lines, every_dataset).groupBy("dataset", "employee_code")
-    datasets = employees.agg(F.sum("rows").alias("rows")).groupBy("dataset")
-    return datasets.agg(
+    datasets = employees.agg(F.sum("rows").alias("rows"), F.sum("figure").alias("figure"))
+    totals = datasets.groupBy("dataset").agg(
         F.lit(period).alias("period"),
         total("rows").alias("row_count"),
         F.count("employee_code").alias("employees"),
+        F.when(F.col("dataset").isin(list(summed)), total("figure")).alias("total"),
     )
+    return totals if figures else totals.drop("total")
 
 
 def monthly_kpi_run(

@@ -51,6 +51,43 @@ TABLE_SCHEMAS = {
         file_id bigint, kind string, folder string, file_name string, landed_at timestamp,
         payload binary
     """,
+    "crm_exports": """
+        file_id bigint, object_name string, export_name string, page_no int, landed_at timestamp,
+        payload binary
+    """,
+}
+
+# In a paged export of an object, the columns that lie in nested lookups. A record has all the
+# table's other columns as keys of its own.
+EXPORT_LOOKUPS = {
+    "daily_work": {
+        "user": "employee_code full_name company_code division",
+        "first": "activity1",
+        "second": "activity2",
+    },
+    "visits": {
+        "assignment": "tier specialty brand",
+        "report": "report_id work_date filed_date status call_days",
+        "report.user": "employee_code company_code division",
+    },
+    "assignments": {"target": "territory company_code", "target.user": "employee_code division"},
+    "tour_plan": {
+        "assignment": "customer_type",
+        "cycle": "plan_date status planned_calls",
+        "cycle.target": "company_code",
+        "cycle.target.user": "employee_code designation",
+    },
+    "leave_requests": {
+        "user": "employee_code full_name company_code division_name active joined_on",
+        "balance": "balance_year",
+    },
+    "roster": {
+        "user": """
+            employee_code full_name designation job_title expense_designation headquarter division
+            division_name joined_on active last_submitted_on
+        """,
+    },
+    "masters": {"record_type": "entry_type", "state": "state_name", "user": "employee_code"},
 }
 
 # Tables kept by hand. Their columns drift, so they are read as they are and checked afterwards.

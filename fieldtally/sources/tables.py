@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,6 +13,7 @@ from fieldtally.paths import is_folder
 from fieldtally.sources.schemas import HAND_KEPT_TABLES, TABLE_SCHEMAS
 
 
+@cache
 def declared_schema(name: str) -> StructType:
     return StructType.fromDDL(TABLE_SCHEMAS[name])
 
