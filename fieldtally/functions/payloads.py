@@ -53,6 +53,12 @@ def unquote(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.like('"%"'), inside).otherwise(field)
 
 
+def csv_cells(record: Column, width: Column) -> Column:
+    """The texts of a record's first ``width`` fields, with null for an empty or absent one."""
+    padded = F.concat(F.transform(csv_fields(record), unquote), F.array_repeat(F.lit(None), width))
+    return F.slice(padded, 1, width)
+
+
 def csv_header(payload: Column) -> Column:
     """The column names of a CSV file, with null for an empty one."""
     return F.transform(csv_fields(F.regexp_extract(decode_text(payload), _RECORD, 0)), unquote)

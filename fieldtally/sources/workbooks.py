@@ -27,10 +27,14 @@ def is_sheet(sheet: str) -> Column:
     return (F.col("kind") == SHEET_FILE) & (F.col("file_name") == f"{sheet}.csv")
 
 
+def sheet_name() -> Column:
+    return F.regexp_replace("file_name", r"\.csv\z", "")
+
+
 def workbook_sheets(landed: DataFrame, sheet: str = MANAGER_SHEET) -> DataFrame:
     """Per workbook: whether ``sheet`` was ``found``, its file, and the names of all its sheets."""
     file_id = F.max(F.when(is_sheet(sheet), F.col("file_id")))
-    names = F.sort_array(F.collect_set(F.regexp_replace("file_name", r"\.csv\z", "")))
+    names = F.sort_array(F.collect_set(sheet_name()))
     workbooks = of_kind(landed, SHEET_FILE).groupBy("folder")
     return workbooks.agg(
         file_id.isNotNull().alias("found"), file_id.alias("file_id"), names.alias("sheets")
@@ -58,6 +62,13 @@ def sheet_headers(landed: DataFrame) -> DataFrame:
     )
 
 
+def usable_sheets(
+    landed: DataFrame, required: Sequence[str] = (NAME,), loose: bool = False
+) -> DataFrame:
+    """The manager sheets that have the ``required`` fields, with the ``place`` of every field."""
+    return _located_sheets(landed, loose).where(present(*(f"place['{f}']" for f in required)))
+
+
 def sheet_rows(
     landed: DataFrame, required: Sequence[str] = (NAME,), loose: bool = False
 ) -> DataFrame:
@@ -65,7 +76,7 @@ def sheet_rows(
 
     ``missing_fields`` tells a column that the sheet lacks from one whose cells are empty.
     """
-    usable = _located_sheets(landed, loose).where(present(*(f"place['{f}']" for f in required)))
+    usable = usable_sheets(landed, required, loose)
     places = {field: F.col("place")[field] for field in SHEET_FIELDS}
     return csv_rows(usable, places, ["file_id", "folder", "missing_fields"])
 
@@ -91,6 +102,17 @@ def workbook_problems(
     )
 
 
+def template_faults(landed: DataFrame) -> DataFrame:
+    """Per workbook, the ``fault`` that keeps it from serving as a template; null if it has none."""
+    sheets = of_kind(landed, SHEET_FILE).groupBy("folder", sheet_name())
+    faults = sheets.agg(
+        F.when(F.count("*") > 1, "repeated_sheet")
+        .when(~F.bool_and(decode_text(F.col("payload")).rlike(r"[^\r\n]")), "sheet_without_header")
+        .alias("fault")
+    )
+    return faults.groupBy("folder").agg(F.min("fault").alias("fault"))
+
+
 def _located_sheets(landed: DataFrame, loose: bool) -> DataFrame:
     sheets = locate_fields(with_header(landed.where(is_sheet(MANAGER_SHEET))), loose)
     missing = ", ".join(f"if(place['{field}'] IS NULL, '{field}', NULL)" for field in SHEET_FIELDS)
