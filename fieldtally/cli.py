@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -12,7 +13,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.operators.relational import MissingColumnsError
-from fieldtally.plans import consolidation, landed, manager_cards, monthly_run, report_store
+from fieldtally.plans import (
+    consolidation,
+    crm_exports,
+    landed,
+    manager_cards,
+    monthly_run,
+    report_store,
+    workbook_reports,
+)
 from fieldtally.plans.month import Month
 from fieldtally.plans.scorecards import rerun_month
 from fieldtally.plans.year_to_date import year_to_date_sheet
@@ -51,8 +60,21 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _monthly(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Publish a month's extracts, scorecards, reports and summaries."""
-    settings = _settings(arguments)
-    return monthly_run.monthly_kpi_run(spark, arguments.data, settings, arguments.output)
+    settings = replace(_settings(arguments), business_labels=arguments.labels)
+    run = crm_exports.monthly_run_from_pages if arguments.from_pages else monthly_run.monthly_kpi_run
+    return run(spark, arguments.data, settings, arguments.output)
+
+
+def _load(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Load the CRM's paged exports into tables, and show the exports that are incomplete."""
+    crm_exports.load_crm_exports(spark, arguments.data, arguments.output)
+    return crm_exports.export_completeness(spark, arguments.data).where("NOT complete")
+
+
+def _workbooks(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Give every landed workbook its joint-work counts and its summary."""
+    workbook_reports.workbook_joint_work(spark, arguments.data, arguments.output)
+    return workbook_reports.consolidate_into_templates(spark, arguments.data, arguments.output)
 
 
 def _rerun(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -111,6 +133,10 @@ def _parser() -> argparse.ArgumentParser:
     month.add_argument("--companies", nargs="+", default=DEFAULTS.companies, metavar="CODE")
     month.add_argument("--legacy-leave", action="store_true", help="count leave by the older rules")
 
+    monthly = argparse.ArgumentParser(add_help=False, parents=[month])
+    monthly.add_argument("--from-pages", action="store_true", help="start from the paged exports")
+    monthly.add_argument("--labels", action="store_true", help="give extracts business labels")
+
     rerun = argparse.ArgumentParser(add_help=False, parents=[month])
     rerun.add_argument("--baseline", type=int, default=1, help="which publication to compare with")
 
@@ -133,11 +159,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fieldtally")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job, options in [
-        ("monthly", _monthly, month),
+        ("monthly", _monthly, monthly),
         ("rerun", _rerun, rerun),
         ("year-to-date", _year_to_date, month),
         ("cards", _cards, cards),
         ("consolidate", _consolidate, summary),
+        ("workbooks", _workbooks, tables),
+        ("load", _load, tables),
         ("audit", _audit, tables),
         ("merge", _merge, tables),
         ("follow", _follow, feed),

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.operators import extracts
 from fieldtally.operators.leave import with_state
-from fieldtally.operators.relational import keep_last
+from fieldtally.operators.relational import keep_last, union_tables
 from fieldtally.plans.month import Month
 from fieldtally.settings import DEFAULTS, Settings
 from fieldtally.sinks.datasets import CsvDataset, write_period_csv
@@ -20,17 +21,23 @@ from fieldtally.workspace import output_folder
 
 @dataclass(frozen=True)
 class Extract:
-    """The title that an extract is published under, where its rows come from, and its columns."""
+    """The title that an extract is published under, where its rows come from, and its columns.
+
+    ``labels`` has every column in order, with its business label or None for an internal id.
+    """
 
     title: str
     source: Callable[[Month], DataFrame]
-    columns: str
+    labels: Mapping[str, str | None]
 
     def rows(self, month: Month) -> DataFrame:
-        return self.source(month).selectExpr(*self.columns.split())
+        return self.source(month).selectExpr(*self.labels)
 
-    def publish(self, month: Month, output_dir: str) -> CsvDataset:
-        return write_period_csv(self.rows(month), output_dir, self.title, month.period)
+    def publish(self, month: Month, output_dir: str, rows: DataFrame | None = None) -> CsvDataset:
+        rows = self.rows(month) if rows is None else rows
+        labelled = {name: label for name, label in self.labels.items() if label}
+        labels = labelled if month.settings.business_labels else None
+        return write_period_csv(rows, output_dir, self.title, month.period, labels)
 
 
 def _leave_by_state(month: Month) -> DataFrame:
@@ -46,41 +53,138 @@ def _plan_days(month: Month) -> DataFrame:
 DAILY_WORK = Extract(
     "Daily Work Summary Report",
     lambda month: month.daily_work,
-    """report_id division full_name territory employee_code work_date filed_date activity_selection
-    plan_day day_duration activity1 activity2 doctors_planned doctor_calls status""",
+    {
+        "report_id": None,
+        "division": "Division",
+        "full_name": "User",
+        "territory": "Territory Code",
+        "employee_code": "DCR: Owner Alias",
+        "work_date": "Date",
+        "filed_date": "Filed Date",
+        "activity_selection": "Activity Selection",
+        "plan_day": "Day",
+        "day_duration": "Day Duration",
+        "activity1": "Activity1",
+        "activity2": "Activity2",
+        "doctors_planned": "Doctors Planned",
+        "doctor_calls": "Doctor Calls",
+        "status": "Status",
+    },
 )
 HOLIDAYS = Extract(
     "Holiday Master",
     lambda month: month.holidays,
-    """entry_id entry_name entry_type company_code holiday_date division state_name holiday_year
-    employee_code""",
+    {
+        "entry_id": None,
+        "entry_name": "Name",
+        "entry_type": "RecordType.Name",
+        "company_code": "Company Code",
+        "holiday_date": "Date",
+        "division": "Division",
+        "state_name": "State_Name",
+        "holiday_year": "Year",
+        "employee_code": "User__r.Alias",
+    },
 )
 ROSTER = Extract(
     "User Details",
     lambda month: month.roster,
-    """roster_id territory full_name employee_code headquarter designation job_title division_name
-    division expense_designation joined_on active last_submitted""",
+    {
+        "roster_id": None,
+        "territory": "Territory",
+        "full_name": "Full Name",
+        "employee_code": "Employee Code",
+        "headquarter": "Territory Headquarter",
+        "designation": "Designation",
+        "job_title": "Job Title",
+        "division_name": "Division Name",
+        "division": "Division",
+        "expense_designation": "Expense Designation",
+        "joined_on": "DOJ",
+        "active": "Active",
+        "last_submitted": "Last Submitted DCR Date",
+    },
 )
 VISITS = Extract(
     "DCR Junction",
     lambda month: month.visits,
-    """visit_id division employee_code work_date status filed_date account_id tier specialty brand
-    call_days""",
+    {
+        "visit_id": None,
+        "division": "Division",
+        "employee_code": "Employee Code",
+        "work_date": "Date",
+        "status": "DCR Status",
+        "filed_date": "DCR Filed Date",
+        "account_id": "Account",
+        "tier": "Assignment Frequency",
+        "specialty": "Specialty By Practice",
+        "brand": "Brand 1",
+        "call_days": "Call Days",
+    },
 )
 LEAVE = Extract(
     "Leave Details",
     _leave_by_state,
-    """request_id employee_code division division_name full_name active joined_on company_code
-    balance_year applied_on leave_type from_date to_date status stated_days state_name""",
+    {
+        "request_id": None,
+        "employee_code": "Employee Code",
+        "division": "Division",
+        "division_name": "Division Name",
+        "full_name": "Full Name",
+        "active": "Active",
+        "joined_on": "Joining Date",
+        "company_code": "Company Name",
+        "balance_year": "Year",
+        "applied_on": "Applied Date",
+        "leave_type": "Leave Type",
+        "from_date": "From Date",
+        "to_date": "To Date",
+        "status": "Status",
+        "stated_days": "Total No. of Days",
+        "state_name": "State",
+    },
+)
+PLAN_DAYS = Extract(
+    "MTP Details",
+    _plan_days,
+    {
+        "plan_id": None,
+        "employee_code": "Employee Code",
+        "plan_date": "Date",
+        "planned_calls": "Planned Calls",
+    },
 )
-PLAN_DAYS = Extract("MTP Details", _plan_days, "plan_id employee_code plan_date planned_calls")
 ASSIGNMENTS = Extract(
     "Assignment Status",
     lambda month: month.assignments,
-    """assignment_id assignment_name territory employee_code division company_code account_id brand
-    effective_on deactivated_on tier status today_status specialty""",
+    {
+        "assignment_id": "Id",
+        "assignment_name": "Name",
+        "territory": "Territory Code",
+        "employee_code": "Employee Code",
+        "division": "Division",
+        "company_code": "Company Code",
+        "account_id": "Account",
+        "brand": "Brand 1",
+        "effective_on": "Effective Date",
+        "deactivated_on": "Deactivation Date",
+        "tier": "Frequency",
+        "status": "Status",
+        "today_status": "Todays status",
+        "specialty": "Specialty By Practice",
+    },
 )
 
+# The extracts that every month has, by the name of their query.
+MONTHLY_EXTRACTS = {
+    "daily_work_extract": DAILY_WORK,
+    "holiday_extract": HOLIDAYS,
+    "active_roster": ROSTER,
+    "submitted_visits": VISITS,
+    "leave_extract": LEAVE,
+    "assignments_as_of": ASSIGNMENTS,
+}
+
 
 def daily_work_extract(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
@@ -131,6 +235,21 @@ def assignments_as_of(
     return _publish(ASSIGNMENTS, spark, data_dir, settings, output_dir)
 
 
+def labelled_extracts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the month's extracts under business labels, and count each column's filled cells."""
+    month = Month.load(spark, data_dir, replace(settings, business_labels=True))
+    month.check_inputs()
+    folder = output_folder(spark, output_dir)
+
+    def publish(name: str) -> DataFrame:
+        written = MONTHLY_EXTRACTS[name].publish(month, folder)
+        return written.column_profile().select(F.lit(name).alias("dataset"), "*")
+
+    return union_tables(*run_together(spark, *(partial(publish, name) for name in MONTHLY_EXTRACTS)))
+
+
 def active_territories(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -157,6 +276,7 @@ def territory_states(
 def _publish(
     extract: Extract, spark: SparkSession, data_dir: str, settings: Settings, output_dir: str | None
 ) -> DataFrame:
-    rows = extract.rows(Month.load(spark, data_dir, settings))
-    write_period_csv(rows, output_folder(spark, output_dir), extract.title, settings.period)
+    month = Month.load(spark, data_dir, settings)
+    rows = extract.rows(month)
+    extract.publish(month, output_folder(spark, output_dir), rows)
     return rows

@@ -15,11 +15,22 @@ from fieldtally.settings import DEFAULTS, Settings
 from fieldtally.sinks.datasets import CsvDataset, write_period_csv
 from fieldtally.workspace import materialize, output_folder
 
+DETAIL_LABELS = {
+    "employee_code": "Employee Code",
+    "division": "Division",
+    "state_name": "State",
+    "leave_type": "Leave Type",
+    "from_date": "From Date",
+    "to_date": "To Date",
+    "days": "Total No. of Days",
+}
+
 
 def publish_leave_detail(month: Month, output_dir: str) -> CsvDataset:
     """Write every eligible request with its days, also spread over a column per leave type."""
     types = Breakdown.of(month.eligible_leave, "leave_type")
-    labels = {name: name for name in month.leave_days.columns} | types.labels
+    own_names = {name: name for name in month.leave_days.columns}
+    labels = (DETAIL_LABELS if month.settings.business_labels else own_names) | types.labels
     detail = leave.leave_detail(month.leave_days, types)
     return write_period_csv(detail, output_dir, "KPI Leave Details", month.period, labels)
 

@@ -30,6 +30,8 @@ from fieldtally.settings import DEFAULTS, REP, Settings
 from fieldtally.sources.tables import Tables, require_declared
 from fieldtally.workspace import materialize, run_together
 
+_CRM_TABLES = ("roster", "daily_work", "visits", "assignments", "leave_requests", "masters")
+
 
 class Month:
     """Applies the settings to the input tables.
@@ -52,13 +54,13 @@ class Month:
     def spark(self) -> SparkSession:
         return self.tables["roster"].sparkSession
 
-    def check_inputs(self, *names: str) -> None:
-        """Open the tables side by side, and fail if one of them lacks a declared column."""
+    def check_inputs(self, *others: str) -> None:
+        """Open the CRM tables and ``others`` side by side, and fail if one lacks a column."""
 
         def check(name: str) -> None:
             require_declared(self.tables[name], name)
 
-        run_together(self.spark, *(partial(check, name) for name in names))
+        run_together(self.spark, *(partial(check, name) for name in (*_CRM_TABLES, *others)))
 
     @cached_property
     def roster(self) -> DataFrame:

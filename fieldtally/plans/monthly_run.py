@@ -24,8 +24,6 @@ from fieldtally.workspace import output_folder, run_together
 
 Written = dict[str, list[CsvDataset]]
 
-_INPUTS = "roster daily_work visits assignments leave_requests masters".split()
-
 
 class Outputs(Flag):
     """The parts of the run, which can be combined with ``|``."""
@@ -62,7 +60,7 @@ class MonthlyRun:
         """Check the inputs, then write the outputs side by side, and return them by name."""
         plans = ["tour_plan"] if self.month.settings.uses_tour_plan else []
         sheets = ["org_nodes"] if Outputs.LEADERSHIP in outputs else []
-        self.month.check_inputs(*_INPUTS, *plans, *sheets)
+        self.month.check_inputs(*plans, *sheets)
         jobs = {
             _FROM_SCORECARDS: partial(self._score, outputs),
             Outputs.FOCUS_CALLS: self._focus_calls,
@@ -71,15 +69,8 @@ class MonthlyRun:
         return self._together(jobs, outputs)
 
     def _extracts(self) -> Written:
-        writers = {
-            "daily_work_extract": extracts.DAILY_WORK.publish,
-            "holiday_extract": extracts.HOLIDAYS.publish,
-            "active_roster": extracts.ROSTER.publish,
-            "submitted_visits": extracts.VISITS.publish,
-            "leave_extract": extracts.LEAVE.publish,
-            "assignments_as_of": extracts.ASSIGNMENTS.publish,
-            "leave_days": publish_leave_detail,
-        }
+        writers = {name: extract.publish for name, extract in extracts.MONTHLY_EXTRACTS.items()}
+        writers["leave_days"] = publish_leave_detail
         if self.month.settings.uses_tour_plan:
             writers["approved_plan_days"] = extracts.PLAN_DAYS.publish
         jobs = (partial(write, self.month, self.output_dir) for write in writers.values())

@@ -74,6 +74,8 @@ class Settings:
         focus_specialties: The (division, standard specialty) pairs that managers should call on.
         legacy_leave: Count leave by the older rules, to reproduce what was published under them.
         count_doctors_once: Count a doctor recorded under two tiers as one doctor visited.
+        business_labels: Publish extracts and the leave detail under the labels that their readers
+            know, without the internal ids.
     """
 
     period: Period = Period.of_month(2025, 11)
@@ -97,6 +99,7 @@ class Settings:
     )
     legacy_leave: bool = False
     count_doctors_once: bool = False
+    business_labels: bool = False
 
     @property
     def uses_tour_plan(self) -> bool:

@@ -63,11 +63,19 @@ class CsvDataset:
 
     def written_headers(self) -> DataFrame:
         """The first line of the files, as one ``position`` and ``label`` per column."""
-        as_text = StructType([StructField(name, StringType()) for name in self.schema.names])
-        reader = self.spark.read.schema(as_text).options(**_READ_BACK).option("header", False)
-        cells = self._load(reader).limit(1).select(F.posexplode(F.array("*")))
+        cells = self._as_text(header=False).limit(1).select(F.posexplode(F.array("*")))
         return cells.selectExpr("pos + 1 AS position", "col AS label")
 
+    def column_profile(self) -> DataFrame:
+        """``written_headers``, with the number of non-empty cells under each: ``filled``."""
+        counts = ", ".join(f"count_if({name} != '')" for name in self.schema.names)
+        filled = self._as_text(header=True).selectExpr(f"array({counts})").scalar()
+        return self.written_headers().withColumn("filled", F.element_at(filled, F.col("position")))
+
+    def _as_text(self, header: bool) -> DataFrame:
+        as_text = StructType([StructField(name, StringType()) for name in self.schema.names])
+        return self._load(self.spark.read.schema(as_text).options(**_READ_BACK | {"header": header}))
+
     def _load(self, reader: DataFrameReader) -> DataFrame:
         folders = [escape_glob(path) for path in find_paths(self.spark, self.pattern)]
         return reader.csv(folders, multiLine=True, recursiveFileLookup=True)
