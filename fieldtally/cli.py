@@ -61,8 +61,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _monthly(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Publish a month's extracts, scorecards, reports and summaries."""
     settings = replace(_settings(arguments), business_labels=arguments.labels)
-    run = crm_exports.monthly_run_from_pages if arguments.from_pages else monthly_run.monthly_kpi_run
-    return run(spark, arguments.data, settings, arguments.output)
+    if arguments.from_pages:
+        return crm_exports.monthly_run_from_pages(spark, arguments.data, settings, arguments.output)
+    return monthly_run.monthly_kpi_run(spark, arguments.data, settings, arguments.output)
 
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

@@ -42,6 +42,11 @@ def csv_records(payload: Column) -> Column:
     return F.regexp_extract_all(decode_text(payload), F.lit(_RECORD), 0)
 
 
+def data_records(payload: Column) -> Column:
+    """``csv_records`` without the header."""
+    return F.filter(csv_records(payload), lambda _, place: place > 0)
+
+
 def csv_fields(record: Column | str) -> Column:
     """The fields of a record, still quoted."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)

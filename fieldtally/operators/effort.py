@@ -68,9 +68,8 @@ def effort_totals(
 def worked_days(reports: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each employee's ``worked_days`` on the activities of a catalogue of any length."""
     by_activity = split_activities(reports).groupBy("employee_code", "activity")
-    listed = lookup(
-        by_activity.agg(F.sum("days").alias("days")), catalog, ["activity"], "left_semi", costly=True
-    )
+    days = by_activity.agg(F.sum("days").alias("days"))
+    listed = lookup(days, catalog, ["activity"], "left_semi", costly=True)
     return listed.groupBy("employee_code").agg(F.sum("days").alias("worked_days"))
 
 

@@ -56,7 +56,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
         return marked.drop("_hot_key").fillna(1, ["_ways"])
 
     # The partition number separates identical rows and, unlike a random salt, repeats on a retry.
-    spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    spread = F.xxhash64(F.spark_partition_id(), *hashable)
     salted = with_ways(rows).withColumn("_salt", F.pmod(spread, "_ways"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
     replicated = with_ways(table).withColumn("_salt", every_salt)

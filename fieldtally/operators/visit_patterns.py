@@ -44,8 +44,8 @@ def list_spells(assignments: DataFrame) -> DataFrame:
 def off_list_visits(visits: DataFrame, assignments: DataFrame) -> DataFrame:
     """Calls on accounts ``never_assigned`` to the caller, or ``not_in_force`` on that day.
 
-    The spells are stored and copies are dropped by id alone, so that nothing depends on how the join
-    is partitioned. Adaptive execution can then split a busy pair, without a pass to find it.
+    The spells are stored and copies are dropped by id alone, so that nothing depends on how the
+    join is partitioned. Adaptive execution can then split a busy pair, without a pass to find it.
     """
     call = ["visit_id", "employee_code", "account_id", "work_date"]
     calls = visits.where(present(*call)).select(*call)

@@ -61,7 +61,10 @@ def load_tables(pages: DataFrame, output_dir: str) -> dict[str, DataFrame]:
 
 
 def publish_from_pages(
-    pages: DataFrame, others: Mapping[str, DataFrame], output_dir: str, settings: Settings = DEFAULTS
+    pages: DataFrame,
+    others: Mapping[str, DataFrame],
+    output_dir: str,
+    settings: Settings = DEFAULTS,
 ) -> Written:
     """Load the pages and publish the month from them.
 
@@ -109,7 +112,7 @@ def export_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crm_export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that the exports add to the stored tables or alter, to explain a restated month."""
+    """What the exports add to the stored tables or alter in them, to explain a restated month."""
     tables = Tables(spark, data_dir)
     parsed = materialize(parse_exports(tables["crm_exports"]))
 

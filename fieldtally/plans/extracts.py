@@ -16,7 +16,7 @@ from fieldtally.plans.month import Month
 from fieldtally.settings import DEFAULTS, Settings
 from fieldtally.sinks.datasets import CsvDataset, write_period_csv
 from fieldtally.sources.tables import read_table
-from fieldtally.workspace import output_folder
+from fieldtally.workspace import output_folder, run_together
 
 
 @dataclass(frozen=True)
@@ -247,7 +247,8 @@ def labelled_extracts(
         written = MONTHLY_EXTRACTS[name].publish(month, folder)
         return written.column_profile().select(F.lit(name).alias("dataset"), "*")
 
-    return union_tables(*run_together(spark, *(partial(publish, name) for name in MONTHLY_EXTRACTS)))
+    jobs = (partial(publish, name) for name in MONTHLY_EXTRACTS)
+    return union_tables(*run_together(spark, *jobs))
 
 
 def active_territories(

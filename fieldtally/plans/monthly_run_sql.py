@@ -6,7 +6,7 @@ from fieldtally.plans.leadership_sql import LEADERSHIP_SUMMARY
 from fieldtally.plans.leave_sql import LEAVE_DAYS
 from fieldtally.plans.visits_sql import FOCUS_CALLS
 
-_DATASETS = {
+DATASETS = {
     "daily_work_extract": extracts_sql.DAILY_WORK_EXTRACT,
     "holiday_extract": extracts_sql.HOLIDAY_EXTRACT,
     "active_roster": extracts_sql.ACTIVE_ROSTER,
@@ -26,7 +26,7 @@ MONTHLY_KPI_RUN = "UNION ALL".join(
            count(DISTINCT employee_code) AS employees
     FROM ({rows})
     """
-    for name, rows in _DATASETS.items()
+    for name, rows in DATASETS.items()
 )
 
 PLAN_COMPANY_SCORECARD = f"""

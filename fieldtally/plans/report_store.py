@@ -56,7 +56,7 @@ class ReportStore:
 def upsert_daily_work(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the export and the landed pages into the store, and return each report's ``outcome``."""
+    """Merge the export and the pages into the store, and return each report's ``outcome``."""
     tables = Tables(spark, data_dir)
     store = ReportStore(spark, output_folder(spark, output_dir))
     export, landed = tables["daily_work"], tables["landed_files"]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.functions.dates import SHORT_MONTH, month_of, parse_sheet_date
-from fieldtally.functions.payloads import csv_cells, csv_records, decode_text
+from fieldtally.functions.payloads import csv_cells, data_records, decode_text
 from fieldtally.functions.text import has_text, normalize_name
 from fieldtally.operators import cards, consolidation, joint_work
 from fieldtally.operators.joins import lookup
@@ -136,8 +136,7 @@ def consolidate_into_templates(
     def add_filled(count: Column, record: Column) -> Column:
         return count + F.size(F.array_compact(csv_cells(record, F.size("header"))))
 
-    records = F.filter(csv_records(F.col("payload")), lambda _, place: place > 0)
-    return written.withColumn("records", records).select(
+    return written.withColumn("records", data_records(F.col("payload"))).select(
         F.col("workbook").alias("folder"),
         "sheet",
         "template_used",

@@ -74,7 +74,8 @@ class CsvDataset:
 
     def _as_text(self, header: bool) -> DataFrame:
         as_text = StructType([StructField(name, StringType()) for name in self.schema.names])
-        return self._load(self.spark.read.schema(as_text).options(**_READ_BACK | {"header": header}))
+        reader = self.spark.read.schema(as_text).options(**_READ_BACK)
+        return self._load(reader.option("header", header))
 
     def _load(self, reader: DataFrameReader) -> DataFrame:
         folders = [escape_glob(path) for path in find_paths(self.spark, self.pattern)]

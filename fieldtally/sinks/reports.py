@@ -75,7 +75,7 @@ class Report:
             raise ValueError(f"{sheet!r} cannot be the name of a sheet")
         path = f"{self.folder}/{sheet}"
         if count_paths(self.spark, escape_glob(f"{path}.csv")):
-            raise FileExistsError(f"{path}.csv would stand beside the new sheet; move it away first")
+            raise FileExistsError(f"{path}.csv would stand beside the new sheet; move it first")
         return path
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,7 +73,8 @@ class StoredTable:
         wanted, seen = materialize_measured(
             probe.select(*on).distinct(), parts=F.collect_set(self.partition)
         )
-        return self._merged(before, seen["parts"], lambda rows: lookup(rows, wanted, on, "left_semi"))
+        narrow = partial(lookup, table=wanted, keys=on, how="left_semi")
+        return self._merged(before, set(seen["parts"]), narrow)
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Insert or replace ``rows``, at most one per key, and return them as stored."""

@@ -26,13 +26,13 @@ def csv_line(cells: Column) -> Column:
 
     def field(cell: Column) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(cell.rlike(r'[",\r\n﻿]'), quoted).otherwise(cell)
+        return F.when(cell.rlike(r'[",\r\n\ufeff]'), quoted).otherwise(cell)
 
     return F.regexp_replace(F.array_join(F.transform(cells, field), ",", ""), r"\A\z", '""')
 
 
 def write_workbooks(lines: DataFrame, path: str) -> None:
-    """Write each ``workbook``'s each ``sheet`` from its ``text`` in ``order``, replacing them all."""
+    """Write the ``text`` of each ``workbook`` and ``sheet`` in ``order``, replacing them all."""
     placed = _with_folders(lines).repartition(shuffle_partitions(lines.sparkSession), *_FOLDERS)
     ordered = placed.sortWithinPartitions(*_FOLDERS, "order").select(*_FOLDERS, "text")
     overwriting(ordered, path).option("maxRecordsPerFile", 0).partitionBy(*_FOLDERS).text(path)
@@ -62,4 +62,5 @@ def read_workbook_sheet(spark: SparkSession, path: str, workbook: str, sheet: st
 
 
 def _with_folders(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({f"for_{key}": folder_name(F.col(key)) for key in ("workbook", "sheet")})
+    names = (folder_name(F.col(key)) for key in ("workbook", "sheet"))
+    return rows.withColumns(dict(zip(_FOLDERS, names)))

@@ -62,10 +62,11 @@ def last_deliveries(parsed: DataFrame, name: str) -> DataFrame:
 
 
 def export_completeness(pages: DataFrame) -> DataFrame:
-    """Per export: whether its last page, every page before it and every record it announced came."""
+    """Per export: whether its last page, all pages before it and all announced records came."""
 
     def outline(name: str) -> Column:
-        fields = f"totalSize: bigint, done: boolean, records: array<struct<{id_column(name)}: bigint>>"
+        ids = f"array<struct<{id_column(name)}: bigint>>"
+        fields = f"totalSize: bigint, done: boolean, records: {ids}"
         common = "struct<announced: bigint, done: boolean, records: array<struct<id: bigint>>>"
         return _of_object(name, json_document(F.col("payload"), fields).cast(common))
 

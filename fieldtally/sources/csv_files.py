@@ -89,7 +89,7 @@ def _probe(spark: SparkSession, path: str) -> DataFrame:
     header = F.expr("xxhash64(binary(value), if(quotes % 2 = 1, file, ''))")
     # Reading line by line would also skip a record that holds nothing but spaces.
     multi_line = F.expr("quotes % 2 = 1 OR btrim(value, ' \t') = ''")
-    blocks = lines.where(~F.col("value").isin("", "﻿")).groupBy("file", "block")
+    blocks = lines.where(~F.col("value").isin("", "\ufeff")).groupBy("file", "block")
     files = blocks.agg(
         F.bool_and(F.is_valid_utf8("value")).alias("is_utf8"),
         F.bool_or(multi_line).alias("multi_line"),

@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.functions.evaluation import computed_once
-from fieldtally.functions.payloads import csv_cells, csv_fields, csv_header, csv_records, unquote
+from fieldtally.functions.payloads import (
+    csv_cells,
+    csv_fields,
+    csv_header,
+    csv_records,
+    data_records,
+    unquote,
+)
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.ordering import number_rows
 from fieldtally.paths import escape_glob, find_paths
@@ -70,17 +77,19 @@ def csv_rows(files: DataFrame, places: Mapping[str, Column], keep: Sequence[str]
     )
 
 
-def whole_records(files: DataFrame, keep: Sequence[str], numbers: Column | None = None) -> DataFrame:
+def whole_records(
+    files: DataFrame, keep: Sequence[str], numbers: Column | None = None
+) -> DataFrame:
     """One row per data record of each file, with ``cells``: one for each name in its ``header``.
 
     A record's ``position`` counts from 1, or is taken from the file's array of ``numbers``.
     """
-    records = F.filter(csv_records(F.col("payload")), lambda _, place: place > 0)
 
     def numbered(record: Column, index: Column) -> Column:
         position = index + 1 if numbers is None else F.get(numbers, index)
         return F.struct(position.alias("position"), record.alias("record"))
 
-    rows = files.select(*keep, F.size("header").alias("width"), F.inline(F.transform(records, numbered)))
+    records = F.inline(F.transform(data_records(F.col("payload")), numbered))
+    rows = files.select(*keep, F.size("header").alias("width"), records)
     cells = computed_once(csv_cells(F.col("record"), F.col("width")))
     return rows.select(*keep, "position", cells.alias("cells"))

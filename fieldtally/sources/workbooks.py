@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldtally.functions.payloads import decode_text
 from fieldtally.functions.predicates import present
 from fieldtally.operators.relational import union_tables
 from fieldtally.sources.headers import MATCHED_FIELDS, NAME, SHEET_FIELDS, locate_fields
