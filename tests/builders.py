@@ -59,6 +59,7 @@ _DEFAULTS = {
     "masters": {"company_code": "1757", "division": "27", "state_name": "Hill"}
     | {"holiday_year": 2025, "active": "True"},
     "landed_files": {"folder": "inbox", "file_name": "file", "landed_at": stamp(20)},
+    "crm_exports": {"export_name": "nightly", "page_no": 1, "landed_at": stamp(20)},
     "manager_sheet": {"abm_name": "Mo Boss", "month_start": "2025-11-01"},
     "joint_work": {"user_full_name": "Mo Boss", "log_date": "03-11-25"},
     "rep_names": {},

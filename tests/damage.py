@@ -15,7 +15,7 @@ from fieldtally.sources.schemas import HAND_KEPT_TABLES, TABLE_SCHEMAS
 _NEVER_NULL = {
     *"visit_id report_id modified_at assignment_id assignment_name plan_id request_id".split(),
     *"roster_id row_id source_sheet entry_id kind".split(),
-    *"file_id folder file_name landed_at payload".split(),
+    *"file_id folder file_name landed_at payload object_name export_name page_no".split(),
 }
 _HOT_COLUMNS = {"employee_code", "account_id", "abm_name", "user_full_name", "parent_code"}
 _ODD_VALUES = {

@@ -154,7 +154,8 @@ def exported_template(folder, **sheets):
 
 def test_a_template_keeps_its_repeated_and_empty_headers(make, tmp_path):
     cells = [["Metric", "Nov", "Nov", "", "'q'"], ["Days", "1", "2", "3", " a, b "]]
-    template = exported_template(tmp_path / "first", Plan='Metric,Nov,Nov,,\'q\'\nDays,1,2,3," a, b "')
+    exported = 'Metric,Nov,Nov,,\'q\'\nDays,1,2,3," a, b "'
+    template = exported_template(tmp_path / "first", Plan=exported)
     for copy in ("second", "third"):
         publish_summary(make("manager_sheet", {}), f"{tmp_path}/{copy}", template)
         template = f"{tmp_path}/{copy}"

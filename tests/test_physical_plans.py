@@ -150,8 +150,9 @@ def test_a_scope_removes_only_the_scratch_tables_made_in_it(spark):
     assert before.count() == materialize(spark.range(3)).count() == 3
 
 
-def test_the_shared_folder_is_the_checkpoint_folder_or_else_the_warehouse(spark):
-    assert shared_root(spark) == spark.conf.get("spark.sql.warehouse.dir")
-    assert spark.sparkContext.getCheckpointDir() is None
-    cluster = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs://cluster/shared/"})
-    assert shared_root(cluster) == "hdfs://cluster/shared"
+def test_the_shared_folder_is_the_checkpoint_folder_or_else_the_warehouse():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:/data"})
+    assert shared_root(session) == "hdfs:/data"
+    session.conf["spark.checkpoint.dir"] = "hdfs:/shared/"
+    assert shared_root(session) == "hdfs:/shared"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldtally import Period, Settings
 from fieldtally.operators.relational import MissingColumnsError
-from fieldtally.plans.extracts import submitted_visits
+from fieldtally.plans.extracts import labelled_extracts, submitted_visits
 from fieldtally.plans.leadership import leadership_summary
 from fieldtally.plans.monthly_run import (
     MonthlyRun,
@@ -17,6 +17,7 @@ from fieldtally.plans.monthly_run import (
     monthly_kpi_run,
     plan_company_scorecard,
 )
+from fieldtally.plans.monthly_run_sql import DATASETS
 from fieldtally.plans.scorecards import Scorecards, division_reports, rep_scorecard, rerun_month
 from fieldtally.plans.year_to_date import backfill, monthly_figures, year_to_date_sheet
 from fieldtally.sinks.datasets import write_csv
@@ -28,7 +29,7 @@ from fieldtally.sinks.partitioned import (
     write_partitioned_reports,
 )
 from tests.builders import SCHEMAS, nov
-from tests.compare import assert_rows, csv_lines, rows_of
+from tests.compare import assert_rows, csv_lines, rows_of, run_sql
 
 OCTOBER = Period.of_month(2025, 10)
 
@@ -142,6 +143,37 @@ def test_the_tour_plan_is_extracted_for_the_plan_company(make, tmp_path):
     assert csv_lines(tmp_path / "MTP Details - Nov 2025")[1:] == [["2", "E1", "2025-11-03", ""]]
 
 
+def test_labelled_extracts_count_the_filled_cells_of_each_query(spark, data_dir):
+    found = labelled_extracts(spark, data_dir).orderBy("position").collect()
+    for name, sql in list(DATASETS.items())[:6]:
+        filled = [row["filled"] for row in found if row["dataset"] == name]
+        columns = list(zip(*run_sql(sql, data_dir)[1]))[name != "assignments_as_of" :]
+        assert filled == [sum(cell not in (None, "") for cell in column) for column in columns]
+    labels = ", ".join(row["label"] for row in found if row["dataset"] == "submitted_visits")
+    assert labels == (
+        "Division, Employee Code, Date, DCR Status, DCR Filed Date, Account, "
+        "Assignment Frequency, Specialty By Practice, Brand 1, Call Days"
+    )
+
+
+def test_business_labels_are_an_option_of_the_run(spark, make, tmp_path):
+    tables = make.tables(roster=[{}], leave_requests=[{"from_date": nov(1), "to_date": nov(3)}])
+    run = MonthlyRun(tables, str(tmp_path), Settings(business_labels=True))
+    counted = manifest(spark, run.publish(Outputs.EXTRACTS), "Nov 2025")
+    assert counted.where("employees = 1").count() == 3
+    assert csv_lines(tmp_path / "User Details - Nov 2025")[0][:2] == ["Territory", "Full Name"]
+    assert dict(zip(*csv_lines(tmp_path / "KPI Leave Details - Nov 2025"))) == {
+        "Employee Code": "E1",
+        "Division": "27",
+        "State": "Hill",
+        "Leave Type": "Sick",
+        "From Date": "2025-11-01",
+        "To Date": "2025-11-03",
+        "Total No. of Days": "2",
+        "Sick": "2",
+    }
+
+
 def test_activities_may_be_named_like_other_columns(make, tmp_path):
     awkward = ["", " ", "'x'", "Division", "Leaves", "Sick", 'a.`b`,\r\n"c"', "for_sheet", "sick"]
     month = make.month(
@@ -228,7 +260,8 @@ def test_csv_keeps_padding_quotes_zeros_and_nulls(make, tmp_path):
 
 
 def test_every_key_has_a_folder_that_can_be_read_alone(spark, make, tmp_path):
-    keys = ["a/b", "a_b", "A_B", "..", "09", "é:*", "x" * 300, "", *map("key {}".format, range(300))]
+    keys = ["a/b", "a_b", "A_B", "..", "09", "é:*", "x" * 300, ""]
+    keys += [f"key {number}" for number in range(300)]
     rows = [(key, number) for key in keys for number in range(3)]
     table, path = make.frame("key string, n int", rows[::-1]), f"{tmp_path}/keyed"
     write_keyed(table, path, "key", ["n"])
