@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -25,6 +26,7 @@ SLICE_BYTES = 4 << 20
 SLICE_ROWS = 8192
 
 _ARCHIVE = "fieldtally-source.zip"
+_shipping = threading.Lock()
 
 
 def map_batches(
@@ -77,8 +79,12 @@ def text_slices(batches: Batches, slice_bytes: int = SLICE_BYTES) -> Iterator[pa
 
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable on executors that do not have it installed. Done once."""
-    if any(file.endswith(_ARCHIVE) for file in spark.sparkContext.listFiles):
-        return
+    with _shipping:
+        if not any(file.endswith(_ARCHIVE) for file in spark.sparkContext.listFiles):
+            spark.sparkContext.addPyFile(_store_archive(spark))
+
+
+def _store_archive(spark: SparkSession) -> str:
     package = Path(__file__).parents[1]
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
@@ -89,4 +95,4 @@ def ship_library(spark: SparkSession) -> None:
     stream.write(content.getvalue())
     stream.close()
     file_system.deleteOnExit(path.getParent())
-    spark.sparkContext.addPyFile(file_system.makeQualified(path).toUri().toString())
+    return file_system.makeQualified(path).toUri().toString()

@@ -21,7 +21,7 @@ Links = tuple[np.ndarray, np.ndarray]
 
 LINKS_IN_MEMORY = 1 << 20
 
-# Multiplying by an odd number permutes the 64-bit integers. This one is 2 ** 64 / golden ratio ** 2.
+# Multiplying by an odd number permutes the 64-bit integers. This one comes from the golden ratio.
 _SCRAMBLE = np.int64(0x61C8864680B583EB)
 
 
@@ -32,9 +32,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     rounds = []
     while True:
-        by_node = map_batches(links, _local_roots, "node long, root long, rank long").groupBy("node")
+        local = map_batches(links, _local_roots, "node long, root long, rank long")
         merged, seen = materialize_measured(
-            by_node.agg(
+            local.groupBy("node").agg(
                 F.min_by("root", "rank").alias("root"), F.collect_set("root").alias("roots")
             ),
             unsettled=F.count_if(F.size("roots") > 1),

@@ -97,8 +97,8 @@ def fit_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and its probability, ``score``, from the text alone.
 
-    A text without a letter is ``und`` with score 0, and so is any text if the model learnt nothing.
-    A tie goes to the language whose name sorts first.
+    A text that is null or has no letter is ``und`` with score 0, as is any text if the model learnt
+    nothing. A tie goes to the language whose name sorts first. A repeated row is reported again.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return measure_texts(

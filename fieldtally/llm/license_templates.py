@@ -70,7 +70,7 @@ NOTICES = (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "
         "copy of the MPL was not distributed with this file",
     ),
-    Template("unlicense", "This is free and unencumbered software released into the public domain."),
+    Template("unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
 TEMPLATES = (*CORE_PHRASES, *OTHER_PHRASES, *NOTICES)

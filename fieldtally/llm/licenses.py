@@ -29,17 +29,22 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
+_ENTRY = (
+    "token string, template_place int, template int, label string, needed int, "
+    "template_tokens array<string>, phrase array<string>"
+)
+
 
 def find_licenses(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = THRESHOLD
 ) -> DataFrame:
     """``doc_id``, ``n_words`` and ``matches``, a list of every block and template that match.
 
-    A match has the ``block_start`` (in words, from 0), the ``template``'s number, its ``label``, the
+    A match has the ``block_start`` (in words, from 0), the ``template``'s number and ``label``, the
     share of its words in the block, ``containment``, and for a verbatim template the ``places``
     where it starts. A share equal to ``threshold`` is enough. Blocks are twice as long as the
     longest template and overlap by half, so every notice lies wholly in one. Each place is listed
-    once. A text without words has no matches.
+    once. A null or empty text has no words and no matches; a repeated row is reported again.
     """
     wordings = [re.findall(WORD, template.text.translate(_LOWER_CASE)) for template in templates]
     if not wordings or not all(wordings) or not 0 < threshold <= 1:
@@ -63,22 +68,17 @@ def find_licenses(
 
 def rarest_first(texts: DataFrame, vocabulary: set[str]) -> list[str]:
     """The templates' words, by how often they occur among all ``words`` of the corpus."""
-    known = literal_table(texts.sparkSession, [{"word": word} for word in vocabulary], "word string")
+    listed = [{"word": word} for word in sorted(vocabulary)]
+    known = literal_table(texts.sparkSession, listed, "word string")
     occurrences = texts.select(F.explode("words").alias("word")).join(F.broadcast(known), "word")
     counts = dict(occurrences.groupBy("word").count().collect())
     return sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
 
 
-_ENTRY = (
-    "token string, template_place int, template int, label string, needed int, "
-    "template_tokens array<string>, phrase array<string>"
-)
-
-
 def _prefix_entries(
     templates: Sequence[Template], wordings: list[list[str]], order: list[str], threshold: float
 ) -> list[dict]:
-    """An entry for each of a template's rarest tokens, of which a matching block cannot lack all."""
+    """An entry for each of a template's rarest tokens: a matching block cannot lack them all."""
     rank = {word: place for place, word in enumerate(order)}
     entries = []
     for number, (template, wording) in enumerate(zip(templates, wordings)):
@@ -103,12 +103,15 @@ def _candidates(
         F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(stride)),
         lambda at: F.struct(at.alias("start"), F.slice("words", at + 1, 2 * stride).alias("words")),
     )
-    promising = F.filter(blocks, lambda block: F.arrays_overlap(block["words"], indexed))
+    promising = F.when(
+        F.arrays_overlap("words", indexed),
+        F.filter(blocks, lambda block: F.arrays_overlap(block["words"], indexed)),
+    )
     placed = texts.select(
         "row",
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
-        F.posexplode_outer(F.when(F.arrays_overlap("words", indexed), promising)).alias("n", "block"),
+        F.posexplode_outer(promising).alias("n", "block"),
     )
     # An intersection keeps the order of its first argument.
     tokens = F.array_intersect(literal(order, "array<string>"), "block.words")
@@ -124,7 +127,9 @@ def _candidates(
     best_overlap = F.least(
         F.size("tokens") - F.col("place"), F.size("template_tokens") - F.col("template_place")
     )
-    first_shared = ~F.arrays_overlap(F.slice("template_tokens", 1, F.col("template_place")), "tokens")
+    # A pair is taken up at the first token that it shares, and so only once.
+    rarer = F.slice("template_tokens", 1, F.col("template_place"))
+    first_shared = ~F.arrays_overlap(rarer, "tokens")
     passes = long_enough & (best_overlap >= F.col("needed")) & first_shared
     index = F.broadcast(literal_table(spark, entries, _ENTRY))
     return probes.join(index, (F.col("probe") == F.col("token")) & passes, "left")

@@ -7,9 +7,7 @@ quantised dense embeddings. Each task matches one block of queries against one s
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -84,7 +82,7 @@ def top_matches(
 
 @dataclass(frozen=True)
 class Vectors:
-    """Sparse vectors in id order. Row ``r`` has the entries from ``starts[r]`` to the next start."""
+    """Sparse vectors in id order. A row's entries run from its start to that of the next."""
 
     ids: np.ndarray
     starts: np.ndarray
@@ -95,8 +93,9 @@ class Vectors:
     def of(cls, table: pa.Table) -> Vectors:
         order = np.lexsort((table["version"].to_numpy(), table["id"].to_numpy()))
         ids, first = np.unique(table["id"].to_numpy()[order], return_index=True)
-        terms, weights = (table[c].take(order[first]).combine_chunks() for c in ("terms", "weights"))
-        return cls(ids, terms.offsets.to_numpy(), terms.values.to_numpy(), weights.values.to_numpy())
+        chosen = table.take(order[first])
+        terms, weights = chosen["terms"].combine_chunks(), chosen["weights"].combine_chunks()
+        return cls(ids, *(np.asarray(a) for a in (terms.offsets, terms.values, weights.values)))
 
     def part(self, start: int, stop: int) -> Vectors:
         starts = self.starts[start : stop + 1]
@@ -198,16 +197,13 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -
     longest_query = int(np.diff(queries.starts).max(initial=1))
     score_type = np.min_scalar_type(-1 - longest_query * queries.magnitude() * rows.magnitude())
     pilot = len(rows.ids) // _PILOT_SHARE
-    parts = [Postings(rows.part(*span), score_type) for span in ((0, pilot), (pilot, len(rows.ids)))]
-    search = partial(_best_rows, parts, k=k, skip_own_id=skip_own_id)
-    hits = [search(query) for query in _one_by_one(queries)]
+    spans = (0, pilot), (pilot, len(rows.ids))
+    parts = [Postings(rows.part(*span), score_type) for span in spans]
+    each_query = (queries.part(row, row + 1) for row in range(len(queries.ids)))
+    hits = [_best_rows(parts, query, k, skip_own_id) for query in each_query]
     return pa.table([np.concatenate(column) for column in zip(*hits)], schema=_HITS)
 
 
-def _one_by_one(vectors: Vectors) -> Iterator[Vectors]:
-    return (vectors.part(row, row + 1) for row in range(len(vectors.ids)))
-
-
 def _best_rows(
     parts: list[Postings], query: Vectors, k: int, skip_own_id: bool
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -47,9 +47,9 @@ def mix_sources(
     ``weights``, and what a source cannot supply in ``max_epochs`` goes to the others. Returns
     ``doc_id``, ``budget``, ``size``, ``source_size``, ``target``, ``copies`` and ``taken``.
 
-    Documents are taken whole, so a source ends within half a document of its target. Null is a
-    source like any other, and one without a weight gives nothing. Repeats of a row each count, and
-    are taken together.
+    Documents are taken whole, so a source ends within half a document of its target. A null or
+    empty text has size 0. Null is a source like any other, and one without a weight gives nothing.
+    Repeats of a row each count, and are taken together.
     """
     rows = _sized(docs, size, seed)
     plan = _plan(rows, weights, budgets, max_epochs)
@@ -105,14 +105,8 @@ def _plan(
     weight = F.greatest(F.sum("weight").cast("double"), F.lit(0.0))
     weighed = weights.groupBy(_source_key().alias("source_key")).agg(weight.alias("weight"))
     sizes = rows.groupBy("source_key").agg(F.sum("size").alias("source_size"))
-    sources, seen = materialize_measured(
-        sizes.join(weighed, "source_key", "left").fillna(0.0, ["weight"]),
-        size=F.zeroifnull(F.sum("source_size")),
-    )
-    targets = (
-        _share_out(sources, budget * seen["size"], max_epochs).withColumn("budget", F.lit(budget))
-        for budget in set(map(float, budgets))
-    )
+    sources = materialize(sizes.join(weighed, "source_key", "left").fillna(0.0, ["weight"]))
+    targets = (_share_out(sources, budget, max_epochs) for budget in set(map(float, budgets)))
     quotas = reduce(DataFrame.union, targets).selectExpr(
         "*",
         "CAST(round(target) AS long) DIV greatest(source_size, 1) AS epochs",
@@ -122,17 +116,17 @@ def _plan(
     return materialize(planned.fillna(0, ["threshold"]).drop("weight", "rest"))
 
 
-def _share_out(sources: DataFrame, total: float, max_epochs: int) -> DataFrame:
+def _share_out(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """Add ``target``. The size per unit of weight rises until no further source is exhausted."""
-    supply = F.col("source_size") * max_epochs
+    weight, supply = F.col("weight"), F.col("source_size") * max_epochs
     level = 0.0
     while True:
-        exhausted = F.col("weight") * level > supply
-        spent, open_weight = sources.agg(
-            F.sum(F.when(exhausted, supply).otherwise(0)), F.sum(F.when(~exhausted, F.col("weight")))
-        ).first()
-        if not open_weight or (raised := (total - spent) / open_weight) <= level:
-            return sources.withColumn("target", F.least(F.col("weight") * level, supply))
+        exhausted = weight * level > supply
+        unspent = budget * F.sum("source_size") - F.sum(F.when(exhausted, supply).otherwise(0))
+        (raised,) = sources.agg(F.try_divide(unspent, F.sum(F.when(~exhausted, weight)))).first()
+        if raised is None or raised <= level:
+            target = F.least(weight * level, supply)
+            return sources.withColumns({"budget": F.lit(budget), "target": target})
         level = raised
 
 
@@ -151,7 +145,7 @@ def _thresholds(rows: DataFrame, quotas: DataFrame) -> DataFrame:
         running = F.sum("size").over(Window.partitionBy(*bucket_key).orderBy("bucket"))
         boundaries, seen = materialize_measured(
             rows.groupBy("source_key", bucket.alias("bucket"))
-            .agg(F.sum("size").alias("size"), F.min("draw").alias("low"), F.max("draw").alias("high"))
+            .agg(*map(F.expr, ("sum(size) AS size", "min(draw) AS low", "max(draw) AS high")))
             .withColumn("prefix", F.shiftright("bucket", _BITS_PER_HISTOGRAM))
             .withColumn("below", running - F.col("size"))
             .join(searches, bucket_key)

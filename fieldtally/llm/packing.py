@@ -67,9 +67,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     pieces of equal length are dealt out in a fixed order.
     """
     spark = pieces.sparkSession
-    carried = pieces.drop("sequence_id", "offset")
-    draw = F.xxhash64("doc_id", "piece").alias("draw")
-    rows = materialize(carried.select(F.struct("*").alias("row"), F.col("length").cast("int"), draw))
+    rows = materialize(
+        pieces.drop("sequence_id", "offset").selectExpr(
+            "struct(*) AS row", "int(length) AS length", "xxhash64(doc_id, piece) AS draw"
+        )
+    )
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     histogram = dict(sorted(rows.groupBy(length).count().collect()))
     slots = _slots(spark, plan_sequences(histogram, capacity))
@@ -92,7 +94,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

@@ -27,7 +27,7 @@ _DISCOUNT = 0.4
 
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Plan:
-    """How many sequences of each configuration hold exactly the pieces that ``histogram`` counts."""
+    """How many sequences of each configuration hold exactly the pieces in ``histogram``."""
     if not all(0 < length <= capacity for length in histogram):
         raise ValueError(f"Lengths must be from 1 to {capacity}")
     fractional = solve_configuration_lp(histogram, capacity)
@@ -132,7 +132,7 @@ def _use_up_room(plan: Plan, capacity: int) -> Plan:
 
 
 def _best_fit(plan: Plan, unplaced: Mapping[int, int], capacity: int) -> Plan:
-    """Put each piece, longest first, where the least room is left over, or else in a new sequence."""
+    """Put each piece, longest first, where least room is left over, or else in a new sequence."""
     groups = sorted((capacity - _tokens(held), held, count) for held, count in plan.items())
     for length, left in sorted(unplaced.items(), reverse=True):
         while left:

@@ -1,4 +1,4 @@
-"""Finding secrets in text: by pattern, and by decoding candidates and confirming their structure."""
+"""Finding secrets in text: by pattern, and by decoding candidates to confirm their structure."""
 
 from __future__ import annotations
 
@@ -47,10 +47,11 @@ _ANY_CANDIDATE = "|".join([*(pattern for pattern, *_ in PATTERNS.values()), _TOK
 def find_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``secrets``: a list of ``kind``, ``start`` and ``end``, empty for most texts.
 
-    Places count code points from 0, and the end is exclusive. The span of one of ``PATTERNS`` is its
-    whole match; matches of one kind do not overlap. Confirmed secrets are added to these: private
-    keys in base64 or hex, with or without armour, and signed tokens. Spans are ordered by start,
-    then as ``PATTERNS`` lists them, confirmed ones last.
+    Places count code points from 0, and the end is exclusive. The span of one of ``PATTERNS`` is
+    its whole match; matches of one kind do not overlap. Confirmed secrets are added to these:
+    private keys in base64 or hex, with or without armour, and signed tokens. Spans are ordered by
+    start, then as ``PATTERNS`` lists them, confirmed ones last. A null text has none, and a
+    repeated row is reported again.
     """
     return measure_texts(
         docs.select("doc_id", readable_text().alias("text")),

@@ -34,10 +34,10 @@ class Scatter:
 
 
 def with_site_priors(rows: DataFrame) -> DataFrame:
-    """Add ``global_prior``, ``host_prior`` and ``path_prior`` to ``host``, ``path``, ``text_score``.
+    """Add ``global_prior``, ``host_prior`` and ``path_prior``: posterior means of ``text_score``.
 
-    These are posterior means of the score. A row's own score is left out of its host and path, so
-    that it is not counted twice. Null scores are no evidence. ``rows`` is read more than once.
+    A row's own score is left out of its ``host`` and ``path``, so that it is not counted twice.
+    Null scores are no evidence. ``rows`` is read more than once.
     """
     own = F.col("text_score")
     paths = materialize(

@@ -35,8 +35,9 @@ def count_tokens(
 ) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens``, as the tokenizer counts them without additions.
 
-    A text that is null, empty or all white space has no tokens. The table of common pre-tokens
-    takes at most ``broadcast_bytes``; its size affects the cost, never the result.
+    A text that is null, empty or all white space has no tokens, and every repeat of a row gets
+    its own count. The table of common pre-tokens takes at most ``broadcast_bytes``; its size
+    affects the cost, never the result.
     """
     spark = docs.sparkSession
     tokenizer = share_tokenizer(spark, tokenizer_file)
@@ -100,10 +101,11 @@ def _frequencies(texts: pa.Array, common: pa.Table) -> Columns:
     pieces[places[places >= 0]] = common["pieces"].to_numpy()[places >= 0]
 
     first_keys = np.arange(len(texts) + 1) * len(words)
-    keys, times = np.unique(np.repeat(first_keys[:-1], np.diff(starts)) + numbers, return_counts=True)
+    keys = np.repeat(first_keys[:-1], np.diff(starts)) + numbers
+    keys, times = np.unique(keys, return_counts=True)
     rows, numbers = np.divmod(keys, len(words))
     rare = pieces[numbers] < 0
     common_tokens = np.bincount(rows, times * pieces[numbers] * ~rare, len(texts))
-    entries = pa.StructArray.from_arrays([words.take(numbers[rare]), times[rare]], ["word", "times"])
+    entries = pc.make_struct(words.take(numbers[rare]), times[rare], field_names=["word", "times"])
     rare_starts = np.searchsorted(keys[rare], first_keys).astype(np.int32)
     return common_tokens.astype(np.int64), pa.ListArray.from_arrays(rare_starts, entries)

@@ -40,7 +40,7 @@ ODD_ROWS = [
     (8, prose(9), "en", "web"),
     (None, prose(1), "en", "web"),
     (None, prose(10), "de", "web"),
-    (-9, "Ünḯ 😀 İ ẞ\x00 Two\x0bWords\x1c", "de", "Ω"),
+    (-9, "Ünï\u0301 😀 İ ẞ\x00\xa0Two\x0bWords\x1c", "de", "Ω"),
 ]
 
 
@@ -66,17 +66,3 @@ def components(nodes, links) -> set[frozenset]:
             merged = groups[a] | groups[b]
             groups.update(dict.fromkeys(merged, merged))
     return set(groups.values())
-
-
-def plans_run(spark, action) -> str:
-    """The physical plans of everything that ``action`` makes Spark run."""
-    store = spark._jsparkSession.sharedState().statusStore()
-
-    def executions():
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        listed = store.executionsList()
-        return [listed.apply(at) for at in range(listed.size())]
-
-    before = max((run.executionId() for run in executions()), default=-1)
-    action()
-    return "".join(r.physicalPlanDescription() for r in executions() if r.executionId() > before)

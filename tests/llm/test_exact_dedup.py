@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fieldtally.llm import queries, queries_sql
 from fieldtally.llm.exact_dedup import drop_exact_duplicates, exact_duplicate_groups, sha256
 from fieldtally.llm.selection import screen
-from tests.compare import assert_matches_sql
-from tests.llm.samples import ODD_ROWS, bag, documents, plans_run
+from tests.compare import assert_matches_sql, plans_run
+from tests.llm.samples import ODD_ROWS, bag, documents
 
 VERDICT = ("doc_id", "keep_id", "group_size", "kept")
 
@@ -41,7 +41,7 @@ def test_a_hot_group_over_few_salts_without_python(spark, without_broadcasts):
     plans = plans_run(spark, lambda: found.extend(exact_duplicate_groups(docs, salts=3).collect()))
     assert Counter(row[:4] for row in found) == by_comparing_all(rows)
     assert {row.digest for row in found if row.doc_id == 0} == {hashlib.sha256(b"same").digest()}
-    assert "salt" in plans and not re.search("EvalPython|InPandas|InArrow", plans)
+    assert "salt" in str(plans) and not re.search("EvalPython|InPandas|InArrow", str(plans))
 
 
 def test_dropping_keeps_one_whole_row_of_each_text(odd_docs):
@@ -59,5 +59,5 @@ def test_no_documents(no_docs):
 def test_the_screen_misses_no_key_however_small_it_is(spark, max_bytes, most_suspects):
     rows = spark.range(60_000)
     marked = screen(rows, rows.where("id % 3 = 0"), "id", 20_000, max_bytes)
-    missed, suspects = marked.selectExpr("count_if(id % 3 = 0 AND NOT suspect)", "count_if(suspect)").first()
-    assert missed == 0 and suspects < most_suspects
+    keys, suspects = marked.where("suspect").selectExpr("count_if(id % 3 = 0)", "count(*)").first()
+    assert keys == 20_000 and suspects < most_suspects

@@ -7,7 +7,8 @@ import pytest
 from fieldtally.llm import queries
 from fieldtally.llm.license_templates import NOTICES, TEMPLATES, Template
 from fieldtally.llm.licenses import find_licenses
-from tests.llm.samples import ODD_ROWS, numbered, plans_run, prose
+from tests.compare import plans_run
+from tests.llm.samples import ODD_ROWS, numbered, prose
 
 PHRASES = {
     "under the mit license": "mit",
@@ -81,14 +82,14 @@ def test_reworded_notices_match_and_scattered_phrases_do_not_without_python(spar
         f"{prose(1, 20_000)} {reworded}",
         "The license is under review mit uns.",
         "UNDER-THE_MIT\nLicense; under the mit license",
-        "under the mit license",
+        "under the mit\xa0license",
     ]
     found = []
     plans = plans_run(spark, lambda: found.extend(find_licenses(numbered(spark, texts)).collect()))
     labelled = [[(m.label, m.places) for m in row.matches][-1:] for row in sorted(found)]
     assert labelled == [[("mit", None)], [], [("mit", [0, 4])], []]
-    assert "BroadcastHashJoin" in plans
-    assert not re.search("EvalPython|InPandas|InArrow|NestedLoop|Cartesian", plans)
+    assert "BroadcastHashJoin" in str(plans)
+    assert not re.search("EvalPython|InPandas|InArrow|NestedLoop|Cartesian", str(plans))
 
 
 def test_odd_rows_and_no_rows(odd_docs, no_docs):

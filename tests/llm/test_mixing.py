@@ -52,7 +52,9 @@ def test_what_exhausted_sources_lack_is_shared_again_and_again(spark):
 
 def test_budgets_nest_and_deep_searches_are_exact(spark, without_broadcasts, monkeypatch):
     monkeypatch.setattr(mixing, "_BITS_PER_HISTOGRAM", 6)
-    docs = spark.range(9000).selectExpr("id AS doc_id", "'' AS text", "if(id % 3 > 0, 'a', 'b') AS source")
+    docs = spark.range(9000).selectExpr(
+        "id AS doc_id", "'' AS text", "if(id % 3 > 0, 'a', 'b') AS source"
+    )
     weights = spark.createDataFrame([("a", 1.0), ("b", 1.0), ("absent", 5.0)], WEIGHTS)
     budgets = (0.1, 0.5, 1.5)
     copies, taken = defaultdict(dict), Counter()

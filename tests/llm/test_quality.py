@@ -80,7 +80,8 @@ def test_the_variance_of_each_level_is_recovered(spark):
 def test_odd_rows_with_a_small_training_bound(spark, odd_docs):
     labels = spark.createDataFrame([(n, 1) for n in (1, 2, 3, 6, 7, 7, 8, None)], LABELS)
     labels = labels.selectExpr("*", "'x' AS host", "'x' AS row_key")
-    scores = score_quality(odd_docs, labels, *queries.document_site(), max_training_rows=4).collect()
+    site = queries.document_site()
+    scores = score_quality(odd_docs, labels, *site, max_training_rows=4).collect()
     assert Counter(row.doc_id for row in scores) == Counter(row[0] for row in ODD_ROWS)
     assert {row.doc_id for row in scores if row.score == 0} == {3, 4, 5}
     assert len({row.score for row in scores if row.doc_id == 7}) == 1

@@ -77,7 +77,7 @@ def test_query_matches_plain_patterns(spark, small_dir, given_docs):
 def test_edges_of_the_patterns(spark):
     texts = [
         "😀é API_KEY' :  \"0123456789abcdef0\" Passwd=exactly12.ch token=eleven.char",
-        "token=secret: swallowed-by-the-short-match; toKen=not-an-ascii-letter",
+        "token=secret: swallowed-by-the-short-match; to\u212aen=not-an-ascii-letter",
         "AKIA" + "X" * 13 + " AKIA" + "7" * 16 + " " + "a" * 15 + " " + "ABCDEF" * 3,
         prose(1, 30_000) + " secret = at-the-very-end",
     ]

@@ -8,7 +8,7 @@ import xxhash
 
 from fieldtally.llm import queries, simhash
 from fieldtally.llm.components import connected_components
-from tests.llm.samples import ODD_ROWS, bag, components, numbered, prose
+from tests.llm.samples import ODD_ROWS, bag, components, documents, numbered, prose
 
 UNSIGNED = (1 << 64) - 1
 
@@ -39,7 +39,7 @@ def expected_groups(rows):
 def test_query_matches_comparing_all_pairs(spark, small_dir, given_docs):
     result = queries.near_duplicates(spark, small_dir).collect()
     assert all(re.fullmatch("[0-9a-f]{16}", row.fingerprint) for row in result)
-    found = Counter((r.doc_id, int(r.fingerprint, 16), r.component_id, r.group_size) for r in result)
+    found = Counter((r.doc_id, int(r.fingerprint, 16), *r[2:4]) for r in result)
     assert found == expected_groups([(doc["doc_id"], doc["text"]) for doc in given_docs])
     assert len({row.fingerprint for row in result}) > len({row.component_id for row in result})
 
@@ -52,12 +52,12 @@ def test_odd_rows(odd_docs):
 
 def test_short_texts_case_and_tied_votes(spark):
     texts = ["One", "one\ttwo  THREE", "a b c d", "a b c d e", "É é", "x " * 9]
-    found = {r.row_key.doc_id: r.fingerprint for r in simhash.fingerprints(numbered(spark, texts)).collect()}
-    assert [found[n] & UNSIGNED for n in range(len(texts))] == list(map(plain_fingerprint, texts))
+    found = sorted(simhash.fingerprints(numbered(spark, texts)).collect())
+    assert [row.fingerprint & UNSIGNED for row in found] == list(map(plain_fingerprint, texts))
 
 
 def test_dropping_keeps_one_whole_row_of_each_group(spark, odd_docs):
-    edited = numbered(spark, [prose(6, 40_000) + " Postscript."]).selectExpr("60L AS doc_id", "text")
+    edited = documents(spark, [(60, prose(6, 40_000) + " Postscript.")])
     docs = odd_docs.unionByName(edited, allowMissingColumns=True)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -22,7 +22,7 @@ from tests.llm.samples import ODD_ROWS, bag, numbered
 
 AWKWARD = [
     *"<|endoftext|> <|ENDOFTEXT|> <|startoftext|> 's 'LL ' Σ İ J e 12 . … 中文 😀".split(),
-    *" \t\n\r\x0b\x0c\x00\x1c\x85\xa0 ​̸́̌﻿",
+    *" \t\n\r\x0b\x0c\x00\x1c\x85\xa0\u2003\u200b\u0301\u030c\u0338\ufeff",
 ]
 
 
