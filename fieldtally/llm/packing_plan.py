@@ -16,15 +16,20 @@ import numpy as np
 
 # Lengths, each with the number of times that it is used.
 Configuration = tuple[tuple[int, int], ...]
+Solution = dict[Configuration, float]
 Plan = Counter[Configuration]
 
-# The solver takes about this many steps, so the fewer the lengths, the finer it works.
+# A pass takes about this many steps, so the fewer the lengths, the finer it works.
 _STEPS = 8192
 _FINEST_STEP = 0.01
 
 # A full step on a length multiplies its price by e to the minus this.
 _DISCOUNT = 0.4
 
+# Passes end when the last has gained, or the next can gain, less than this share of the sequences.
+_WORTHWHILE = 0.001
+_MOST_PASSES = 6
+
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Plan:
     """How many sequences of each configuration hold exactly the pieces in ``histogram``."""
@@ -34,31 +39,24 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Plan:
     return _use_up_room(round_solution(fractional, histogram, capacity), capacity)
 
 
-def solve_configuration_lp(
-    histogram: Mapping[int, int], capacity: int
-) -> dict[Configuration, float]:
-    """Multiplicative weights: keep buying the configurations that are worth most at current prices.
+def solve_configuration_lp(histogram: Mapping[int, int], capacity: int) -> Solution:
+    """Multiplicative weights, in passes that each supply the whole demand.
 
-    A length starts at a price equal to itself, which falls exponentially as its demand is supplied.
-    Lengths that are hard to place thus become dear, and get built around.
+    The first pass prices every length at itself. Each later one starts from the mean prices of the
+    one before, which estimate the dual solution, so scarce fillers are saved from the start.
     """
-    step = min(max(len(histogram) / _STEPS, _FINEST_STEP), 1.0)
-    most_at_once = max(_tokens(histogram.items()) / capacity * _FINEST_STEP, 1.0)
-    lacking = {length: float(count) for length, count in histogram.items() if count}
-    prices = [float(length) if length in lacking else 0.0 for length in range(capacity + 1)]
-    solution: dict[Configuration, float] = defaultdict(float)
-    while lacking:
-        for uses in _best_buys(prices, tolerance=step / 5):
-            limits = (min(step * histogram[n], lacking[n]) / times for n, times in uses.items())
-            amount = min(most_at_once, *limits)
-            solution[tuple(sorted(uses.items(), reverse=True))] += amount
-            for length, times in uses.items():
-                prices[length] *= math.exp(-_DISCOUNT * amount * times / (step * histogram[length]))
-                lacking[length] -= amount * times
-                if lacking[length] <= 1e-12 * histogram[length]:
-                    del lacking[length]
-                    prices[length] = 0.0
-    return solution
+    prices = np.array([length * bool(histogram.get(length)) for length in range(capacity + 1)])
+    fewest_possible = _tokens(histogram.items()) / capacity
+    best, best_size = {}, math.inf
+    for _ in range(_MOST_PASSES):
+        solution, prices = _supply(histogram, prices)
+        size = sum(solution.values())
+        gain = best_size - size
+        if gain > 0:
+            best, best_size = solution, size
+        if min(gain, best_size - fewest_possible) <= _WORTHWHILE * best_size:
+            break
+    return best
 
 
 def knapsack(prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,9 +77,7 @@ def knapsack(prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return best, chosen
 
 
-def round_solution(
-    fractional: Mapping[Configuration, float], histogram: Mapping[int, int], capacity: int
-) -> Plan:
+def round_solution(fractional: Solution, histogram: Mapping[int, int], capacity: int) -> Plan:
     """Round down, round up wherever the fractions add up to one more, and fit in what is left."""
     plan: Plan = Counter()
     unplaced = Counter(histogram)
@@ -100,15 +96,44 @@ def round_solution(
     return _best_fit(+plan, +unplaced, capacity)
 
 
-def _best_buys(prices: list[float], tolerance: float) -> Iterator[Counter[int]]:
+def _supply(histogram: Mapping[int, int], opening: np.ndarray) -> tuple[Solution, np.ndarray]:
+    """Buy the configurations that are worth most until nothing lacks; also return the mean prices.
+
+    A length's price falls exponentially as its demand is supplied. Lengths that are hard to place
+    thus become dear, and get built around.
+    """
+    step = min(max(len(histogram) / _STEPS, _FINEST_STEP), 1.0)
+    most_at_once = max(_tokens(histogram.items()) / len(opening) * _FINEST_STEP, 1.0)
+    lacking = {length: float(count) for length, count in histogram.items() if count}
+    prices, mean_prices = opening.astype(float).tolist(), np.zeros(len(opening))
+    solution: Solution = defaultdict(float)
+    while lacking:
+        current, bought = np.array(prices), 0.0
+        best, chosen = knapsack(current)
+        for uses in _best_buys(prices, best, chosen.tolist(), tolerance=step / 5):
+            limits = (min(step * histogram[n], lacking[n]) / times for n, times in uses.items())
+            amount = min(most_at_once, *limits)
+            solution[tuple(sorted(uses.items(), reverse=True))] += amount
+            bought += amount
+            for length, times in uses.items():
+                prices[length] *= math.exp(-_DISCOUNT * amount * times / (step * histogram[length]))
+                lacking[length] -= amount * times
+                if lacking[length] <= 1e-12 * histogram[length]:
+                    del lacking[length]
+                    prices[length] = 0.0
+        mean_prices += current / best[-1] * bought
+    return solution, mean_prices
+
+
+def _best_buys(
+    prices: list[float], best: np.ndarray, chosen: list[int], tolerance: float
+) -> Iterator[Counter[int]]:
     """The best configuration around each length, for as long as it is nearly the best of all.
 
     One knapsack table serves them all. ``prices`` may fall between two of them.
     """
-    opening = np.array(prices)
-    best, chosen = knapsack(opening)
-    chosen, bar = chosen.tolist(), (1 - tolerance) * float(best[-1])
-    for lead in np.flatnonzero((opening > 0) & (opening + best[::-1] >= bar))[::-1].tolist():
+    tabled, bar = np.array(prices), (1 - tolerance) * float(best[-1])
+    for lead in np.flatnonzero((tabled > 0) & (tabled + best[::-1] >= bar))[::-1].tolist():
         lengths, room = [lead], len(prices) - 1 - lead
         while length := chosen[room]:
             lengths.append(length)

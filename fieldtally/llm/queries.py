@@ -87,7 +87,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with the pattern matches counted and hashed."""
+    """Each document's secrets as ``kind:start:end``, with pattern matches counted and hashed."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))

@@ -141,6 +141,8 @@ def test_a_piece_that_cannot_fit_is_refused(spark):
         # Placing the longest first needs 1,100 sequences here.
         ({1030: 600, 530: 600, 520: 600, 490: 1200}, 900),
         ({1100: 10**12, 400: 2 * 10**12}, 10**12),
+        # Each long piece needs the short one that completes it, which many others could use too.
+        (dict.fromkeys(range(1, 2048), 100), 102_350),
         ({2048: 7, 1025: 5, 1: 3}, 12),
     ],
 )
