@@ -23,18 +23,26 @@ def id_column(name: str) -> str:
 
 
 def parse_exports(pages: DataFrame) -> DataFrame:
-    """The pages of the known objects, each with its records in the column named after the object.
+    """A row per record of the known objects, which is in the column named after its object.
 
-    That column is null for a page that cannot be read whole.
+    ``position`` counts a page's records from 1. A page without any keeps one row, where it is null;
+    so does a page that is not ``readable`` as a whole.
     """
-    records = (
-        _of_object(name, page_records(_record_type(name))).alias(name) for name in CRM_OBJECTS
+    page = ["file_id", "object_name", "export_name", "page_no"]
+    lists = (_of_object(name, page_records(_record_type(name))).alias(name) for name in CRM_OBJECTS)
+    readable = F.expr(" OR ".join(f"{name} IS NOT NULL" for name in CRM_OBJECTS))
+    records = F.arrays_zip(*(F.coalesce(name, F.array()).alias(name) for name in CRM_OBJECTS))
+    return (
+        _known(pages)
+        .select(*page, *lists)
+        .withColumn("readable", readable)
+        .select(*page, "readable", F.posexplode_outer(records).alias("index", "record"))
+        .selectExpr(*page, "readable", "index + 1 AS position", "record.*")
     )
-    return _known(pages).select("file_id", "object_name", "export_name", "page_no", *records)
 
 
 def unreadable_pages(parsed: DataFrame) -> DataFrame:
-    return parsed.where(" AND ".join(f"{name} IS NULL" for name in CRM_OBJECTS)).drop(*CRM_OBJECTS)
+    return parsed.where("NOT readable").drop("readable", "position", *CRM_OBJECTS)
 
 
 def last_deliveries(parsed: DataFrame, name: str) -> DataFrame:
@@ -44,12 +52,9 @@ def last_deliveries(parsed: DataFrame, name: str) -> DataFrame:
     ``deliveries``. A record without an id is skipped.
     """
     key, *others = declared_schema(name).names
-    records = parsed.select("file_id", F.posexplode(name).alias("index", "record")).selectExpr(
-        *(f"record.{'.'.join(path)} AS {column}" for column, path in _paths(name).items()),
-        "file_id",
-        "index + 1 AS position",
-    )
     arrival = ["file_id", "position"]
+    columns = (f"{name}.{'.'.join(path)} AS {column}" for column, path in _paths(name).items())
+    records = parsed.where(F.col("object_name") == name).selectExpr(*columns, *arrival)
     latest = (
         records.where(present(key))
         .groupBy(key)
