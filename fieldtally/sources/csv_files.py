@@ -7,6 +7,7 @@ split among tasks unless it has line breaks inside quotes.
 
 from __future__ import annotations
 
+import csv
 from collections import Counter
 from collections.abc import Sequence
 from typing import Any
@@ -22,6 +23,8 @@ from fieldtally.paths import escape_glob
 # What Spark's parser makes room for unless it is told otherwise.
 _DEFAULT_COLUMNS = 20_480
 
+_MARK = "\N{BYTE ORDER MARK}"
+
 
 def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV file, a folder of them or a glob as one table.
@@ -50,11 +53,24 @@ def scan_first_column(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def read_headed(spark: SparkSession, paths: Sequence[str], **options: Any) -> DataFrame:
     """Files that share a header, with its fields as column names. Spark would renumber repeats."""
-    unheaded = spark.read.options(**options).csv(list(paths), header=False)
-    if (header := unheaded.first()) is None:
+    header = _header(spark, paths[0], options.get("encoding", UTF8), options.get("lineSep"))
+    if not header:
         raise MissingColumnsError(f"{paths[0]} does not hold CSV with a header line")
-    rows = spark.read.schema(unheaded.schema).options(**options).csv(list(paths), header=True)
-    return rows.toDF(*(name or "" for name in header))
+    schema = ", ".join(f"field{place} string" for place in range(len(header)))
+    return spark.read.schema(schema).options(**options).csv(list(paths), header=True).toDF(*header)
+
+
+def _header(spark: SparkSession, path: str, encoding: str, line_end: str | None) -> list[str]:
+    """The fields of the first record, from as few of the first lines as it takes."""
+    lines = spark.read.text(path, lineSep=line_end).where("_metadata.file_block_start = 0")
+    wanted = 2
+    while True:
+        first = lines.selectExpr("binary(value)").take(wanted)
+        reader = csv.reader(row[0].decode(encoding).removeprefix(_MARK) + "\n" for row in first)
+        header = next(filter(None, reader), [])
+        if reader.line_num < wanted:
+            return header
+        wanted *= 16
 
 
 def _tables(spark: SparkSession, path: str) -> list[DataFrame]:
@@ -89,7 +105,7 @@ def _probe(spark: SparkSession, path: str) -> DataFrame:
     header = F.expr("xxhash64(binary(value), if(quotes % 2 = 1, file, ''))")
     # Reading line by line would also skip a record that holds nothing but spaces.
     multi_line = F.expr("quotes % 2 = 1 OR btrim(value, ' \t') = ''")
-    blocks = lines.where(~F.col("value").isin("", "\ufeff")).groupBy("file", "block")
+    blocks = lines.where(~F.col("value").isin("", _MARK)).groupBy("file", "block")
     files = blocks.agg(
         F.bool_and(F.is_valid_utf8("value")).alias("is_utf8"),
         F.bool_or(multi_line).alias("multi_line"),
