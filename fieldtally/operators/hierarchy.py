@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,8 +44,13 @@ def resolve_parents(
 
 
 def attach_node(rows: DataFrame, nodes: DataFrame, code: str, **columns: str) -> DataFrame:
-    """Look up the node in column ``code``, and add its columns as ``new_name=node_column``."""
-    return lookup(rows, _node_columns(nodes, code, columns), [code], costly=True)
+    """Look up the node in column ``code``, and add its columns as ``new_name=node_column``.
+
+    ``nodes`` should be a stored table. Adaptive execution can then split a node that many rows
+    name, with no pass to find it.
+    """
+    wanted = nodes.select("node_code", *columns.values()).toDF(code, *columns)
+    return rows.join(wanted, code, "left")
 
 
 def main_territories(roster: DataFrame, role: str) -> DataFrame:
@@ -58,26 +63,22 @@ def main_territories(roster: DataFrame, role: str) -> DataFrame:
 def reporting_lines(nodes: DataFrame) -> DataFrame:
     """For every node taken as a ``territory``, the area, zone and national nodes above it.
 
-    The upper two steps are taken once per distinct area. ``nodes`` should be a stored table: it is
-    read for every step, and adaptive execution can then split a parent that has many children.
+    The upper two steps are taken once per distinct area.
     """
-
-    def step_up(rows: DataFrame, code: str, **columns: str) -> DataFrame:
-        return rows.join(_node_columns(nodes, code, columns), code, "left")
-
     areas = nodes.selectExpr("parent_code AS area_code").distinct()
-    areas = step_up(areas, "area_code", zone_code="parent_code", zone_name="parent_name")
-    areas = step_up(
+    areas = attach_node(areas, nodes, "area_code", zone_code="parent_code", zone_name="parent_name")
+    areas = attach_node(
         areas,
+        nodes,
         "zone_code",
         zone_holder="holder_name",
         zone_hq="hq",
         national_code="parent_code",
         national_name="parent_name",
     )
-    areas = step_up(areas, "national_code", national_holder="holder_name")
-    own_area = {"area_code": "parent_code", "area_name": "parent_name"}
-    return _node_columns(nodes, "territory", own_area).join(areas, "area_code", "left")
+    areas = attach_node(areas, nodes, "national_code", national_holder="holder_name")
+    own_area = ["node_code AS territory", "parent_code AS area_code", "parent_name AS area_name"]
+    return nodes.selectExpr(*own_area).join(areas, "area_code", "left")
 
 
 def team_hierarchy(
@@ -141,7 +142,3 @@ def hierarchy_conflicts(org_nodes: DataFrame, roster: DataFrame) -> DataFrame:
         by_node.select("node_code", F.explode("issues").alias("issue")),
         orphans.withColumn("issue", F.lit("unknown_parent")),
     )
-
-
-def _node_columns(nodes: DataFrame, code: str, columns: Mapping[str, str]) -> DataFrame:
-    return nodes.select("node_code", *columns.values()).toDF(code, *columns)

@@ -12,7 +12,8 @@ from fieldtally.functions.dates import month_of
 from fieldtally.operators import extracts
 from fieldtally.operators.coverage import coverage_scorecard
 from fieldtally.operators.effort import counted_reports, effort_totals
-from fieldtally.operators.hierarchy import attach_node, resolve_parents
+from fieldtally.operators.hierarchy import resolve_parents
+from fieldtally.operators.joins import lookup
 from fieldtally.operators.relational import merge_figures
 from fieldtally.operators.scorecards import attach_metrics, with_call_average
 from fieldtally.paths import escape_glob
@@ -66,7 +67,8 @@ def monthly_figures(
     nodes = resolve_parents(tables["org_nodes"], tables["roster"], settings.foreign_division_names)
     reps = extracts.active_roster(tables["roster"], end, companies, [REP])
     reps = reps.select(*identity, "territory", "joined_on")
-    reps = attach_node(reps, nodes, "territory", abm_name="parent_name")
+    managers = nodes.selectExpr("node_code AS territory", "parent_name AS abm_name")
+    reps = lookup(reps, managers, ["territory"])
     spine = reps.withColumn("month_start", each_month).where(F.col("joined_on") <= month_end)
     sheet = attach_metrics(spine, figures.select(*_KEYS, *_FIGURES), _KEYS)
     return sheet.select("month_start", *identity, "abm_name", *_FIGURES)
