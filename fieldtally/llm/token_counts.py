@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.llm.batches import Batches, Columns, map_batches, measure_texts, text_slices
 from fieldtally.llm.corpus import readable_text, whole_text
-from fieldtally.llm.tokenizer import pre_tokens, share_tokenizer, worker_encoder
+from fieldtally.llm.tokenizer import TokenizerSpec, share_tokenizer, worker_encoder
 from fieldtally.workspace import materialize
 
 BROADCAST_BYTES = 32 << 20
@@ -43,12 +43,12 @@ def count_tokens(
     tokenizer = share_tokenizer(spark, tokenizer_file)
     n_bytes = F.octet_length(whole_text()).cast("long")
     texts = docs.select("doc_id", n_bytes.alias("n_bytes"), readable_text().alias("text"))
-    common = _with_pieces(_common_words(texts, broadcast_bytes), tokenizer)
+    common = _with_pieces(_common_words(texts, tokenizer, broadcast_bytes), tokenizer)
     common = spark.sparkContext.broadcast(common.toArrow().combine_chunks())
 
     frequencies = measure_texts(
         texts,
-        lambda batch: _frequencies(batch, common.value),
+        lambda batch: _frequencies(batch, tokenizer.value, common.value),
         "common_tokens long, rare array<struct<word: string, times: int>>",
         _SLICE_BYTES,
     )
@@ -66,12 +66,12 @@ def count_tokens(
     )
 
 
-def _common_words(texts: DataFrame, max_bytes: int) -> DataFrame:
+def _common_words(texts: DataFrame, tokenizer: Broadcast, max_bytes: int) -> DataFrame:
     """The pre-tokens that recur most within slices of the corpus, as many as fit ``max_bytes``."""
 
     def recurring(batches: Batches) -> Iterator[Columns]:
         for part in text_slices(batches, _SLICE_BYTES):
-            _, numbers, words = pre_tokens(part["text"])
+            _, numbers, words = tokenizer.value.pre_tokens(part["text"])
             times = np.bincount(numbers)
             yield words.filter(times > 1), times[times > 1]
 
@@ -93,9 +93,9 @@ def _with_pieces(words: DataFrame, tokenizer: Broadcast) -> DataFrame:
     return map_batches(words, count, "word string, pieces int")
 
 
-def _frequencies(texts: pa.Array, common: pa.Table) -> Columns:
+def _frequencies(texts: pa.Array, tokenizer: TokenizerSpec, common: pa.Table) -> Columns:
     """For each text, the tokens of its common pre-tokens and the frequencies of the others."""
-    starts, numbers, words = pre_tokens(texts)
+    starts, numbers, words = tokenizer.pre_tokens(texts)
     places = pc.index_in(common["word"], words).fill_null(-1).to_numpy()
     pieces = np.full(len(words), -1, np.int32)
     pieces[places[places >= 0]] = common["pieces"].to_numpy()[places >= 0]

@@ -1,13 +1,16 @@
 """Applying a published tokenizer once per distinct pre-token instead of once per text.
 
-A pre-token here is a run of characters between ASCII white space. A tokenizer that drops white
-space may cut it further but never joins two, so a text's ids are those of its pre-tokens in order.
-Normalising, special strings and merging are all left to the ``tokenizers`` library.
+A pre-token here is a stretch of text that the tokenizer may cut further but never joins to its
+neighbours, so a text's ids are those of its pre-tokens in order. For a tokenizer that drops white
+space it is a word. For a byte-level one it runs from a space that follows a word to the next such
+space. Normalising, special strings and merging are all left to the ``tokenizers`` library.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import batched
 
@@ -18,6 +21,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from fieldtally.functions.text import WHITE_SPACE
+
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 # How much a worker remembers of the pre-tokens that it has met, and their ids.
@@ -27,6 +32,39 @@ _IDS = pa.list_(pa.uint32())
 _WORDS_AT_ONCE = 1024
 _SPACING_SAMPLE = " It's  two\twords,\n\nor 12 (more) . "
 
+# Whether a byte cannot be the last of a white-space character in UTF-8.
+_ENDS_WORD = np.arange(256) > ord(" ")
+_ENDS_WORD[[space.encode()[-1] for space in WHITE_SPACE]] = False
+
+
+@dataclass(frozen=True)
+class TokenizerSpec:
+    """A tokenizer's JSON definition, and whether its tokens hold the spaces between words."""
+
+    definition: str
+    keeps_spaces: bool
+
+    @classmethod
+    def load(cls, path: str) -> TokenizerSpec:
+        """Read a ``tokenizers`` file, and try on a sample where its texts may be cut."""
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        special = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        sample = " ".join([*special, _SPACING_SAMPLE])
+        for spec in (cls(tokenizer.to_str(), keeps_spaces) for keeps_spaces in (False, True)):
+            _, numbers, words = spec.pre_tokens(pa.array([sample]))
+            whole, *parts = _encode(tokenizer, [sample, *words.take(numbers).to_pylist()])
+            if whole == [token for part in parts for token in part]:
+                return spec
+        raise ValueError(f"{path} has tokens that span words, so it cannot be applied word by word")
+
+    def pre_tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """Where each text's pre-tokens start, their numbers in order, and the distinct ones."""
+        split = _cut_before_spaces(texts) if self.keeps_spaces else pc.ascii_split_whitespace(texts)
+        numbered = split.values.dictionary_encode()
+        return split.offsets.to_numpy(), numbered.indices.to_numpy(), numbered.dictionary
+
 
 def tokenizer_path(name: str = DEFAULT_TOKENIZER, folder: str | None = None) -> str:
     """A tokenizer's file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -36,28 +74,16 @@ def tokenizer_path(name: str = DEFAULT_TOKENIZER, folder: str | None = None) ->
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Read a ``tokenizers`` file and broadcast its definition, so executors need no copy of it."""
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    whole, *parts = _encode(tokenizer, [_SPACING_SAMPLE, *_SPACING_SAMPLE.split()])
-    if whole != [token for part in parts for token in part]:
-        raise ValueError(f"{path} encodes white space, so it cannot be applied word by word")
-    return spark.sparkContext.broadcast(tokenizer.to_str())
-
-
-def pre_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Where each text's pre-tokens start, their numbers in order, and the distinct ones."""
-    split = pc.ascii_split_whitespace(texts)
-    numbered = split.values.dictionary_encode()
-    return split.offsets.to_numpy(), numbered.indices.to_numpy(), numbered.dictionary
+    """Broadcast a file's ``TokenizerSpec``, so that the executors need no copy of the file."""
+    return spark.sparkContext.broadcast(TokenizerSpec.load(path))
 
 
 class WordEncoder:
     """A tokenizer with a bounded memory of the pre-tokens that it has encoded."""
 
-    def __init__(self, definition: str) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, spec: TokenizerSpec) -> None:
+        self.spec = spec
+        self.tokenizer = Tokenizer.from_str(spec.definition)
         self.known_words = pa.array([], pa.string())
         self.known_ids = pa.array([], _IDS)
 
@@ -71,8 +97,8 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Where each text's ids start, and all the ids in order."""
-        starts, numbers, words = pre_tokens(texts)
-        ids = self._recall(words.cast(pa.string())).take(numbers)
+        starts, numbers, words = self.spec.pre_tokens(texts)
+        ids = self._recall(words).take(numbers)
         return ids.offsets.to_numpy()[starts], ids.values.to_numpy()
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
@@ -98,12 +124,24 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def worker_encoder(definition: str) -> WordEncoder:
+def worker_encoder(spec: TokenizerSpec) -> WordEncoder:
     """The encoder that the tasks of one Python worker share."""
     # Spark already runs a worker for each core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordEncoder(definition)
+    return WordEncoder(spec)
+
+
+def _cut_before_spaces(texts: pa.Array) -> pa.ListArray:
+    _, offsets, content = pa.concat_arrays([texts]).buffers()
+    starts = np.frombuffer(offsets, np.int32, len(texts) + 1)
+    data = np.frombuffer(content, np.uint8, starts[-1])
+    is_edge = np.zeros(len(data) + 1, bool)
+    is_edge[1:-1] = (data[1:] == ord(" ")) & _ENDS_WORD[data[:-1]]
+    is_edge[starts] = True
+    edges = np.flatnonzero(is_edge).astype(np.int32)
+    parts = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), content)
+    return pa.ListArray.from_arrays(np.searchsorted(edges, starts).astype(np.int32), parts)
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str] | tuple[str, ...]) -> list[list[int]]:
+def _encode(tokenizer: Tokenizer, texts: Sequence[str]) -> list[list[int]]:
     return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

@@ -11,29 +11,29 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from fieldtally.llm import queries, tokenizer
 from fieldtally.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from fieldtally.llm.packing_plan import knapsack, plan_sequences, solve_configuration_lp
 from fieldtally.llm.token_counts import count_tokens
-from fieldtally.llm.tokenizer import WordEncoder, tokenizer_path
+from fieldtally.llm.tokenizer import TokenizerSpec, WordEncoder, tokenizer_path
 from tests.llm.samples import ODD_ROWS, bag, numbered
 
 AWKWARD = [
     *"<|endoftext|> <|ENDOFTEXT|> <|startoftext|> 's 'LL ' Σ İ J e 12 . … 中文 😀".split(),
-    *" \t\n\r\x0b\x0c\x00\x1c\x85\xa0\u2003\u200b\u0301\u030c\u0338\ufeff",
+    *"     \t\n\r\x0b\x0c\x00\x1c\x85\xa0\u2003\u200b\u0301\u030c\u0338\ufeff",
 ]
 
 
-@pytest.fixture(scope="module")
-def library():
-    return Tokenizer.from_file(tokenizer_path())
+def whole_text_ids(name):
+    library = Tokenizer.from_file(tokenizer_path(name))
+    return lambda text: library.encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.fixture(scope="module")
-def ids_of(library):
-    return lambda text: library.encode(text or "", add_special_tokens=False).ids
+def ids_of():
+    return whole_text_ids("word_bpe_49k.json")
 
 
 def assert_gapless(packed, capacity):
@@ -51,9 +51,10 @@ def assert_gapless(packed, capacity):
     return len(sequences)
 
 
-def test_word_by_word_ids_equal_whole_text_ids_while_forgetting(library, ids_of, monkeypatch):
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_word_by_word_ids_equal_whole_text_ids_while_forgetting(monkeypatch, name):
     monkeypatch.setattr(tokenizer, "MEMORY_BYTES", 2000)
-    encoder = WordEncoder(library.to_str())
+    encoder, ids_of = WordEncoder(TokenizerSpec.load(tokenizer_path(name))), whole_text_ids(name)
     texts = st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3), max_size=12).map("".join)
 
     @settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -74,15 +75,20 @@ def test_token_query(spark, small_dir, given_docs, ids_of):
     assert bag(queries.document_tokens(spark, small_dir)) == expected
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 3000])
-def test_counts_of_odd_rows(odd_docs, ids_of, without_broadcasts, broadcast_bytes):
+@pytest.mark.parametrize(
+    "name, broadcast_bytes",
+    [("word_bpe_49k.json", 0), ("word_bpe_49k.json", 3000), ("byte_bpe_50k.json", 3000)],
+)
+def test_counts_of_odd_rows(odd_docs, without_broadcasts, name, broadcast_bytes):
+    ids_of = whole_text_ids(name)
     expected = ((n, len((text or "").encode()), len(ids_of(text))) for n, text, *_ in ODD_ROWS)
-    assert bag(count_tokens(odd_docs, tokenizer_path(), broadcast_bytes)) == Counter(expected)
+    assert bag(count_tokens(odd_docs, tokenizer_path(name), broadcast_bytes)) == Counter(expected)
 
 
-def test_a_tokenizer_that_encodes_spaces_is_refused(no_docs):
-    with pytest.raises(ValueError, match="white space"):
-        count_tokens(no_docs, tokenizer_path("byte_bpe_50k.json"))
+def test_a_tokenizer_whose_tokens_span_words_is_refused(no_docs, tmp_path):
+    Tokenizer(models.WordLevel({"?": 0}, unk_token="?")).save(f"{tmp_path}/whole_texts.json")
+    with pytest.raises(ValueError, match="span words"):
+        count_tokens(no_docs, f"{tmp_path}/whole_texts.json")
 
 
 def test_no_documents(no_docs):
