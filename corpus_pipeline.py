@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept. All but the last return the same
-columns that they were given; the operators' docstrings say how odd rows are treated.
+columns that they were given, extra ones included. Every stage reads whole texts, takes a null text
+as empty, accepts nulls in any other column, and turns no rows into no rows.
 """
 
 from __future__ import annotations
@@ -18,17 +19,23 @@ from fieldtally.workspace import materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier, fitted on the folder's labels, rejects. Texts without words go."""
+    """Drop what the classifier, fitted on the folder's labels, rejects.
+
+    Texts without words go. A score on the threshold stays, and a row's repeats share its fate.
+    """
     return drop_low_quality(docs, read_corpus(spark, sf_dir, "labels"), *document_site())
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, that with the largest id. Null and empty texts are the same."""
+    """Keep one row of each text, that with the largest id. A repeated row stays once."""
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group linked by close SimHashes."""
+    """Keep one row, that with the smallest id, of each group linked by close SimHashes.
+
+    Texts without words form a group. A repeated row stays once.
+    """
     return drop_near_duplicates(docs)
 
 

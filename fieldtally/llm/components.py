@@ -2,8 +2,8 @@
 
 In a round, each task merges the links that it holds and names a root for every node among them. A
 node that gets several roots links those roots for the next round; nodes that are nobody's root drop
-out. Roots are chosen in a scrambled order, so that even a chain of consecutive ids shrinks by a
-constant factor each round. A node of any degree costs one row per task.
+out. Roots are chosen in a scrambled order, so that even a chain of consecutive ids takes few
+rounds. A node of any degree costs one row per task.
 """
 
 from __future__ import annotations

@@ -51,7 +51,8 @@ def top_matches(
 
     Both inputs have an integer ``id`` and ``weights``. Absent terms and null weights count as zero,
     so vectors may differ in length or be empty. Ties go to the smaller id. A row without id or
-    vector takes no part, and an id that is repeated counts once. Scores must fit in 64 bits.
+    vector takes no part, and an id that is repeated counts once. Scores must fit in 64 bits. Other
+    columns are ignored, and no rows give no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
