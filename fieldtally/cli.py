@@ -31,6 +31,7 @@ from fieldtally.sinks.reports import Report
 from fieldtally.sources.csv_files import scan_csv, scan_first_column
 from fieldtally.sources.workbooks import MANAGER_SHEET, MissingSheetError
 from fieldtally.streaming import joint_work, reports, visits
+from fieldtally.streaming.crm_exports import stream_crm_exports
 
 _FEEDS = {
     "reports": reports.stream_report_upserts,
@@ -39,6 +40,7 @@ _FEEDS = {
     "attainment": visits.stream_frequency_attainment,
     "plan-matches": visits.stream_plan_matches,
     "joint-work": joint_work.stream_joint_work,
+    "crm-exports": stream_crm_exports,
 }
 
 

@@ -60,7 +60,7 @@ def main_territories(roster: DataFrame, role: str) -> DataFrame:
     return keep_last(held, ["employee_code"], "roster_id").drop("roster_id")
 
 
-def reporting_lines(nodes: DataFrame) -> DataFrame:
+def nodes_above(nodes: DataFrame) -> DataFrame:
     """For every node taken as a ``territory``, the area, zone and national nodes above it.
 
     The upper two steps are taken once per distinct area.
@@ -89,7 +89,7 @@ def team_hierarchy(
     Where the sheets name no zone or national manager, the CRM's holder of that node is shown.
     """
     team = main_territories(roster, REP).where(other_than("division", unsummarized_divisions))
-    team = lookup(team, reporting_lines(nodes), ["territory"], costly=True)
+    team = lookup(team, nodes_above(nodes), ["territory"], costly=True)
     return team.selectExpr(
         "employee_code",
         "division",

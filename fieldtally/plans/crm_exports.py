@@ -78,23 +78,27 @@ def publish_from_pages(
     return run.publish()
 
 
-def load_crm_exports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Load the exports, and tell of every stored record where it came from and how full it is."""
-    pages = read_table(spark, data_dir, "crm_exports")
+def account_for_records(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For every loaded record: where it came from, whose it is, and how many columns it fills."""
 
-    def account(name: str, rows: DataFrame) -> DataFrame:
+    def account(name: str) -> DataFrame:
         filled = " + ".join(f"int({column} IS NOT NULL)" for column in declared_schema(name).names)
-        return rows.selectExpr(
+        return tables[name].selectExpr(
             f"'{name}' AS object_name",
             f"{id_column(name)} AS record_id",
             *("file_id", "position", "deliveries", "company_code", "employee_code"),
             f"{filled} AS filled",
         )
 
-    tables = load_tables(pages, output_folder(spark, output_dir))
-    return union_tables(*(account(name, rows) for name, rows in tables.items()))
+    return union_tables(*map(account, tables))
+
+
+def load_crm_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the exports into seven tables, and account for every stored record."""
+    pages = read_table(spark, data_dir, "crm_exports")
+    return account_for_records(load_tables(pages, output_folder(spark, output_dir)))
 
 
 def monthly_run_from_pages(

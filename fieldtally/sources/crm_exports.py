@@ -45,27 +45,31 @@ def unreadable_pages(parsed: DataFrame) -> DataFrame:
     return parsed.where("NOT readable").drop("readable", "position", *CRM_OBJECTS)
 
 
-def last_deliveries(parsed: DataFrame, name: str) -> DataFrame:
-    """An object's table, each record as it last arrived: in the latest file, at the last place.
+def deliveries(parsed: DataFrame, name: str) -> DataFrame:
+    """Each occurrence of an object's records that has an id, as a row of its table.
 
-    The table's columns are followed by that ``file_id`` and ``position``, and by the number of
-    ``deliveries``. A record without an id is skipped.
+    The table's columns are followed by ``file_id``, ``position`` and a count of ``deliveries``, 1.
     """
-    key, *others = declared_schema(name).names
-    arrival = ["file_id", "position"]
     columns = (f"{name}.{'.'.join(path)} AS {column}" for column, path in _paths(name).items())
-    records = parsed.where(F.col("object_name") == name).selectExpr(*columns, *arrival)
-    latest = (
-        records.where(present(key))
-        .groupBy(key)
-        .agg(
-            F.max_by(F.struct(*others, *arrival), F.struct(*arrival)).alias("last"),
-            F.count("*").alias("deliveries"),
-        )
+    records = parsed.where(F.col("object_name") == name)
+    rows = records.selectExpr(*columns, "file_id", "position", "1L AS deliveries")
+    return rows.where(present(id_column(name)))
+
+
+def keep_last_delivery(rows: DataFrame) -> DataFrame:
+    """Each record as it last arrived, in the latest file at the last place, and how often."""
+    key, *others, _ = rows.columns
+    latest = rows.groupBy(key).agg(
+        F.max_by(F.struct(*others), F.struct("file_id", "position")).alias("last"),
+        F.sum("deliveries").alias("deliveries"),
     )
     return latest.select(key, "last.*", "deliveries")
 
 
+def last_deliveries(parsed: DataFrame, name: str) -> DataFrame:
+    return keep_last_delivery(deliveries(parsed, name))
+
+
 def export_completeness(pages: DataFrame) -> DataFrame:
     """Per export: whether its last page, all pages before it and all announced records came."""
 

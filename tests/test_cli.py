@@ -35,6 +35,8 @@ def test_a_month_is_published_and_rerun(tiny_dir, tmp_path, capsys):
         ("year-to-date", {"month": "2025-11"}, "2025-10-01"),
         ("audit", {}, "crm_page"),
         ("merge", {}, "updated"),
+        ("load", {}, "missing_pages"),
+        ("workbooks", {}, "ABM Summary"),
         ("follow", {"feed": "call-totals"}, "actual_calls"),
     ],
 )
@@ -54,6 +56,15 @@ def test_cards_from_exported_files(exports, capsys):
     assert "|rené|20|200|1|1|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_name_lists_with_different_headers_all_count(exports, capsys):
+    log = 'Date,User: Full Name,Work With\n3-11-25,René,"Al,Cy"'
+    (exports / "log.csv").write_text(log, "utf-8")
+    (exports / "names east.csv").write_text("Name\nCy\n")
+    inputs = {"workbook": exports / "book", "log": exports / "log.csv"}
+    run("cards", output=exports / "out", names=exports / "names*.csv", **inputs)
+    assert "|rené|20|200|2|2|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_consolidation_of_an_exported_sheet(exports):
     run("consolidate", sheet=exports / "book" / "ABM.csv", output=exports / "out")
     assert csv_lines(exports / "out" / "ABM Summary")[1:] == [["René", "20.0", "200.0", "", "", ""]]

@@ -19,7 +19,7 @@ from fieldtally.plans import (
 )
 from fieldtally.plans.month import Month
 from fieldtally.settings import SCORED_ROLES
-from fieldtally.workspace import materialize, scratch_scope, shared_root
+from fieldtally.workspace import materialize, run_together, scratch_scope, shared_root
 from tests.compare import plans_run
 
 UNSCALABLE = ("CartesianProduct", "NestedLoopJoin", "Python", "InPandas")
@@ -146,6 +146,7 @@ def test_a_scope_removes_only_the_scratch_tables_made_in_it(spark):
     before = materialize(spark.range(3))
     with scratch_scope():
         within = materialize(spark.range(3)).inputFiles()
+        within += run_together(spark, lambda: materialize(spark.range(3)).inputFiles())[0]
     assert not any(is_file(spark, file) for file in within)
     assert before.count() == materialize(spark.range(3)).count() == 3
 
