@@ -22,9 +22,12 @@ from fieldtally.workspace import fresh_folder
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[Any]
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 5 << 20
 SLICE_ROWS = 8192
 
+# A batch is held twice outside the JVM's heap and twice in Python, and by default has 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 _ARCHIVE = "fieldtally-source.zip"
 _shipping = threading.Lock()
 
@@ -33,7 +36,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns as arrays or lists, in schema order."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
@@ -45,15 +48,12 @@ def map_batches(
 
 
 def measure_texts(
-    rows: DataFrame,
-    measure: Callable[[pa.Array], Columns],
-    columns: str,
-    slice_bytes: int = SLICE_BYTES,
+    rows: DataFrame, measure: Callable[[pa.Array], Columns], columns: str
 ) -> DataFrame:
     """Replace ``text`` by the ``columns`` that ``measure`` makes of it, row for row."""
 
     def run(batches: Batches) -> Iterator[Columns]:
-        for part in text_slices(batches, slice_bytes):
+        for part in text_slices(batches):
             yield *part.drop_columns("text").columns, *measure(part["text"])
 
     return map_batches(rows, run, in_place_of_text(rows, columns))
@@ -64,21 +64,23 @@ def in_place_of_text(rows: DataFrame, columns: str) -> StructType:
     return StructType([*rows.drop("text").schema, *StructType.fromDDL(columns)])
 
 
-def text_slices(batches: Batches, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches to at most ``slice_bytes`` of text each. A longer text is a slice of its own."""
+def text_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Cut batches to at most ``SLICE_BYTES`` of text each. A longer text is a slice of its own."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
         start = 0
         while start < len(batch):
-            limit = slice_bytes + (ends[start - 1] if start else 0)
+            limit = SLICE_BYTES + (ends[start - 1] if start else 0)
             fitting = int(np.searchsorted(ends, limit, "right")) - start
             length = min(max(fitting, 1), SLICE_ROWS)
             yield batch.slice(start, length)
             start += length
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on executors that do not have it installed. Done once."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this library to the executors, and keep batches small unless their size has been set."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     with _shipping:
         if not any(file.endswith(_ARCHIVE) for file in spark.sparkContext.listFiles):
             spark.sparkContext.addPyFile(_store_archive(spark))

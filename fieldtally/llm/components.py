@@ -26,13 +26,15 @@ _SCRAMBLE = np.int64(0x61C8864680B583EB)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``root`` for both ends of all ``links``, whose columns ``a``, ``b`` are longs.
+    """``node`` and ``root`` for every node that ``links``, longs ``a`` and ``b``, tie to another.
 
     Two nodes have the same root exactly if a path of links joins them.
     """
     rounds = []
     while True:
-        local = map_batches(links, _local_roots, "node long, root long, rank long")
+        # Any split of the links gives the right result, so Spark is free to split a hub's.
+        gathered = links.where("a != b").hint("rebalance", "b")
+        local = map_batches(gathered, _local_roots, "node long, root long, rank long")
         merged, seen = materialize_measured(
             local.groupBy("node").agg(
                 F.min_by("root", "rank").alias("root"), F.collect_set("root").alias("roots")
@@ -43,8 +45,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not seen["unsettled"]:
             break
         links = merged.select(F.explode("roots").alias("a"), F.col("root").alias("b"))
-        # Any split of the links gives the right result, so Spark is free to split a hub's.
-        links = links.where("a != b").hint("rebalance", "b")
 
     final = rounds.pop()
     for earlier in reversed(rounds):

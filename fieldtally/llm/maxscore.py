@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtally.llm.batches import ship_library
+from fieldtally.llm.batches import prepare_workers
 
 SHARD_ROWS = 16384
 BLOCK_QUERIES = 1024
@@ -56,7 +56,7 @@ def top_matches(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     queries, rows = _as_lists(queries), _as_lists(rows)
     blocks = max(math.ceil(queries.count() / block_queries), 1)
     shards = max(math.ceil(rows.count() / shard_rows), 1)

@@ -8,7 +8,7 @@ would be the hot keys of the join, are broadcast; only the rare ones are shuffle
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,8 @@ from fieldtally.workspace import materialize
 
 BROADCAST_BYTES = 32 << 20
 
-_SLICE_BYTES = 16 << 20
+# A pre-token is a candidate for the broadcast if it occurs twice within this many slices of text.
+_SLICES_PER_COUNT = 6
 
 # An Arrow offset and a piece count for each broadcast word.
 _BYTES_PER_ENTRY = 8
@@ -50,7 +51,6 @@ def count_tokens(
         texts,
         lambda batch: _frequencies(batch, tokenizer.value, common.value),
         "common_tokens long, rare array<struct<word: string, times: int>>",
-        _SLICE_BYTES,
     )
     # Numbered as they are stored, so that the numbers hold if a task has to run again.
     frequencies = materialize(frequencies.withColumn("row", F.monotonically_increasing_id()))
@@ -67,13 +67,18 @@ def count_tokens(
 
 
 def _common_words(texts: DataFrame, tokenizer: Broadcast, max_bytes: int) -> DataFrame:
-    """The pre-tokens that recur most within slices of the corpus, as many as fit ``max_bytes``."""
+    """The pre-tokens that recur most within stretches of text, as many as fit ``max_bytes``."""
+
+    def tally(part: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+        _, numbers, words = tokenizer.value.pre_tokens(part["text"])
+        return words, np.bincount(numbers)
 
     def recurring(batches: Batches) -> Iterator[Columns]:
-        for part in text_slices(batches, _SLICE_BYTES):
-            _, numbers, words = tokenizer.value.pre_tokens(part["text"])
-            times = np.bincount(numbers)
-            yield words.filter(times > 1), times[times > 1]
+        for tallies in batched(map(tally, text_slices(batches)), _SLICES_PER_COUNT):
+            words, times = zip(*tallies)
+            merged = pa.concat_arrays(words).dictionary_encode()
+            times = np.bincount(merged.indices, np.concatenate(times)).astype(np.int64)
+            yield merged.dictionary.filter(times > 1), times[times > 1]
 
     by_slice = map_batches(texts.select("text"), recurring, "word string, times long")
     band = F.floor(4 * F.log2(F.sum("times")))

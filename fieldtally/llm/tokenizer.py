@@ -9,10 +9,10 @@ space. Normalising, special strings and merging are all left to the ``tokenizers
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,10 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 # How much a worker remembers of the pre-tokens that it has met, and their ids.
 MEMORY_BYTES = 48 << 20
+_MEMORY_BATCHES = 256
 
 _IDS = pa.list_(pa.uint32())
+_LEARNT = pa.schema([("word", pa.string()), ("ids", _IDS)])
 _WORDS_AT_ONCE = 1024
 _SPACING_SAMPLE = " It's  two\twords,\n\nor 12 (more) . "
 
@@ -84,14 +86,13 @@ class WordEncoder:
     def __init__(self, spec: TokenizerSpec) -> None:
         self.spec = spec
         self.tokenizer = Tokenizer.from_str(spec.definition)
-        self.known_words = pa.array([], pa.string())
-        self.known_ids = pa.array([], _IDS)
+        self.memory: deque[pa.RecordBatch] = deque(maxlen=_MEMORY_BATCHES)
 
     def count(self, words: pa.Array) -> list[int]:
         """The number of pieces of each pre-token."""
         return [
             len(encoding)
-            for some in batched(words.to_pylist(), _WORDS_AT_ONCE)
+            for some in _few_at_a_time(words)
             for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
         ]
 
@@ -102,25 +103,22 @@ class WordEncoder:
         return ids.offsets.to_numpy()[starts], ids.values.to_numpy()
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct pre-tokens. Those least recently met are forgotten first."""
-        places = pc.index_in(self.known_words, words).fill_null(-1).to_numpy()
-        remembered = np.flatnonzero(places >= 0)
-        sources = np.full(len(words), -1)
-        sources[places[remembered]] = remembered
-        new = np.flatnonzero(sources < 0)
-        sources[new] = len(places) + np.arange(len(new))
-        learnt = [
-            pa.array(_encode(self.tokenizer, some), _IDS)
-            for some in batched(words.take(new).to_pylist(), _WORDS_AT_ONCE)
-        ]
-        ids = pa.concat_arrays([self.known_ids, *learnt]).take(sources)
-
-        older = np.flatnonzero(places < 0)
-        if (held := self.known_words.nbytes + self.known_ids.nbytes) > MEMORY_BYTES:
-            older = older[: len(older) * MEMORY_BYTES // held]
-        self.known_words = pa.concat_arrays([words, self.known_words.take(older)])
-        self.known_ids = pa.concat_arrays([ids, self.known_ids.take(older)])
-        return ids
+        """The ids of distinct pre-tokens. Those that were learnt first are forgotten first."""
+        known = pa.Table.from_batches(self.memory, _LEARNT)
+        places = pc.index_in(known["word"], words)
+        remembered = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), remembered)
+        learnt = self._learn(words.take(new))
+        ids = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, learnt["ids"]])
+        if len(new):
+            self.memory.append(learnt)
+        while sum(batch.nbytes for batch in self.memory) > MEMORY_BYTES:
+            self.memory.popleft()
+        return ids.take(np.argsort(np.append(remembered, new)))
+
+    def _learn(self, words: pa.Array) -> pa.RecordBatch:
+        ids = [pa.array(_encode(self.tokenizer, some), _IDS) for some in _few_at_a_time(words)]
+        return pa.record_batch([words, pa.chunked_array(ids, _IDS).combine_chunks()], _LEARNT)
 
 
 @lru_cache(maxsize=1)
@@ -143,5 +141,10 @@ def _cut_before_spaces(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(edges, starts).astype(np.int32), parts)
 
 
+def _few_at_a_time(words: pa.Array) -> Iterator[list[str]]:
+    for start in range(0, len(words), _WORDS_AT_ONCE):
+        yield words.slice(start, _WORDS_AT_ONCE).to_pylist()
+
+
 def _encode(tokenizer: Tokenizer, texts: Sequence[str]) -> list[list[int]]:
     return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

@@ -64,7 +64,7 @@ def test_word_by_word_ids_equal_whole_text_ids_while_forgetting(monkeypatch, nam
         assert [part.tolist() for part in np.split(ids, starts[1:-1])] == list(map(ids_of, batch))
 
     check()
-    assert encoder.known_words.nbytes + encoder.known_ids.nbytes < 6000
+    assert 0 < sum(batch.nbytes for batch in encoder.memory) <= 2000
 
 
 def test_token_query(spark, small_dir, given_docs, ids_of):
