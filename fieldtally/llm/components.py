@@ -1,9 +1,9 @@
 """Connected components by repeated contraction.
 
-In a round, each task merges the links that it holds and names a root for every node among them. A
-node that gets several roots links those roots for the next round; nodes that are nobody's root drop
+In a pass, each task merges the links that it holds and names a root for every node among them. A
+node that gets several roots links those roots for the next pass; nodes that are nobody's root drop
 out. Roots are chosen in a scrambled order, so that even a chain of consecutive ids takes few
-rounds. A node of any degree costs one row per task.
+passes. A node of any degree costs one row per task.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Two nodes have the same root exactly if a path of links joins them.
     """
-    rounds = []
+    passes = []
     while True:
         # Any split of the links gives the right result, so Spark is free to split a hub's.
         gathered = links.where("a != b").hint("rebalance", "b")
@@ -41,13 +41,13 @@ def connected_components(links: DataFrame) -> DataFrame:
             ),
             unsettled=F.count_if(F.size("roots") > 1),
         )
-        rounds.append(merged.select("node", "root"))
+        passes.append(merged.select("node", "root"))
         if not seen["unsettled"]:
             break
         links = merged.select(F.explode("roots").alias("a"), F.col("root").alias("b"))
 
-    final = rounds.pop()
-    for earlier in reversed(rounds):
+    final = passes.pop()
+    for earlier in reversed(passes):
         later = final.select(F.col("node").alias("root"), F.col("root").alias("final"))
         final = earlier.join(later, "root", "left").select(
             "node", F.coalesce("final", "root").alias("root")
