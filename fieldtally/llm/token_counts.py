@@ -36,9 +36,9 @@ def count_tokens(
 ) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens``, as the tokenizer counts them without additions.
 
-    A text that is null, empty or all white space has no tokens, and every repeat of a row gets its
-    own count. The table of common pre-tokens takes at most ``broadcast_bytes``; its size affects
-    the cost, never the result. Other columns are ignored, and no rows give no rows.
+    A null or empty text has no tokens, and every repeat of a row gets its own count. The table of
+    common pre-tokens takes at most ``broadcast_bytes``; its size affects the cost, never the
+    result. Other columns are ignored, and no rows give no rows.
     """
     spark = docs.sparkSession
     tokenizer = share_tokenizer(spark, tokenizer_file)
