@@ -1,16 +1,15 @@
 """Finding licence notices with an exact set-similarity join, in DataFrame functions alone.
 
-Texts are cut into overlapping blocks of words. A block matches a template if it contains a given
-share of the template's distinct words. With the words of both ordered from the rarest in the corpus
-to the commonest, a match must share one of the template's first few, so nearly all blocks are
-dismissed unseen. The templates are broadcast, and no text is shuffled.
+Texts are cut into overlapping blocks of lower-cased words. A block matches a template if it holds a
+given share of the template's distinct words. With the words of both ordered from the rarest in the
+corpus to the commonest, a match must share one of the template's first few, so nearly all blocks
+are dismissed unseen. The templates are broadcast, and no text is shuffled.
 """
 
 from __future__ import annotations
 
 import math
 import re
-import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,10 +23,12 @@ from fieldtally.workspace import materialize
 
 THRESHOLD = 0.85
 
-# Digits, letters and everything beyond ASCII, once A-Z is lower-cased.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Digits, letters and everything beyond ASCII. The other characters are listed one by one, which
+# Java's regular expressions test several times faster than ranges.
+WORD = "[^{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
 
-_LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+# The one character beyond ASCII that lower-casing would turn into a plain ASCII letter.
+_KELVIN_SIGN, _STAND_IN = "\N{KELVIN SIGN}", "\N{REPLACEMENT CHARACTER}"
 
 _ENTRY = (
     "token string, template_place int, template int, label string, needed int, "
@@ -44,13 +45,14 @@ def find_licenses(
     share of its words in the block, ``containment``, and for a verbatim template the ``places``
     where it starts. A share equal to ``threshold`` is enough. Blocks are twice as long as the
     longest template and overlap by half, so every notice lies wholly in one. Each place is listed
-    once. A null or empty text has no words and no matches; a repeated row is reported again.
+    once. A null or empty text has no words and no matches; a repeated row is reported again. Other
+    columns are ignored, and no rows give no rows.
     """
-    wordings = [re.findall(WORD, template.text.translate(_LOWER_CASE)) for template in templates]
+    wordings = [re.findall(WORD, template.text.lower()) for template in templates]
     if not wordings or not all(wordings) or not 0 < threshold <= 1:
         raise ValueError("Templates need words, and the threshold must be above 0 and at most 1")
     stride = max(map(len, wordings))
-    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.lower(F.replace(whole_text(), F.lit(_KELVIN_SIGN), F.lit(_STAND_IN)))
     texts = docs.select(
         "doc_id", computed_once(F.regexp_extract_all(lowered, F.lit(WORD), 0)).alias("words")
     )
@@ -107,11 +109,9 @@ def _candidates(
         F.arrays_overlap("words", indexed),
         F.filter(blocks, lambda block: F.arrays_overlap(block["words"], indexed)),
     )
-    placed = texts.select(
-        "row",
-        "doc_id",
-        F.size("words").cast("long").alias("n_words"),
-        F.posexplode_outer(promising).alias("n", "block"),
+    # Counted beforehand, or all of a text's words would be copied along with each of its blocks.
+    placed = texts.withColumn("n_words", F.size("words").cast("long")).select(
+        "row", "doc_id", "n_words", F.posexplode_outer(promising).alias("n", "block")
     )
     # An intersection keeps the order of its first argument.
     tokens = F.array_intersect(literal(order, "array<string>"), "block.words")
@@ -141,7 +141,7 @@ def _verified_match(stride: int) -> Column:
     block_start = F.col("block.start").cast("long")
     starts = F.filter(
         F.sequence(F.lit(0), F.lit(stride - 1)),
-        lambda at: F.slice("block.words", at + 1, F.size("phrase")) == F.col("phrase"),
+        lambda at: F.slice("block.words", at + 1, F.array_size("phrase")) == F.col("phrase"),
     )
     verbatim = F.col("phrase").isNotNull()
     match = F.struct(
