@@ -61,7 +61,7 @@ def near_duplicate_groups(
     components = rooted.groupBy("root").agg(
         F.min("first")["row_key"].alias("keeper"), F.sum("n").alias("group_size")
     )
-    groups = lookup(rooted.select("fingerprint", "root"), components, ["root"])
+    groups = lookup(rooted.select("fingerprint", "root"), materialize(components), ["root"])
 
     keeper = F.coalesce("keeper", "row_key")
     return lookup(rows, groups, ["fingerprint"]).select(
@@ -112,7 +112,7 @@ def close_links(
     sizes = placed.groupBy("bucket").agg(F.ceil(F.count("*") / cell_size).alias("cells"))
     crowded = materialize(sizes.where("cells > 1"))
     tiles = (
-        lookup(placed, crowded, ["bucket"])
+        placed.join(crowded, "bucket", "left")
         .fillna(1, ["cells"])
         .withColumn("cell", F.pmod(F.xxhash64(fingerprint), "cells"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
