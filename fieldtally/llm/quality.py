@@ -120,7 +120,9 @@ def fit_text_classifier(signals: DataFrame, labels: DataFrame, max_rows: int) ->
     known = labels.select("doc_id", F.col("quality").cast("double")).dropna()
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), max(known.count(), 1)) < max_rows)
     targets = chosen.groupBy("doc_id").agg(F.avg("quality").alias("quality"))
+    targets = F.broadcast(targets.orderBy(F.xxhash64("doc_id")).limit(max_rows))
     examples = signals.dropna(subset=SIGNALS).withColumn("doc_id", F.col("row_key.doc_id"))
+    # An id may be repeated among the documents, so the bound is applied to the rows as well.
     sample = examples.join(targets, "doc_id").orderBy(F.xxhash64("row_key")).limit(max_rows)
     table = sample.select("quality", *SIGNALS).toArrow()
     if not len(table):
