@@ -24,7 +24,7 @@ def readable_text() -> Column:
 
 def word_count() -> Column:
     """The number of runs of characters other than ASCII white space."""
-    return F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    return F.regexp_count(whole_text(), F.lit("[^ \t\n\v\f\r]+")).cast("long")
 
 
 def row_key() -> Column:
