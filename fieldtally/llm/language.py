@@ -81,17 +81,15 @@ def fit_language_model(
         cells = np.flatnonzero(totals)
         yield cells, totals[cells]
 
-    by_task = map_batches(rows, count_by_language, "cell long, count long")
-    cells = by_task.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.full((len(languages), BUCKETS), smoothing)
-    counts.reshape(-1)[cells["cell"].to_numpy()] += cells["count"].to_numpy()
+    by_task = map_batches(rows, count_by_language, "cell int, count long")
+    cells = by_task.groupBy("cell").agg(F.sum("count").cast("float").alias("count")).toArrow()
+    matrix = np.full((len(languages), BUCKETS), smoothing, np.float32)
+    for part in cells.to_batches():
+        matrix.reshape(-1)[part["cell"].to_numpy()] += part["count"].to_numpy()
+    matrix /= matrix.sum(axis=1, keepdims=True)
     documents = np.array([size for _, size in sizes], float)
-    return LanguageModel(
-        languages,
-        np.log(documents / documents.sum()),
-        np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32),
-        order,
-    )
+    log_priors = np.log(documents / documents.sum())
+    return LanguageModel(languages, log_priors, np.log(matrix, out=matrix), order)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
