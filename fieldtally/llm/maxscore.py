@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 
 from fieldtally.llm.batches import prepare_workers
 
-SHARD_ROWS = 16384
-BLOCK_QUERIES = 1024
+# A task holds about this many rows, and at most as many queries. Each row is shuffled once per
+# block and each query once per shard, so the larger both are, the less is moved.
+TILE_SIZE = 32768
+
+# Indexing a shard costs about as much as searching it this often.
+_FEWEST_QUERIES = 128
 
 # A shard's first rows are searched on their own, to learn what score the others must beat.
 _PILOT_SHARE = 16
@@ -44,8 +48,7 @@ def top_matches(
     rows: DataFrame,
     k: int,
     skip_own_id: bool = False,
-    shard_rows: int = SHARD_ROWS,
-    block_queries: int = BLOCK_QUERIES,
+    tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """Each query's ``k`` best rows, or all if fewer: ``query_id``, ``rank``, ``id``, ``score``.
 
@@ -58,8 +61,8 @@ def top_matches(
         raise ValueError("k must be at least 1")
     prepare_workers(rows.sparkSession)
     queries, rows = _as_lists(queries), _as_lists(rows)
-    blocks = max(math.ceil(queries.count() / block_queries), 1)
-    shards = max(math.ceil(rows.count() / shard_rows), 1)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    blocks, shards = _grid(queries.count(), rows.count(), tile_size, cores)
 
     def one_of(count: int) -> Column:
         return F.pmod(F.xxhash64("id"), count).cast("int")
@@ -180,6 +183,13 @@ class Postings:
         return self.rows[entries], self.impacts[entries]
 
 
+def _grid(queries: int, rows: int, tile_size: int, cores: int) -> tuple[int, int]:
+    """The numbers of blocks and shards. Blocks are made smaller only to keep the cores busy."""
+    shards = max(math.ceil(rows / tile_size), 1)
+    to_keep_busy = min(math.ceil(cores / shards), queries // _FEWEST_QUERIES)
+    return max(math.ceil(queries / tile_size), to_keep_busy, 1), shards
+
+
 def _as_lists(vectors: DataFrame) -> DataFrame:
     """Parallel lists of terms and weights, and a hash that chooses among an id's vectors."""
     weights = F.transform(F.map_values("weights"), lambda weight: F.coalesce(weight, F.lit(0)))

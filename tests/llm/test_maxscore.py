@@ -41,9 +41,9 @@ def test_many_shards_and_blocks_match_scoring_all(spark, vocabulary, most_terms,
         return {term: chance.choice(weights) for term in terms}
 
     rows = [(n, vector()) for n in range(-50, 850)]
-    asked = rows[::23]
+    asked = rows[::2]
     tables = (spark.createDataFrame(some, VECTORS) for some in (asked, rows))
-    found = top_matches(*tables, k=5, skip_own_id=True, shard_rows=300, block_queries=16)
+    found = top_matches(*tables, k=5, skip_own_id=True, tile_size=300)
     assert sorted(found.collect()) == by_scoring_all(asked, rows, 5, skip_own_id=True)
 
 
