@@ -43,6 +43,8 @@ def map_batches(
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+            # A worker is reused, and would otherwise stay as large as its worst batch made it.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -42,7 +42,7 @@ def cut_into_pieces(
 
     def cut(batches: Batches) -> Iterator[Columns]:
         for part in text_slices(batches):
-            starts, ids = worker_encoder(tokenizer.value).encode(part["text"])
+            starts, ids = worker_encoder(tokenizer).encode(part["text"])
             ids = np.insert(ids, starts[1:], end_id).astype(_ID_TYPE, copy=False)
             sizes = np.diff(starts) + 1
             counts = -(-sizes // capacity)

@@ -93,7 +93,7 @@ def _common_words(texts: DataFrame, tokenizer: Broadcast, max_bytes: int) -> Dat
 def _with_pieces(words: DataFrame, tokenizer: Broadcast) -> DataFrame:
     def count(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            yield batch["word"], worker_encoder(tokenizer.value).count(batch["word"])
+            yield batch["word"], worker_encoder(tokenizer).count(batch["word"])
 
     return map_batches(words, count, "word string, pieces int")
 

@@ -12,7 +12,7 @@ import os
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,8 @@ _SPACING_SAMPLE = " It's  two\twords,\n\nor 12 (more) . "
 _ENDS_WORD = np.arange(256) > ord(" ")
 _ENDS_WORD[[space.encode()[-1] for space in WHITE_SPACE]] = False
 
+_encoders: WeakKeyDictionary[Broadcast, WordEncoder] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class TokenizerSpec:
@@ -121,12 +123,16 @@ class WordEncoder:
         return pa.record_batch([words, pa.chunked_array(ids, _IDS).combine_chunks()], _LEARNT)
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(spec: TokenizerSpec) -> WordEncoder:
-    """The encoder that the tasks of one Python worker share."""
-    # Spark already runs a worker for each core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordEncoder(spec)
+def worker_encoder(tokenizer: Broadcast) -> WordEncoder:
+    """The encoder that the tasks of one Python worker share.
+
+    It lasts as long as the worker holds the broadcast: until a task comes that has no use for it.
+    """
+    if tokenizer not in _encoders:
+        # Spark already runs a worker for each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        _encoders[tokenizer] = WordEncoder(tokenizer.value)
+    return _encoders[tokenizer]
 
 
 def _cut_before_spaces(texts: pa.Array) -> pa.ListArray:

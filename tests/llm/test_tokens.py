@@ -3,6 +3,7 @@
 import math
 import random
 import struct
+import weakref
 import zlib
 from collections import Counter, defaultdict
 
@@ -67,6 +68,17 @@ def test_word_by_word_ids_equal_whole_text_ids_while_forgetting(monkeypatch, nam
     assert 0 < sum(batch.nbytes for batch in encoder.memory) <= 2000
 
 
+def test_an_encoder_is_shared_for_just_as_long_as_its_broadcast_is_held():
+    class Shared:
+        value = TokenizerSpec.load(tokenizer_path())
+
+    shared = Shared()
+    encoder = weakref.ref(tokenizer.worker_encoder(shared))
+    assert tokenizer.worker_encoder(shared) is encoder()
+    del shared
+    assert encoder() is None
+
+
 def test_token_query(spark, small_dir, given_docs, ids_of):
     expected = Counter()
     for doc in given_docs:
