@@ -34,6 +34,9 @@ _LEARNT = pa.schema([("word", pa.string()), ("ids", _IDS)])
 _WORDS_AT_ONCE = 1024
 _SPACING_SAMPLE = " It's  two\twords,\n\nor 12 (more) . "
 
+# A run of Latin, Greek or Cyrillic letters, and perhaps a run of closing marks.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+[!,.:;?]*$"
+
 # Whether a byte cannot be the last of a white-space character in UTF-8.
 _ENDS_WORD = np.arange(256) > ord(" ")
 _ENDS_WORD[[space.encode()[-1] for space in WHITE_SPACE]] = False
@@ -89,14 +92,11 @@ class WordEncoder:
         self.spec = spec
         self.tokenizer = Tokenizer.from_str(spec.definition)
         self.memory: deque[pa.RecordBatch] = deque(maxlen=_MEMORY_BATCHES)
+        self.ends_run = _run_ending_ids(self.tokenizer)
 
-    def count(self, words: pa.Array) -> list[int]:
+    def count(self, words: pa.Array) -> pa.Array:
         """The number of pieces of each pre-token."""
-        return [
-            len(encoding)
-            for some in _few_at_a_time(words)
-            for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
+        return self._learn(words)["ids"].value_lengths()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Where each text's ids start, and all the ids in order."""
@@ -119,8 +119,32 @@ class WordEncoder:
         return ids.take(np.argsort(np.append(remembered, new)))
 
     def _learn(self, words: pa.Array) -> pa.RecordBatch:
-        ids = [pa.array(_encode(self.tokenizer, some), _IDS) for some in _few_at_a_time(words)]
-        return pa.record_batch([words, pa.chunked_array(ids, _IDS).combine_chunks()], _LEARNT)
+        together = np.zeros(len(words), bool)
+        if self.ends_run.any() and not self.spec.keeps_spaces:
+            together = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        parts = [
+            *map(self._encode_together, _few_at_a_time(words.filter(together))),
+            *map(self._encode_singly, _few_at_a_time(words.filter(~together))),
+        ]
+        places = np.where(together, together.cumsum(), together.sum() + (~together).cumsum()) - 1
+        ids = pa.chunked_array(parts, _IDS).combine_chunks().take(places)
+        return pa.record_batch([words, ids], _LEARNT)
+
+    def _encode_together(self, words: pa.Array) -> pa.ListArray:
+        """Encode plain words as one text, at half the cost, and cut it where their runs end.
+
+        That needs the tokenizer to end just as many runs as the words have.
+        """
+        text = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")
+        ids = np.array(_encode(self.tokenizer, text.to_pylist())[0], np.uint32)
+        ends = np.flatnonzero(self.ends_run[ids]) + 1
+        runs = np.cumsum(2 - pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False))
+        if len(ends) != runs[-1]:
+            return self._encode_singly(words)
+        return pa.ListArray.from_arrays(np.append(0, ends[runs - 1]).astype(np.int32), ids)
+
+    def _encode_singly(self, words: pa.Array) -> pa.ListArray:
+        return pa.array(_encode(self.tokenizer, words.to_pylist()), _IDS)
 
 
 def worker_encoder(tokenizer: Broadcast) -> WordEncoder:
@@ -147,9 +171,17 @@ def _cut_before_spaces(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(edges, starts).astype(np.int32), parts)
 
 
-def _few_at_a_time(words: pa.Array) -> Iterator[list[str]]:
-    for start in range(0, len(words), _WORDS_AT_ONCE):
-        yield words.slice(start, _WORDS_AT_ONCE).to_pylist()
+def _run_ending_ids(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id, whether it bears the suffix with which the model closes a run of characters."""
+    vocabulary = tokenizer.get_vocab()
+    ending = np.zeros(max(vocabulary.values()) + 1, bool)
+    if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+        ending[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    return ending
+
+
+def _few_at_a_time(words: pa.Array) -> Iterator[pa.Array]:
+    return (words.slice(start, _WORDS_AT_ONCE) for start in range(0, len(words), _WORDS_AT_ONCE))
 
 
 def _encode(tokenizer: Tokenizer, texts: Sequence[str]) -> list[list[int]]:

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import struct
 import weakref
 import zlib
@@ -19,7 +20,7 @@ from fieldtally.llm.packing import assemble_sequences, cut_into_pieces, pack_pie
 from fieldtally.llm.packing_plan import knapsack, plan_sequences, solve_configuration_lp
 from fieldtally.llm.token_counts import count_tokens
 from fieldtally.llm.tokenizer import TokenizerSpec, WordEncoder, tokenizer_path
-from tests.llm.samples import ODD_ROWS, bag, numbered
+from tests.llm.samples import ODD_ROWS, bag, numbered, prose
 
 AWKWARD = [
     *"<|endoftext|> <|ENDOFTEXT|> <|startoftext|> 's 'LL ' Σ İ J e 12 . … 中文 😀".split(),
@@ -68,6 +69,24 @@ def test_word_by_word_ids_equal_whole_text_ids_while_forgetting(monkeypatch, nam
     assert 0 < sum(batch.nbytes for batch in encoder.memory) <= 2000
 
 
+@pytest.mark.parametrize("odd_word", ["", "aİb", "it's", "\u0301", "\xa0", "<|endoftext|>"])
+def test_words_encoded_together_keep_their_own_ids(ids_of, odd_word):
+    encoder = WordEncoder(TokenizerSpec.load(tokenizer_path()))
+    words = [odd_word, *prose(1, 2500).split(), odd_word]
+    assert encoder.count(pa.array(words)).to_pylist() == [len(ids_of(word)) for word in words]
+    assert encoder.count(pa.array([], pa.string())).to_pylist() == []
+    text = " ".join(words)
+    assert encoder.encode(pa.array([text]))[1].tolist() == ids_of(text)
+
+
+def test_no_plain_word_ends_fewer_runs_than_it_has(ids_of):
+    encoder = WordEncoder(TokenizerSpec.load(tokenizer_path()))
+    words = [chr(code) * 2 + marks for code in range(0x500) for marks in ("", "!,.:;?")]
+    for word in filter(re.compile(tokenizer._PLAIN_WORD).match, words):
+        assert encoder.ends_run[ids_of(word)].sum() >= 2 - word.isalpha()
+    assert encoder.count(pa.array(words)).to_pylist() == [len(ids_of(word)) for word in words]
+
+
 def test_an_encoder_is_shared_for_just_as_long_as_its_broadcast_is_held():
     class Shared:
         value = TokenizerSpec.load(tokenizer_path())
