@@ -31,7 +31,7 @@ def exact_duplicate_groups(
     Returns ``doc_id``, ``keep_id`` (the group's largest id), ``group_size``, ``kept``, ``digest``
     and ``row_key``. Null and empty texts form one group. A null id loses to any other. Every repeat
     of a row counts in ``group_size``, and all of them get the same verdict. Other columns are
-    ignored, and no rows give no rows.
+    ignored, and no rows give no rows. However long two texts are, they are compared in full.
     """
     rows = docs.select("doc_id", row_key().alias("row_key"), whole_text().alias("text"))
     rows = rows.withColumn("digest", digest(F.col("text")))

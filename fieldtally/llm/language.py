@@ -97,7 +97,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, as is any text if the model learnt
     nothing. A tie goes to the language whose name sorts first. A repeated row is reported again.
-    Other columns are ignored, and no rows give no rows.
+    Other columns are ignored, and no rows give no rows. However long a text is, all of it is
+    scored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return measure_texts(

@@ -46,7 +46,7 @@ def find_licenses(
     where it starts. A share equal to ``threshold`` is enough. Blocks are twice as long as the
     longest template and overlap by half, so every notice lies wholly in one. Each place is listed
     once. A null or empty text has no words and no matches; a repeated row is reported again. Other
-    columns are ignored, and no rows give no rows.
+    columns are ignored, and no rows give no rows. A very long text just has more blocks.
     """
     wordings = [re.findall(WORD, template.text.lower()) for template in templates]
     if not wordings or not all(wordings) or not 0 < threshold <= 1:

@@ -50,7 +50,7 @@ def mix_sources(
     Documents are taken whole, so a source ends within half a document of its target. A null or
     empty text has size 0. Null is a source like any other, and one without a weight gives nothing.
     Repeats of a row each count, and are taken together. Other columns are ignored, and no rows give
-    no rows.
+    no rows. However long a text is, all its words count and it is never cut.
     """
     rows = _sized(docs, size, seed)
     plan = _plan(rows, weights, budgets, max_epochs)

@@ -36,7 +36,7 @@ def cut_into_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids``, as little-endian
     unsigned 32-bit integers. A null or empty text is just the end id. A repeated row is cut again.
-    Other columns are ignored, and no rows give no rows.
+    Other columns are ignored, and no rows give no rows. A very long text just has more pieces.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
 

@@ -80,7 +80,7 @@ def score_quality(
     A text without words scores 0 and says nothing about its site. A null host or path is the same
     as an empty one. Null labels are ignored and repeated ones averaged; with none, every text with
     words scores one half. Repeats of a row get the same score, and each counts for its site. Other
-    columns are ignored, and no rows give no rows.
+    columns are ignored, and no rows give no rows. However long a text is, all of it is measured.
     """
     rows = docs.select(
         row_key().alias("row_key"),

@@ -51,7 +51,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     its whole match; matches of one kind do not overlap. Confirmed secrets are added to these:
     private keys in base64 or hex, with or without armour, and signed tokens. Spans are ordered by
     start, then as ``PATTERNS`` lists them, confirmed ones last. A null text has none, and a
-    repeated row is reported again. Other columns are ignored, and no rows give no rows.
+    repeated row is reported again. Other columns are ignored, and no rows give no rows. However
+    long a text is, it is searched to its end.
     """
     return measure_texts(
         docs.select("doc_id", readable_text().alias("text")),

@@ -46,7 +46,7 @@ def near_duplicate_groups(
     Returns ``doc_id``, ``fingerprint``, ``component_id`` (the group's smallest id), ``group_size``,
     ``kept`` and ``row_key``. Texts without words have fingerprint zero and link like any other. A
     null id loses to any other. Repeats of a row all count, and get the same verdict. Other columns
-    are ignored, and no rows give no rows.
+    are ignored, and no rows give no rows. However long a text is, all its shingles vote.
     """
     rows = materialize(fingerprints(docs, shingle_words))
     seniority = F.struct(F.col("row_key.doc_id").isNull().alias("nameless"), "row_key")

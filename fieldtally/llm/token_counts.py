@@ -38,7 +38,8 @@ def count_tokens(
 
     A null or empty text has no tokens, and every repeat of a row gets its own count. The table of
     common pre-tokens takes at most ``broadcast_bytes``; its size affects the cost, never the
-    result. Other columns are ignored, and no rows give no rows.
+    result. Other columns are ignored, and no rows give no rows. However long a text is, it is never
+    truncated.
     """
     spark = docs.sparkSession
     tokenizer = share_tokenizer(spark, tokenizer_file)
