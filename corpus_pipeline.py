@@ -7,6 +7,10 @@ as empty, accepts nulls in any other column, and turns no rows into no rows.
 
 from __future__ import annotations
 
+import argparse
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.llm.corpus import read_corpus
@@ -15,7 +19,11 @@ from fieldtally.llm.mixing import cyclic_weights, resample
 from fieldtally.llm.quality import drop_low_quality
 from fieldtally.llm.queries import SOURCE_WEIGHTS, document_site, packing_layout
 from fieldtally.llm.simhash import drop_near_duplicates
-from fieldtally.workspace import materialize
+from fieldtally.paths import escape_glob, find_paths
+from fieldtally.session import build_session
+from fieldtally.workspace import materialize, scratch_scope
+
+_MARK_WHEN_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,12 +48,19 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source to its share of the words. A repeat keeps its ``doc_id``."""
+    """Thin out or repeat each source to its share of the words. A repeat keeps its ``doc_id``.
+
+    Null is a source like any other. Texts are taken whole, and a row's repeats share its fate.
+    """
     return resample(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, repeats included, in a sequence of the context length."""
+    """Place every piece of every row, repeats included, in a sequence of the context length.
+
+    An empty text is one piece that holds the end id, and only a text too long to fit is cut. Pieces
+    of equal length are dealt out in a fixed order.
+    """
     return packing_layout(docs)
 
 
@@ -64,3 +79,46 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def publish(spark: SparkSession, data_dir: str, output_dir: str, resume: bool = False) -> DataFrame:
+    """``run``, keeping each stage's result in ``<output_dir>/<stage>/<attempt>``.
+
+    A folder that holds a finished stage is refused, unless ``resume`` says to carry on from there;
+    the input must then be what it was. What a stopped attempt wrote is neither read nor removed.
+    """
+
+    def finished(name: str) -> list[str]:
+        markers = find_paths(spark, f"{escape_glob(output_dir)}/{name}/attempt-*/_SUCCESS")
+        return [marker.removesuffix("/_SUCCESS") for marker in markers]
+
+    if not resume and any(finished(name) for name, _ in STAGES):
+        raise FileExistsError(f"{output_dir} holds an earlier run: resume it, or name a new folder")
+    docs = read_corpus(spark, data_dir)
+    for name, stage in STAGES:
+        if not finished(name):
+            with scratch_scope():
+                writer = stage(spark, docs, data_dir).write.option(_MARK_WHEN_FINISHED, True)
+                writer.parquet(f"{output_dir}/{name}/attempt-{uuid.uuid4().hex}")
+        docs = spark.read.parquet(escape_glob(finished(name)[0]))
+    return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Clean, mix and pack a folder's documents, and print how many sequences they fill."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds documents and labels")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    parser.add_argument("--resume", action="store_true", help="skip the stages that have finished")
+    arguments = parser.parse_args(argv)
+    try:
+        packed = publish(build_session(), arguments.data, arguments.output, arguments.resume)
+    except FileExistsError as refusal:
+        parser.error(str(refusal))
+    packed.selectExpr(
+        "count(*) AS pieces", "sum(length) AS tokens", "max(sequence_id) + 1 AS sequences"
+    ).show()
+
+
+if __name__ == "__main__":
+    main()
