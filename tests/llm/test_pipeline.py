@@ -60,3 +60,23 @@ def test_a_run_over_no_documents(spark, no_docs, tmp_path):
     no_docs.selectExpr("doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.collect() == [] and "sequence_id" in packed.columns
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(
+    spark, small_dir, given_docs, tmp_path, monkeypatch
+):
+    def stage(expression):
+        return lambda spark, docs, data_dir: docs.selectExpr(f"{expression} AS doc_id")
+
+    def publish(first, second, **options):
+        stages = [("first", stage(first)), ("second", stage(second))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.publish(spark, small_dir, f"{tmp_path}/run [1]", **options)
+
+    stop = "bigint(raise_error('stopped on purpose'))"
+    with pytest.raises(Exception, match="stopped on purpose"):
+        publish("doc_id + 1", stop)
+    with pytest.raises(FileExistsError, match="earlier run"):
+        publish("doc_id + 1", "doc_id * 2")
+    resumed = publish(stop, "doc_id * 2", resume=True)
+    assert ids(resumed.collect()) == Counter((doc["doc_id"] + 1) * 2 for doc in given_docs)
