@@ -32,6 +32,15 @@ from fieldtally.sources.csv_files import scan_csv, scan_first_column
 from fieldtally.sources.workbooks import MANAGER_SHEET, MissingSheetError
 from fieldtally.streaming import joint_work, reports, visits
 from fieldtally.streaming.crm_exports import stream_crm_exports
+from fieldtally.workspace import UnsharedStorageError
+
+_REFUSALS = (
+    MissingColumnsError,
+    MissingSheetError,
+    UnsharedStorageError,
+    FileNotFoundError,
+    FileExistsError,
+)
 
 _FEEDS = {
     "reports": reports.stream_report_upserts,
@@ -51,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         arguments.job(spark, arguments).show(truncate=False)
-    except (MissingColumnsError, MissingSheetError, FileNotFoundError, FileExistsError) as error:
+    except _REFUSALS as error:
         raise SystemExit(f"fieldtally: {error}") from error
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":

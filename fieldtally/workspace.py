@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -11,19 +12,35 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from fieldtally.paths import escape_glob, resolve
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
+class UnsharedStorageError(OSError):
+    """The folder for intermediate results is not one that all machines of the cluster see."""
+
+    def __init__(self, finding: str) -> None:
+        super().__init__(f"{finding}. Set spark.checkpoint.dir to a folder that all machines share")
+
+
+def on_cluster(spark: SparkSession) -> bool:
+    """Whether tasks run in other processes, which may have disks of their own."""
+    return spark.sparkContext.master.partition("[")[0] != "local"
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach: ``spark.checkpoint.dir``, or else the warehouse."""
-    root = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
+    """The folder that every executor can reach: ``spark.checkpoint.dir``, or else the warehouse.
+
+    On a cluster, a warehouse that has merely defaulted to the working directory is refused.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir")
+        if on_cluster(spark) and root.removeprefix("file:") == os.path.abspath("spark-warehouse"):
+            raise UnsharedStorageError(f"The default warehouse {root} is on this machine's disk")
     return root.rstrip("/")
 
 
@@ -33,7 +50,9 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """The folder that the caller asked for, or else a new one."""
+    """The folder that the caller asked for, or else a new one on storage that proves shared."""
+    if not output_dir and on_cluster(spark):
+        materialize(spark.range(2 * spark.sparkContext.defaultParallelism))
     return output_dir or fresh_folder(spark, "output")
 
 
@@ -42,16 +61,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache the table survives lost executors, cuts the lineage and tells the optimiser its
     true size. It is removed when the application ends, or the ``scratch_scope`` around this call.
+
+    Executors that write to their own disks raise no error; their files are just not found. So on a
+    cluster the rows in the footers are counted, and must be as many as were written.
     """
-    spark = rows.sparkSession
-    folder = fresh_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    file_system, path = resolve(spark, folder)
-    if (scope := _scope.get()) is None:
-        file_system.deleteOnExit(path)
-    else:
-        scope.callback(file_system.delete, path, True)
-    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
+    if not on_cluster(rows.sparkSession):
+        return _store(rows)
+    observation = Observation()
+    stored = _store(rows.observe(observation, F.count("*").alias("rows")))
+    written, found = observation.get["rows"], stored.count()
+    if found != written:
+        root = shared_root(rows.sparkSession)
+        raise UnsharedStorageError(f"Of {written} rows written under {root}, {found} were found")
+    return stored
 
 
 @contextmanager
@@ -82,3 +104,15 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
         inheriting = (inheritable_thread_target(spark)(job) for job in jobs)
         running = [pool.submit(copy_context().run, job) for job in inheriting]
     return [job.result() for job in running]
+
+
+def _store(rows: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
+    folder = fresh_folder(spark, "scratch")
+    rows.write.parquet(folder)
+    file_system, path = resolve(spark, folder)
+    if (scope := _scope.get()) is None:
+        file_system.deleteOnExit(path)
+    else:
+        scope.callback(file_system.delete, path, True)
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder))

@@ -16,7 +16,7 @@ from tests.damage import write_damaged_copy
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     config = {
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("session") / "spark-warehouse"),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
