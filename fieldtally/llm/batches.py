@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fieldtally.llm.arrays import flat_bytes
 from fieldtally.paths import resolve
 from fieldtally.workspace import fresh_folder
 
@@ -79,6 +80,20 @@ def text_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
             start += length
 
 
+def whole_groups(batches: Batches, key: str, text_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Rows grouped by ``key``, in batches of about ``text_bytes`` that end where a group does."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        _, edges = flat_bytes(rows["text"])
+        cuts, at = np.flatnonzero(pc.not_equal(rows[key][1:], rows[key][:-1])) + 1, 0
+        while (cut := edges[cuts].searchsorted(edges[at] + text_bytes)) < len(cuts):
+            yield rows[at : cuts[cut]]
+            at = cuts[cut]
+        held = [rows[at:]]
+    yield from held
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Ship this library to the executors, and keep batches small unless their size has been set."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
