@@ -1,7 +1,8 @@
 """The operators applied to a data folder, with the settings used in production.
 
-The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality) and
-``embeddings`` (vec_id, embedding). Each operator's docstring says how it treats odd rows.
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality),
+``embeddings`` (vec_id, embedding) and ``benchmark`` (item_id, text). Each operator's docstring says
+how it treats odd rows.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from fieldtally.llm.corpus import held_out, read_corpus
 from fieldtally.llm.exact_dedup import exact_duplicate_groups
 from fieldtally.llm.language import fit_language_model, identify_languages
+from fieldtally.llm.lexical_search import rank_documents
 from fieldtally.llm.license_templates import CORE_PHRASES, TEMPLATES
 from fieldtally.llm.licenses import find_licenses
 from fieldtally.llm.maxscore import quantize, top_matches
@@ -20,6 +22,7 @@ from fieldtally.llm.packing import cut_into_pieces, pack_pieces
 from fieldtally.llm.quality import score_quality
 from fieldtally.llm.secret_scan import PATTERNS, find_secrets
 from fieldtally.llm.simhash import near_duplicate_groups
+from fieldtally.llm.substring_dedup import remove_repeated_passages
 from fieldtally.llm.token_counts import count_tokens
 from fieldtally.llm.tokenizer import tokenizer_path
 
@@ -28,6 +31,7 @@ SOURCE_WEIGHTS = (1, 2, 3)
 EMBEDDING_SCALE = 64
 NEIGHBOURS = 20
 QUERY_SPACING = 20
+SEARCH_RESULTS = 10
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,3 +140,21 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         labels(F.col("matches")).alias("labels"),
         F.coalesce(F.array_max("matches.containment"), F.lit(0.0)).alias("score"),
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 100 bytes that occurred before are cut out."""
+    return remove_repeated_passages(read_corpus(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match its terms best under BM25."""
+    items = read_corpus(spark, data_dir, "benchmark").selectExpr("item_id AS query_id", "text")
+    ranked = rank_documents(read_corpus(spark, data_dir), items, SEARCH_RESULTS)
+    return ranked.withColumnRenamed("query_id", "item_id")

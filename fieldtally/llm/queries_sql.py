@@ -24,3 +24,32 @@ SELECT query_id,
 FROM scored
 QUALIFY rank <= 20
 """
+
+_TERMS = r"""unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term"""
+
+BENCHMARK_MATCHES = f"""
+WITH counts AS (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} FROM documents) GROUP BY ALL
+),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM counts GROUP BY ALL),
+corpus AS (SELECT count(*) AS docs, sum(n) AS terms FROM lengths),
+norms AS (SELECT doc_id, 10 + 90 * n * docs // terms AS m FROM lengths, corpus),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * docs + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts, corpus GROUP BY term, docs
+),
+scored AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, {_TERMS} FROM benchmark WHERE item_id IS NOT NULL)
+    JOIN weights USING (term) JOIN counts USING (term) JOIN norms USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id,
+       (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank,
+       doc_id, score
+FROM scored
+WHERE score > 0
+QUALIFY rank <= 10
+"""
