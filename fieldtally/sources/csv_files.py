@@ -1,15 +1,15 @@
 """CSV exports on a file system, read as text under the headers that they carry.
 
 Spark's reader applies one encoding and one header to all its files. A first pass over the lines
-therefore sorts the files into groups that agree, and each group gets a reader of its own. A file is
-split among tasks unless it has line breaks inside quotes.
+therefore sorts the files into groups that agree, and each group gets a reader of its own: Spark's
+where every line is a tidy record, and otherwise ``csv_records``. Both split a file among tasks.
 """
 
 from __future__ import annotations
 
 import csv
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Any
 from urllib.parse import unquote
 
@@ -17,8 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.functions.payloads import LATIN1, UTF8
+from fieldtally.operators.joins import lookup
 from fieldtally.operators.relational import MissingColumnsError, union_tables
 from fieldtally.paths import escape_glob
+from fieldtally.sources.csv_records import TIDY_LINE, read_records
+from fieldtally.workspace import materialize
 
 # What Spark's parser makes room for unless it is told otherwise.
 _DEFAULT_COLUMNS = 20_480
@@ -29,8 +32,8 @@ _MARK = "\N{BYTE ORDER MARK}"
 def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV file, a folder of them or a glob as one table.
 
-    Each file is decoded in its own encoding and may order its columns in its own way. Repeated and
-    empty headers stay as they are.
+    Each file is decoded in its own encoding and may order its columns in its own way. Repeated,
+    empty and wrapped headers stay as they are. A record ends at CRLF, LF or CR outside quotes.
     """
     numbers: dict[tuple[str, int], int] = {}
     aligned = []
@@ -75,22 +78,30 @@ def _header(spark: SparkSession, path: str, encoding: str, line_end: str | None)
 
 def _tables(spark: SparkSession, path: str) -> list[DataFrame]:
     """One table for each group of like files, in the order of their paths."""
-    tables = [
-        read_headed(
-            spark,
-            [escape_glob(unquote(file)) for file in group["files"]],
-            encoding=UTF8 if group["is_utf8"] else LATIN1,
-            multiLine=group["multi_line"],
-            maxColumns=_DEFAULT_COLUMNS + group["commas"],
-            escape='"',
-        )
-        for group in sorted(_probe(spark, path).collect(), key=lambda group: group["files"])
-    ]
+    tables = []
+    for group in sorted(_probe(spark, path).collect(), key=lambda group: group["files"]):
+        files, encoding = list(map(unquote, group["files"])), UTF8 if group["is_utf8"] else LATIN1
+        if group["is_tidy"]:
+            options = {"encoding": encoding, "maxColumns": _DEFAULT_COLUMNS + group["commas"]}
+            tables.append(read_headed(spark, list(map(escape_glob, files)), escape='"', **options))
+        else:
+            tables += _by_header(read_records(spark, files, encoding))
     if not tables:
         raise MissingColumnsError(f"{path} does not hold CSV with a header line")
     return tables
 
 
+def _by_header(records: DataFrame) -> Iterator[DataFrame]:
+    """A table for each different first record, with the other records of its files in order."""
+    first = F.min("place").alias("first"), F.min_by("fields", "place").alias("header")
+    heads = materialize(records.groupBy("file").agg(*first))
+    for header, _ in heads.groupBy("header").agg(F.min("file").alias("at")).sort("at").collect():
+        own = heads.where(F.col("header") == F.lit(header)).drop("header")
+        rows = lookup(records, own, ["file"], "inner").where("place != first")
+        cells = (f"get(fields, {at})" for at in range(len(header)))
+        yield rows.sort("file", "place").selectExpr(*cells).toDF(*(name or "" for name in header))
+
+
 def _probe(spark: SparkSession, path: str) -> DataFrame:
     """Group the paths by how they must be read. The result is no larger than their listing."""
     lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
@@ -98,25 +109,24 @@ def _probe(spark: SparkSession, path: str) -> DataFrame:
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS line",
         "value",
-        """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
         "octet_length(value) - octet_length(replace(value, ',')) AS commas",
     )
-    # A header that runs over several lines is not known from its first, so its file stays alone.
-    header = F.expr("xxhash64(binary(value), if(quotes % 2 = 1, file, ''))")
-    # Reading line by line would also skip a record that holds nothing but spaces.
-    multi_line = F.expr("quotes % 2 = 1 OR btrim(value, ' \t') = ''")
-    blocks = lines.where(~F.col("value").isin("", _MARK)).groupBy("file", "block")
+    line = F.col("value")
+    # Spark's reader would skip a record that holds nothing but spaces, and stop at a zero byte.
+    is_text = line.rlike(r"[^\x00-\x20]") & ~line.contains("\0")
+    is_tidy = is_text & (~line.contains('"') | line.rlike(TIDY_LINE))
+    blocks = lines.where(~line.isin("", _MARK)).groupBy("file", "block")
     files = blocks.agg(
         F.bool_and(F.is_valid_utf8("value")).alias("is_utf8"),
-        F.bool_or(multi_line).alias("multi_line"),
-        F.min_by(header, "line").alias("header"),
+        F.bool_and(is_tidy).alias("is_tidy"),
+        F.min_by(F.xxhash64(line.cast("binary")), "line").alias("header"),
         F.max("commas").alias("commas"),
     ).groupBy("file")
     groups = files.agg(
         F.bool_and("is_utf8").alias("is_utf8"),
-        F.bool_or("multi_line").alias("multi_line"),
-        F.min_by("header", "block").alias("header"),
+        F.bool_and("is_tidy").alias("is_tidy"),
+        F.when(F.bool_and("is_tidy"), F.min_by("header", "block")).alias("header"),
         F.max("commas").alias("commas"),
-    ).groupBy("is_utf8", "multi_line", "header")
+    ).groupBy("is_utf8", "is_tidy", "header")
     paths = F.sort_array(F.collect_list("file"))
     return groups.agg(paths.alias("files"), F.max("commas").alias("commas"))
