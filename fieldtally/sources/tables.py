@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from functools import cache
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fieldtally.operators.relational import require_columns
 from fieldtally.paths import is_folder
+from fieldtally.sources.footers import require_in_every_file
 from fieldtally.sources.schemas import HAND_KEPT_TABLES, TABLE_SCHEMAS
 
 
@@ -26,13 +26,11 @@ def require_declared(rows: DataFrame, name: str) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open one table, with its declared schema unless it is kept by hand.
 
-    A table that lacks a declared column is refused, since a scan would fill it with nulls.
+    It is refused if any of its files lacks a column, since a scan would fill that with nulls.
     """
     path = f"{data_dir}/{name}.parquet"
-    if name in HAND_KEPT_TABLES:
-        return spark.read.parquet(path)
-    _check_stored_columns(spark, path, name)
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    reader = spark.read if name in HAND_KEPT_TABLES else spark.read.schema(TABLE_SCHEMAS[name])
+    return require_in_every_file(reader.parquet(path), path, f"Table {name}")
 
 
 def stream_table(
@@ -42,12 +40,11 @@ def stream_table(
 
     A backlog is worked off in batches of about ``bytes_per_batch``, so a failure costs one batch.
     """
-    path = f"{data_dir}/{name}.parquet"
-    _check_stored_columns(spark, path, name)
+    path, schema = f"{data_dir}/{name}.parquet", read_table(spark, data_dir, name).schema
     if not is_folder(spark, path):
         # A file stream takes a folder or a glob, but not the path of a single file.
         path = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    reader = spark.readStream.schema(schema)
     return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
 
 
@@ -65,12 +62,3 @@ class Tables(dict[str, DataFrame]):
     def __missing__(self, name: str) -> DataFrame:
         self[name] = read_table(self._spark, self._data_dir, name)
         return self[name]
-
-
-def _check_stored_columns(spark: SparkSession, path: str, name: str) -> None:
-    try:
-        require_declared(spark.read.parquet(path), name)
-    except AnalysisException as error:
-        # A folder that has no files yet is an empty table.
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise

@@ -41,8 +41,11 @@ def test_an_unshared_folder_is_an_error(cluster, one_executor_has_its_own_disk,
         daily_work_extract(cluster, tiny_dir)
 
 
-def test_the_default_warehouse_serves_only_local_runs(spark, monkeypatch):
-    monkeypatch.chdir(Path(spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")).parent)
+def test_the_default_warehouse_serves_only_local_runs(spark, monkeypatch, tmp_path):
+    monkeypatch.chdir(tmp_path)
+    defaults = {"spark.sql.warehouse.dir": f"file:{tmp_path}/spark-warehouse"}
+    monkeypatch.setattr(spark.conf, "get", defaults.get)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     assert materialize(spark.range(3)).count() == 3
     monkeypatch.setattr(spark.sparkContext, "master", "local-cluster[2,1,1024]")
     with pytest.raises(UnsharedStorageError, match="default warehouse"):
