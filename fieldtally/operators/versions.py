@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.predicates import present
+from fieldtally.operators.bitmaps import screen
 from fieldtally.operators.relational import union_tables
+from fieldtally.workspace import materialize_measured
 
 # Flattened page columns, with their names in the day-report table.
 _PAGE_COLUMNS = {
@@ -61,7 +63,9 @@ def record_changes(stored: DataFrame, arrived: DataFrame, key: str) -> DataFrame
     """The arrived records that are ``new`` or ``changed``, with the names of the changed columns.
 
     ``arrived`` has one row per key, and at least the columns of ``stored``, whose rows may repeat.
+    What is shuffled follows the size of ``arrived``, however long the stored history is.
     """
+    arrived, stored, _ = _narrow(stored, arrived, key)
     compared = sorted(name for name in stored.columns if name != key)
     old, new = (
         rows.select(F.col(key).alias("record_id"), F.struct(*compared).alias(side))
@@ -75,3 +79,26 @@ def record_changes(stored: DataFrame, arrived: DataFrame, key: str) -> DataFrame
         f"if(old IS NULL, array(), array_compact(array({differing}))) AS changed_columns",
         "new.employee_code",
     ).distinct()
+
+
+def replace_records(stored: DataFrame, arrived: DataFrame, key: str) -> DataFrame:
+    """``stored``, with each arrived record in place of all rows of its key, or added if new.
+
+    Rows that no arrived record concerns go from the scan to the output without a shuffle.
+    """
+    arrived, near, untouched = _narrow(stored, arrived, key)
+    return union_tables(untouched, near.join(arrived.select(key), key, "left_anti"), arrived)
+
+
+def _narrow(stored: DataFrame, arrived: DataFrame, key: str) -> tuple[DataFrame, ...]:
+    """The arrived records; the stored rows that have their keys, with a few more; and the rest.
+
+    The range of the keys lets the scan skip whole row groups, and a bitmap thins out the others.
+    """
+    arrived, seen = materialize_measured(
+        arrived.select(*stored.columns), keys=F.count("*"), low=F.min(key), high=F.max(key)
+    )
+    screened = screen(stored, arrived, key, seen["keys"])
+    is_near = F.col(key).between(seen["low"], seen["high"]) & F.col("suspect")
+    near, untouched = screened.where(is_near), screened.where(~is_near.eqNullSafe(True))
+    return arrived, near.drop("suspect"), untouched.drop("suspect")
