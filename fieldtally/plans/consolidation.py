@@ -15,7 +15,7 @@ from fieldtally.plans.landed import report_workbook_problems
 from fieldtally.sinks.datasets import report_layout
 from fieldtally.sinks.partitioned import read_keyed, write_keyed
 from fieldtally.sinks.reports import Report, replace_sheet
-from fieldtally.sources.headers import NAME, conform_sheet
+from fieldtally.sources.headers import NAME, USUAL_HEADERS, HeaderRules, conform_sheet
 from fieldtally.sources.tables import read_table
 from fieldtally.sources.workbooks import sheet_rows
 from fieldtally.workspace import materialize, output_folder, run_together
@@ -58,14 +58,14 @@ def write_summary(summary: DataFrame, report: Report, template: Report | None =
 
 
 def publish_summary(
-    sheet: DataFrame, output_dir: str, template_dir: str | None = None, loose_headers: bool = False
+    sheet: DataFrame,
+    output_dir: str,
+    template_dir: str | None = None,
+    rules: HeaderRules = USUAL_HEADERS,
 ) -> PublishedSummary:
-    """The whole job: consolidate a manager sheet into the report at ``output_dir``.
-
-    ``loose_headers`` matches headers by the older rule alone, to reproduce summaries made with it.
-    """
+    """The whole job: consolidate a manager sheet into the report at ``output_dir``."""
     spark = sheet.sparkSession
-    sheet = conform_sheet(sheet, loose_headers)
+    sheet = conform_sheet(sheet, rules)
     summary = summarize(sheet)
     template = Report(spark, template_dir) if template_dir else None
     first_rows = preview(summary, ["position"], PREVIEW_ROWS)
@@ -96,20 +96,23 @@ def consolidation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consolidate_workbooks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, loose_headers: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: HeaderRules = USUAL_HEADERS,
 ) -> DataFrame:
     """Publish and return a summary of each landed workbook, and report those that fall short."""
     landed = read_table(spark, data_dir, "landed_files")
     folder = output_folder(spark, output_dir)
 
     def publish() -> DataFrame:
-        rows = sheet_rows(landed, loose=loose_headers)
+        rows = sheet_rows(landed, rules=rules)
         summaries = materialize(consolidation.consolidate(rows, within=["folder"]))
         write_keyed(summaries, f"{folder}/{WORKBOOK_SUMMARIES}", "folder", [NAME])
         return summaries
 
     summaries, _ = run_together(
-        spark, publish, lambda: report_workbook_problems(landed, folder, loose=loose_headers)
+        spark, publish, lambda: report_workbook_problems(landed, folder, rules=rules)
     )
     return summaries
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.sinks.datasets import set_aside
 from fieldtally.sources import crm_pages, file_audit, logs, workbooks
-from fieldtally.sources.headers import NAME, SHEET_FIELDS
+from fieldtally.sources.headers import NAME, SHEET_FIELDS, USUAL_HEADERS, HeaderRules
 from fieldtally.sources.tables import read_table
 from fieldtally.workspace import materialize, output_folder
 
@@ -27,10 +27,13 @@ def report_rejected_logs(landed: DataFrame, output_dir: str) -> int:
 
 
 def report_workbook_problems(
-    landed: DataFrame, output_dir: str, required: Sequence[str] = (NAME,), loose: bool = False
+    landed: DataFrame,
+    output_dir: str,
+    required: Sequence[str] = (NAME,),
+    rules: HeaderRules = USUAL_HEADERS,
 ) -> int:
     """List the workbooks that lack the manager sheet or some of its fields, and count them."""
-    problems = workbooks.workbook_problems(landed, required, loose)
+    problems = workbooks.workbook_problems(landed, required, rules)
     path = f"{output_dir}/Workbook problems"
     return set_aside(problems, path, "Workbooks without the manager sheet or some of its fields")
 

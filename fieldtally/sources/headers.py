@@ -6,6 +6,9 @@ Case does not matter in a header, and spaces, underscores and hyphens are interc
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,29 +34,59 @@ MATCHED_FIELDS = (NAME, *METRIC_ALIASES)
 SHEET_FIELDS = (NAME, MONTH, *METRIC_ALIASES)
 
 
-def locate_fields(sheets: DataFrame, loose: bool = False, name: str = "place") -> DataFrame:
+@dataclass(frozen=True)
+class HeaderRules:
+    """How fields are found, beyond the usual spellings.
+
+    Attributes:
+        exact: A header for a field, compared as written. It goes before every other rule.
+        aliases: Further spellings for a field. The leftmost header that contains one, or is
+            contained in one, goes before the usual match.
+        loose: Skip the usual step that prefers a header equal to a spelling, as the older rule did.
+            It takes "Plan DR Calls" for the actual calls if that comes first.
+    """
+
+    exact: Mapping[str, str] = MappingProxyType({})
+    aliases: Mapping[str, Sequence[str]] = MappingProxyType({})
+    loose: bool = False
+
+    def __post_init__(self) -> None:
+        if unknown := sorted({*self.exact, *self.aliases} - {*SHEET_FIELDS}):
+            raise ValueError(f"A manager sheet has no field {unknown}, only {list(SHEET_FIELDS)}")
+        if any(isinstance(own, str) or not all(own) for own in self.aliases.values()):
+            raise ValueError("A field's aliases must be a list of texts that are not empty")
+
+
+USUAL_HEADERS = HeaderRules()
+
+
+def locate_fields(
+    sheets: DataFrame, rules: HeaderRules = USUAL_HEADERS, name: str = "place"
+) -> DataFrame:
     """Add a map that tells where in ``header`` each field is, counting from 1; null if nowhere.
 
-    A metric is under the leftmost header equal to one of its aliases. Failing that, or with
-    ``loose``, it is under the leftmost that contains an alias or is contained in one. That looser
-    rule alone takes "Plan DR Calls" for the actual calls if it comes first.
+    Unless ``rules`` say otherwise, a metric is under the leftmost header equal to one of its
+    spellings, or failing that under the leftmost that contains one or is contained in one.
     """
-    places = {
-        NAME: _leftmost(" AND ".join(f"contains(key, '{word}')" for word in NAME_WORDS)),
-        MONTH: f"nullifzero(array_position(header, '{MONTH_HEADER}'))",
+    choices = {
+        NAME: [_leftmost(" AND ".join(f"contains(key, '{word}')" for word in NAME_WORDS))],
+        MONTH: [_written(MONTH_HEADER)],
     }
     for field, spellings in METRIC_ALIASES.items():
-        aliases = ", ".join(f"'{alias.upper().replace(' ', '-')}'" for alias in spellings)
-        similar = _leftmost(f"exists(array({aliases}), a -> contains(key, a) OR contains(a, key))")
-        equal = _leftmost(f"key IN ({aliases})")
-        places[field] = similar if loose else f"coalesce({equal}, {similar})"
-    entries = ", ".join(f"'{field}', int({place})" for field, place in places.items())
-    keys = F.expr("transform(header, name -> translate(upper(name), ' _', '--'))")
+        equal = [] if rules.loose else [_leftmost(f"key IN ({_keys(spellings)})")]
+        choices[field] = [*equal, _similar(spellings)]
+    for field, spellings in rules.aliases.items():
+        choices[field].insert(0, _similar(spellings))
+    for field, header in rules.exact.items():
+        choices[field].insert(0, _written(header))
+    places = {field: f"int(coalesce({', '.join(tried)}))" for field, tried in choices.items()}
+    entries = ", ".join(f"'{field}', {place}" for field, place in places.items())
+    keys = F.expr(f"transform(header, name -> {_key('name')})")
     keyed = sheets.withColumn("keys", computed_once(keys))
     return keyed.withColumn(name, computed_once(F.expr(f"map({entries})"))).drop("keys")
 
 
-def conform_sheet(sheet: DataFrame, loose: bool = False) -> DataFrame:
+def conform_sheet(sheet: DataFrame, rules: HeaderRules = USUAL_HEADERS) -> DataFrame:
     """Give a manager sheet's fields their standard names.
 
     A sheet without a name column is an error; metrics that are not found are logged. Other columns,
@@ -63,10 +96,12 @@ def conform_sheet(sheet: DataFrame, loose: bool = False) -> DataFrame:
     headers = sheet.columns
     standard = ("row_id", *SHEET_FIELDS)
     places = {name: headers.index(name) + 1 for name in standard if name in headers}
-    if not places.keys() >= set(SHEET_FIELDS):
+    if rules.exact or rules.aliases or not places.keys() >= set(SHEET_FIELDS):
         named = F.lit([header or None for header in headers]).cast("array<string>")
         one_sheet = sheet.sparkSession.range(1).select(named.alias("header"))
-        places = locate_fields(one_sheet, loose).first()["place"] | places
+        found = locate_fields(one_sheet, rules).first()["place"]
+        asked_for = {name: found[name] for name in (*rules.exact, *rules.aliases) if found[name]}
+        places = found | places | asked_for
     numbered = sheet.toDF(*(f"column{place}" for place in range(1, len(headers) + 1)))
     columns = []
     for place, header in enumerate(headers, 1):
@@ -82,3 +117,25 @@ def conform_sheet(sheet: DataFrame, loose: bool = False) -> DataFrame:
 
 def _leftmost(test: str) -> str:
     return f"nullifzero(array_position(transform(keys, key -> {test}), true))"
+
+
+def _similar(spellings: Sequence[str]) -> str:
+    overlaps = "alias -> contains(key, alias) OR contains(alias, key)"
+    return _leftmost(f"exists(array({_keys(spellings)}), {overlaps})")
+
+
+def _written(header: str) -> str:
+    return f"nullifzero(array_position(header, {_literal(header)}))"
+
+
+def _keys(spellings: Sequence[str]) -> str:
+    return ", ".join(_key(_literal(spelling)) for spelling in spellings)
+
+
+def _key(text: str) -> str:
+    return f"translate(upper({text}), ' _', '--')"
+
+
+def _literal(text: str) -> str:
+    """A caller's text in SQL. As bytes, no quote or backslash in it needs escaping."""
+    return f"string(X'{text.encode().hex()}')"

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from fieldtally.functions.payloads import decode_text
 from fieldtally.functions.predicates import present
 from fieldtally.operators.relational import union_tables
-from fieldtally.sources.headers import MATCHED_FIELDS, NAME, SHEET_FIELDS, locate_fields
+from fieldtally.sources.headers import (
+    MATCHED_FIELDS,
+    NAME,
+    SHEET_FIELDS,
+    USUAL_HEADERS,
+    HeaderRules,
+    locate_fields,
+)
 from fieldtally.sources.landed import SHEET_FILE, csv_rows, of_kind, with_header
 
 MANAGER_SHEET = "ABM"
@@ -57,48 +64,48 @@ def sheet_headers(landed: DataFrame) -> DataFrame:
         f"'{field}', header[place['{field}'] - 1], header[loose['{field}'] - 1]"
         for field in MATCHED_FIELDS
     )
-    sheets = locate_fields(_located_sheets(landed, loose=False), loose=True, name="loose")
+    sheets = locate_fields(located_sheets(landed), HeaderRules(loose=True), name="loose")
     return sheets.selectExpr(
         "file_id", f"stack({len(MATCHED_FIELDS)}, {choices}) AS (field, header, loose_header)"
     )
 
 
 def usable_sheets(
-    landed: DataFrame, required: Sequence[str] = (NAME,), loose: bool = False
+    landed: DataFrame, required: Sequence[str] = (NAME,), rules: HeaderRules = USUAL_HEADERS
 ) -> DataFrame:
     """The manager sheets that have the ``required`` fields, with the ``place`` of every field."""
-    return _located_sheets(landed, loose).where(present(*(f"place['{f}']" for f in required)))
+    return located_sheets(landed, rules).where(present(*(f"place['{f}']" for f in required)))
 
 
 def sheet_rows(
-    landed: DataFrame, required: Sequence[str] = (NAME,), loose: bool = False
+    landed: DataFrame, required: Sequence[str] = (NAME,), rules: HeaderRules = USUAL_HEADERS
 ) -> DataFrame:
     """The records of all manager sheets that have the ``required`` fields, still as text.
 
     ``missing_fields`` tells a column that the sheet lacks from one whose cells are empty.
     """
-    usable = usable_sheets(landed, required, loose)
+    usable = usable_sheets(landed, required, rules)
     places = {field: F.col("place")[field] for field in SHEET_FIELDS}
     return csv_rows(usable, places, ["file_id", "folder", "missing_fields"])
 
 
 def sheet_problems(
-    landed: DataFrame, required: Sequence[str] = (NAME,), loose: bool = False
+    landed: DataFrame, required: Sequence[str] = (NAME,), rules: HeaderRules = USUAL_HEADERS
 ) -> DataFrame:
     """Sheets with ``missing_fields``: ``rejected`` if one is required, else ``incomplete``."""
     rejected = F.arrays_overlap("missing_fields", F.lit(list(required)))
     problem = F.when(rejected, "rejected").otherwise("incomplete").alias("problem")
-    sheets = _located_sheets(landed, loose).select("folder", "file_id", problem, "missing_fields")
+    sheets = located_sheets(landed, rules).select("folder", "file_id", problem, "missing_fields")
     return sheets.where(F.size("missing_fields") > 0)
 
 
 def workbook_problems(
-    landed: DataFrame, required: Sequence[str] = (NAME,), loose: bool = False
+    landed: DataFrame, required: Sequence[str] = (NAME,), rules: HeaderRules = USUAL_HEADERS
 ) -> DataFrame:
     """``sheet_problems``, and the workbooks with ``no_sheet``, listing the ``sheets`` they have."""
     without = workbook_sheets(landed).where("NOT found")
     return union_tables(
-        sheet_problems(landed, required, loose),
+        sheet_problems(landed, required, rules),
         without.selectExpr("folder", "'no_sheet' AS problem", "sheets"),
     )
 
@@ -114,7 +121,8 @@ def template_faults(landed: DataFrame) -> DataFrame:
     return faults.groupBy("folder").agg(F.min("fault").alias("fault"))
 
 
-def _located_sheets(landed: DataFrame, loose: bool) -> DataFrame:
-    sheets = locate_fields(with_header(landed.where(is_sheet(MANAGER_SHEET))), loose)
+def located_sheets(landed: DataFrame, rules: HeaderRules = USUAL_HEADERS) -> DataFrame:
+    """The manager sheets with their ``header``, each field's ``place`` and ``missing_fields``."""
+    sheets = locate_fields(with_header(landed.where(is_sheet(MANAGER_SHEET))), rules)
     missing = ", ".join(f"if(place['{field}'] IS NULL, '{field}', NULL)" for field in SHEET_FIELDS)
     return sheets.withColumn("missing_fields", F.expr(f"array_compact(array({missing}))"))

@@ -10,6 +10,7 @@ from fieldtally.operators.relational import MissingColumnsError
 from fieldtally.plans import manager_cards
 from fieldtally.plans.consolidation import consolidate_managers, publish_summary
 from fieldtally.sinks.reports import Report
+from fieldtally.sources.headers import HeaderRules
 from tests.builders import nov
 from tests.compare import assert_rows, csv_lines
 
@@ -116,7 +117,8 @@ def test_the_summary_is_written_in_name_order(make, tmp_path, caplog, loose, cal
     rows = [("Mgr A", "", "2", "1", "10", coverage) for coverage in ("50", "90", "n/a")]
     rows += [(name, *[None] * 5) for name in ("mgr a", "Éva", " Mgr A", "\xa0", None)]
     with caplog.at_level(logging.WARNING):
-        published = publish_summary(raw_sheet(make, rows), str(tmp_path), loose_headers=loose)
+        rules = HeaderRules(loose=loose)
+        published = publish_summary(raw_sheet(make, rows), str(tmp_path), rules=rules)
     header, *lines = csv_lines(tmp_path / "ABM Summary")
     assert header[:3] == ["ABM Name", "Call Days", "Actual DR Calls"]
     assert [line[0] for line in lines] == [" Mgr A", "Mgr A", "mgr a", "Éva"]
