@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
+from types import MappingProxyType
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +14,7 @@ from fieldtally.functions.dates import SHORT_MONTH, month_of, parse_sheet_date
 from fieldtally.functions.numbers import mean, parse_figure, ratio, total, whole
 from fieldtally.functions.text import has_text, normalize_name, prefixed
 from fieldtally.operators.joins import lookup
+from fieldtally.operators.relational import union_tables
 
 SHEET_FIGURES = (
     "call_days",
@@ -18,19 +24,56 @@ SHEET_FIGURES = (
     "total_cov_pct",
 )
 
-# The card template: the title is in its first cell, and each figure has a row and a caption.
-FIGURE_COLUMN = 3
-CARD_ROWS = {
-    "days": (2, "No. of Days"),
-    "calls": (3, "No. of Calls"),
-    "reps_worked": (4, "No. of TBMs Worked"),
-    "hqs_visited": (5, "No. of HQs Visited"),
-    "total_cov_pct": (8, "%Total Coverage"),
-    "tier2_freq_pct": (9, "2 PC %Coverage"),
-    "call_average": (10, "Call Average"),
+# The figures of a card, with the captions that they stand beside.
+CAPTIONS = {
+    "days": "No. of Days",
+    "calls": "No. of Calls",
+    "reps_worked": "No. of TBMs Worked",
+    "hqs_visited": "No. of HQs Visited",
+    "total_cov_pct": "%Total Coverage",
+    "tier2_freq_pct": "2 PC %Coverage",
+    "call_average": "Call Average",
 }
 
 
+@dataclass(frozen=True)
+class CardLayout:
+    """Where things stand on the card template. Rows and columns count from 1.
+
+    Attributes:
+        title: The row and column of the title.
+        rows: The row of each figure that is shown, by its name in ``CAPTIONS``.
+        column: The column of a card that shows the whole sheet at once.
+        months: The column of each month, by its number, on a card that is kept through the year.
+    """
+
+    title: Sequence[int] = (1, 1)
+    rows: Mapping[str, int] = MappingProxyType(dict(zip(CAPTIONS, (2, 3, 4, 5, 8, 9, 10))))
+    column: int = 3
+    months: Mapping[int, int] = MappingProxyType({month: 14 - month for month in range(1, 13)})
+
+    def __post_init__(self) -> None:
+        rows, columns = set(self.rows.values()), set(self.months.values())
+        if not self.rows or self.rows.keys() - CAPTIONS.keys():
+            raise ValueError(f"A card shows some of {list(CAPTIONS)}, not {list(self.rows)}")
+        if min(*self.title, self.column, *rows, *columns) < 1:
+            raise ValueError("The rows and columns of a card count from 1")
+        hides_title = self.title[0] in rows and self.title[1] in {self.column, *columns}
+        if hides_title or len(rows) < len(self.rows) or len(columns) < len(self.months):
+            raise ValueError("The layout puts two things into one cell of the card")
+
+    def columns_of(self, months: Sequence[date]) -> dict[date, int]:
+        """The column of each month, by its first day."""
+        firsts = sorted({month.replace(day=1) for month in months})
+        columns = {first: self.months.get(first.month) for first in firsts}
+        if not columns or len(set(columns.values()) - {None}) < len(columns):
+            raise ValueError(f"The layout lacks a column for each of {list(map(str, firsts))}")
+        return columns
+
+
+USUAL_LAYOUT = CardLayout()
+
+
 def typed_figures(sheet: DataFrame) -> DataFrame:
     """Rows that name a manager, with numeric figures; null for a bad cell or an absent column."""
     figures = {
@@ -58,14 +101,14 @@ def attach_joint_work(sheet: DataFrame, counts: DataFrame) -> DataFrame:
     return joined.select(*sheet.columns, "reps_worked")
 
 
-def manager_cards(joint_sheet: DataFrame) -> DataFrame:
-    """One card per manager, over all of their rows in the sheet.
+def manager_cards(joint_sheet: DataFrame, *keys: str) -> DataFrame:
+    """One card per manager and value of any further ``keys``, over all of their rows in the sheet.
 
     Two figures follow the card's traditional definitions: ``reps_worked`` adds up the monthly count
     on every row, and ``call_average`` is the midpoint of days and calls. ``calls_per_day`` is the
     average as the scorecards define it.
     """
-    cards = joint_sheet.groupBy("manager").agg(
+    cards = joint_sheet.groupBy("manager", *keys).agg(
         whole(total("call_days")).alias("days"),
         whole(total("actual_dr_calls")).alias("calls"),
         F.sum("reps_worked").alias("reps_worked"),
@@ -81,17 +124,42 @@ def manager_cards(joint_sheet: DataFrame) -> DataFrame:
     )
 
 
-def card_cells(cards: DataFrame) -> DataFrame:
+def card_cells(cards: DataFrame, layout: CardLayout = USUAL_LAYOUT) -> DataFrame:
     """Each card as the template's cells: a title, and a cell per figure even if it is null."""
-    title = _cell(1, 1, "Title", prefixed("ABM: ", "manager"), F.lit(None))
-    figures = [
-        _cell(row, FIGURE_COLUMN, caption, F.lit(None), F.col(name))
-        for name, (row, caption) in CARD_ROWS.items()
+    cells = F.array(_title(layout), *_figures(layout, layout.column))
+    return cards.select("manager", F.inline(cells))
+
+
+def month_cells(joint_sheet: DataFrame, months: Sequence[date], layout: CardLayout) -> DataFrame:
+    """The cells of each month's column, with its ``month_start``, and each manager's title.
+
+    A month's figures cover the sheet up to that month, and the rows that have none. A manager has
+    no cells before their first row.
+    """
+    columns = [
+        F.struct(F.lit(month).alias("month"), F.lit(column).alias("column"))
+        for month, column in layout.columns_of(months).items()
     ]
-    return cards.select("manager", F.inline(F.array(title, *figures)))
+    begins = F.col("month_start")
+    covering = F.filter(F.array(*columns), lambda c: begins.isNull() | (begins <= c["month"]))
+    cards = manager_cards(joint_sheet.select("*", F.inline(covering)), "month", "column")
+    figures = F.inline(F.array(*_figures(layout, F.col("column"))))
+    return union_tables(
+        cards.select("manager", F.col("month").alias("month_start"), figures),
+        cards.select("manager").distinct().select("manager", F.inline(F.array(_title(layout)))),
+    )
+
+
+def _title(layout: CardLayout) -> Column:
+    return _cell(*layout.title, "Title", prefixed("ABM: ", "manager"), F.lit(None))
+
+
+def _figures(layout: CardLayout, column: Column | int) -> list[Column]:
+    rows = layout.rows.items()
+    return [_cell(row, column, CAPTIONS[name], F.lit(None), F.col(name)) for name, row in rows]
 
 
-def _cell(row: int, column: int, metric: str, title: Column, value: Column) -> Column:
+def _cell(row: int, column: Column | int, metric: str, title: Column, value: Column) -> Column:
     return F.struct(
         F.lit(row).alias("row_no"),
         F.lit(column).alias("column_no"),

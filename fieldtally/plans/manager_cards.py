@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.operators import cards, joint_work
+from fieldtally.operators.cards import USUAL_LAYOUT, CardLayout
+from fieldtally.operators.joint_days import verify_joint_days
 from fieldtally.operators.relational import headers_of, require_columns
 from fieldtally.plans.landed import report_rejected_logs, report_workbook_problems
+from fieldtally.settings import DEFAULTS, Settings
+from fieldtally.sinks.card_store import CardStore
 from fieldtally.sinks.datasets import write_csv
 from fieldtally.sinks.partitioned import read_all_keys, read_keyed, write_keyed
-from fieldtally.sources.headers import MONTH, NAME, conform_sheet
+from fieldtally.sources.headers import MONTH, NAME, USUAL_HEADERS, HeaderRules, conform_sheet
 from fieldtally.sources.logs import conform_log, log_rows, name_list
 from fieldtally.sources.tables import Tables, read_table
 from fieldtally.sources.workbooks import sheet_rows
@@ -20,6 +26,7 @@ from fieldtally.workspace import materialize, output_folder, run_together
 
 JOINT_SHEET = "ABM Joint Work"
 CARDS = "ABM Cards"
+YEAR_CARDS = "ABM Cards by month"
 
 # Headers of the published sheet. Its other columns keep the headers they came with.
 JOINT_SHEET_LABELS = {
@@ -50,9 +57,11 @@ class PublishedCards:
         return read_all_keys(self.cards.sparkSession, self.path, schema)
 
 
-def joint_sheet(sheet: DataFrame, log: DataFrame, rep_names: DataFrame) -> DataFrame:
+def joint_sheet(
+    sheet: DataFrame, log: DataFrame, rep_names: DataFrame, rules: HeaderRules = USUAL_HEADERS
+) -> DataFrame:
     """The cleaned sheet with joint-work counts. Inputs that lack a required column are refused."""
-    sheet = require_columns(conform_sheet(sheet), [MONTH], "The manager sheet")
+    sheet = require_columns(conform_sheet(sheet, rules), [MONTH], "The manager sheet")
     companions = joint_work.monthly_companions(conform_log(log), joint_work.listed_names(rep_names))
     counts = joint_work.joint_work_counts(companions)
     return materialize(cards.attach_joint_work(cards.clean_sheet(sheet), counts))
@@ -65,15 +74,20 @@ def publish_joint_sheet(rows: DataFrame, output_dir: str) -> None:
 
 
 def publish_cards(
-    sheet: DataFrame, log: DataFrame, rep_names: DataFrame, output_dir: str
+    sheet: DataFrame,
+    log: DataFrame,
+    rep_names: DataFrame,
+    output_dir: str,
+    layout: CardLayout = USUAL_LAYOUT,
+    rules: HeaderRules = USUAL_HEADERS,
 ) -> PublishedCards:
     """The whole job: write the sheet with its counts and every manager's card, replacing both."""
-    rows = joint_sheet(sheet, log, rep_names)
+    rows = joint_sheet(sheet, log, rep_names, rules)
 
     def write_cards() -> PublishedCards:
         figures = materialize(cards.manager_cards(rows))
         path = f"{output_dir}/{CARDS}"
-        write_keyed(cards.card_cells(figures), path, "manager", ["row_no"])
+        write_keyed(cards.card_cells(figures, layout), path, "manager", ["row_no"])
         return PublishedCards(figures, path)
 
     published, _ = run_together(
@@ -82,6 +96,26 @@ def publish_cards(
     return published
 
 
+def fill_cards(
+    sheet: DataFrame,
+    log: DataFrame,
+    rep_names: DataFrame,
+    output_dir: str,
+    months: Sequence[date],
+    layout: CardLayout = USUAL_LAYOUT,
+    rules: HeaderRules = USUAL_HEADERS,
+) -> CardStore:
+    """Put each month's year-to-date figures into its column of the cards kept in ``output_dir``.
+
+    The cards' other cells stay, so months can be filled singly, together or again.
+    """
+    columns = list(layout.columns_of(months).values())
+    cells = cards.month_cells(joint_sheet(sheet, log, rep_names, rules), months, layout)
+    store = CardStore(sheet.sparkSession, f"{output_dir}/{YEAR_CARDS}")
+    store.put(cells, clear_columns=columns)
+    return store
+
+
 def read_card(spark: SparkSession, output_dir: str, manager: str) -> DataFrame:
     """The cells of one published card, by the manager's normalised name."""
     return read_keyed(spark, f"{output_dir}/{CARDS}", "manager", manager)
@@ -97,6 +131,20 @@ def card_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return publish_cards(*_inputs(spark, data_dir), output_folder(spark, output_dir)).cells
 
 
+def fill_card_months(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    layout: CardLayout = USUAL_LAYOUT,
+) -> DataFrame:
+    """Fill every month of the year so far into the managers' cards, and return all their cells."""
+    last = settings.period.month_start
+    months = [last.replace(month=number) for number in range(1, last.month + 1)]
+    folder = output_folder(spark, output_dir)
+    return fill_cards(*_inputs(spark, data_dir), folder, months, layout).cells()
+
+
 def manager_cards_from_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -144,6 +192,13 @@ def joint_work_companions(spark: SparkSession, data_dir: str) -> DataFrame:
     return joint_work.joint_work_companions(*_log_and_names(spark, data_dir))
 
 
+def joint_work_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged day together that counts for a card, with what the CRM says of that day."""
+    tables = Tables(spark, data_dir)
+    crm = tables["roster"], tables["daily_work"], tables["visits"]
+    return verify_joint_days(*_log_and_names(spark, data_dir), *crm)
+
+
 def unlisted_companions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged names that earn a manager no credit, and the listed name each may be a typo of."""
     return joint_work.unlisted_companions(*_log_and_names(spark, data_dir))

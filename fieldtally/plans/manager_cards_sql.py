@@ -73,18 +73,23 @@ SELECT s.*, coalesce(c.reps_worked, 0) AS reps_worked
 FROM ({CLEAN_MANAGER_SHEET}) s LEFT JOIN ({JOINT_WORK_COUNTS}) c USING (manager, month_start)
 """
 
-MANAGER_CARDS = f"""
+
+def _cards(rows: str, keys: str) -> str:
+    return f"""
 SELECT *, if(days = 0 AND calls = 0, NULL, (days + calls) / 2) AS call_average,
        round_even(calls / nullif(days, 0) * 100, 0) / 100 AS calls_per_day
 FROM (
-    SELECT manager, trunc(coalesce(fsum(call_days), 0))::BIGINT AS days,
+    SELECT {keys}, trunc(coalesce(fsum(call_days), 0))::BIGINT AS days,
            trunc(coalesce(fsum(actual_dr_calls), 0))::BIGINT AS calls,
            sum(reps_worked)::BIGINT AS reps_worked, sum(reps_worked)::BIGINT AS hqs_visited,
            {mean("total_cov_pct")}, {mean("tier2_freq_pct")}
-    FROM ({MANAGER_JOINT_WORK})
-    GROUP BY manager)
+    FROM ({rows})
+    GROUP BY {keys})
 """
 
+
+MANAGER_CARDS = _cards(MANAGER_JOINT_WORK, "manager")
+
 CARD_CELLS = f"""
 SELECT manager, unnest([1, 2, 3, 4, 5, 8, 9, 10]) AS row_no,
        unnest([1, 3, 3, 3, 3, 3, 3, 3]) AS column_no,
@@ -95,3 +100,57 @@ SELECT manager, unnest([1, 2, 3, 4, 5, 8, 9, 10]) AS row_no,
                call_average]) AS value
 FROM ({MANAGER_CARDS})
 """
+
+_ROWS_TO_DATE = f"""
+SELECT * FROM ({MANAGER_JOINT_WORK}), range(1, 12) months(number)
+WHERE month_start IS NULL OR month_start <= make_date(2025, number, 1)
+"""
+
+CARD_MONTHS = f"""
+WITH cards AS ({_cards(_ROWS_TO_DATE, "manager, number")})
+SELECT manager, unnest([2, 3, 4, 5, 8, 9, 10]) AS row_no, (14 - number)::INTEGER AS column_no,
+       make_date(2025, number, 1) AS month_start,
+       unnest(['No. of Days', 'No. of Calls', 'No. of TBMs Worked', 'No. of HQs Visited',
+               '%Total Coverage', '2 PC %Coverage', 'Call Average']) AS metric,
+       NULL::VARCHAR AS title,
+       unnest([days, calls, reps_worked, hqs_visited, total_cov_pct, tier2_freq_pct,
+               call_average]) AS value
+FROM cards
+UNION ALL
+SELECT DISTINCT manager, 1, 1, NULL, 'Title', 'ABM: ' || manager, NULL FROM cards
+"""
+
+JOINT_WORK_VERIFICATION = f"""
+WITH codes AS (
+    SELECT {normalized("full_name")} AS name, min(employee_code) AS code
+    FROM roster GROUP BY ALL HAVING count(DISTINCT employee_code) = 1
+),
+field AS (
+    FROM daily_work
+    WHERE status IS DISTINCT FROM 'Saved' AND 'Field Work' IN (activity1, activity2)
+),
+days AS (
+    SELECT DISTINCT manager, rep_name, day, m.code AS manager_code, r.code AS rep_code
+    FROM ({_OUTINGS}) LEFT JOIN codes m ON m.name = manager LEFT JOIN codes r ON r.name = rep_name
+    WHERE rep_name IS NOT NULL
+),
+evidence AS (
+    SELECT *,
+           EXISTS (FROM field WHERE employee_code = manager_code AND work_date = day) AS boss_out,
+           EXISTS (FROM field WHERE employee_code = rep_code AND work_date = day) AS rep_out,
+           (SELECT count(DISTINCT account_id)
+            FROM visits a JOIN visits b USING (work_date, account_id, status)
+            WHERE status = 'Submitted' AND work_date = day
+              AND a.employee_code = manager_code AND b.employee_code = rep_code) AS shared_accounts
+    FROM days
+)
+SELECT manager, rep_name, day AS work_date, manager_code, rep_code, shared_accounts,
+       CASE WHEN manager_code IS NULL OR rep_code IS NULL THEN 'unidentified'
+            WHEN NOT EXISTS (FROM daily_work d WHERE d.work_date = day) THEN 'no_records'
+            WHEN NOT boss_out AND NOT rep_out THEN 'neither_in_field'
+            WHEN NOT boss_out THEN 'manager_not_in_field'
+            WHEN NOT rep_out THEN 'rep_not_in_field'
+            WHEN shared_accounts > 0 THEN 'same_accounts'
+            ELSE 'separate_accounts' END AS verdict
+FROM evidence
+"""

@@ -12,6 +12,7 @@ from fieldtally.operators.joins import lookup
 from fieldtally.operators.relational import union_tables
 from fieldtally.paths import escape_glob, is_folder
 from fieldtally.sinks.datasets import CSV_DIALECT, CsvDataset, report_layout
+from fieldtally.sinks.editions import write_part
 from fieldtally.sinks.overwrite import overwriting
 from fieldtally.workspace import shuffle_partitions
 
@@ -93,7 +94,7 @@ def write_keyed(rows: DataFrame, path: str, key: str, order: Sequence[str]) -> N
     folder = f"for_{key}"
     placed = rows.withColumn(folder, folder_name(F.col(key)))
     spread = placed.repartitionByRange(shuffle_partitions(rows.sparkSession), folder, *order)
-    overwriting(spread.sortWithinPartitions(folder, *order), path).partitionBy(folder).parquet(path)
+    write_part(spread.sortWithinPartitions(folder, *order), path, folder)
 
 
 def read_keyed(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
