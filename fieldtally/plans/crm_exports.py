@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.predicates import other_than
 from fieldtally.operators.relational import union_tables
-from fieldtally.operators.versions import record_changes
+from fieldtally.operators.versions import record_changes, replace_records
 from fieldtally.paths import escape_glob
 from fieldtally.plans.monthly_run import MonthlyRun, Written, manifest
 from fieldtally.settings import DEFAULTS, Settings
 from fieldtally.sinks.datasets import set_aside
-from fieldtally.sinks.overwrite import overwriting
+from fieldtally.sinks.overwrite import overwriting, refuse_own_input
 from fieldtally.sources import crm_exports
 from fieldtally.sources.crm_exports import CRM_OBJECTS, id_column, last_deliveries, parse_exports
-from fieldtally.sources.tables import Tables, declared_schema, read_table
+from fieldtally.sources.tables import Tables, declared_schema, read_table, require_declared
 from fieldtally.workspace import materialize, output_folder, run_together
 
 LOADED_TABLES = "CRM tables"
+MERGED_TABLES = "Merged CRM tables"
 BAD_PAGES = "Bad export pages"
 
 # The figure that each published dataset is totalled by, to tie it back to the CRM.
@@ -43,11 +44,34 @@ def load_tables(pages: DataFrame, output_dir: str) -> dict[str, DataFrame]:
 
     The pages are parsed once. The folder of tables can serve any other job as its data folder.
     """
+    return _store_tables(pages, last_deliveries, output_dir, LOADED_TABLES)
+
+
+def merge_tables(
+    tables: Mapping[str, DataFrame], pages: DataFrame, output_dir: str
+) -> dict[str, DataFrame]:
+    """Store a copy of each table with the exports' records in it, and list the unreadable pages.
+
+    A record takes the place of all rows with its id, or is added. ``tables`` are only read.
+    """
+    for name in CRM_OBJECTS:
+        refuse_own_input(require_declared(tables[name], name), f"{output_dir}/{MERGED_TABLES}")
+
+    def merged(parsed: DataFrame, name: str) -> DataFrame:
+        arrived = union_tables(tables[name].limit(0), last_deliveries(parsed, name))
+        return replace_records(tables[name], arrived, id_column(name))
+
+    return _store_tables(pages, merged, output_dir, MERGED_TABLES)
+
+
+def _store_tables(
+    pages: DataFrame, table_of: Callable[[DataFrame, str], DataFrame], output_dir: str, folder: str
+) -> dict[str, DataFrame]:
     spark = pages.sparkSession
     parsed = materialize(parse_exports(pages))
 
     def store(name: str) -> DataFrame:
-        rows, path = last_deliveries(parsed, name), f"{output_dir}/{LOADED_TABLES}/{name}.parquet"
+        rows, path = table_of(parsed, name), f"{output_dir}/{folder}/{name}.parquet"
         overwriting(rows, path).parquet(path)
         return spark.read.schema(rows.schema).parquet(escape_glob(path))
 

@@ -56,6 +56,10 @@ class MonthlyRun:
     def scorecards(self) -> Scorecards:
         return Scorecards(self.month)
 
+    @cached_property
+    def focus_calls(self) -> DataFrame:
+        return count_focus_calls(self.month)
+
     def publish(self, outputs: Outputs = Outputs.ALL) -> Written:
         """Check the inputs, then write the outputs side by side, and return them by name."""
         plans = ["tour_plan"] if self.month.settings.uses_tour_plan else []
@@ -77,8 +81,7 @@ class MonthlyRun:
         return {name: [data] for name, data in zip(writers, run_together(self.month.spark, *jobs))}
 
     def _focus_calls(self) -> Written:
-        counts = count_focus_calls(self.month)
-        return {"focus_calls": publish_focus_calls(self.month, counts, self.output_dir)}
+        return {"focus_calls": publish_focus_calls(self.month, self.focus_calls, self.output_dir)}
 
     def _score(self, outputs: Outputs) -> Written:
         """Compute the scorecards once, then write everything that is made from them."""

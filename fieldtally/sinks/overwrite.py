@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from fieldtally.paths import count_paths, escape_glob, is_file
+from fieldtally.paths import count_paths, escape_glob, is_file, is_folder, resolve
 
 # What Spark itself puts into a dataset's folder: parts, markers, staging and partition folders.
 _DATASET_ENTRIES = "{part-*,_*,.spark-staging-*,*=*}"
@@ -20,3 +22,18 @@ def overwriting(rows: DataFrame, path: str) -> DataFrameWriter:
     if foreign > 0 or is_file(spark, path):
         raise FileExistsError(f"{path} holds something other than a dataset, and is left as it is")
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
+def refuse_own_input(rows: DataFrame, folder: str) -> None:
+    """Fail if ``rows`` are read from within a folder that is about to be replaced."""
+    if not is_folder(rows.sparkSession, folder):
+        return
+    file_system, path = resolve(rows.sparkSession, folder)
+    target = _location(file_system.makeQualified(path).toUri().toString())
+    if any(_location(file).startswith(f"{target}/") for file in rows.inputFiles()):
+        raise FileExistsError(f"{folder} holds the input of this job; name another output folder")
+
+
+def _location(uri: str) -> str:
+    scheme, authority, path, *_ = urlsplit(uri)
+    return f"{scheme}://{authority}{unquote(path)}"

@@ -1,6 +1,7 @@
 """The queries on paged exports agree with the standard library's JSON reader."""
 
 import json
+import re
 from collections import defaultdict
 from datetime import date, datetime
 
@@ -8,10 +9,19 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from fieldtally.plans import crm_exports, monthly_run_sql
+from fieldtally.operators.versions import record_changes, replace_records
+from fieldtally.plans import (
+    crm_exports,
+    leadership_sql,
+    monthly_run_sql,
+    restatement,
+    scorecards_sql,
+    visits_sql,
+)
 from fieldtally.sources.crm_exports import CRM_OBJECTS
+from fieldtally.sources.tables import Tables, read_table
 from tests.builders import SCHEMAS, page, states
-from tests.compare import assert_rows, run_sql
+from tests.compare import assert_rows, csv_lines, run_sql
 
 
 def read_page(payload):
@@ -154,3 +164,91 @@ def test_the_month_from_pages_equals_the_month_over_their_records(spark, small_d
         expected.append((dataset, *counts, figure and run_sql(summed, str(tmp_path))[1][0][0]))
     assert all(row[2] for row in expected if row[0].endswith(("scorecard", "summary")))
     assert_rows(crm_exports.monthly_run_from_pages(spark, small_dir), expected)
+
+
+@pytest.mark.parametrize("operation", [record_changes, replace_records])
+def test_a_small_export_shuffles_few_stored_rows(spark, small_dir, without_broadcasts, operation):
+    stored = read_table(spark, small_dir, "visits")
+    arrived = stored.where("visit_id % 997 = 0").distinct().fillna(9, ["tier"])
+    result = operation(stored, arrived, "visit_id")
+    result.toArrow()
+    formatted = spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", formatted)
+    assert "GreaterThanOrEqual(visit_id" in formatted
+    assert 0 < max(map(float, shuffled)) < 4 * arrived.count() < stored.count() / 100
+
+
+def plain_merge(data_dir, folder):
+    """The tables with the exports' records in them, written to a data folder."""
+    folder.mkdir()
+    (folder / "org_nodes.parquet").symlink_to(f"{data_dir}/org_nodes.parquet")
+    for name, records in plain_load(data_dir).items():
+        given = pq.read_table(f"{data_dir}/{name}.parquet")
+        rows = [row for row in given.to_pylist() if row[given.column_names[0]] not in records]
+        rows += [row for row, *_ in records.values()]
+        pq.write_table(pa.Table.from_pylist(rows, given.schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def plain_figures(data_dir):
+    figures = {}
+    for dataset, sql, keys in [
+        ("rep_scorecard", scorecards_sql.REP_SCORECARD, 1),
+        ("manager_scorecard", scorecards_sql.MANAGER_SCORECARD, 1),
+        ("focus_calls", visits_sql.FOCUS_CALLS, 2),
+        ("team_rollups", leadership_sql.TEAM_ROLLUPS, 2),
+    ]:
+        columns, rows = run_sql(sql, data_dir)
+        for row in rows:
+            for (name, kind), value in zip(columns[keys:], row[keys:]):
+                if kind in ("bigint", "double"):
+                    subject = "/".join(map(str, row[:keys]))
+                    figures[dataset, subject, name] = None if value is None else float(value)
+    return figures
+
+
+def test_a_restatement_merges_republishes_and_keeps_a_ledger(spark, small_dir, tmp_path):
+    merged_dir, out = plain_merge(small_dir, tmp_path / "merged"), tmp_path / "out"
+    old, new = plain_figures(small_dir), plain_figures(merged_dir)
+    expected = [(*key, "added", None, new[key]) for key in new.keys() - old.keys()]
+    expected += [(*key, "removed", old[key], None) for key in old.keys() - new.keys()]
+    expected += [(*k, "changed", old[k], new[k]) for k in old if old[k] != new.get(k, old[k])]
+    ledger = restatement.merge_exports_and_restate(spark, small_dir, output_dir=str(out))
+    assert_rows(ledger, expected)
+    assert len(csv_lines(out / "Restatement Ledger - Nov 2025")) - 1 == len(expected) > 0
+
+    for name in CRM_OBJECTS:
+        stored = read_table(spark, f"{out}/{crm_exports.MERGED_TABLES}", name)
+        plain = read_table(spark, merged_dir, name)
+        key = plain.columns[0]
+        assert stored.toArrow().sort_by(key) == plain.toArrow().sort_by(key)
+    header, *lines = csv_lines(out / "final_KPI - Nov 2025")
+    visited = sum(value for key, value in new.items() if key[2] == "visited")
+    assert sum(int(line[header.index("Total DR Visited")]) for line in lines) == visited
+
+
+def test_a_restatement_can_be_repeated_but_not_onto_its_input(spark, make, tmp_path):
+    # Made-up corrections: one holder leaves, and another's report gains calls.
+    tables = make.tables(
+        roster=[{}, {"employee_code": "E2"}], daily_work=[{"doctor_calls": 4}, {"doctor_calls": 1}]
+    )
+    report = {"report_id": 1, "work_date": "2025-11-03", "doctor_calls": 9}
+    report |= {"user": {"employee_code": "E1", "company_code": "1757"}}
+    pages = make(
+        "crm_exports",
+        {"object_name": "roster", "payload": page({"roster_id": 2, "user": None})},
+        {"object_name": "daily_work", "payload": page(report)},
+        {"object_name": "visits", "payload": b"{"},
+    )
+    for _ in range(2):
+        ledger = restatement.restate_month(tables, pages, f"{tmp_path}/re run")
+        assert_rows(
+            ledger.where("subject = '1'").select("figure", "old_value", "new_value"),
+            [("actual_calls", 5.0, 10.0), ("call_days", 2.0, 1.0), ("call_average", 2.5, 10.0)],
+        )
+    assert_rows(ledger.where("subject = '2'").groupBy("change").count(), [("removed", 25)])
+    assert spark.read.parquet(f"{tmp_path}/re run/Bad export pages").first().file_id == 3
+    merged = Tables(spark, f"{tmp_path}/re run/{crm_exports.MERGED_TABLES}")
+    with pytest.raises(FileExistsError, match="input of this job"):
+        crm_exports.merge_tables(merged, pages, f"{tmp_path}/re run")
+    assert merged["daily_work"].count() == 2
