@@ -3,23 +3,30 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
+from pathlib import Path
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldtally.operators.cards import USUAL_LAYOUT, CardLayout
 from fieldtally.operators.relational import MissingColumnsError
 from fieldtally.plans import (
     consolidation,
     crm_exports,
+    input_audit,
     landed,
     manager_cards,
     monthly_run,
     report_store,
+    restatement,
+    sheet_intake,
     workbook_reports,
 )
 from fieldtally.plans.month import Month
@@ -29,6 +36,7 @@ from fieldtally.session import build_session
 from fieldtally.settings import DEFAULTS, Period, Settings
 from fieldtally.sinks.reports import Report
 from fieldtally.sources.csv_files import scan_csv, scan_first_column
+from fieldtally.sources.headers import USUAL_HEADERS, HeaderRules
 from fieldtally.sources.workbooks import MANAGER_SHEET, MissingSheetError
 from fieldtally.streaming import joint_work, reports, visits
 from fieldtally.streaming.crm_exports import stream_crm_exports
@@ -95,6 +103,28 @@ def _rerun(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return rerun_month(month, arguments.output, arguments.baseline).where("changed")
 
 
+def _restate(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Merge the exports into the tables, republish a month, and count the restated figures."""
+    restate, settings = restatement.merge_exports_and_restate, _settings(arguments)
+    ledger = restate(spark, arguments.data, settings, arguments.output)
+    return ledger.groupBy("dataset", "change").count().orderBy("dataset", "change")
+
+
+def _explain(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Show which records a month's scorecards count, and list those that need mending."""
+    settings = _settings(arguments)
+    audit = input_audit.scorecard_input_audit(spark, arguments.data, settings, arguments.output)
+    by_source = audit.groupBy("reason").pivot("source", list(input_audit.SOURCES))
+    return by_source.sum("row_count").fillna(0).orderBy("reason")
+
+
+def _sheets(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Load the manager sheets that have landed, and try the quarantined ones again."""
+    replay = sheet_intake.replay_rejected_sheets
+    files = replay(spark, arguments.data, arguments.output, arguments.headers)
+    return files.groupBy("outcome").count().orderBy("outcome")
+
+
 def _year_to_date(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Store the representatives' figures for every month of the year so far."""
     sheet = year_to_date_sheet(spark, arguments.data, _settings(arguments), arguments.output)
@@ -119,16 +149,21 @@ def _follow(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _cards(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    """Publish a year-to-date card for every area manager."""
+    """Publish a year-to-date card for every area manager, or fill months into the stored ones."""
     log = _read(spark, arguments.log)
     names = _read(spark, arguments.names, partial(scan_first_column, name="tbm_name"))
-    return manager_cards.publish_cards(_sheet(spark, arguments), log, names, arguments.output).cards
+    job = _sheet(spark, arguments), log, names, arguments.output
+    if not arguments.months:
+        return manager_cards.publish_cards(*job, arguments.layout, arguments.headers).cards
+    months = [period.start for period in arguments.months]
+    return manager_cards.fill_cards(*job, months, arguments.layout, arguments.headers).cells()
 
 
 def _consolidate(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Publish a year-to-date summary line for every area manager."""
+    rules = replace(arguments.headers, loose=arguments.loose_headers or arguments.headers.loose)
     published = consolidation.publish_summary(
-        _sheet(spark, arguments), arguments.output, arguments.template, arguments.loose_headers
+        _sheet(spark, arguments), arguments.output, arguments.template, rules
     )
     return published.first_rows
 
@@ -155,7 +190,16 @@ def _parser() -> argparse.ArgumentParser:
     feed = argparse.ArgumentParser(add_help=False, parents=[tables])
     feed.add_argument("--feed", required=True, choices=_FEEDS)
 
-    sheet = argparse.ArgumentParser(add_help=False, parents=[output])
+    headers = argparse.ArgumentParser(add_help=False)
+    headers.add_argument(
+        "--headers",
+        type=partial(_from_json, HeaderRules),
+        default=USUAL_HEADERS,
+        help="JSON file with exact headers and aliases for the sheet's fields",
+    )
+    intake = argparse.ArgumentParser(add_help=False, parents=[tables, headers])
+
+    sheet = argparse.ArgumentParser(add_help=False, parents=[output, headers])
     source = sheet.add_mutually_exclusive_group(required=True)
     source.add_argument("--sheet", help="the manager sheet, as *.csv or Parquet")
     source.add_argument("--workbook", help=f"a folder of sheets, one of them {MANAGER_SHEET}")
@@ -163,6 +207,13 @@ def _parser() -> argparse.ArgumentParser:
     cards = argparse.ArgumentParser(add_help=False, parents=[sheet])
     cards.add_argument("--log", required=True, help="the joint-work log, as *.csv or Parquet")
     cards.add_argument("--names", required=True, help="the representatives, as *.csv or Parquet")
+    cards.add_argument("--months", nargs="+", type=_period, metavar="YYYY-MM")
+    cards.add_argument(
+        "--layout",
+        type=partial(_from_json, _layout),
+        default=USUAL_LAYOUT,
+        help="JSON file with the places of the card's title, rows and columns",
+    )
 
     summary = argparse.ArgumentParser(add_help=False, parents=[sheet])
     summary.add_argument("--template", help="a report whose other sheets are copied to the output")
@@ -173,10 +224,13 @@ def _parser() -> argparse.ArgumentParser:
     for name, job, options in [
         ("monthly", _monthly, monthly),
         ("rerun", _rerun, rerun),
+        ("restate", _restate, month),
+        ("explain", _explain, month),
         ("year-to-date", _year_to_date, month),
         ("cards", _cards, cards),
         ("consolidate", _consolidate, summary),
         ("workbooks", _workbooks, tables),
+        ("sheets", _sheets, intake),
         ("load", _load, tables),
         ("audit", _audit, tables),
         ("merge", _merge, tables),
@@ -194,6 +248,18 @@ def _period(text: str) -> Period:
     return Period.of_month(first_day.year, first_day.month)
 
 
+def _from_json(build: Callable[..., Any], path: str) -> Any:
+    try:
+        return build(**json.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"{path}: {error}") from None
+
+
+def _layout(**places: Any) -> CardLayout:
+    months = places.pop("months", USUAL_LAYOUT.months)
+    return CardLayout(months={int(month): column for month, column in months.items()}, **places)
+
+
 def _settings(arguments: argparse.Namespace) -> Settings:
     companies = tuple(arguments.companies)
     return Settings(arguments.month, companies, legacy_leave=arguments.legacy_leave)

@@ -33,6 +33,8 @@ def test_a_month_is_published_and_rerun(tiny_dir, tmp_path, capsys):
     ("job", "options", "shown"),
     [
         ("year-to-date", {"month": "2025-11"}, "2025-10-01"),
+        ("explain", {"month": "2025-11"}, "no_scorecard"),
+        ("sheets", {}, "loaded"),
         ("audit", {}, "crm_page"),
         ("merge", {}, "updated"),
         ("load", {}, "missing_pages"),
@@ -81,3 +83,18 @@ def test_consolidation_of_an_exported_sheet(exports):
 def test_unusable_input_ends_with_a_plain_message(exports, option, path, message):
     with pytest.raises(SystemExit, match=message):
         run("consolidate", output=exports / "out", **{option: exports / path})
+
+
+def test_cards_take_their_layout_and_headers_from_files(exports, capsys):
+    (exports / "sheet.csv").write_text("Boss,Month Start,Call Days\nRené,45962,20\n", "utf-8")
+    (exports / "headers.json").write_text('{"exact": {"abm_name": "Boss"}}')
+    (exports / "layout.json").write_text('{"rows": {"days": 7}, "months": {"12": 5}}')
+    files = ("sheet.csv", "log.csv", "names.csv", "headers.json", "layout.json")
+    options = {file.partition(".")[0]: exports / file for file in files}
+    run("cards", output=exports / "out", months="2025-12", **options)
+    assert "|rené|7|5|2025-12-01|No.ofDays|NULL|20.0|" in capsys.readouterr().out.replace(" ", "")
+
+    (exports / "layout.json").write_text('{"rows": {"days": 1}, "column": 1}')
+    with pytest.raises(SystemExit):
+        run("cards", output=exports / "out", **options)
+    assert "two things into one cell" in capsys.readouterr().err
