@@ -1,13 +1,17 @@
 """Recognising private keys and signed tokens by their structure.
 
 Each reader takes decoded bytes and raises ``ValueError`` unless they are what it reads. Public keys
-and certificates are well formed too, but have other shapes.
+and certificates are well formed too, but have other shapes. A key's reader jumps from header to
+header by the lengths that they declare, so a key of any size costs the same few looks.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from typing import NamedTuple
+
+from fieldtally.llm.encoded_text import Decoded
 
 # ASN.1 tags as the letters that the shapes below are written in.
 _TAG_LETTERS = {0x02: "I", 0x04: "O", 0x30: "S", 0x81: "x", 0xA0: "x", 0xA1: "x"}
@@ -26,9 +30,11 @@ _OBJECT_ID = 0x06
 # The arcs 1.2.840.113549.1.5 and 1.2.840.113549.1.12: password-based encryption schemes.
 _PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c"))
 
+# No shape has more members than this.
+_MOST_MEMBERS = 10
+
 _DER_SEQUENCE = b"\x30"
 _SSH_MAGIC = b"openssh-key-v1\0"
-KEY_BEGINNINGS = (_DER_SEQUENCE, _SSH_MAGIC)
 
 # Bytes of a token's signature, by algorithm (RFC 7518, 8037).
 _RSA_SIZES = range(128, 2049, 64)
@@ -44,9 +50,17 @@ _SIGNATURE_SIZES = {
 }
 
 
-def read_private_key(data: bytes) -> tuple[str, int]:
+class _Element(NamedTuple):
+    """An ASN.1 tag, and where its content lies."""
+
+    tag: int
+    start: int
+    stop: int
+
+
+def read_private_key(data: Decoded) -> tuple[str, int]:
     """The kind and the length in bytes of the private key with which ``data`` begins."""
-    return _read_ssh_key(data) if data.startswith(_SSH_MAGIC) else _read_der_key(data)
+    return _read_der_key(data) if data[0:1] == _DER_SEQUENCE else _read_ssh_key(data)
 
 
 def check_signed_token(header: bytes, signature: bytes) -> None:
@@ -58,50 +72,54 @@ def check_signed_token(header: bytes, signature: bytes) -> None:
     _require(fits)
 
 
-def _read_der_key(data: bytes) -> tuple[str, int]:
-    _require(data.startswith(_DER_SEQUENCE))
-    _, body, end = _der_element(data, 0)
-    tags, members = _der_members(body)
-    shape = "".join(_TAG_LETTERS.get(tag, "?") for tag in tags)
+def _read_der_key(data: Decoded) -> tuple[str, int]:
+    whole = _der_element(data, 0, len(data))
+    members = _der_members(data, whole)
+    shape = "".join(_TAG_LETTERS.get(member.tag, "?") for member in members)
     kind = next((kind for kind, form in _KEY_SHAPES.items() if re.fullmatch(form, shape)), None)
     _require(kind is not None)
     if kind == "encrypted_key":
-        _require(_algorithm(members[0]).startswith(_PASSWORD_SCHEMES))
+        _require(_algorithm(data, members[0]).startswith(_PASSWORD_SCHEMES))
     else:
-        _require(members[0] in (b"\0", b"\1"))
+        _require(_opening(data, members[0]) in (b"\0", b"\1"))
     if kind == "pkcs8_key":
-        _algorithm(members[1])
-        _require(len(_der_members(members[2])[0]) == 1)
-    return kind, end
+        _algorithm(data, members[1])
+        _require(len(_der_members(data, members[2])) == 1)
+    return kind, whole.stop
+
+
+def _algorithm(data: Decoded, identifier: _Element) -> bytes:
+    members = _der_members(data, identifier)
+    _require(bool(members) and members[0].tag == _OBJECT_ID)
+    return _opening(data, members[0])
 
 
-def _algorithm(identifier: bytes) -> bytes:
-    tags, members = _der_members(identifier)
-    _require(tags[:1] == [_OBJECT_ID])
-    return members[0]
+def _opening(data: Decoded, element: _Element) -> bytes:
+    """As much of the content as it takes to know a version or a family of algorithms."""
+    return data[element.start : min(element.stop, element.start + len(_PASSWORD_SCHEMES[0]))]
 
 
-def _der_members(body: bytes) -> tuple[list[int], list[bytes]]:
-    """The tags and contents of the elements whose lengths add up to exactly ``body``."""
-    tags, members, at = [], [], 0
-    while at < len(body):
-        tag, content, at = _der_element(body, at)
-        tags.append(tag)
-        members.append(content)
-    return tags, members
+def _der_members(data: Decoded, parent: _Element) -> list[_Element]:
+    """The elements whose lengths add up to exactly the parent's."""
+    members, at = [], parent.start
+    while at < parent.stop:
+        _require(len(members) < _MOST_MEMBERS)
+        members.append(_der_element(data, at, parent.stop))
+        at = members[-1].stop
+    return members
 
 
-def _der_element(data: bytes, at: int) -> tuple[int, bytes, int]:
-    _require(at + 2 <= len(data))
-    tag, length, start = data[at], data[at + 1], at + 2
+def _der_element(data: Decoded, at: int, limit: int) -> _Element:
+    _require(at + 2 <= limit)
+    (tag, length), start = data[at : at + 2], at + 2
     if length > 0x7F:
         start += length & 0x7F
         length = int.from_bytes(data[at + 2 : start])
-    _require(start + length <= len(data))
-    return tag, data[start : start + length], start + length
+    _require(start + length <= limit)
+    return _Element(tag, start, start + length)
 
 
-def _read_ssh_key(data: bytes) -> tuple[str, int]:
+def _read_ssh_key(data: Decoded) -> tuple[str, int]:
     """Cipher, key derivation and its options; a count of one key; its public and private parts."""
 
     def skip_strings(at: int, count: int) -> int:
@@ -110,6 +128,7 @@ def _read_ssh_key(data: bytes) -> tuple[str, int]:
         _require(at <= len(data))
         return at
 
+    _require(data[0 : len(_SSH_MAGIC)] == _SSH_MAGIC)
     keys_at = skip_strings(len(_SSH_MAGIC), 3)
     _require(int.from_bytes(data[keys_at : keys_at + 4]) == 1)
     return "ssh_key", skip_strings(keys_at + 4, 2)

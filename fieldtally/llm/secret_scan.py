@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import base64
 import re
 from collections.abc import Iterator
 from contextlib import suppress
@@ -13,7 +12,8 @@ from pyspark.sql import DataFrame
 
 from fieldtally.llm.batches import Columns, measure_texts
 from fieldtally.llm.corpus import readable_text
-from fieldtally.llm.key_formats import KEY_BEGINNINGS, check_signed_token, read_private_key
+from fieldtally.llm.encoded_text import BASE64, HEX, DigitStream, from_base64
+from fieldtally.llm.key_formats import check_signed_token, read_private_key
 
 Span = tuple[str, int, int]
 
@@ -29,19 +29,24 @@ PATTERNS = {
     "hex": (r"[0-9a-f]{16,}", 0, 16),
 }
 
-# What is decoded first. An encoded JSON object begins with "ew" or "ey"; hex digits are base64 too.
-_TOKEN = r"\b(e[wy][\w-]{14,})\.[\w-]*\.([\w-]{40,})"
-_ENCODED_LINE = r"[A-Za-z0-9+/]{40,}"
+# What is decoded first. An encoded JSON object begins with "ew" or "ey".
+_TOKEN = r"(e[wy][\w-]{14,})\.[\w-]*\.([\w-]{40,})"
+_AFTER_BREAK = r"(?:(?<![\w-])|(?<=\\[nrt])|(?<=%[0-3][0-9A-F]))"
 
-# A key's lines may be parted by white space, or by the escapes of a quoted string.
-_NEXT_LINE = re.compile(r"(?:\s|\\[rn])*([A-Za-z0-9+/]+)")
-_HEX_DIGITS = re.compile(r"(?:[0-9a-fA-F]{2})*")
-_PADDING = re.compile("={0,2}")
-
-# Three times the hex digits of a 16,384-bit RSA key, the largest that libraries will make.
-_LONGEST_KEY = 60_000
+# Digit by digit, how keys begin: as an ASN.1 sequence with a long length, as a short one that opens
+# with an integer or a sequence, or with OpenSSH's "openss".
+_KEY_BEGINNINGS = {
+    BASE64: ("M I [E-T]", "M [A-H] [A-Za-z0-9] [Cw]", "b 3 B l b n N z"),
+    HEX: ("3 0 8 [1-4]", "3 0 [0-7] [0-9a-fA-F] [03] [20]", "6 [fF] 7 0 6 5 6 [eE] 7 3 7 3"),
+}
 
-_ANY_CANDIDATE = "|".join([*(pattern for pattern, *_ in PATTERNS.values()), _TOKEN, _ENCODED_LINE])
+_ANY_CANDIDATE = "|".join(
+    [
+        *(pattern for pattern, *_ in PATTERNS.values()),
+        _TOKEN,
+        *("|".join(each).replace(" ", encoding.gap) for encoding, each in _KEY_BEGINNINGS.items()),
+    ]
+)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -49,10 +54,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     Places count code points from 0, and the end is exclusive. The span of one of ``PATTERNS`` is
     its whole match; matches of one kind do not overlap. Confirmed secrets are added to these:
-    private keys in base64 or hex, with or without armour, and signed tokens. Spans are ordered by
-    start, then as ``PATTERNS`` lists them, confirmed ones last. A null text has none, and a
-    repeated row is reported again. Other columns are ignored, and no rows give no rows. However
-    long a text is, it is searched to its end.
+    private keys in base64 or hex, with or without armour, and signed tokens. A key may be of any
+    length, wrapped anywhere, and quoted or escaped as in source code, JSON or a URL; its span runs
+    from its first digit to its last. Spans are ordered by start, then as ``PATTERNS`` lists them,
+    confirmed ones last. A null text has none, and a repeated row is reported again. Other columns
+    are ignored, and no rows give no rows. However long a text is, it is searched to its end.
     """
     return measure_texts(
         docs.select("doc_id", readable_text().alias("text")),
@@ -80,37 +86,22 @@ def _pattern_matches(text: str) -> Iterator[Span]:
 
 
 def _signed_tokens(text: str) -> Iterator[Span]:
-    for match in re.finditer(f"(?<!-){_TOKEN}", text, re.ASCII):
+    for match in re.finditer(_AFTER_BREAK + _TOKEN, text, re.ASCII):
         with suppress(ValueError):
-            check_signed_token(_from_base64(match[1]), _from_base64(match[2]))
+            check_signed_token(from_base64(match[1]), from_base64(match[2]))
             yield "signed_token", *match.span()
 
 
 def _private_keys(text: str) -> Iterator[Span]:
-    end = 0
-    for line in re.finditer(_ENCODED_LINE, text):
-        for decode, bits in ((_from_base64, 6), (_from_hex, 4)):
-            if line.start() >= end and decode(line[0][:40]).startswith(KEY_BEGINNINGS):
-                places = _encoded_places(text, line.start())
-                with suppress(ValueError):
-                    kind, size = read_private_key(decode("".join(text[at] for at in places)))
-                    end = _PADDING.match(text, places[(8 * size - 1) // bits] + 1).end()
-                    yield kind, line.start(), end
-
-
-def _encoded_places(text: str, at: int) -> list[int]:
-    """Where the characters stand that a key beginning here could consist of."""
-    places: list[int] = []
-    while len(places) < _LONGEST_KEY and (line := _NEXT_LINE.match(text, at, at + _LONGEST_KEY)):
-        places.extend(range(*line.span(1)))
-        at = line.end()
-    return places
-
-
-def _from_base64(encoded: str) -> bytes:
-    """Either alphabet, unpadded. A last character that completes no byte is ignored."""
-    return base64.urlsafe_b64decode(encoded[: len(encoded) - (len(encoded) % 4 == 1)] + "==")
-
-
-def _from_hex(encoded: str) -> bytes:
-    return bytes.fromhex(_HEX_DIGITS.match(encoded)[0])
+    """Candidates within one stream of digits share it, so the time is linear in the text."""
+    for encoding, beginnings in _KEY_BEGINNINGS.items():
+        beginning = re.compile("|".join(beginnings).replace(" ", f"{encoding.gap}+"), re.ASCII)
+        stream, at = None, 0
+        while candidate := beginning.search(text, at):
+            start, at = candidate.start(), candidate.start() + 1
+            if stream is None or start >= stream.end:
+                stream = DigitStream(text, start, encoding)
+            with suppress(ValueError):
+                data = stream.from_place(start)
+                kind, size = read_private_key(data)
+                yield kind, start, (at := data.place_after(size))

@@ -6,9 +6,16 @@ import json
 import random
 import re
 import textwrap
+import time
 from collections import Counter
+from urllib.parse import quote
 
-from fieldtally.llm import queries
+import pyarrow as pa
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from fieldtally.llm import queries, secret_scan
 from fieldtally.llm.secret_scan import find_secrets
 from tests.llm.samples import ODD_ROWS, numbered, prose
 
@@ -28,7 +35,8 @@ def noise(size):
 
 def der(tag, *members):
     body = b"".join(members)
-    length = bytes([len(body)]) if len(body) < 128 else b"\x82" + len(body).to_bytes(2)
+    size = max(2, (len(body).bit_length() + 7) // 8)
+    length = bytes([len(body)] if len(body) < 128 else [128 + size, *len(body).to_bytes(size)])
     return bytes([tag]) + length + body
 
 
@@ -123,3 +131,84 @@ def test_odd_rows_and_no_rows(odd_docs, no_docs):
     assert Counter(row.doc_id for row in found) == Counter(row[0] for row in ODD_ROWS)
     assert all(row.secrets == [] for row in found)
     assert find_secrets(no_docs).collect() == []
+
+
+def confirmed(text):
+    """The confirmed secrets of one text, each with the characters of its span."""
+    ((spans,),) = secret_scan._scan(pa.array([text]))
+    return [(kind, text[start:end]) for kind, start, end in spans if kind not in ("assign", "hex")]
+
+
+def wrapped(digits, width, between="\n"):
+    return between.join(digits[at : at + width] for at in range(0, len(digits), width))
+
+
+def in_json(text):
+    return json.dumps(text)[1:-1]
+
+
+WRITINGS = {
+    "json": lambda key: ("-----\\n", in_json(wrapped(encoded(key), 64, "\r\n"))),
+    "json twice": lambda key: ("\\\\n", in_json(in_json(wrapped(encoded(key), 64)))),
+    "escaped slashes": lambda key: ('"', encoded(key).replace("/", "\\/")),
+    "escaped signs": lambda key: ("", encoded(key).replace("+", "\\u002B").replace("=", "\\u003d")),
+    "url": lambda key: ("%0A", quote(wrapped(encoded(key), 64), safe="")),
+    "joined strings": lambda key: ('"', wrapped(encoded(key), 50, '\\n" +\n    "')),
+    "comment": lambda key: ("// ", wrapped(encoded(key), 64, "\n  // ")),
+    "quoted mail": lambda key: ("> ", wrapped(encoded(key), 32, "\n> ")),
+    "a digit a line": lambda key: ("", wrapped(encoded(key), 1)),
+    "after other digits": lambda key: ("MIIword", encoded(key)),
+    "hex number": lambda key: ("0x", key.hex()),
+    "short hex lines": lambda key: ("", wrapped(key.hex().upper(), 32)),
+    "hex with colons": lambda key: ("", wrapped(key.hex(":"), 45, "\n    ")),
+    "byte array": lambda key: ("{0x", wrapped(key.hex(), 2, ", 0x")),
+    "byte string": lambda key: ("b'\\x", wrapped(key.hex(), 2, "\\x")),
+}
+
+
+@pytest.mark.parametrize("writing", WRITINGS)
+def test_every_kind_of_key_in_every_wrapping_and_quoting(writing):
+    for kind, key in KEYS.items():
+        before, written = WRITINGS[writing](key)
+        assert confirmed(f"é {before}{written} and {before}{written}") == [(kind, written)] * 2
+
+
+def test_a_credentials_file(spark):
+    body = wrapped(encoded(KEYS["pkcs8_key"]), 32)
+    bearer = token({"alg": "HS256"}, noise(32))
+    text = json.dumps({"private_key": f"-----BEGIN-----\n{body}\n-----END-----\n{bearer}"})
+    found = [(kind, text[start:end]) for kind, start, end in spans_in(spark, [text])[0]]
+    assert found == [("pkcs8_key", in_json(body)), ("signed_token", bearer)]
+
+
+@pytest.mark.parametrize("size", [46_000, 1_000_001])
+def test_keys_of_any_length(size):
+    long_keys = {
+        "ssh_key": SSH_HEAD + ssh_strings(noise(51), noise(size)),
+        "encrypted_key": der(0x30, PASSWORD_SCHEME, der(4, noise(size))),
+    }
+    for kind, key in long_keys.items():
+        for written in (wrapped(encoded(key), 70), wrapped(key.hex().upper(), 32)):
+            assert confirmed(f"{written}\nmore") == [(kind, written)]
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        encoded(der(0x30, CURVE, der(3, noise(79)))),
+        encoded(b"\x30\x83\x04\0\0\x02\x01\0" + b"\x05\0" * 20),
+        "M" + " " * 9000 + '"' + "\\" * 9000,
+    ],
+    ids=["public keys", "long declared lengths", "long gaps"],
+)
+def test_a_megabyte_of_near_misses_is_quick_and_hides_no_key(line):
+    key = encoded(KEYS["ec_key"])
+    started = time.process_time()
+    assert confirmed(f"{line}\n" * (1_000_000 // len(line)) + key) == [("ec_key", key)]
+    assert time.process_time() - started < 4
+
+
+@settings(deadline=None)
+@given(st.lists(st.sampled_from([*"MIE0x3 \n\\\"',=%", "MII", "3082", "%2B", "\\u002f", "AgEA"])))
+def test_scraps_of_encodings_confirm_nothing(scraps):
+    assert confirmed("".join(scraps)) == []
