@@ -27,9 +27,9 @@ def word_count() -> Column:
     return F.regexp_count(whole_text(), F.lit("[^ \t\n\v\f\r]+")).cast("long")
 
 
-def row_key() -> Column:
+def row_key(*more: Column) -> Column:
     """What a verdict is addressed to. The text's hash separates rows that share or lack an id."""
-    return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash"), *more)
 
 
 def held_out(folds: int = 5) -> Column:

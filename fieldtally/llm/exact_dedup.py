@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.llm.corpus import row_key, whole_text
-from fieldtally.llm.selection import apply_verdicts, screen
+from fieldtally.llm.selection import addressable, drop_rows, row_address
+from fieldtally.operators.bitmaps import screen
 from fieldtally.operators.joins import lookup
 from fieldtally.workspace import materialize, materialize_measured
 
@@ -24,16 +25,21 @@ def sha256(text: Column) -> Column:
 
 
 def exact_duplicate_groups(
-    docs: DataFrame, salts: int = SALTS, digest: Callable[[Column], Column] = sha256
+    docs: DataFrame,
+    salts: int = SALTS,
+    digest: Callable[[Column], Column] = sha256,
+    key: Column | None = None,
 ) -> DataFrame:
     """For every row, the group of identical texts that it belongs to.
 
     Returns ``doc_id``, ``keep_id`` (the group's largest id), ``group_size``, ``kept``, ``digest``
-    and ``row_key``. Null and empty texts form one group. A null id loses to any other. Every repeat
-    of a row counts in ``group_size``, and all of them get the same verdict. Other columns are
-    ignored, and no rows give no rows. However long two texts are, they are compared in full.
+    and ``row_key``, which is ``key`` if that is given. Null and empty texts form one group. A null
+    id loses to any other. Every repeat of a row counts in ``group_size``, and all of them get the
+    same verdict. Other columns are ignored, and no rows give no rows. However long two texts are,
+    they are compared in full.
     """
-    rows = docs.select("doc_id", row_key().alias("row_key"), whole_text().alias("text"))
+    key = row_key() if key is None else key
+    rows = docs.select("doc_id", key.alias("row_key"), whole_text().alias("text"))
     rows = rows.withColumn("digest", digest(F.col("text")))
     digests = materialize(rows.drop("text"))
     shared, shared_count = _repeated_digests(digests)
@@ -62,8 +68,16 @@ def exact_duplicate_groups(
 
 
 def drop_exact_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
-    """One row for each text: that with the largest id, once even if it is repeated."""
-    return apply_verdicts(docs, exact_duplicate_groups(docs, salts).where("group_size > 1"))
+    """One row for each text: that with the largest id.
+
+    Of several such rows, the one whose other columns hash lowest stays, in any order of the input.
+    """
+    docs = addressable(docs)
+    groups = exact_duplicate_groups(docs, salts, key=row_address(docs))
+    copies = materialize(groups.where("group_size > 1").select("row_key", "digest", "kept"))
+    keepers = copies.where("kept").groupBy("row_key.doc_id", "row_key.text_hash", "digest")
+    keepers = keepers.agg(F.min("row_key").alias("row_key"))
+    return drop_rows(docs, copies.join(keepers, "row_key", "left_anti"))
 
 
 def combine_copies(rows: DataFrame, salts: int) -> DataFrame:

@@ -1,7 +1,8 @@
 """Quality scores that combine what a document says with what is known of its site.
 
-A logistic classifier judges the shape of each text. Its odds are then moved by how much better or
-worse than the corpus the other documents of the same host and path are; see ``site_priors``.
+One logistic classifier judges the shape of each text, another its letters (see ``letter_model``),
+and the worse of the two verdicts counts. Those odds are then moved by how much better or worse than
+the corpus the other documents of the same host and path are; see ``site_priors``.
 """
 
 from __future__ import annotations
@@ -17,11 +18,14 @@ from pyspark.sql import functions as F
 from fieldtally.llm.batches import Columns, measure_texts
 from fieldtally.llm.characters import Kind, code_points, kinds_of
 from fieldtally.llm.corpus import readable_text, row_key
-from fieldtally.llm.selection import apply_verdicts
+from fieldtally.llm.letter_model import LetterModel, fit_letter_model
+from fieldtally.llm.logistic import ridge_logistic
+from fieldtally.llm.selection import addressable, drop_rows, row_address
 from fieldtally.llm.site_priors import with_site_priors
 from fieldtally.workspace import materialize
 
 MAX_TRAINING_ROWS = 200_000
+MAX_LETTER_ROWS = 20_000
 THRESHOLD = 0.5
 
 SIGNALS = (
@@ -38,9 +42,6 @@ SIGNALS = (
     "distinct_lines",
 )
 
-_RIDGE = 1.0
-_NEWTON_STEPS = 50
-
 # However uniform a site is, it moves a document's odds by a bounded amount.
 _LEAST_PRIOR = 0.01
 
@@ -70,12 +71,16 @@ def score_quality(
     path: Column,
     threshold: float = THRESHOLD,
     max_training_rows: int = MAX_TRAINING_ROWS,
+    max_letter_rows: int = MAX_LETTER_ROWS,
+    key: Column | None = None,
 ) -> DataFrame:
     """Score every document, having learnt from ``labels``: a ``doc_id`` and ``quality``, 0 or 1.
 
-    Returns ``doc_id``, ``text_score`` (the classifier alone), ``host_prior``, ``path_prior``, the
-    combined ``score``, ``kept`` (it is at least ``threshold``) and ``row_key``. The classifier is
-    fitted on at most ``max_training_rows`` labelled rows; the site statistics cover all documents.
+    Returns ``doc_id``, ``text_score`` (the classifiers alone), ``host_prior``, ``path_prior``, the
+    combined ``score``, ``kept`` (it is at least ``threshold``) and ``row_key``, which is ``key`` if
+    that is given. Shape is learnt from at most ``max_training_rows`` labelled rows, and letters
+    from at most ``max_letter_rows`` good ones; the site statistics cover all documents. A language
+    without good examples looks like gibberish, so the labels must cover all that are to be kept.
 
     A text without words scores 0 and says nothing about its site. A null host or path is the same
     as an empty one. Null labels are ignored and repeated ones averaged; with none, every text with
@@ -83,15 +88,21 @@ def score_quality(
     columns are ignored, and no rows give no rows. However long a text is, all of it is measured.
     """
     rows = docs.select(
-        row_key().alias("row_key"),
+        (row_key() if key is None else key).alias("row_key"),
         F.coalesce(host.cast("string"), F.lit("")).alias("host"),
         F.coalesce(path.cast("string"), F.lit("")).alias("path"),
         readable_text().alias("text"),
     )
-    columns = ", ".join(f"{signal} float" for signal in SIGNALS)
-    signals = materialize(measure_texts(rows, _measure_signals, columns))
-    classifier = fit_text_classifier(signals, labels, max_training_rows)
-    judged = signals.select("row_key", "host", "path", classifier.log_odds().alias("log_odds"))
+    targets = materialize(_training_labels(labels, max_training_rows))
+    good = targets.where("quality > 0.5").orderBy(F.xxhash64("doc_id")).limit(max_letter_rows)
+    examples = docs.join(F.broadcast(good), "doc_id", "semi").select(readable_text().alias("text"))
+    letters = fit_letter_model(materialize(examples), max_letter_rows)
+    letters = docs.sparkSession.sparkContext.broadcast(letters)
+
+    columns = ", ".join(f"{name} float" for name in (*SIGNALS, "by_letters"))
+    signals = materialize(measure_texts(rows, lambda part: _measure(part, letters.value), columns))
+    by_shape = fit_text_classifier(signals, targets, max_training_rows).log_odds()
+    judged = signals.withColumn("log_odds", F.least(by_shape, "by_letters")).drop(*SIGNALS)
     judged = with_site_priors(judged.withColumn("text_score", _probability(F.col("log_odds"))))
 
     site_effect = _log_odds(F.col("path_prior")) - _log_odds(F.col("global_prior"))
@@ -111,19 +122,17 @@ def drop_low_quality(
     docs: DataFrame, labels: DataFrame, host: Column, path: Column, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows that ``score_quality`` keeps, repeats included."""
-    scores = score_quality(docs, labels, host, path, threshold)
-    return apply_verdicts(docs, scores.where("NOT kept"))
+    docs = addressable(docs)
+    scores = score_quality(docs, labels, host, path, threshold, key=row_address(docs))
+    return drop_rows(docs, scores.where("NOT kept"))
 
 
-def fit_text_classifier(signals: DataFrame, labels: DataFrame, max_rows: int) -> TextClassifier:
-    """Fit on up to ``max_rows`` labelled rows, chosen by a hash of their ids."""
-    known = labels.select("doc_id", F.col("quality").cast("double")).dropna()
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), max(known.count(), 1)) < max_rows)
-    targets = chosen.groupBy("doc_id").agg(F.avg("quality").alias("quality"))
-    targets = F.broadcast(targets.orderBy(F.xxhash64("doc_id")).limit(max_rows))
+def fit_text_classifier(signals: DataFrame, targets: DataFrame, max_rows: int) -> TextClassifier:
+    """Fit on up to ``max_rows`` of the rows whose id has a ``quality`` in as many ``targets``."""
     examples = signals.dropna(subset=SIGNALS).withColumn("doc_id", F.col("row_key.doc_id"))
     # An id may be repeated among the documents, so the bound is applied to the rows as well.
-    sample = examples.join(targets, "doc_id").orderBy(F.xxhash64("row_key")).limit(max_rows)
+    draw = F.xxhash64("doc_id", "row_key.text_hash")
+    sample = examples.join(F.broadcast(targets), "doc_id").orderBy(draw).limit(max_rows)
     table = sample.select("quality", *SIGNALS).toArrow()
     if not len(table):
         return TextClassifier(0.0, (0.0,) * len(SIGNALS))
@@ -131,31 +140,27 @@ def fit_text_classifier(signals: DataFrame, labels: DataFrame, max_rows: int) ->
     values = np.column_stack([table[signal].to_numpy() for signal in SIGNALS]).astype(float)
     centre, spread = values.mean(axis=0), values.std(axis=0).clip(min=0.05)
     design = np.column_stack([np.ones(len(values)), (values - centre) / spread])
-    fitted = _ridge_logistic(design, table["quality"].to_numpy())
+    fitted = ridge_logistic(design, table["quality"].to_numpy())
     weights = fitted[1:] / spread
     return TextClassifier(float(fitted[0] - weights @ centre), tuple(weights.tolist()))
 
 
-def _ridge_logistic(design: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Newton's method. The penalty keeps the weights finite when the classes are separable."""
-    weights = np.zeros(design.shape[1])
-    for _ in range(_NEWTON_STEPS):
-        predicted = (1 + np.tanh(design @ weights / 2)) / 2
-        gradient = design.T @ (predicted - targets) + _RIDGE * weights
-        curvature = (design.T * (predicted * (1 - predicted))) @ design
-        step = np.linalg.solve(curvature + _RIDGE * np.eye(len(weights)), gradient)
-        weights -= step
-        if np.abs(step).max() < 1e-8:
-            break
-    return weights
+def _training_labels(labels: DataFrame, max_rows: int) -> DataFrame:
+    """The mean ``quality`` of up to ``max_rows`` ids, chosen by their hashes."""
+    known = labels.select("doc_id", F.col("quality").cast("double")).dropna()
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), max(known.count(), 1)) < max_rows)
+    targets = chosen.groupBy("doc_id").agg(F.avg("quality").alias("quality"))
+    return targets.orderBy(F.xxhash64("doc_id")).limit(max_rows)
 
 
-def _measure_signals(texts: pa.Array) -> Columns:
-    values = np.array([_signals(text) for text in texts.to_pylist()], np.float32)
-    return [pa.array(column, mask=np.isnan(column)) for column in values.T]
+def _measure(texts: pa.Array, letters: LetterModel) -> Columns:
+    """``SIGNALS`` and the log-odds by the letters, all null for a text without words."""
+    measured = [[*shape_signals(text), letters.log_odds(text)] for text in texts.to_pylist()]
+    values = np.array(measured, np.float32).T
+    return [pa.array(column, mask=np.isnan(values[0])) for column in values]
 
 
-def _signals(text: str) -> list[float]:
+def shape_signals(text: str) -> list[float]:
     """The values of ``SIGNALS``, all missing for a text without words."""
     words = text.split()
     if not words:

@@ -1,61 +1,73 @@
-"""Acting on a small part of a corpus without shuffling the text of the rest."""
+"""Dropping rows from a corpus where it is scanned, so that no text is shuffled for it.
 
-from __future__ import annotations
+Verdicts are reached on narrow rows and addressed to a file and a position in it. They come back to
+the scan as a bitmap for each file.
+"""
 
-import math
+from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.llm.corpus import row_key
-from fieldtally.workspace import materialize_measured
-
-MAX_SCREEN_BYTES = 128 << 20
+from fieldtally.operators.bitmaps import MAX_BITMAP_BYTES, PAGE_BITS, mark_bits, pack_bits
+from fieldtally.operators.relational import union_tables
+from fieldtally.workspace import materialize, materialize_measured
 
-_BITS_PER_KEY = 64
 
-# ``bitmap_construct_agg`` packs 2 ** 15 bits into each of its values.
-_PAGE_SHIFT = 15
-_PAGE_BITS = 1 << _PAGE_SHIFT
+def addressable(docs: DataFrame) -> DataFrame:
+    """``docs`` if each of its rows is a different row of a Parquet file, or else a stored copy."""
+    plan = docs._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter") and plan.deterministic():
+        plan = plan.child()
+    is_scan = plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+    if is_scan and len(plan.relation().inputFiles()) == len(docs._jdf.inputFiles()):
+        return docs
+    return materialize(docs)
 
 
-def screen(
-    rows: DataFrame, keys: DataFrame, on: str, key_count: int, max_bytes: int = MAX_SCREEN_BYTES
-) -> DataFrame:
-    """Add ``suspect``: true for each row whose column ``on`` is among ``keys``, and for few others.
+def row_address(docs: DataFrame) -> Column:
+    """A ``row_key`` that tells all rows of ``addressable`` documents apart.
 
-    The keys are hashed into a bitmap of at most ``max_bytes``, which is broadcast. Keys beyond its
-    capacity only make more rows suspect; none is ever missed.
+    It orders them by id, by text and then by a hash of their other columns. Only between identical
+    rows does their place in the input decide.
     """
-    bits = min(key_count * _BITS_PER_KEY, max_bytes * 8)
-    spot = F.pmod(F.xxhash64(on), max(math.ceil(bits / _PAGE_BITS), 1) * _PAGE_BITS)
-    page, bit = F.shiftright(spot, _PAGE_SHIFT), (spot % _PAGE_BITS).cast("int")
-    pages = keys.groupBy(page.alias("_page")).agg(F.bitmap_construct_agg(bit).alias("_bitmap"))
-    byte = F.conv(F.hex(F.substring("_bitmap", F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
-    return (
-        rows.join(F.broadcast(pages), page == F.col("_page"), "left")
-        .withColumn("suspect", F.getbit(byte, bit % 8).eqNullSafe(1))
-        .drop("_page", "_bitmap")
-    )
-
-
-def apply_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents that remain after ``verdicts``, which holds a ``row_key`` and ``kept``.
-
-    A row without a verdict stays as it is. Of the rows that share a kept key, one stays. Only rows
-    that may be affected are shuffled.
+    others = F.struct("*").withField("text", F.isnull("text"))
+    file, position = _place(docs)
+    return row_key(content_hash(others).alias("others_hash"), file, position)
+
+
+def content_hash(row: Column) -> Column:
+    """A hash of a struct with fields of any type, maps included."""
+    exact = dict.fromkeys(("timestampFormat", "timestampNTZFormat"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return F.xxhash64(F.to_json(row, exact | {"timeZone": "UTC"}))
+
+
+def drop_rows(docs: DataFrame, dropped: DataFrame, max_bytes: int = MAX_BITMAP_BYTES) -> DataFrame:
+    """``docs`` without the rows whose ``row_address`` is a ``row_key`` in ``dropped``.
+
+    The bitmaps take a bit for each row. If they exceed ``max_bytes``, the files are filtered and
+    stored in turns, each with the bitmaps of its own files alone.
     """
-    by_key = verdicts.groupBy("row_key").agg(
-        F.bool_or("kept").alias("kept"), F.count("*").alias("repeats")
-    )
-    affected, seen = materialize_measured(
-        by_key.where("NOT kept OR repeats > 1"), keys=F.count("*"), repeated=F.count_if("kept")
-    )
-    keyed = docs.select(F.struct("*").alias("row"), row_key().alias("row_key"))
-    rows = screen(keyed, affected, "row_key", seen["keys"])
-    suspects = rows.where("suspect")
-    remaining = rows.where("NOT suspect").unionByName(suspects.join(affected, "row_key", "anti"))
-    if seen["repeated"]:
-        repeated = suspects.join(affected.where("kept"), "row_key", "semi")
-        remaining = remaining.unionByName(repeated.dropDuplicates(["row_key"]))
-    return remaining.select("row.*")
+    pages = pack_bits(dropped, F.col("row_key.position"), F.col("row_key.file"))
+    pages, seen = materialize_measured(pages, pages=F.count("*"))
+    turns, fullest = 1, seen["pages"]
+    while fullest * PAGE_BITS > 8 * max_bytes and turns < seen["pages"]:
+        turns *= 2
+        (fullest,) = pages.groupBy(F.pmod("_owner", turns)).count().agg(F.max("count")).first()
+    rows = docs.select(F.struct("*").alias("row"), *_place(docs))
+
+    def remaining(turn: int) -> DataFrame:
+        own_rows = rows.where(F.pmod("file", turns) == turn)
+        own_pages = pages.where(F.pmod("_owner", turns) == turn)
+        marked = mark_bits(own_rows, own_pages, "dropped", F.col("position"), F.col("file"))
+        return marked.where("NOT dropped").select("row.*")
+
+    if turns == 1:
+        return remaining(0)
+    return union_tables(*(materialize(remaining(turn)) for turn in range(turns)))
+
+
+def _place(docs: DataFrame) -> tuple[Column, Column]:
+    about = docs.metadataColumn("_metadata")
+    return F.xxhash64(about["file_path"]).alias("file"), about["row_index"].alias("position")

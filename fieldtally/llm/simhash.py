@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 from fieldtally.llm.batches import Batches, Columns, map_batches, measure_texts
 from fieldtally.llm.components import Links, connected_components, stars
 from fieldtally.llm.corpus import row_key, whole_text
-from fieldtally.llm.selection import apply_verdicts
+from fieldtally.llm.selection import addressable, drop_rows, row_address
 from fieldtally.operators.joins import lookup
 from fieldtally.workspace import materialize, materialize_measured
 
@@ -39,16 +39,20 @@ _HASHES_AT_ONCE = 1 << 16
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    key: Column | None = None,
 ) -> DataFrame:
     """For every row, the group of rows that it reaches through close fingerprints.
 
     Returns ``doc_id``, ``fingerprint``, ``component_id`` (the group's smallest id), ``group_size``,
-    ``kept`` and ``row_key``. Texts without words have fingerprint zero and link like any other. A
-    null id loses to any other. Repeats of a row all count, and get the same verdict. Other columns
-    are ignored, and no rows give no rows. However long a text is, all its shingles vote.
+    ``kept`` and ``row_key``, which is ``key`` if that is given. Texts without words have
+    fingerprint zero and link like any other. A null id loses to any other. Repeats of a row all
+    count, and get the same verdict. Other columns are ignored, and no rows give no rows. However
+    long a text is, all its shingles vote.
     """
-    rows = materialize(fingerprints(docs, shingle_words))
+    rows = materialize(fingerprints(docs, shingle_words, key))
     seniority = F.struct(F.col("row_key.doc_id").isNull().alias("nameless"), "row_key")
     distinct, seen = materialize_measured(
         rows.groupBy("fingerprint").agg(F.min(seniority).alias("first"), F.count("*").alias("n")),
@@ -77,12 +81,19 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One row for each group: that with the smallest id, once even if it is repeated."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    return apply_verdicts(docs, groups.where("group_size > 1"))
+    """One row for each group: that with the smallest id.
+
+    Of several such rows, the one whose text and then other columns hash lowest stays, in any order
+    of the input.
+    """
+    docs = addressable(docs)
+    groups = near_duplicate_groups(docs, shingle_words, max_distance, row_address(docs))
+    return drop_rows(docs, groups.where("NOT kept"))
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def fingerprints(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, key: Column | None = None
+) -> DataFrame:
     """``row_key`` and ``fingerprint``: the bits set in over half of the shingles' XXH64 hashes.
 
     Words are separated by ASCII white space, and A-Z is lower-cased. A text of fewer than
@@ -92,7 +103,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     def measure(texts: pa.Array) -> Columns:
         return [[_fingerprint(text, shingle_words) for text in texts.to_pylist()]]
 
-    rows = docs.select(row_key().alias("row_key"), whole_text().cast("binary").alias("text"))
+    key = row_key() if key is None else key
+    rows = docs.select(key.alias("row_key"), whole_text().cast("binary").alias("text"))
     return measure_texts(rows, measure, "fingerprint long")
 
 

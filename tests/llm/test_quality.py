@@ -1,12 +1,15 @@
 import random
+import re
+import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from fieldtally.llm import queries
-from fieldtally.llm.quality import drop_low_quality, score_quality, site_of
+from fieldtally.llm.quality import drop_low_quality, score_quality, shape_signals, site_of
 from fieldtally.llm.site_priors import estimate_scatter, with_site_priors
 from tests.llm.samples import ODD_ROWS, bag, documents, prose
 
@@ -99,3 +102,95 @@ def test_sites_of_urls(spark):
     table = spark.createDataFrame([(url,) for url in urls], "url string")
     sites = table.select(*site_of(F.col("url"))).collect()
     assert sites == [("example.org", "blog"), ("example.org", ""), (None, None), (None, None)]
+
+
+def test_gibberish_in_the_shape_of_prose_is_dropped(spark, small_dir, given_docs):
+    chance = random.Random(0)
+
+    def respelt(text, letters):
+        """Deliberately corrupted text, made up for the test."""
+        new = (chance.choice(letters) if old.isalpha() else old for old in text)
+        return "".join(new.upper() if old.isupper() else new for old, new in zip(text, new))
+
+    labels = spark.read.parquet(f"{small_dir}/labels.parquet")
+    good = {row.doc_id for row in labels.where("quality = 1").collect()}
+    rows = [(doc["doc_id"], doc["text"], doc["lang"], doc["source"]) for doc in given_docs]
+    for doc_id, text, *site in [row for row in rows if row[0] in good and len(row[1]) > 200]:
+        own_letters = [letter for letter in text.lower() if letter.isalpha()]
+        letters = ("qxzkjw", "abcdefghijklmnopqrstuvwxyz", own_letters)[doc_id % 3]
+        rows.append((-1 - doc_id, respelt(text, letters), *site))
+    scores = score_quality(documents(spark, rows), labels, *queries.document_site()).collect()
+    assert [row.kept for row in scores if row.doc_id < 0] == [False] * (len(rows) - len(given_docs))
+    assert sum(row.kept for row in scores if row.doc_id in good) >= 0.99 * len(good)
+
+
+def sigmoid(log_odds):
+    return 1 / (1 + np.exp(-log_odds))
+
+
+def plain_logistic(design, targets):
+    """Gradient descent on the log-loss plus half the squared weights."""
+    weights, rate = np.zeros(design.shape[1]), 1 / (1 + np.linalg.norm(design, 2) ** 2 / 4)
+    for _ in range(30_000):
+        weights -= rate * (design.T @ (sigmoid(design @ weights) - targets) + weights)
+    return weights
+
+
+def plain_letter_odds(texts, good):
+    def buckets(text):
+        for word in re.findall("[a-z]+", text.lower()):
+            for at in range(len(word) - 1):
+                bucket = 0
+                for letter in f"\0{word}\0"[at : at + 4]:
+                    bucket = (bucket ^ ord(letter)) * 0x9E3779B1 % 2**32
+                yield bucket >> 14
+
+    def shuffled(text):
+        chance = np.random.default_rng(zlib.crc32(text.encode()))
+        letters = iter(chance.permutation(re.findall("[a-z]", text.lower())))
+        return re.sub("[a-z]", lambda _: next(letters), text.lower())
+
+    def evidence(text, counts):
+        known = [counts[bucket] / (counts[bucket] + half) for bucket in buckets(text)]
+        return np.array([1, 10 * (np.mean(known) - 0.5)]) * len(known) / (len(known) + 20)
+
+    counts = Counter(bucket for text in good for bucket in buckets(text))
+    half = 0.1 * counts.total() / 2**18
+    design = [evidence(e, counts - Counter(buckets(t))) for t in good for e in (t, shuffled(t))]
+    weights = plain_logistic(np.array(design), np.array([1, 0] * len(good)))
+    return np.array([3 + evidence(text, counts) @ weights for text in texts])
+
+
+def test_scores_equal_those_of_a_plain_numpy_model(spark):
+    chance, rows, quality = random.Random(2), [], []
+    for n in range(150):
+        host, path = n % 5, chance.randrange(3)
+        quality.append(int(chance.random() < (host + 2 * ((host + path) % 3)) / 8))
+        text = prose(n, 30 + n) if quality[n] else spam(n)
+        rows.append((n, text[::-1] if n > 140 else text, f"p{path}", f"h{host}"))
+    texts, labels = [row[1] for row in rows], list(enumerate(quality[:90]))
+
+    signals = np.array(list(map(shape_signals, texts)), np.float32).astype(float)
+    scaled = (signals - signals[:90].mean(axis=0)) / signals[:90].std(axis=0).clip(min=0.05)
+    design = np.column_stack([np.ones(150), scaled])
+    by_shape = design @ plain_logistic(design[:90], quality[:90])
+    log_odds = np.minimum(by_shape, plain_letter_odds(texts, [texts[n] for n, q in labels if q]))
+    own = sigmoid(log_odds)
+
+    # The priors are conditional means of a Gaussian, given the scores of all other documents.
+    table = spark.createDataFrame([(r[3], r[2], float(s)) for r, s in zip(rows, own)], SCORES)
+    sums = ("double(count(*)) n", "sum(text_score) total", "sum(text_score * text_score) squares")
+    scatter = estimate_scatter(table.groupBy("host", "path").agg(*map(F.expr, sums)))
+    by_host = scatter.host * np.array([[a[3] == b[3] for a in rows] for b in rows])
+    by_path = by_host + scatter.path * np.array([[a[2:] == b[2:] for a in rows] for b in rows])
+    covariance = by_path + scatter.document * np.eye(150)
+    assert scatter.host > 0 < scatter.path
+
+    labelled = spark.createDataFrame(labels, LABELS)
+    for row in score_quality(documents(spark, rows), labelled, *queries.document_site()).collect():
+        n, others = row.doc_id, np.arange(150) != row.doc_id
+        pull = np.linalg.solve(covariance[others][:, others], own[others] - own.mean())
+        host, path = (own.mean() + level[n, others] @ pull for level in (by_host, by_path))
+        site, corpus = (np.log(p / (1 - p)) for p in np.clip([path, own.mean()], 0.01, 0.99))
+        expected = own[n], host, path, sigmoid(log_odds[n] + site - corpus)
+        assert row[1:5] == pytest.approx(expected, abs=1e-5)
