@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.llm.corpus import whole_text, word_count
+from fieldtally.llm.selection import content_hash
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.ordering import number_rows
 from fieldtally.workspace import materialize, materialize_measured
@@ -49,19 +50,15 @@ def mix_sources(
 
     Documents are taken whole, so a source ends within half a document of its target. A null or
     empty text has size 0. Null is a source like any other, and one without a weight gives nothing.
-    Repeats of a row each count, and are taken together. Other columns are ignored, and no rows give
-    no rows. However long a text is, all its words count and it is never cut.
+    Repeats of a row each count, and are taken together unless the target falls among them. Other
+    columns are ignored, and no rows give no rows. However long a text is, all its words count and
+    it is never cut.
     """
     rows = _sized(docs, size, seed)
     plan = _plan(rows, weights, budgets, max_epochs)
-    return lookup(rows, plan, ["source_key"], "inner").select(
-        "doc_id",
-        "budget",
-        "size",
-        "source_size",
-        "target",
-        _copies().alias("copies"),
-        (_copies() * F.col("size")).alias("taken"),
+    counted = _with_copies(rows.withColumn("row", F.struct("doc_id")), plan)
+    return counted.selectExpr(
+        "doc_id", "budget", "size", "source_size", "target", "copies", "copies * size AS taken"
     )
 
 
@@ -75,9 +72,9 @@ def resample(
 ) -> DataFrame:
     """The mix itself: each row, unchanged, as many times as ``mix_sources`` takes it."""
     plan = _plan(_sized(docs, size, seed), weights, [budget], max_epochs)
-    rows = docs.select(F.struct("*").alias("row"), *_source_and_draw(seed))
-    planned = lookup(rows, plan.select("source_key", "epochs", "threshold"), ["source_key"])
-    return planned.select(F.explode(F.array_repeat("row", _copies())).alias("row")).select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), *_source_and_draw(size, seed))
+    repeated = F.explode(F.array_repeat("row", F.col("copies"))).alias("row")
+    return _with_copies(rows, plan).select(repeated).select("row.*")
 
 
 def _source_key() -> Column:
@@ -85,18 +82,35 @@ def _source_key() -> Column:
     return F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1"))
 
 
-def _source_and_draw(seed: int) -> tuple[Column, Column]:
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", whole_text()), 64 - _DRAW_BITS)
+def _source_and_draw(size: Column | None, seed: int) -> tuple[Column, Column]:
+    """Rows that share a draw are of the same size."""
+    content = [whole_text()] if size is None else [whole_text(), size]
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", *content), 64 - _DRAW_BITS)
     return _source_key().alias("source_key"), draw.alias("draw")
 
 
-def _copies() -> Column:
-    return (F.col("epochs") + (F.col("draw") < F.col("threshold")).cast("int")).cast("int")
+def _with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add the plan and ``copies``. Of the rows that drew the threshold, ``extra`` get one more.
+
+    Those rows are repeats, and there may be any number of them. They are counted off in parallel,
+    in an order that depends on nothing but their content, ``row``.
+    """
+    planned = lookup(rows, plan, ["source_key"], "inner")
+    planned = planned.withColumn("copies", F.expr("int(epochs) + int(draw < threshold)"))
+    if plan.where("extra > 0").isEmpty():
+        return planned
+    is_tied, group = F.expr("draw = threshold AND extra > 0"), ["source_key", "budget"]
+    order = {"content": content_hash(F.col("row")), "serial": F.monotonically_increasing_id()}
+    tied = materialize(planned.where(is_tied).withColumns(order))
+    tied = number_rows(tied, [*group, *order], "place")
+    tied = lookup(tied, materialize(tied.groupBy(group).agg(F.min("place").alias("first"))), group)
+    tied = tied.withColumn("copies", F.expr("copies + int(place - first < extra)"))
+    return planned.where(~is_tied).union(tied.select(planned.columns))
 
 
 def _sized(docs: DataFrame, size: Column | None, seed: int) -> DataFrame:
-    size = word_count() if size is None else F.zeroifnull(size.cast("long"))
-    return materialize(docs.select("doc_id", *_source_and_draw(seed), size.alias("size")))
+    measure = word_count() if size is None else F.zeroifnull(size.cast("long"))
+    return materialize(docs.select("doc_id", *_source_and_draw(size, seed), measure.alias("size")))
 
 
 def _plan(
@@ -114,7 +128,7 @@ def _plan(
         "CAST(round(target) AS long) % greatest(source_size, 1) AS rest",
     )
     planned = quotas.join(_thresholds(rows, quotas), ["source_key", "budget"], "left")
-    return materialize(planned.fillna(0, ["threshold"]).drop("weight", "rest"))
+    return materialize(planned.fillna(0, ["threshold", "extra"]).drop("weight", "rest"))
 
 
 def _share_out(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
@@ -136,6 +150,7 @@ def _thresholds(rows: DataFrame, quotas: DataFrame) -> DataFrame:
 
     Each histogram resolves some more leading bits of the draw, over just the rows of the buckets
     in which the one before crossed a budget. A search ends in a bucket that holds a single draw.
+    ``extra`` is the number of that draw's rows to take as well, if it is not all or none of them.
     """
     bucket_key = ["source_key", "prefix"]
     searches = quotas.where("rest > 0").selectExpr("source_key", "budget", "rest", "0L AS prefix")
@@ -146,7 +161,12 @@ def _thresholds(rows: DataFrame, quotas: DataFrame) -> DataFrame:
         running = F.sum("size").over(Window.partitionBy(*bucket_key).orderBy("bucket"))
         boundaries, seen = materialize_measured(
             rows.groupBy("source_key", bucket.alias("bucket"))
-            .agg(*map(F.expr, ("sum(size) AS size", "min(draw) AS low", "max(draw) AS high")))
+            .agg(
+                F.sum("size").alias("size"),
+                F.count("*").alias("rows"),
+                F.min("draw").alias("low"),
+                F.max("draw").alias("high"),
+            )
             .withColumn("prefix", F.shiftright("bucket", _BITS_PER_HISTOGRAM))
             .withColumn("below", running - F.col("size"))
             .join(searches, bucket_key)
@@ -163,6 +183,7 @@ def _thresholds(rows: DataFrame, quotas: DataFrame) -> DataFrame:
             rows.withColumn("prefix", bucket), searches.select(bucket_key), bucket_key, "left_semi"
         )
         rows = materialize(inside.drop("prefix"))
+    wanted = "bigint(round(rest / (size / rows)))"
     return reduce(DataFrame.union, found).selectExpr(
-        "source_key", "budget", "low + IF(2 * rest >= size, 1, 0) AS threshold"
+        "source_key", "budget", f"low + {wanted} DIV rows AS threshold", f"{wanted} % rows AS extra"
     )

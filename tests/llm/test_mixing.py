@@ -71,9 +71,33 @@ def test_resampling_odd_rows_agrees_with_the_counts_in_any_partitioning(spark, o
     assert Counter(row.doc_id for row in counts) == Counter(row[0] for row in ODD_ROWS)
     expected = Counter((row.doc_id,) for row in counts for _ in range(row.copies))
     mixed = resample(odd_docs.repartition(5), weights, 0.02)
-    assert bag(mixed, "doc_id") == expected and expected[7,] in (4, 6) and not expected[6,]
+    assert bag(mixed, "doc_id") == expected and expected[7,] == 5 and not expected[6,]
     assert mixed.columns == odd_docs.columns and bag(mixed).keys() <= bag(odd_docs).keys()
 
 
 def test_no_documents(no_docs):
     assert resample(no_docs, cyclic_weights(no_docs, (1, 2))).collect() == []
+
+
+def test_a_target_among_the_repeats_of_a_row_is_met(spark, without_broadcasts):
+    rows = [(1, "w " * 10, f"l{n % 7}", "a") for n in range(600)] + [(2, "w " * 4000, "en", "b")]
+    docs, backwards = documents(spark, rows), documents(spark, rows[::-1])
+    weights = cyclic_weights(docs, (1, 2))
+    repeats = mix_sources(docs, weights, [1.0, 2.5]).where("doc_id = 1")
+    assert dict(repeats.groupBy("budget").sum("taken").collect()) == {1.0: 3330, 2.5: 13_000}
+    mixed = bag(resample(docs, weights))
+    assert mixed == bag(resample(backwards, weights)) and mixed.total() == 333 + 2
+
+
+def test_thresholds_choose_what_a_sort_by_draw_does(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_BITS_PER_HISTOGRAM", 4)
+    rows = [(n, "w " * (n * n % 41 + 1), "en", "abc"[n % 5 % 3]) for n in range(900)]
+    docs = documents(spark, rows)
+    result = sorted(mix_sources(docs, cyclic_weights(docs, (1, 2, 3))).collect())
+    by_draw = docs.select("doc_id", "source", *mixing._source_and_draw(None, 0)).orderBy("draw")
+    wanted = {}
+    for doc_id, source, *_ in by_draw.collect():
+        row = result[doc_id]
+        epochs, rest = divmod(round(row.target), row.source_size)
+        assert row.copies == epochs + (2 * wanted.setdefault(source, rest) >= row.size)
+        wanted[source] -= row.size
