@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,8 @@ TILE_SIZE = 32768
 # Indexing a shard costs about as much as searching it this often.
 _FEWEST_QUERIES = 128
 
-# A shard's first rows are searched on their own, to learn what score the others must beat.
-_PILOT_SHARE = 16
+# A shard is searched in spans that end at these shares of it. Each raises the score to beat.
+_SPAN_ENDS = (1 / 16, 1 / 4, 1)
 
 _HITS = pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.int64())])
 
@@ -54,8 +55,8 @@ def top_matches(
 
     Both inputs have an integer ``id`` and ``weights``. Absent terms and null weights count as zero,
     so vectors may differ in length or be empty. Ties go to the smaller id. A row without id or
-    vector takes no part, and an id that is repeated counts once. Scores must fit in 64 bits. Other
-    columns are ignored, and no rows give no rows.
+    vector takes no part, and an id that is repeated counts once. A score beyond 64 bits is an error
+    that names its query. Other columns are ignored, and no rows give no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -207,8 +208,7 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -
     queries, rows = Vectors.of(block), Vectors.of(shard)
     longest_query = int(np.diff(queries.starts).max(initial=1))
     score_type = np.min_scalar_type(-1 - longest_query * queries.magnitude() * rows.magnitude())
-    pilot = len(rows.ids) // _PILOT_SHARE
-    spans = (0, pilot), (pilot, len(rows.ids))
+    spans = pairwise([0, *(int(share * len(rows.ids)) for share in _SPAN_ENDS)])
     parts = [Postings(rows.part(*span), score_type) for span in spans]
     each_query = (queries.part(row, row + 1) for row in range(len(queries.ids)))
     hits = [_best_rows(parts, query, k, skip_own_id) for query in each_query]
@@ -227,6 +227,8 @@ def _best_rows(
         if skip_own_id:
             best = best[ids[best] != query.ids[0]]
         ids, scores = ids[best[:k]], scores[best[:k]]
+    if len(scores) and not -(1 << 63) <= scores[-1] <= scores[0] < 1 << 63:
+        raise OverflowError(f"Query {query.ids[0]} scores beyond 64 bits; use smaller weights")
     return np.repeat(query.ids, len(ids)), ids, scores
 
 

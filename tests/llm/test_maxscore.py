@@ -92,3 +92,11 @@ def test_a_weak_common_term_is_only_probed_for_competitive_rows():
     ids, scores = Watched(rows, np.dtype(np.int32)).above(query, threshold=1)
     assert (ids.tolist(), scores.tolist()) == ([99], [51])
     assert visited == [("traversed", 1), ("probed", 0, [99])]
+
+
+def test_scores_may_fill_64_bits_but_not_exceed_them(spark):
+    rows = spark.createDataFrame([(1, {0: 2**31, 1: 2**31}), (2, {0: 1, 2: 2**62})], VECTORS)
+    fitting = spark.createDataFrame([(7, {0: 2**31, 1: 2**31 - 1})], VECTORS)
+    assert top_matches(fitting, rows, 1).collect() == [(7, 1, 1, 2**63 - 2**31)]
+    with pytest.raises(Exception, match="Query 1 scores beyond 64 bits"):
+        top_matches(rows.where("id = 1"), rows, 1).collect()
