@@ -73,4 +73,43 @@ NOTICES = (
     Template("unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
-TEMPLATES = (*CORE_PHRASES, *OTHER_PHRASES, *NOTICES)
+# The Creative Commons licences by their full names, and as their addresses write them.
+CREATIVE_COMMONS = tuple(
+    Template(label, wording, verbatim=True)
+    for label, wording in [
+        ("cc-by", "Creative Commons Attribution 4.0"),
+        ("cc-by", "Creative Commons Attribution 3.0"),
+        ("cc-by", "Creative Commons Attribution License"),
+        ("cc-by", "creativecommons.org/licenses/by/4.0"),
+        ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
+        ("cc-by-nc", "Creative Commons Attribution Non-Commercial"),
+        ("cc-by-nc", "creativecommons.org/licenses/by-nc"),
+        ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
+        ("cc-by-nd", "Creative Commons Attribution-NoDerivs"),
+        ("cc-by-nd", "creativecommons.org/licenses/by-nd"),
+        ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
+        ("cc-by-sa", "Creative Commons Attribution-Share Alike"),
+        ("cc-by-sa", "creativecommons.org/licenses/by-sa"),
+        ("cc0", "CC0 1.0"),
+        ("cc0", "creativecommons.org/publicdomain/zero"),
+    ]
+)
+
+# SPDX tags, by how their identifiers begin.
+SPDX_TAGS = tuple(
+    Template(label, f"SPDX-License-Identifier: {identifier}", verbatim=True)
+    for label, identifier in [
+        ("agpl", "AGPL"),
+        ("apache-2", "Apache-2.0"),
+        ("bsd", "BSD"),
+        ("cc-by", "CC-BY-4.0"),
+        ("gpl", "GPL"),
+        ("isc", "ISC"),
+        ("lgpl", "LGPL"),
+        ("mit", "MIT"),
+        ("mpl", "MPL"),
+        ("unlicense", "Unlicense"),
+    ]
+)
+
+TEMPLATES = (*CORE_PHRASES, *OTHER_PHRASES, *NOTICES, *CREATIVE_COMMONS, *SPDX_TAGS)

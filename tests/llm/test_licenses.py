@@ -98,3 +98,17 @@ def test_odd_rows_and_no_rows(odd_docs, no_docs):
     assert Counter(row[:2] for row in found) == expected
     assert all(row.matches == [] for row in found)
     assert find_licenses(no_docs).collect() == []
+
+
+def test_tags_and_full_names_add_labels_but_no_base_places(spark, tmp_path):
+    labels = {
+        "// SPDX-License-Identifier: MIT": "mit",
+        "SPDX-License-Identifier: GPL-3.0-or-later": "gpl",
+        "Creative Commons Attribution-NonCommercial 4.0 International": "cc-by-nc",
+        "Creative Commons Attribution 4.0 International": "cc-by",
+        "See https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa",
+        "A creative attribution of the commons, 4.0": "",
+    }
+    numbered(spark, labels).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(queries.document_licenses(spark, str(tmp_path)).collect())
+    assert [(row.labels, row.n_base) for row in found] == [(label, 0) for label in labels.values()]
