@@ -1,3 +1,5 @@
+import math
+import re
 import zlib
 from collections import Counter
 
@@ -79,3 +81,32 @@ def test_ngrams_stay_within_words_however_the_texts_are_cut(monkeypatch):
     assert first == last and sum(first.values()) == len(first) == 11
     monkeypatch.setattr(language, "_CHARACTERS_AT_ONCE", 7)
     assert counted(texts) == whole
+
+
+def test_labels_and_scores_equal_those_of_a_plain_naive_bayes(spark):
+    def buckets(text):
+        for word in re.findall(r"[^\W\d_]+", text.lower()):
+            edged = f"\0{word}\0"
+            longer = (edged[at : at + n] for n in (2, 3, 4) for at in range(len(edged) - n + 1))
+            for ngram in (*word, *longer):
+                bucket = 0
+                for letter in ngram:
+                    bucket = (bucket ^ ord(letter) + 1) * 0x9E3779B1 % 2**32
+                yield bucket >> 14
+
+    labelled = [*LABELLED[:3], (5, "In the winter, the wind is wild.", "en")]
+    counts = {lang: Counter() for *_, lang in labelled}
+    for _, text, lang in labelled:
+        counts[lang].update(buckets(text))
+
+    def likelihood(text, lang):
+        share = sum(row[2] == lang for row in labelled) / len(labelled)
+        mass = counts[lang].total() + 0.1 * language.BUCKETS
+        return share * math.prod((counts[lang][bucket] + 0.1) / mass for bucket in buckets(text))
+
+    texts = ["Wind", "in", "Garten", "is im", "и x", "q", "e 7 n"]
+    model = fit_language_model(documents(spark, labelled))
+    for row in identify_languages(numbered(spark, texts), model).collect():
+        joint = {lang: likelihood(texts[row.doc_id], lang) for lang in sorted(counts)}
+        best = max(joint, key=joint.get)
+        assert row[1:] == (best, pytest.approx(joint[best] / sum(joint.values()), rel=1e-4))

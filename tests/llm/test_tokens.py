@@ -207,3 +207,19 @@ def test_knapsack_matches_the_textbook_recurrence():
     for room in range(1, len(prices)):
         expected.append(max(prices[n] + expected[room - n] for n in range(1, room + 1)))
     assert knapsack(np.array(prices))[0] == pytest.approx(expected)
+
+
+def test_plans_against_the_exhaustive_optimum_of_small_histograms():
+    def optimum(lengths):
+        """For every subset of the pieces: the fewest sequences, and the least fill of the last."""
+        best = [(1, 0)]
+        for subset in range(1, 1 << len(lengths)):
+            members = (at for at in range(len(lengths)) if subset >> at & 1)
+            ways = ((*best[subset ^ 1 << at], lengths[at]) for at in members)
+            best.append(min((k, fill + n) if fill + n <= 30 else (k + 1, n) for k, fill, n in ways))
+        return best[-1][0]
+
+    chance = random.Random(5)
+    cases = [chance.choices(chance.sample(range(3, 22), 5), k=11) for _ in range(60)]
+    excess = [plan_sequences(Counter(lengths), 30).total() - optimum(lengths) for lengths in cases]
+    assert set(excess) <= {0, 1} and sum(excess) <= len(cases) / 10
