@@ -64,12 +64,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Other columns are
     carried along, except any of those two names. Every row gets its own place, repeats included;
-    pieces of equal length are dealt out in a fixed order.
+    pieces of equal length are dealt out in a fixed order, in which any ``ids_crc32`` tells apart
+    the documents that share an id.
     """
     spark = pieces.sparkSession
+    identity = "doc_id, piece, ids_crc32" if "ids_crc32" in pieces.columns else "doc_id, piece"
     rows = materialize(
         pieces.drop("sequence_id", "offset").selectExpr(
-            "struct(*) AS row", "int(length) AS length", "xxhash64(doc_id, piece) AS draw"
+            "struct(*) AS row", "int(length) AS length", f"xxhash64({identity}) AS draw"
         )
     )
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
@@ -87,18 +89,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    return (
-        packed.groupBy("sequence_id")
-        .agg(parts.alias("parts"))
-        .select(
-            "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
-            F.col("parts.doc_id").alias("doc_ids"),
-            F.col("parts.offset").alias("offsets"),
-        )
-    )
+    """One row per sequence: its ``ids``, and its ``pieces`` in order with their other columns."""
+    piece = F.struct("*").dropFields("sequence_id", "ids").alias("piece")
+    parts = F.sort_array(F.collect_list(F.struct("offset", piece, "ids")))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b))
+    sequences = packed.groupBy("sequence_id").agg(parts.alias("parts"))
+    return sequences.select("sequence_id", ids.alias("ids"), F.col("parts.piece").alias("pieces"))
 
 
 def _rank_within_length(rows: DataFrame, histogram: dict[int, int]) -> DataFrame:

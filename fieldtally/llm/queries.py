@@ -18,9 +18,10 @@ from fieldtally.llm.license_templates import CORE_PHRASES, TEMPLATES
 from fieldtally.llm.licenses import find_licenses
 from fieldtally.llm.maxscore import quantize, top_matches
 from fieldtally.llm.mixing import cyclic_weights, mix_sources
-from fieldtally.llm.packing import cut_into_pieces, pack_pieces
+from fieldtally.llm.packing import pack_pieces
 from fieldtally.llm.quality import score_quality
 from fieldtally.llm.secret_scan import PATTERNS, find_secrets
+from fieldtally.llm.sequences import checked_pieces
 from fieldtally.llm.simhash import near_duplicate_groups
 from fieldtally.llm.substring_dedup import remove_repeated_passages
 from fieldtally.llm.token_counts import count_tokens
@@ -81,8 +82,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of ``docs`` is packed, with a checksum in place of its ids."""
-    pieces = cut_into_pieces(docs, tokenizer_path(), CONTEXT_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)
+    pieces = checked_pieces(docs, tokenizer_path(), CONTEXT_TOKENS)
+    return pack_pieces(pieces.drop("ids"), CONTEXT_TOKENS)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
