@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
-Each stage takes the documents that the one before it kept. All but the last return the same
-columns that they were given, extra ones included. Every stage reads whole texts, takes a null text
-as empty, accepts nulls in any other column, and turns no rows into no rows.
+Each stage takes the documents that the one before it kept. All but the last return the same columns
+that they were given, extra ones included. Every stage reads whole texts, takes a null text as
+empty, accepts nulls in any other column, and turns no rows into no rows. The rows that it returns
+do not depend on the order of its input.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ from fieldtally.llm.corpus import read_corpus
 from fieldtally.llm.exact_dedup import drop_exact_duplicates
 from fieldtally.llm.mixing import cyclic_weights, resample
 from fieldtally.llm.quality import drop_low_quality
-from fieldtally.llm.queries import SOURCE_WEIGHTS, document_site, packing_layout
+from fieldtally.llm.queries import CONTEXT_TOKENS, SOURCE_WEIGHTS, document_site, packing_layout
+from fieldtally.llm.sequences import layout_of, training_sequences
 from fieldtally.llm.simhash import drop_near_duplicates
+from fieldtally.llm.tokenizer import tokenizer_path
 from fieldtally.paths import escape_glob, find_paths
 from fieldtally.session import build_session
 from fieldtally.workspace import materialize, scratch_scope
@@ -35,14 +38,18 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, that with the largest id. A repeated row stays once."""
+    """Keep one row of each text, that with the largest id.
+
+    Among rows that share that id, the hash of their other columns decides. A repeat stays once.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group linked by close SimHashes.
 
-    Texts without words form a group. A repeated row stays once.
+    Texts without words form a group. Among rows that share that id, the hashes of their texts and
+    then of their other columns decide. A repeat stays once.
     """
     return drop_near_duplicates(docs)
 
@@ -50,7 +57,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out or repeat each source to its share of the words. A repeat keeps its ``doc_id``.
 
-    Null is a source like any other. Texts are taken whole, and a row's repeats share its fate.
+    Null is a source like any other. Texts are taken whole, and a row's repeats share its fate
+    unless the source's target falls among them.
     """
     return resample(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
@@ -73,6 +81,14 @@ STAGES = [
 ]
 
 
+def pack_with_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The sequences that ``pack_sequences`` lays out, each with its token ids and its pieces."""
+    return training_sequences(docs, tokenizer_path(), CONTEXT_TOKENS)
+
+
+PUBLISHED_STAGES = [*STAGES[:-1], ("sequences", pack_with_ids)]
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
     docs = read_corpus(spark, sf_dir)
@@ -84,6 +100,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def publish(spark: SparkSession, data_dir: str, output_dir: str, resume: bool = False) -> DataFrame:
     """``run``, keeping each stage's result in ``<output_dir>/<stage>/<attempt>``.
 
+    The last is kept as ``sequences``: a row for each, with the ``input_ids`` to train on.
+
     A folder that holds a finished stage is refused, unless ``resume`` says to carry on from there;
     the input must then be what it was. What a stopped attempt wrote is neither read nor removed.
     """
@@ -92,10 +110,10 @@ def publish(spark: SparkSession, data_dir: str, output_dir: str, resume: bool =
         markers = find_paths(spark, f"{escape_glob(output_dir)}/{name}/attempt-*/_SUCCESS")
         return [marker.removesuffix("/_SUCCESS") for marker in markers]
 
-    if not resume and any(finished(name) for name, _ in STAGES):
+    if not resume and any(finished(name) for name, _ in PUBLISHED_STAGES):
         raise FileExistsError(f"{output_dir} holds an earlier run: resume it, or name a new folder")
     docs = read_corpus(spark, data_dir)
-    for name, stage in STAGES:
+    for name, stage in PUBLISHED_STAGES:
         if not finished(name):
             with scratch_scope():
                 writer = stage(spark, docs, data_dir).write.option(_MARK_WHEN_FINISHED, True)
@@ -112,10 +130,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--resume", action="store_true", help="skip the stages that have finished")
     arguments = parser.parse_args(argv)
     try:
-        packed = publish(build_session(), arguments.data, arguments.output, arguments.resume)
+        sequences = publish(build_session(), arguments.data, arguments.output, arguments.resume)
     except FileExistsError as refusal:
         parser.error(str(refusal))
-    packed.selectExpr(
+    layout_of(sequences).selectExpr(
         "count(*) AS pieces", "sum(length) AS tokens", "max(sequence_id) + 1 AS sequences"
     ).show()
 
