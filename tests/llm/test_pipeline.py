@@ -1,11 +1,15 @@
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from fieldtally.llm.corpus import read_corpus
+from fieldtally.llm.sequences import layout_of
+from fieldtally.llm.tokenizer import tokenizer_path
 from fieldtally.workspace import materialize
+from tests.llm.samples import bag
 from tests.llm.test_mixing import plain_targets
 from tests.llm.test_simhash import expected_groups
 from tests.llm.test_tokens import assert_gapless
@@ -70,7 +74,7 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(
 
     def publish(first, second, **options):
         stages = [("first", stage(first)), ("second", stage(second))]
-        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        monkeypatch.setattr(corpus_pipeline, "PUBLISHED_STAGES", stages)
         return corpus_pipeline.publish(spark, small_dir, f"{tmp_path}/run [1]", **options)
 
     stop = "bigint(raise_error('stopped on purpose'))"
@@ -80,3 +84,21 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(
         publish("doc_id + 1", "doc_id * 2")
     resumed = publish(stop, "doc_id * 2", resume=True)
     assert ids(resumed.collect()) == Counter((doc["doc_id"] + 1) * 2 for doc in given_docs)
+
+
+def test_published_sequences_turn_back_into_each_documents_ids(spark, tiny_dir, tmp_path):
+    sequences = corpus_pipeline.publish(spark, tiny_dir, str(tmp_path))
+    pieces = defaultdict(dict)
+    for row in pq.read_table(next(tmp_path.glob("sequences/*"))).to_pylist():
+        assert len(row["input_ids"]) == sum(piece["length"] for piece in row["pieces"]) <= 2048
+        for piece in row["pieces"]:
+            own = row["input_ids"][piece["offset"] :][: piece["length"]]
+            assert pieces[piece["doc_id"]].setdefault(piece["start"], own) == own
+
+    mixed = spark.read.parquet(f"{tmp_path}/source_mixing/*")
+    encode = Tokenizer.from_file(tokenizer_path()).encode
+    for doc in mixed.collect():
+        restored = [token for _, own in sorted(pieces[doc.doc_id].items()) for token in own]
+        assert restored == [*encode(doc.text, add_special_tokens=False).ids, 0]
+    reordered = mixed.repartition(3)
+    assert bag(layout_of(sequences)) == bag(corpus_pipeline.pack_sequences(spark, reordered, ""))
