@@ -36,6 +36,7 @@ from fieldtally.session import build_session
 from fieldtally.settings import DEFAULTS, Period, Settings
 from fieldtally.sinks.reports import Report
 from fieldtally.sources.csv_files import scan_csv, scan_first_column
+from fieldtally.sources.footers import require_in_every_file
 from fieldtally.sources.headers import USUAL_HEADERS, HeaderRules
 from fieldtally.sources.workbooks import MANAGER_SHEET, MissingSheetError
 from fieldtally.streaming import joint_work, reports, visits
@@ -274,4 +275,6 @@ def _sheet(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def _read(
     spark: SparkSession, path: str, scan: Callable[[SparkSession, str], DataFrame] = scan_csv
 ) -> DataFrame:
-    return scan(spark, path) if path.lower().endswith(".csv") else spark.read.parquet(path)
+    if path.lower().endswith(".csv"):
+        return scan(spark, path)
+    return require_in_every_file(spark.read.parquet(path), path, "The input")

@@ -16,6 +16,7 @@ from fieldtally.paths import count_paths, escape_glob, find_paths, is_folder
 from fieldtally.sinks.datasets import CSV_DIALECT, under_own_headers, write_csv
 from fieldtally.sinks.overwrite import overwriting
 from fieldtally.sources.csv_files import read_headed, scan_csv
+from fieldtally.sources.footers import require_in_every_file
 from fieldtally.sources.workbooks import MissingSheetError
 from fieldtally.workspace import run_together
 
@@ -47,7 +48,7 @@ class Report:
         if count_paths(self.spark, path + "{,.csv}") > 1:
             raise FileExistsError(f"{self.folder} has two sheets named {sheet!r}")
         if self.is_parquet(sheet):
-            return self.spark.read.parquet(path)
+            return require_in_every_file(self.spark.read.parquet(path), path, f"Sheet {sheet}")
         if count_paths(self.spark, f"{path}/part-*"):
             return read_headed(self.spark, [path], **CSV_DIALECT, multiLine=True)
         return scan_csv(self.spark, path + "{,.csv}")

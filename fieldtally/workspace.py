@@ -39,7 +39,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
-        if on_cluster(spark) and root.removeprefix("file:") == os.path.abspath("spark-warehouse"):
+        if root.removeprefix("file:") == os.path.abspath("spark-warehouse") and on_cluster(spark):
             raise UnsharedStorageError(f"The default warehouse {root} is on this machine's disk")
     return root.rstrip("/")
 
