@@ -47,3 +47,9 @@ def test_the_same_whole_rows_stay_in_any_order_of_the_input(spark, drop):
     rows += [(None, None, "en", "web"), (None, "", "en", "web"), *[(2, prose(2), "de", "web")] * 2]
     forwards, backwards = (bag(drop(documents(spark, each))) for each in (rows, rows[::-1]))
     assert forwards == backwards and forwards.total() == 3 and forwards.keys() <= set(rows)
+
+
+def test_columns_of_any_type_are_carried_along(spark):
+    extras = "NULL AS nothing", "map('a', array(1)) AS tags", "INTERVAL 1 DAY AS age"
+    docs = documents(spark, [(1, "same"), (2, "same")]).selectExpr("*", *extras)
+    assert drop_exact_duplicates(docs).collect() == docs.where("doc_id = 2").collect()
