@@ -54,7 +54,8 @@ def fit_letter_model(good: DataFrame, max_rows: int) -> LetterModel:
     def count(batches: Batches) -> Iterator[Columns]:
         totals = np.zeros(BUCKETS, np.int64)
         for text in _texts(batches):
-            np.add.at(totals, ngram_buckets(letters_of(text)), 1)
+            buckets, times = np.unique(ngram_buckets(letters_of(text)), return_counts=True)
+            totals[buckets] += times
         yield np.flatnonzero(totals), totals[totals > 0]
 
     seen = map_batches(good, count, "bucket int, n long").groupBy("bucket").sum("n").toArrow()
@@ -94,10 +95,12 @@ def _real_and_shuffled(text: str, counts: np.ndarray, half: float) -> list[float
     letters = letters_of(text)
     own = ngram_buckets(letters)
     chance = np.random.default_rng(zlib.crc32(text.encode()))
-    letters[letters > 0] = chance.permutation(letters[letters > 0])
-    np.subtract.at(counts, own, 1.0)
+    places = np.flatnonzero(letters > 0)
+    letters[places] = letters[chance.permutation(places)]
+    distinct, own_counts = np.unique(own, return_counts=True)
+    counts[distinct] -= own_counts
     met = counts.take(own), counts.take(ngram_buckets(letters))
-    np.add.at(counts, own, 1.0)
+    counts[distinct] += own_counts
     return [value for times in met for value in _evidence(times / (times + half))]
 
 
