@@ -24,8 +24,9 @@ TILE_SIZE = 32768
 # Indexing a shard costs about as much as searching it this often.
 _FEWEST_QUERIES = 128
 
-# A shard is searched in spans that end at these shares of it. Each raises the score to beat.
-_SPAN_ENDS = (1 / 16, 1 / 4, 1)
+# A shard is searched in spans that end at these shares of it. Each raises the score to beat, but
+# costs a call for every term, which on dense vectors outweighs what a third span would skip.
+_SPAN_ENDS = (1 / 16, 1)
 
 _HITS = pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.int64())])
 
