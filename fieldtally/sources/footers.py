@@ -2,13 +2,14 @@
 
 A scan fills a column that one file lacks with nulls, which would quietly lower the figures. Spark
 infers a schema from one file, or merges all into their union, so it notices nothing either way.
+
+What runs in tasks refers to nothing in this library, so the executors need not have it installed.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from fieldtally.operators.relational import MissingColumnsError
+from fieldtally.paths import resolve
 
 # Up to here, reading the footers one by one is quicker than starting a job.
 FEW_FILES = 64
@@ -24,32 +26,56 @@ FEW_FILES = 64
 def require_in_every_file(table: DataFrame, path: str, what: str) -> DataFrame:
     """Return ``table``, a scan of ``path``, or fail if a file lacks a column or a nested field.
 
-    Only footers are read. A column may also come from a partition folder.
+    Only footers are read. A column may also come from a partition folder beneath ``path``.
     """
-    spark, wanted = table.sparkSession, tuple(_leaves(table.schema))
+    spark, find_fault = table.sparkSession, _fault_finder(table, path, what)
     if len(table._jdf.inputFiles()) <= FEW_FILES:
         layouts = [(file, None) for file in sorted(table.inputFiles())]
     else:
         layouts = file_layouts(spark, path).toLocalIterator()
     for file, stored in layouts:
-        partitions = re.findall("/([^/=]+)=", unquote(file))
-        columns = (*(stored or _footer_columns(spark, file)), *partitions)
-        if missing := _missing(wanted, columns):
-            raise MissingColumnsError(
-                f"{what} lacks {missing} in {unquote(file)}; its columns are {list(columns)}"
-            )
+        if fault := find_fault(file, stored or _footer_columns(spark, file)):
+            raise MissingColumnsError(fault)
     return table
 
 
+def require_in_arriving_files(stream: DataFrame, path: str, what: str) -> DataFrame:
+    """``stream``, a stream of ``path``, of which a batch fails if one of its files lacks a column.
+
+    Such a batch is never committed. Once the file has been delivered again under the same name, a
+    restart takes it up. Files that PyArrow cannot open are left to the check at the next start.
+    """
+    read_layouts, find_fault = _layout_reader(), _fault_finder(stream, path, what)
+
+    def check(batches: Iterable) -> Iterator:
+        for batch in read_layouts(batches):
+            for file, stored in zip(*batch.to_pydict().values()):
+                if stored and (fault := find_fault(file, stored)):
+                    raise ValueError(fault)
+        yield from ()
+
+    # With the same columns both branches share one source, and so always get the same files.
+    rows = stream.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
+    files = rows.where("_row = 0").selectExpr("_file AS file")
+    return rows.drop("_file", "_row").union(files.mapInArrow(check, stream.schema))
+
+
 def file_layouts(spark: SparkSession, path: str) -> DataFrame:
     """One ``file`` for each different list of ``columns`` among a table's footers, read in tasks.
 
     Files that PyArrow cannot open, as in a store that only Hadoop reaches, are all listed with
     null.
     """
+    files = spark.read.format("binaryFile").load(path).selectExpr("_metadata.file_path AS file")
+    footers = files.mapInArrow(_layout_reader(), "file string, columns array<string>")
+    alike = footers.groupBy("columns", F.when(F.isnull("columns"), F.col("file")))
+    return alike.agg(F.min("file").alias("file")).select("file", "columns")
+
+
+def _layout_reader() -> Callable[[Iterable], Iterator]:
+    """A function that adds the ``columns`` of each ``file`` to Arrow batches."""
 
-    # It refers to nothing in this library, so that the executors need not have it installed.
-    def read_footers(batches: Iterable) -> Iterator:
+    def read_layouts(batches: Iterable) -> Iterator:
         import pyarrow as pa
         import pyarrow.parquet as pq
 
@@ -64,10 +90,37 @@ def file_layouts(spark: SparkSession, path: str) -> DataFrame:
                     break
             yield batch.append_column("columns", pa.array(layouts, pa.list_(pa.string())))
 
-    files = spark.read.format("binaryFile").load(path).selectExpr("_metadata.file_path AS file")
-    footers = files.mapInArrow(read_footers, "file string, columns array<string>")
-    alike = footers.groupBy("columns", F.when(F.isnull("columns"), F.col("file")))
-    return alike.agg(F.min("file").alias("file")).select("file", "columns")
+    return read_layouts
+
+
+def _fault_finder(
+    table: DataFrame, path: str, what: str
+) -> Callable[[str, Sequence[str]], str | None]:
+    """A function from a file and its stored columns to a message on what it lacks, if anything.
+
+    Case does not matter, as in a scan. A stored path may have more levels, those of a list.
+    """
+    patterns = {
+        ".".join(leaf): r"\.".join(re.escape(name) + r"(\..*)?" for name in leaf)
+        for leaf in _leaves(table.schema)
+    }
+    file_system, root = resolve(table.sparkSession, path)
+    partition_folder = re.compile("/([^/=]+)=[^/]*(?=/)")
+    # A scan takes no column from the folders above the table, however they are named.
+    above = len(partition_folder.findall(f"{file_system.makeQualified(root)}/"))
+
+    def find_fault(file: str, stored: Sequence[str]) -> str | None:
+        columns = [*stored, *partition_folder.findall(unquote(file))[above:]]
+        missing = [
+            name
+            for name, pattern in patterns.items()
+            if not any(re.fullmatch(pattern, column, re.IGNORECASE) for column in columns)
+        ]
+        if missing:
+            return f"{what} lacks {missing} in {unquote(file)}; its columns are {columns}"
+        return None
+
+    return find_fault
 
 
 def _footer_columns(spark: SparkSession, file: str) -> list[str]:
@@ -89,14 +142,3 @@ def _leaves(kind: DataType, path: tuple[str, ...] = ()) -> Iterator[tuple[str, .
         yield from _leaves(kind.elementType, path)
     else:
         yield path
-
-
-@lru_cache
-def _missing(wanted: Sequence[Sequence[str]], stored: Sequence[str]) -> list[str]:
-    """Case does not matter, as in a scan. A stored path may have more levels, those of a list."""
-
-    def is_stored(leaf: Sequence[str]) -> bool:
-        pattern = r"\.".join(re.escape(name) + r"(\..*)?" for name in leaf)
-        return any(re.fullmatch(pattern, column, re.IGNORECASE) for column in stored)
-
-    return [".".join(leaf) for leaf in wanted if not is_stored(leaf)]

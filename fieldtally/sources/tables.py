@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from fieldtally.operators.relational import require_columns
 from fieldtally.paths import is_folder
-from fieldtally.sources.footers import require_in_every_file
+from fieldtally.sources.footers import require_in_arriving_files, require_in_every_file
 from fieldtally.sources.schemas import HAND_KEPT_TABLES, TABLE_SCHEMAS
 
 
@@ -39,13 +39,14 @@ def stream_table(
     """Open a table as a stream of the files that it has and that are added to it.
 
     A backlog is worked off in batches of about ``bytes_per_batch``, so a failure costs one batch.
+    A file that lacks a column stops the stream, whenever it arrives.
     """
     path, schema = f"{data_dir}/{name}.parquet", read_table(spark, data_dir, name).schema
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     if not is_folder(spark, path):
         # A file stream takes a folder or a glob, but not the path of a single file.
-        path = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(schema)
-    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
+        return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return require_in_arriving_files(reader.parquet(path), path, f"Table {name}")
 
 
 class Tables(dict[str, DataFrame]):

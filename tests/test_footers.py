@@ -3,11 +3,14 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from fieldtally.operators.relational import MissingColumnsError
 from fieldtally.plans.monthly_run import monthly_kpi_run
 from fieldtally.sources import footers
 from fieldtally.sources.tables import read_table, stream_table
+from fieldtally.streaming.reports import call_totals_feed
+from fieldtally.streaming.visits import attainment_feed
 from tests.builders import SCHEMAS
 
 
@@ -70,3 +73,43 @@ def test_a_store_that_only_hadoop_can_open(spark, make, tmp_path, monkeypatch):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.far.link./in", tmp_path.as_uri())
     with pytest.raises(MissingColumnsError, match="viewfs.*part 002"):
         read_table(spark, "viewfs://far/in", "visits")
+
+
+def test_a_folder_above_the_table_supplies_no_column(spark, make, tmp_path, either_way):
+    part = make.arrow("visits", {}).drop_columns("tier")
+    write_parts(tmp_path / "tier=2" / "visits.parquet", [part])
+    with pytest.raises(MissingColumnsError, match=r"lacks \['tier'\]"):
+        read_table(spark, f"{tmp_path}/tier=2", "visits")
+
+
+@pytest.mark.parametrize(
+    "build, name, column",
+    [(attainment_feed, "visits", "tier"), (call_totals_feed, "daily_work", "doctor_calls")],
+)
+def test_a_running_feed_stops_at_a_faulty_file_and_resumes_once_it_is_mended(
+    spark, make, tmp_path, build, name, column
+):
+    first, second = (make.arrow(name, {"employee_code": code}) for code in ("A", "B"))
+    write_parts(tmp_path / f"{name}.parquet", [first])
+
+    def deliver(rows):
+        pq.write_table(rows, tmp_path / "delivery")
+        (tmp_path / "delivery").replace(tmp_path / f"{name}.parquet" / "late one.parquet")
+
+    def feed():
+        return build(stream_table(spark, str(tmp_path), name), f"{tmp_path}/out")
+
+    running = feed()
+    query = running.start(every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert len(query.lastProgress.sources) == 1
+        deliver(second.drop_columns(column))
+        with pytest.raises(StreamingQueryException, match=rf"lacks \['{column}'\] in .*late one"):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [row.employee_code for row in running.table.read().collect()] == ["A"]
+
+    deliver(second)
+    assert sorted(row.employee_code for row in feed().catch_up().collect()) == ["A", "B"]
