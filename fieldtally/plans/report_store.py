@@ -34,7 +34,7 @@ class ReportStore:
 
     def start_from(self, daily_work: DataFrame) -> bool:
         """Store the export and return True, unless the table has been started before."""
-        if is_new := not self.table.batches():
+        if is_new := self.table.last_batch() < 0:
             self.table.upsert(exported_versions(daily_work), 0)
         return is_new
 
@@ -45,7 +45,7 @@ class ReportStore:
 
         Only reports that change are written, so merging the same input again writes nothing.
         """
-        batch = self.table.batches()[-1] + 1 if batch is None else batch
+        batch = self.table.last_batch() + 1 if batch is None else batch
         arrived = landed_versions(load_pages(landed, f"{self._bad_pages}/batch={batch}"))
         if export is not None:
             arrived = union_tables(arrived, exported_versions(export))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldtally.paths import escape_glob, find_paths
+from fieldtally.paths import escape_glob, find_paths, is_file
 from fieldtally.sinks.overwrite import overwriting
 
 
@@ -16,6 +17,14 @@ def complete_parts(spark: SparkSession, folder: str) -> list[int]:
     return sorted(int(marker.split("/")[-2]) for marker in markers)
 
 
+def newest_parts(spark: SparkSession, folder: str, before: int | None = None) -> Iterator[int]:
+    """``complete_parts`` backwards. Only the subfolders that are reached are looked into."""
+    names = (path.rpartition("/")[2] for path in find_paths(spark, f"{escape_glob(folder)}/*"))
+    for number in sorted((int(name) for name in names if name.isdecimal()), reverse=True):
+        if (before is None or number < before) and is_file(spark, f"{folder}/{number}/_SUCCESS"):
+            yield number
+
+
 def write_part(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write Parquet over whatever a stopped attempt left, and mark it as finished."""
     marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}

@@ -10,9 +10,10 @@ last two snapshots are never read again and can be left to the storage's retenti
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Iterator, Sequence, Set
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.relational import keep_last, union_tables
 from fieldtally.paths import escape_glob, find_paths
-from fieldtally.sinks.editions import complete_parts, write_part
+from fieldtally.sinks.editions import complete_parts, newest_parts, write_part
 from fieldtally.workspace import materialize_measured
 
 _MOST_ID_RANGES = 4096
@@ -54,9 +55,13 @@ class StoredTable:
     partition: Column
     snapshot_every: int = 16
 
-    def batches(self, before: int | None = None) -> list[int]:
+    def batches(self) -> list[int]:
         """The numbers of the batches that are complete, in order."""
-        return self._complete("changes", before)
+        return complete_parts(self.spark, f"{self.folder}/changes")
+
+    def last_batch(self, before: int | None = None) -> int:
+        """The number of the last batch that is complete, or -1 if none is."""
+        return next(self._newest("changes", before), -1)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that batch ``before`` started from."""
@@ -67,7 +72,7 @@ class StoredTable:
 
         Those columns must decide the partition, and be the same in every version of a row.
         """
-        if not self.batches(before):
+        if self.last_batch(before) < 0:
             return self._empty
         # Once stored the probe has a known size, so a small batch is broadcast to the table's scan.
         wanted, seen = materialize_measured(
@@ -78,11 +83,11 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Insert or replace ``rows``, at most one per key, and return them as stored."""
-        if (last := max(self.batches(), default=0)) > batch:
+        if (last := self.last_batch()) > batch:
             raise ValueError(f"{self.folder} is at batch {last}; writing {batch} would corrupt it")
         changes = self._save(rows, f"{self.folder}/changes/{batch}")
-        if batch and batch % self.snapshot_every == 0 and batch not in self._complete("snapshots"):
-            _, *recent = self._layers(before=batch + 1)
+        if batch % self.snapshot_every == 0 and batch > next(self._newest("snapshots"), 0):
+            _, *recent = self._layers(before=batch + 1, parts=set())
             touched = self._merged(batch + 1, {part for layer in recent for part in layer})
             self._save(touched, f"{self.folder}/snapshots/{batch}")
         return changes
@@ -104,13 +109,13 @@ class StoredTable:
     def _merged(
         self,
         before: int | None,
-        parts: Collection[int] | None = None,
+        parts: Set[int] | None = None,
         narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         """The snapshots of some or all partitions with the later changes laid over them."""
         layers = (
             [folder for part, folder in layer.items() if parts is None or part in parts]
-            for layer in self._layers(before)
+            for layer in self._layers(before, parts)
         )
         base, *updates = [self._load(*folders) for folders in layers if folders] or [self._empty]
         if not updates:
@@ -120,21 +125,26 @@ class StoredTable:
         # While the changes are few Spark broadcasts their keys, and the base is not shuffled.
         return union_tables(changed, narrow(base).join(changed, list(self.keys), "left_anti"))
 
-    def _layers(self, before: int | None) -> list[dict[int, str]]:
-        """Folders by partition: first each partition's last snapshot, then every later batch."""
+    def _layers(self, before: int | None, parts: Set[int] | None) -> list[dict[int, str]]:
+        """Folders by partition: first each partition's last snapshot, then every later batch.
+
+        The search goes back no further than it takes to find all of ``parts``, if they are given.
+        """
 
-        def folders(kind: str, batches: Sequence[int]) -> dict[int, str]:
-            patterns = (f"{escape_glob(self.folder)}/{kind}/{batch}/part=*" for batch in batches)
-            found = (path for pattern in patterns for path in find_paths(self.spark, pattern))
+        def folders(kind: str, batch: int) -> dict[int, str]:
+            found = find_paths(self.spark, f"{escape_glob(self.folder)}/{kind}/{batch}/part=*")
             return {int(path.rpartition("=")[2]): path for path in found}
 
-        snapshots = self._complete("snapshots", before)
-        later = [batch for batch in self.batches(before) if not snapshots or batch > snapshots[-1]]
-        return [folders("snapshots", snapshots), *(folders("changes", [batch]) for batch in later)]
+        base, covered = {}, -1
+        for snapshot in self._newest("snapshots", before):
+            base, covered = folders("snapshots", snapshot) | base, max(covered, snapshot)
+            if parts is not None and parts <= base.keys():
+                break
+        later = takewhile(lambda batch: batch > covered, self._newest("changes", before))
+        return [base, *(folders("changes", batch) for batch in sorted(later))]
 
-    def _complete(self, kind: str, before: int | None = None) -> list[int]:
-        batches = complete_parts(self.spark, f"{self.folder}/{kind}")
-        return [batch for batch in batches if before is None or batch < before]
+    def _newest(self, kind: str, before: int | None = None) -> Iterator[int]:
+        return newest_parts(self.spark, f"{self.folder}/{kind}", before)
 
     def _save(self, rows: DataFrame, path: str) -> DataFrame:
         placed = rows.selectExpr(*self._empty.columns).withColumn("part", self.partition)
