@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from fieldtally.llm.batches import Batches, Columns, map_batches, measure_texts, text_slices
 from fieldtally.llm.corpus import readable_text, whole_text
 from fieldtally.llm.tokenizer import TokenizerSpec, share_tokenizer, worker_encoder
+from fieldtally.llm.word_table import WordTable
 from fieldtally.workspace import materialize
 
 BROADCAST_BYTES = 32 << 20
@@ -46,7 +47,8 @@ def count_tokens(
     n_bytes = F.octet_length(whole_text()).cast("long")
     texts = docs.select("doc_id", n_bytes.alias("n_bytes"), readable_text().alias("text"))
     common = _with_pieces(_common_words(texts, tokenizer, broadcast_bytes), tokenizer)
-    common = spark.sparkContext.broadcast(common.toArrow().combine_chunks())
+    words, pieces = (column.combine_chunks() for column in common.toArrow().columns)
+    common = spark.sparkContext.broadcast(WordTable(words, pieces.to_numpy()))
 
     frequencies = measure_texts(
         texts,
@@ -99,12 +101,10 @@ def _with_pieces(words: DataFrame, tokenizer: Broadcast) -> DataFrame:
     return map_batches(words, count, "word string, pieces int")
 
 
-def _frequencies(texts: pa.Array, tokenizer: TokenizerSpec, common: pa.Table) -> Columns:
+def _frequencies(texts: pa.Array, tokenizer: TokenizerSpec, common: WordTable) -> Columns:
     """For each text, the tokens of its common pre-tokens and the frequencies of the others."""
     starts, numbers, words = tokenizer.pre_tokens(texts)
-    places = pc.index_in(common["word"], words).fill_null(-1).to_numpy()
-    pieces = np.full(len(words), -1, np.int32)
-    pieces[places[places >= 0]] = common["pieces"].to_numpy()[places >= 0]
+    pieces = common.get(words, default=-1)
 
     first_keys = np.arange(len(texts) + 1) * len(words)
     keys = np.repeat(first_keys[:-1], np.diff(starts)) + numbers
