@@ -16,7 +16,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.llm.anchors import shared_stretches
@@ -83,6 +83,33 @@ def remove_repeated_passages(
     return intact.union(cut)
 
 
+def trim_repeated_passages(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, lane_bytes: int = LANE_BYTES
+) -> DataFrame:
+    """Every row of ``docs``, with the spans of ``remove_repeated_passages`` cut from its ``text``.
+
+    A character goes only if all its bytes do, so valid UTF-8 stays valid. A text that is repeated
+    throughout becomes empty, and a null one stays null. Other columns are returned as they are,
+    whatever their names. Ties, repeated rows and long texts are treated as there.
+    """
+    if min_bytes < 1 or lane_bytes < 1:
+        raise ValueError("min_bytes and lane_bytes must be at least 1")
+    rows = docs.select(
+        F.struct("*").alias("row"),
+        row_key().alias("row_key"),
+        whole_text().cast("binary").alias("text"),
+    )
+    affected, seen = materialize_measured(
+        _maximal_spans(_repeats(rows.drop("row"), min_bytes, lane_bytes)), keys=F.count("*")
+    )
+    screened = screen(rows, affected, "row_key", seen["keys"])
+    suspects = screened.where("suspect").select("row", "row_key").join(affected, "row_key", "left")
+    text = F.col("row.text")
+    trimmed = F.coalesce(_characters_outside(text.cast("binary"), F.col("spans")), text)
+    cut = suspects.select(F.col("row").withField("text", trimmed).alias("row"))
+    return screened.where("NOT suspect").select("row.*").union(cut.select("row.*"))
+
+
 def repeated_windows(
     text: np.ndarray, lanes: np.ndarray, seniority: np.ndarray, width: int
 ) -> np.ndarray:
@@ -204,3 +231,39 @@ def _without(text: bytes, spans: list[dict] | None) -> tuple[list[dict], bytes]:
             merged.append(span)
         merged[-1]["end"] = at = max(at, span["end"])
     return merged, b"".join([*pieces, text[at:]])
+
+
+def _maximal_spans(repeats: DataFrame) -> DataFrame:
+    """Each ``row_key`` with its sorted ``spans``, those that touch or overlap made one."""
+    in_order = Window.partitionBy("row_key").orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = repeats.withColumn("opens", F.col("start") > reach)
+    runs = opening.withColumn("run", F.count_if("opens").over(in_order)).groupBy("row_key", "run")
+    span = F.struct(F.min("start").alias("start"), F.max("end").alias("end"))
+    merged = runs.agg(span.alias("span")).groupBy("row_key")
+    return merged.agg(F.sort_array(F.collect_list("span")).alias("spans"))
+
+
+def _characters_outside(content: Column, spans: Column) -> Column:
+    """The text of those characters of UTF-8 ``content`` that have a byte outside the spans."""
+
+    def outside(content: Column) -> Column:
+        def boundary(at: Column, direction: int) -> Column:
+            places = [at + direction * step for step in range(4)]
+            continues = (F.substring(content, p + 1, 1).between(b"\x80", b"\xbf") for p in places)
+            return F.coalesce(*(F.when(~inner, p) for inner, p in zip(continues, places)), at)
+
+        def narrowed(span: Column) -> Column:
+            start, end = boundary(span["start"], 1), boundary(span["end"], -1)
+            return F.struct(start.alias("start"), end.alias("end"))
+
+        def piece(start: Column, end: Column) -> Column:
+            return F.substring(content, start + 1, end - start).cast("string")
+
+        cuts = F.filter(F.transform(spans, narrowed), lambda cut: cut["start"] < cut["end"])
+        starts = F.array_prepend(cuts["end"], F.lit(0).cast("long"))
+        ends = F.array_append(cuts["start"], F.length(content).cast("long"))
+        return F.array_join(F.zip_with(starts, ends, piece), "")
+
+    # As a function's argument the bytes are computed once, not again for each piece.
+    return F.aggregate(F.array(), content, lambda bound, _: bound, outside)

@@ -13,7 +13,7 @@ from fieldtally.llm import substring_dedup
 from fieldtally.llm.anchors import anchor_runs
 from fieldtally.llm.arrays import flat_bytes
 from fieldtally.llm.queries import repeated_passages
-from fieldtally.llm.substring_dedup import remove_repeated_passages
+from fieldtally.llm.substring_dedup import remove_repeated_passages, trim_repeated_passages
 from fieldtally.llm.suffix_array import suffix_array
 from tests.llm.samples import bag, documents, numbered, prose
 
@@ -149,3 +149,33 @@ def test_query_on_the_given_documents(spark, small_dir):
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in expected
     )
+
+
+def plain_trimming(docs, width=100):
+    """The rows without those characters of which ``plain_removal`` takes every byte."""
+    removed = {(doc_id, size): spans for doc_id, size, spans, _ in plain_removal(docs, width)}
+
+    def trimmed(doc_id, text):
+        spans, kept, at = removed[doc_id, len(text.encode())], [], 0
+        for character in text:
+            first, at = at, at + len(character.encode())
+            if not any(start <= first and at <= end for start, end in spans):
+                kept.append(character)
+        return "".join(kept)
+
+    rows = docs.collect()
+    return Counter((doc_id, text and trimmed(doc_id, text), *rest) for doc_id, text, *rest in rows)
+
+
+@pytest.mark.parametrize("width", [2, 13])
+def test_trimming_cuts_between_characters(spark, width):
+    chance = random.Random(width)
+    texts = ["".join(chance.choices("aéèĩ中丮😀😁🙀", k=chance.randint(0, 60))) for _ in range(80)]
+    docs = numbered(spark, texts)
+    assert bag(trim_repeated_passages(docs, width)) == plain_trimming(docs, width)
+
+
+def test_trimming_returns_every_row_with_its_other_columns(odd_docs, no_docs):
+    trimmed = trim_repeated_passages(odd_docs)
+    assert trimmed.dtypes == odd_docs.dtypes and bag(trimmed) == plain_trimming(odd_docs)
+    assert not bag(trim_repeated_passages(no_docs))
