@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldtally.llm.arrays import binaries, edges_of, flat_bytes
@@ -25,6 +25,7 @@ from fieldtally.llm.batches import Batches, Columns, map_batches, measure_texts,
 from fieldtally.llm.block_postings import BLOCKS, Shard, compress
 from fieldtally.llm.corpus import whole_text
 from fieldtally.operators.joins import lookup
+from fieldtally.paths import escape_glob, find_paths
 from fieldtally.workspace import materialize, materialize_measured
 
 QUERY_BLOCK = 4096
@@ -58,11 +59,35 @@ class Index:
     """An inverted index that can be searched many times, and the documents that have a term.
 
     ``lists`` has a row per ``shard`` and ``term``, and one per shard for its documents.
+    ``frequencies`` has each ``term`` with ``df``, the documents that hold it in all shards.
     """
 
     lists: DataFrame
+    frequencies: DataFrame
     documents: int
 
+    def save(self, folder: str) -> None:
+        """Write the index into a new or empty folder, for later applications to ``load``."""
+        spark = self.lists.sparkSession
+        if find_paths(spark, f"{escape_glob(folder)}/*"):
+            raise FileExistsError(f"{folder} is not empty, and is left as it is")
+        self.lists.write.parquet(f"{folder}/lists")
+        self.frequencies.write.parquet(f"{folder}/frequencies")
+        # Written last, so that a save which was stopped cannot be loaded.
+        corpus = spark.range(1, numPartitions=1).select(F.lit(self.documents).alias("documents"))
+        corpus.write.parquet(f"{folder}/corpus")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Index:
+        """A saved index. Searching it reads no text, and sums no frequencies again."""
+        root = escape_glob(folder)
+        if not find_paths(spark, f"{root}/corpus/part-*"):
+            raise FileNotFoundError(f"{folder} holds no complete index")
+        lists, frequencies, corpus = (
+            spark.read.parquet(f"{root}/{name}") for name in ("lists", "frequencies", "corpus")
+        )
+        return cls(lists, frequencies, corpus.first()["documents"])
+
 
 def rank_documents(
     docs: DataFrame, queries: DataFrame, k: int, scoring: Scoring = Scoring()
@@ -100,7 +125,8 @@ def build_index(
     )
     id_type = texts.schema["doc_id"].dataType.simpleString()
     columns = f"term binary, df long, blocks {BLOCKS}, ids array<{id_type}>, damping array<long>"
-    return Index(materialize(map_batches(texts, index_shards, f"shard long, {columns}")), documents)
+    lists = materialize(map_batches(texts, index_shards, f"shard long, {columns}"))
+    return Index(lists, lists.groupBy("term").agg(F.sum("df").alias("df")), documents)
 
 
 def search(index: Index, queries: DataFrame, k: int, query_block: int = QUERY_BLOCK) -> DataFrame:
@@ -113,8 +139,8 @@ def search(index: Index, queries: DataFrame, k: int, query_block: int = QUERY_BL
         .groupBy(F.pmod(F.xxhash64("query_id"), blocks).alias("block"), "term")
         .agg(F.collect_set("query_id").alias("askers"))
     )
-    weight = F.floor(1000 * F.log((2 * index.documents + 2) / (2 * F.sum("df") + 1)))
-    weights = index.lists.groupBy("term").agg(weight.alias("weight"))
+    weight = F.floor(1000 * F.log((2 * index.documents + 2) / (2 * F.col("df") + 1)))
+    weights = index.frequencies.select("term", weight.alias("weight"))
     tables = queries.sparkSession.range(blocks).toDF("block").withColumn("term", F.lit(_DOCUMENTS))
     wanted = materialize(asked.join(weights, "term").unionByName(tables, allowMissingColumns=True))
 

@@ -9,9 +9,10 @@ import pytest
 
 from fieldtally.llm import lexical_search
 from fieldtally.llm.block_postings import Shard, compress, impact
-from fieldtally.llm.lexical_search import Scoring, build_index, rank_documents, search
+from fieldtally.llm.lexical_search import Index, Scoring, build_index, rank_documents, search
 from fieldtally.llm.queries import benchmark_matches
 from fieldtally.llm.queries_sql import BENCHMARK_MATCHES
+from fieldtally.workspace import scratch_scope
 from tests.compare import assert_matches_sql
 from tests.llm.samples import ODD_ROWS, bag, documents, prose
 
@@ -127,3 +128,21 @@ def test_query_on_the_given_documents(spark, small_dir, given_docs):
     matches = benchmark_matches(spark, small_dir)
     assert bag(matches) == plain_ranking(docs, [item.values() for item in items], 10)
     assert_matches_sql(matches, BENCHMARK_MATCHES, small_dir)
+
+
+@pytest.mark.parametrize("docs", [ODD_ROWS, []], ids=["odd rows", "no rows"])
+def test_a_saved_index_outlives_the_scratch_tables_that_it_was_built_in(spark, tmp_path, docs):
+    folder, queries = f"{tmp_path}/index [1]", [(n, prose(n, 12)) for n in range(5)]
+    with scratch_scope():
+        build_index(documents(spark, docs), Scoring(k1=12, b=75)).save(folder)
+    index = Index.load(spark, folder)
+    assert bag(search(index, asking(spark, queries), 4)) == plain_ranking(docs, queries, 4, 12, 75)
+    with pytest.raises(FileExistsError):
+        index.save(folder)
+
+
+def test_an_index_whose_save_was_stopped_is_refused(spark, tmp_path):
+    for name in ("lists", "frequencies", "corpus/_temporary"):
+        (tmp_path / name).mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="no complete index"):
+        Index.load(spark, str(tmp_path))
