@@ -22,12 +22,19 @@ from fieldtally.llm.queries import CONTEXT_TOKENS, SOURCE_WEIGHTS, document_site
 from fieldtally.llm.sequences import layout_of, training_sequences
 from fieldtally.llm.simhash import drop_near_duplicates
 from fieldtally.llm.tokenizer import tokenizer_path
+from fieldtally.operators.relational import MissingColumnsError, require_columns
 from fieldtally.paths import escape_glob, find_paths
 from fieldtally.session import build_session
+from fieldtally.sources.footers import require_in_every_file
 from fieldtally.workspace import materialize, scratch_scope
 
 _MARK_WHEN_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+_NEEDED_COLUMNS = {
+    "documents": ["doc_id", "text", "lang", "source"],
+    "labels": ["doc_id", "quality"],
+}
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier, fitted on the folder's labels, rejects.
@@ -104,6 +111,7 @@ def publish(spark: SparkSession, data_dir: str, output_dir: str, resume: bool =
 
     A folder that holds a finished stage is refused, unless ``resume`` says to carry on from there;
     the input must then be what it was. What a stopped attempt wrote is neither read nor removed.
+    Nothing is written if a file of the documents or labels lacks a column that the stages read.
     """
 
     def finished(name: str) -> list[str]:
@@ -112,6 +120,10 @@ def publish(spark: SparkSession, data_dir: str, output_dir: str, resume: bool =
 
     if not resume and any(finished(name) for name, _ in PUBLISHED_STAGES):
         raise FileExistsError(f"{output_dir} holds an earlier run: resume it, or name a new folder")
+    for table, columns in _NEEDED_COLUMNS.items():
+        what, path = f"Table {table}", f"{escape_glob(data_dir)}/{table}.parquet"
+        rows = require_columns(read_corpus(spark, data_dir, table), columns, what)
+        require_in_every_file(rows.select(*columns), path, what)
     docs = read_corpus(spark, data_dir)
     for name, stage in PUBLISHED_STAGES:
         if not finished(name):
@@ -131,7 +143,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     try:
         sequences = publish(build_session(), arguments.data, arguments.output, arguments.resume)
-    except FileExistsError as refusal:
+    except (FileExistsError, MissingColumnsError) as refusal:
         parser.error(str(refusal))
     layout_of(sequences).selectExpr(
         "count(*) AS pieces", "sum(length) AS tokens", "max(sequence_id) + 1 AS sequences"
