@@ -8,6 +8,7 @@ import corpus_pipeline
 from fieldtally.llm.corpus import read_corpus
 from fieldtally.llm.sequences import layout_of
 from fieldtally.llm.tokenizer import tokenizer_path
+from fieldtally.operators.relational import MissingColumnsError
 from fieldtally.workspace import materialize
 from tests.llm.samples import bag
 from tests.llm.test_mixing import plain_targets
@@ -102,3 +103,19 @@ def test_published_sequences_turn_back_into_each_documents_ids(spark, tiny_dir,
         assert restored == [*encode(doc.text, add_special_tokens=False).ids, 0]
     reordered = mixed.repartition(3)
     assert bag(layout_of(sequences)) == bag(corpus_pipeline.pack_sequences(spark, reordered, ""))
+
+
+@pytest.mark.parametrize("table, column", [("documents", "text"), ("labels", "quality")])
+@pytest.mark.parametrize("faulty_part", [0, 1])
+def test_nothing_is_published_if_a_file_lacks_a_column(
+    spark, tiny_dir, tmp_path, table, column, faulty_part
+):
+    for name in ("documents", "labels"):
+        rows = pq.read_table(f"{tiny_dir}/{name}.parquet")
+        (tmp_path / f"{name}.parquet").mkdir()
+        for part in range(2):
+            lost = [column] if (name, part) == (table, faulty_part) else []
+            pq.write_table(rows.drop_columns(lost), tmp_path / f"{name}.parquet/{part}.parquet")
+    with pytest.raises(MissingColumnsError, match=rf"{table} lacks \['{column}'\]"):
+        corpus_pipeline.publish(spark, str(tmp_path), f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
