@@ -9,12 +9,17 @@ settles how each of those began. No task holds more than a block and a record.
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, closing
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fieldtally.operators.joins import lookup
+from fieldtally.operators.relational import union_tables
 from fieldtally.paths import escape_glob, resolve
 from fieldtally.workspace import materialize, materialize_measured
 
@@ -31,6 +36,7 @@ _TIDY_FIELD = rf'(?:"{_QUOTED}"|[^,"]*+)'
 TIDY_LINE = rf"\A{_TIDY_FIELD}(?:,{_TIDY_FIELD})*+\z"
 
 _SAMPLE_BYTES = 1 << 16
+_SAMPLED_AT_ONCE = 16
 _MARK_BYTES = len("\N{BYTE ORDER MARK}".encode())
 
 
@@ -39,7 +45,27 @@ def read_records(spark: SparkSession, files: Sequence[str], encoding: str) -> Da
 
     Empty lines are no records, and an empty field is null. Line breaks in quotes stay as written.
     """
-    separator = _usual_line_end(spark, files[0])
+    alike = defaultdict(list)
+    with ThreadPoolExecutor(_SAMPLED_AT_ONCE) as pool:
+        for file, separator in zip(files, pool.map(partial(_usual_line_end, spark), files)):
+            alike[separator].append(file)
+    stretches = union_tables(*(_stretches(spark, alike[end], encoding, end) for end in alike))
+
+    records = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0))
+    stored, seen = materialize_measured(
+        stretches.select("file", "stretch", records.alias("index", "record")),
+        cut_off=F.min(F.when(_ends_in_quotes(F.col("record")), F.col("file"))),
+    )
+    if seen["cut_off"]:
+        logger.warning("%s ends inside quotes, and may have been cut off", seen["cut_off"])
+    place = F.struct("stretch", "index").alias("place")
+    return stored.select("file", place, _fields(F.col("record")).alias("fields"))
+
+
+def _stretches(
+    spark: SparkSession, files: Sequence[str], encoding: str, separator: str
+) -> DataFrame:
+    """Each ``file`` cut at the separators outside quotes: a ``stretch`` number and its ``text``."""
     lines = spark.read.text(list(map(escape_glob, files)), lineSep=separator).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_size").alias("size"),
@@ -51,27 +77,18 @@ def read_records(spark: SparkSession, files: Sequence[str], encoding: str) -> Da
     pieces = F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"]
     ending = F.when(F.bool_or("terminated"), separator).otherwise("")
     stretches = _number_stretches(lines).groupBy("file", "stretch")
-    stretches = stretches.agg(F.concat(F.array_join(pieces, separator), ending).alias("text"))
-
-    records = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0))
-    stored, seen = materialize_measured(
-        stretches.select("file", "stretch", records.alias("index", "record")),
-        cut_off=F.min(F.when(_ends_in_quotes(F.col("record")), F.col("file"))),
-    )
-    if seen["cut_off"]:
-        logger.warning("%s ends inside quotes, and may have been cut off", seen["cut_off"])
-    place = F.struct("stretch", "index").alias("place")
-    return stored.select("file", place, _fields(F.col("record")).alias("fields"))
+    return stretches.agg(F.concat(F.array_join(pieces, separator), ending).alias("text"))
 
 
 def _usual_line_end(spark: SparkSession, file: str) -> str:
     """Where to cut lines so that they are short. Either choice gives the same records."""
     file_system, path = resolve(spark, file)
-    stream = file_system.open(path)
-    try:
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    with ExitStack() as streams:
+        stream = streams.enter_context(closing(file_system.open(path)))
+        if codec := codecs(file_system.getConf()).getCodec(path):
+            stream = streams.enter_context(closing(codec.createInputStream(stream)))
         sample = stream.readNBytes(_SAMPLE_BYTES)
-    finally:
-        stream.close()
     return "\r" if sample.count(b"\r") > sample.count(b"\n") else "\n"
 
 

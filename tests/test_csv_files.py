@@ -1,5 +1,7 @@
 """CSV files on disk read as the standard library reads them. The awkward ones are made up."""
 
+import bz2
+import gzip
 import random
 
 import pytest
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.plans.consolidation import publish_summary
 from fieldtally.sinks.reports import Report
+from fieldtally.sources import csv_records
 from fieldtally.sources.csv_files import scan_csv
 from tests.compare import assert_rows, csv_lines, rows_of
 from tests.plain_python import read_csv
@@ -79,3 +82,23 @@ def test_a_wrapped_header_spoils_neither_a_summary_nor_its_template(spark, tmp_p
     assert published.summary.first().total_cov_pct == 85.0
     _, header, records = read_csv(sheet)
     assert csv_lines(tmp_path / "out" / "ABM") == [header, *records]
+
+
+def test_each_file_is_cut_at_its_own_line_ends_even_if_compressed(spark, tmp_path, monkeypatch):
+    expected, longest, number_stretches = [], [], csv_records._number_stretches
+    for number, end in enumerate(["\r", "\n", "\r\n"]):
+        records = (f'{number}-{row},"two{end}linés"{end}' for row in range(300))
+        payload = f'"Emp{end}Code",Note{end}{"".join(records)}'.encode()
+        for suffix, pack in (("", bytes), (".gz", gzip.compress), (".bz2", bz2.compress)):
+            (tmp_path / f"{number}.csv{suffix}").write_bytes(pack(payload))
+            expected += table_of(payload)[1]
+
+    def measured(lines):
+        longest.extend(lines.agg(F.max("bytes")).first())
+        return number_stretches(lines)
+
+    monkeypatch.setattr(csv_records, "_number_stretches", measured)
+    rows = scan_csv(spark, str(tmp_path))
+    assert rows.columns == ["Emp\rCode", "Note", "Emp\nCode", "Emp\r\nCode"]
+    assert_rows(rows.select(F.coalesce(*rows.drop("Note").columns), "Note"), expected)
+    assert max(longest) < 20
