@@ -35,9 +35,10 @@ from fieldtally.plans.year_to_date import year_to_date_sheet
 from fieldtally.session import build_session
 from fieldtally.settings import DEFAULTS, Period, Settings
 from fieldtally.sinks.reports import Report
-from fieldtally.sources.csv_files import scan_csv, scan_first_column
+from fieldtally.sources.csv_files import scan_complete_csv, scan_first_column
 from fieldtally.sources.footers import require_in_every_file
 from fieldtally.sources.headers import USUAL_HEADERS, HeaderRules
+from fieldtally.sources.logs import LOG_HEADERS
 from fieldtally.sources.workbooks import MANAGER_SHEET, MissingSheetError
 from fieldtally.streaming import joint_work, reports, visits
 from fieldtally.streaming.crm_exports import stream_crm_exports
@@ -151,7 +152,8 @@ def _follow(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _cards(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Publish a year-to-date card for every area manager, or fill months into the stored ones."""
-    log = _read(spark, arguments.log)
+    log_columns = [*LOG_HEADERS, *LOG_HEADERS.values()]
+    log = _read(spark, arguments.log, partial(scan_complete_csv, needed=log_columns))
     names = _read(spark, arguments.names, partial(scan_first_column, name="tbm_name"))
     job = _sheet(spark, arguments), log, names, arguments.output
     if not arguments.months:
@@ -269,12 +271,12 @@ def _settings(arguments: argparse.Namespace) -> Settings:
 def _sheet(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if arguments.workbook:
         return Report(spark, arguments.workbook).read(MANAGER_SHEET)
-    return _read(spark, arguments.sheet)
+    return _read(spark, arguments.sheet, scan_complete_csv)
 
 
 def _read(
-    spark: SparkSession, path: str, scan: Callable[[SparkSession, str], DataFrame] = scan_csv
+    spark: SparkSession, path: str, scan: Callable[[SparkSession, str], DataFrame]
 ) -> DataFrame:
-    if path.lower().endswith(".csv"):
+    if path.lower().endswith((".csv", ".csv.gz", ".csv.bz2")):
         return scan(spark, path)
     return require_in_every_file(spark.read.parquet(path), path, "The input")

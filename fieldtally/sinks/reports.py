@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +16,7 @@ from fieldtally.operators.relational import MissingColumnsError, union_tables
 from fieldtally.paths import count_paths, escape_glob, find_paths, is_folder
 from fieldtally.sinks.datasets import CSV_DIALECT, under_own_headers, write_csv
 from fieldtally.sinks.overwrite import overwriting
-from fieldtally.sources.csv_files import read_headed, scan_csv
+from fieldtally.sources.csv_files import read_headed, scan_complete_csv
 from fieldtally.sources.footers import require_in_every_file
 from fieldtally.sources.workbooks import MissingSheetError
 from fieldtally.workspace import run_together
@@ -49,9 +50,9 @@ class Report:
             raise FileExistsError(f"{self.folder} has two sheets named {sheet!r}")
         if self.is_parquet(sheet):
             return require_in_every_file(self.spark.read.parquet(path), path, f"Sheet {sheet}")
-        if count_paths(self.spark, f"{path}/part-*"):
+        if self._is_one_write(path):
             return read_headed(self.spark, [path], **CSV_DIALECT, multiLine=True)
-        return scan_csv(self.spark, path + "{,.csv}")
+        return scan_complete_csv(self.spark, path + "{,.csv}")
 
     def row_counts(self) -> DataFrame:
         """The table of contents: every ``sheet`` with the ``row_count`` read back from it."""
@@ -79,6 +80,14 @@ class Report:
             raise FileExistsError(f"{path}.csv would stand beside the new sheet; move it first")
         return path
 
+    def _is_one_write(self, path: str) -> bool:
+        """Whether a folder's files all bear the id of one Spark write, and so share a header."""
+        first = "".join(find_paths(self.spark, f"{path}/part-00000-*")[:1])
+        if not (write := re.search("/part-00000-([0-9a-f-]{36})[^/]*$", first)):
+            return False
+        own_files = count_paths(self.spark, f"{path}/part-*-{write[1]}*")
+        return own_files == count_paths(self.spark, f"{path}/[!_.]*")
+
 
 def replace_sheet(
     report: Report, sheet: str, rows: DataFrame, template: Report | None = None

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import csv
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from typing import Any
 from urllib.parse import unquote
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.payloads import LATIN1, UTF8
 from fieldtally.operators.joins import lookup
-from fieldtally.operators.relational import MissingColumnsError, union_tables
+from fieldtally.operators.relational import MissingColumnsError, require_columns, union_tables
 from fieldtally.paths import escape_glob
 from fieldtally.sources.csv_records import TIDY_LINE, read_records
 from fieldtally.workspace import materialize
@@ -35,21 +35,28 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     Each file is decoded in its own encoding and may order its columns in its own way. Repeated,
     empty and wrapped headers stay as they are. A record ends at CRLF, LF or CR outside quotes.
     """
-    numbers: dict[tuple[str, int], int] = {}
-    aligned = []
-    for table in _tables(spark, path):
-        seen: Counter[str] = Counter()
-        names = []
-        for header in table.columns:
-            seen[header] += 1
-            names.append(f"column{numbers.setdefault((header, seen[header]), len(numbers))}")
-        aligned.append(table.toDF(*names))
-    return union_tables(*aligned).toDF(*(header for header, _ in numbers))
+    return _aligned(_tables(spark, path).values())
+
+
+def scan_complete_csv(
+    spark: SparkSession, path: str, needed: Collection[str] | None = None
+) -> DataFrame:
+    """``scan_csv``, but a file is refused if it lacks a named column that another one has.
+
+    Its rows would otherwise count with nulls there. If ``needed`` is given, only those headers
+    matter.
+    """
+    tables = _tables(spark, path)
+    rows = _aligned(tables.values())
+    wanted = [name for name in dict.fromkeys(rows.columns) if needed is None or name in needed]
+    for file, table in tables.items():
+        require_columns(table, list(filter(None, wanted)), file)
+    return rows
 
 
 def scan_first_column(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The first field of every record, whatever each file calls it."""
-    tables = _tables(spark, path)
+    tables = _tables(spark, path).values()
     renamed = (table.toDF(name, *[f"not_{name}"] * (len(table.columns) - 1)) for table in tables)
     return union_tables(*(table.select(name) for table in renamed))
 
@@ -63,6 +70,20 @@ def read_headed(spark: SparkSession, paths: Sequence[str], **options: Any) -> Da
     return spark.read.schema(schema).options(**options).csv(list(paths), header=True).toDF(*header)
 
 
+def _aligned(tables: Iterable[DataFrame]) -> DataFrame:
+    """The union by header. Repeated headers are matched in the order in which they occur."""
+    numbers: dict[tuple[str, int], int] = {}
+    aligned = []
+    for table in tables:
+        seen: Counter[str] = Counter()
+        names = []
+        for header in table.columns:
+            seen[header] += 1
+            names.append(f"column{numbers.setdefault((header, seen[header]), len(numbers))}")
+        aligned.append(table.toDF(*names))
+    return union_tables(*aligned).toDF(*(header for header, _ in numbers))
+
+
 def _header(spark: SparkSession, path: str, encoding: str, line_end: str | None) -> list[str]:
     """The fields of the first record, from as few of the first lines as it takes."""
     lines = spark.read.text(path, lineSep=line_end).where("_metadata.file_block_start = 0")
@@ -76,30 +97,32 @@ def _header(spark: SparkSession, path: str, encoding: str, line_end: str | None)
         wanted *= 16
 
 
-def _tables(spark: SparkSession, path: str) -> list[DataFrame]:
-    """One table for each group of like files, in the order of their paths."""
-    tables = []
+def _tables(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """One table for each group of like files, by its first file and in the order of those."""
+    tables = {}
     for group in sorted(_probe(spark, path).collect(), key=lambda group: group["files"]):
         files, encoding = list(map(unquote, group["files"])), UTF8 if group["is_utf8"] else LATIN1
         if group["is_tidy"]:
             options = {"encoding": encoding, "maxColumns": _DEFAULT_COLUMNS + group["commas"]}
-            tables.append(read_headed(spark, list(map(escape_glob, files)), escape='"', **options))
+            globs = list(map(escape_glob, files))
+            tables[files[0]] = read_headed(spark, globs, escape='"', **options)
         else:
-            tables += _by_header(read_records(spark, files, encoding))
+            tables.update(_by_header(read_records(spark, files, encoding)))
     if not tables:
         raise MissingColumnsError(f"{path} does not hold CSV with a header line")
     return tables
 
 
-def _by_header(records: DataFrame) -> Iterator[DataFrame]:
-    """A table for each different first record, with the other records of its files in order."""
+def _by_header(records: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+    """For each different first record: its first file, and its files' other records in order."""
     first = F.min("place").alias("first"), F.min_by("fields", "place").alias("header")
     heads = materialize(records.groupBy("file").agg(*first))
-    for header, _ in heads.groupBy("header").agg(F.min("file").alias("at")).sort("at").collect():
+    for header, file in heads.groupBy("header").agg(F.min("file").alias("at")).sort("at").collect():
         own = heads.where(F.col("header") == F.lit(header)).drop("header")
         rows = lookup(records, own, ["file"], "inner").where("place != first")
         cells = (f"get(fields, {at})" for at in range(len(header)))
-        yield rows.sort("file", "place").selectExpr(*cells).toDF(*(name or "" for name in header))
+        table = rows.sort("file", "place").selectExpr(*cells)
+        yield unquote(file), table.toDF(*(name or "" for name in header))
 
 
 def _probe(spark: SparkSession, path: str) -> DataFrame:

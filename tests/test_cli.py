@@ -1,3 +1,5 @@
+import gzip
+
 import pytest
 
 from fieldtally.cli import main
@@ -67,6 +69,22 @@ def test_name_lists_with_different_headers_all_count(exports, capsys):
     assert "|rené|20|200|2|2|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_no_cards_are_made_while_one_log_lacks_a_column(exports, capsys):
+    files = {"workbook": "book", "log": "log*.csv.gz", "names": "names.csv", "output": "out"}
+    options = {option: exports / name for option, name in files.items()}
+    (exports / "log 1.csv.gz").write_bytes(gzip.compress((exports / "log.csv").read_bytes()))
+    (exports / "log 2.csv.gz").write_bytes(gzip.compress(b"Date,User: Full Name\n4-11-25,Mo\n"))
+    with pytest.raises(SystemExit) as refusal:
+        run("cards", **options)
+    assert "log 2.csv.gz lacks ['Work With']" in f"{refusal.value}{capsys.readouterr().err}"
+    assert not (exports / "out").exists()
+
+    mended = b"Note,Date,User: Full Name,Work With\nlate,4-11-25,Mo,Al\n"
+    (exports / "log 2.csv.gz").write_bytes(gzip.compress(mended))
+    run("cards", **options)
+    assert "|rené|20|200|1|1|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_consolidation_of_an_exported_sheet(exports):
     run("consolidate", sheet=exports / "book" / "ABM.csv", output=exports / "out")
     assert csv_lines(exports / "out" / "ABM Summary")[1:] == [["René", "20.0", "200.0", "", "", ""]]

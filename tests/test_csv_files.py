@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from fieldtally.operators.relational import MissingColumnsError
 from fieldtally.plans.consolidation import publish_summary
 from fieldtally.sinks.reports import Report
 from fieldtally.sources import csv_records
@@ -102,3 +103,15 @@ def test_each_file_is_cut_at_its_own_line_ends_even_if_compressed(spark, tmp_pat
     assert rows.columns == ["Emp\rCode", "Note", "Emp\nCode", "Emp\r\nCode"]
     assert_rows(rows.select(F.coalesce(*rows.drop("Note").columns), "Note"), expected)
     assert max(longest) < 20
+
+
+def test_a_part_added_to_a_sheet_is_read_by_its_own_header_or_refused(spark, make, tmp_path):
+    report = Report(spark, str(tmp_path))
+    report.write("ABM", make.frame("Name string, Days int, Calls int", [("Mo", 20, 200)]))
+    added = tmp_path / "ABM" / "part-by-hand.csv"
+    added.write_text("Name,Calls,Days\nAl,190,19\n")
+    rows = report.read("ABM").select("Name", "Days", "Calls")
+    assert_rows(rows, [("Mo", "20", "200"), ("Al", "19", "190")])
+    added.write_text("Name,Calls\nAl,190\n")
+    with pytest.raises(MissingColumnsError, match=r"part-by-hand.csv lacks \['Days'\]"):
+        report.read("ABM")
