@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 
 class MissingColumnsError(ValueError):
-    """An input lacks columns that a job cannot do without."""
+    """An input lacks columns that a job cannot do without, or holds them in the wrong type."""
 
 
 def headers_of(rows: DataFrame) -> list[str]:

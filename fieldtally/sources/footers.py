@@ -2,6 +2,8 @@
 
 A scan fills a column that one file lacks with nulls, which would quietly lower the figures. Spark
 infers a schema from one file, or merges all into their union, so it notices nothing either way.
+It also takes a column's stored numbers for whatever type is declared: 12.00 calls kept as a decimal
+become 1,200, and a spreadsheet's day number becomes a date seventy years on.
 
 What runs in tasks refers to nothing in this library, so the executors need not have it installed.
 """
@@ -10,6 +12,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,28 +23,62 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from fieldtally.operators.relational import MissingColumnsError
 from fieldtally.paths import resolve
 
-# Up to here, reading the footers one by one is quicker than starting a job.
+# The path, physical type and logical type of each column that a file stores.
+Layout = Sequence[Sequence[str]]
+
+# Up to here, reading the footers directly is quicker than starting a job.
 FEW_FILES = 64
+_READ_AT_ONCE = 16
+
+# For each declared type, the stored ones whose values a scan keeps. Other types are left to it.
+_READABLE = {
+    "boolean": {"boolean"},
+    "int": {"int32"},
+    "bigint": {"int32", "int64"},
+    "float": {"float"},
+    "double": {"int32", "float", "double"},
+    "string": {"binary"},
+    "date": {"date"},
+    "timestamp": {"timestamp", "int96"},
+    "timestamp_ntz": {"timestamp", "int96", "date"},
+}
+
+# What PyArrow and the JVM call some stored types, and their name above. The first match counts.
+_TYPE_NAMES = {
+    "null|unknown": "null",
+    "nano": "nanoseconds",
+    "timestamp": "timestamp",
+    "time": "time",
+    "date": "date",
+    "decimal": "decimal",
+    "^byte_array": "binary",
+}
 
 
 def require_in_every_file(table: DataFrame, path: str, what: str) -> DataFrame:
     """Return ``table``, a scan of ``path``, or fail if a file lacks a column or a nested field.
 
-    Only footers are read. A column may also come from a partition folder beneath ``path``.
+    A column of a type that the scan would misread, or stop at, is refused too; narrower numbers
+    will do. Only footers are read. A column may also come from a partition folder beneath ``path``.
     """
     spark, find_fault = table.sparkSession, _fault_finder(table, path, what)
     if len(table._jdf.inputFiles()) <= FEW_FILES:
         layouts = [(file, None) for file in sorted(table.inputFiles())]
     else:
         layouts = file_layouts(spark, path).toLocalIterator()
-    for file, stored in layouts:
-        if fault := find_fault(file, stored or _footer_columns(spark, file)):
-            raise MissingColumnsError(fault)
+
+    def check(file: str, stored: Layout | None) -> str | None:
+        return find_fault(file, stored or _footer_columns(spark, file))
+
+    with ThreadPoolExecutor(_READ_AT_ONCE) as pool:
+        for some in batched(layouts, 4 * _READ_AT_ONCE):
+            if fault := next(filter(None, pool.map(check, *zip(*some))), None):
+                raise MissingColumnsError(fault)
     return table
 
 
 def require_in_arriving_files(stream: DataFrame, path: str, what: str) -> DataFrame:
-    """``stream``, a stream of ``path``, of which a batch fails if one of its files lacks a column.
+    """``stream``, a stream of ``path``, of which a batch fails if one of its files is faulty.
 
     Such a batch is never committed. Once the file has been delivered again under the same name, a
     restart takes it up. Files that PyArrow cannot open are left to the check at the next start.
@@ -67,7 +105,7 @@ def file_layouts(spark: SparkSession, path: str) -> DataFrame:
     null.
     """
     files = spark.read.format("binaryFile").load(path).selectExpr("_metadata.file_path AS file")
-    footers = files.mapInArrow(_layout_reader(), "file string, columns array<string>")
+    footers = files.mapInArrow(_layout_reader(), "file string, columns array<array<string>>")
     alike = footers.groupBy("columns", F.when(F.isnull("columns"), F.col("file")))
     return alike.agg(F.min("file").alias("file")).select("file", "columns")
 
@@ -84,61 +122,73 @@ def _layout_reader() -> Callable[[Iterable], Iterator]:
             layouts = [None] * len(batch)
             for at, file in enumerate(batch["file"].to_pylist() if reachable else ()):
                 try:
-                    layouts[at] = [column.path for column in pq.read_metadata(file).schema]
+                    columns = pq.read_metadata(file).schema
                 except (OSError, pa.ArrowException):
                     reachable = False
                     break
-            yield batch.append_column("columns", pa.array(layouts, pa.list_(pa.string())))
+                layouts[at] = [[c.path, c.physical_type, str(c.logical_type)] for c in columns]
+            yield batch.append_column("columns", pa.array(layouts, pa.list_(pa.list_(pa.string()))))
 
     return read_layouts
 
 
-def _fault_finder(
-    table: DataFrame, path: str, what: str
-) -> Callable[[str, Sequence[str]], str | None]:
-    """A function from a file and its stored columns to a message on what it lacks, if anything.
+def _fault_finder(table: DataFrame, path: str, what: str) -> Callable[[str, Layout], str | None]:
+    """A function from a file and its stored columns to a message on what is wrong, if anything.
 
     Case does not matter, as in a scan. A stored path may have more levels, those of a list.
     """
-    patterns = {
-        ".".join(leaf): r"\.".join(re.escape(name) + r"(\..*)?" for name in leaf)
-        for leaf in _leaves(table.schema)
-    }
+    declared = [
+        (".".join(leaf), r"\.".join(re.escape(name) + r"(\..*)?" for name in leaf), kind)
+        for leaf, kind in _leaves(table.schema)
+    ]
     file_system, root = resolve(table.sparkSession, path)
     partition_folder = re.compile("/([^/=]+)=[^/]*(?=/)")
     # A scan takes no column from the folders above the table, however they are named.
     above = len(partition_folder.findall(f"{file_system.makeQualified(root)}/"))
 
-    def find_fault(file: str, stored: Sequence[str]) -> str | None:
-        columns = [*stored, *partition_folder.findall(unquote(file))[above:]]
-        missing = [
-            name
-            for name, pattern in patterns.items()
-            if not any(re.fullmatch(pattern, column, re.IGNORECASE) for column in columns)
-        ]
+    def type_name(physical: str, logical: str) -> str:
+        both = f"{physical} {logical}".lower()
+        names = (name for pattern, name in _TYPE_NAMES.items() if re.search(pattern, both))
+        return next(names, physical.lower())
+
+    def find_fault(file: str, stored: Layout) -> str | None:
+        types = {column: type_name(*kinds) for column, *kinds in stored}
+        # A folder's value has no type of its own, any more than a column of nothing but nulls.
+        types |= dict.fromkeys(partition_folder.findall(unquote(file))[above:], "null")
+        missing, mistyped = [], []
+        for name, pattern, kind in declared:
+            found = {types[column] for column in types if re.fullmatch(pattern, column, re.I)}
+            if not found:
+                missing.append(name)
+            elif "null" not in found and found.isdisjoint(_READABLE.get(kind, found)):
+                mistyped.append(f"{name} as {min(found)}, not {kind},")
         if missing:
-            return f"{what} lacks {missing} in {unquote(file)}; its columns are {columns}"
-        return None
+            return f"{what} lacks {missing} in {unquote(file)}; its columns are {list(types)}"
+        return f"{what} holds {' and '.join(mistyped)} in {unquote(file)}" if mistyped else None
 
     return find_fault
 
 
-def _footer_columns(spark: SparkSession, file: str) -> list[str]:
+def _footer_columns(spark: SparkSession, file: str) -> Layout:
     jvm = spark._jvm
     path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(file))
     converter = getattr(jvm, "org.apache.parquet.format.converter.ParquetMetadataConverter")
     footer = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(
         spark._jsparkSession.sessionState().newHadoopConf(), path, converter.SKIP_ROW_GROUPS
     )
-    leaves = footer.getFileMetaData().getSchema().getPaths()
-    return [".".join(leaves.get(at)) for at in range(leaves.size())]
+    columns, layout = footer.getFileMetaData().getSchema().getColumns(), []
+    for column in map(columns.get, range(columns.size())):
+        kind = column.getPrimitiveType()
+        physical, logical = kind.getPrimitiveTypeName(), kind.getLogicalTypeAnnotation()
+        layout.append([".".join(column.getPath()), str(physical), str(logical)])
+    return layout
 
 
-def _leaves(kind: DataType, path: tuple[str, ...] = ()) -> Iterator[tuple[str, ...]]:
+def _leaves(kind: DataType, path: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], str]]:
     if isinstance(kind, StructType):
         for field in kind:
             yield from _leaves(field.dataType, (*path, field.name))
     elif isinstance(kind, ArrayType):
         yield from _leaves(kind.elementType, path)
     else:
-        yield path
+        yield path, kind.simpleString()

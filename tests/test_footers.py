@@ -1,4 +1,6 @@
-"""A table is refused if any one of its files lacks a column."""
+"""A table is refused if any one of its files lacks a column, or holds it in another type."""
+
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,7 +13,7 @@ from fieldtally.sources import footers
 from fieldtally.sources.tables import read_table, stream_table
 from fieldtally.streaming.reports import call_totals_feed
 from fieldtally.streaming.visits import attainment_feed
-from tests.builders import SCHEMAS
+from tests.builders import SCHEMAS, nov, stamp
 
 
 def write_parts(folder, tables):
@@ -20,6 +22,10 @@ def write_parts(folder, tables):
         pq.write_table(table, folder / f"part {number:03}.parquet")
 
 
+def with_column(table, name, values):
+    return table.drop_columns(name).append_column(name, values)
+
+
 @pytest.fixture(params=["one by one", "in tasks"])
 def either_way(request, monkeypatch):
     if request.param == "in tasks":
@@ -82,6 +88,60 @@ def test_a_folder_above_the_table_supplies_no_column(spark, make, tmp_path, eith
         read_table(spark, f"{tmp_path}/tier=2", "visits")
 
 
+@pytest.mark.parametrize(
+    "column, values, finding",
+    [
+        ("doctor_calls", pa.array([Decimal(12)], pa.decimal128(12, 2)), "decimal, not bigint"),
+        ("doctor_calls", pa.array([stamp(1)]), "timestamp, not bigint"),
+        ("work_date", pa.array([45_964], pa.int32()), "int32, not date"),
+    ],
+)
+def test_a_type_that_a_scan_would_misread_is_refused(
+    spark, make, tmp_path, either_way, column, values, finding
+):
+    whole, folder = make.arrow("daily_work", {}), tmp_path / "daily_work.parquet"
+    write_parts(folder, [whole])
+    drifted = folder / "zz drifted.parquet"
+    pq.write_table(with_column(whole, column, values), drifted, store_decimal_as_integer=True)
+    unchecked = spark.read.schema(SCHEMAS["daily_work"]).parquet(str(drifted))
+    assert unchecked.select(column).first()[0] not in (None, values[0].as_py())
+    with pytest.raises(MissingColumnsError, match=f"holds {column} as {finding},.* in .*drifted"):
+        read_table(spark, str(tmp_path), "daily_work")
+
+
+def test_types_that_would_stop_a_scan_midway_are_all_named(spark, make, tmp_path, either_way):
+    part = with_column(make.arrow("roster", {}), "employee_code", [[1001]])
+    part = with_column(part, "joined_on", pa.array([stamp(1)], pa.timestamp("ns")))
+    part = with_column(part, "states", [[[{"state_name": 7.0, "city": "", "other_states": ""}]]])
+    write_parts(tmp_path / "roster.parquet", [part])
+    findings = "employee_code as int64.*joined_on as nanoseconds.*states.state_name as double"
+    with pytest.raises(MissingColumnsError, match=findings):
+        read_table(spark, str(tmp_path), "roster")
+
+
+def test_narrower_types_and_untyped_nulls_keep_their_values(spark, make, tmp_path, either_way):
+    part = make.arrow("daily_work", {})
+    part = with_column(part, "doctor_calls", pa.array([12], pa.int16()))
+    part = with_column(part, "day_duration", pa.array([0.5], pa.float32()))
+    part = with_column(part, "doctors_planned", pa.nulls(1))
+    part = with_column(part, "status", pa.array(["Saved"]).dictionary_encode())
+    pq.write_table(part, tmp_path / "daily_work.parquet", use_deprecated_int96_timestamps=True)
+    rows = read_table(spark, str(tmp_path), "daily_work").selectExpr(
+        "doctor_calls", "day_duration", "doctors_planned", "status", "work_date", "day(modified_at)"
+    )
+    assert rows.collect() == [(12, 0.5, None, "Saved", nov(3), 1)]
+
+
+def test_a_running_stream_stops_at_a_file_of_another_type(spark, make, tmp_path):
+    whole = make.arrow("visits", {})
+    write_parts(tmp_path / "visits.parquet", [whole])
+    writer = stream_table(spark, str(tmp_path), "visits").writeStream.trigger(availableNow=True)
+    serials = with_column(whole, "work_date", pa.array([45_964], pa.int32()))
+    pq.write_table(serials, tmp_path / "visits.parquet" / "late one.parquet")
+    with pytest.raises(StreamingQueryException, match="work_date as int32, not date"):
+        writer.start(format="noop", checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+
+
 @pytest.mark.parametrize(
     "build, name, column",
     [(attainment_feed, "visits", "tier"), (call_totals_feed, "daily_work", "doctor_calls")],
