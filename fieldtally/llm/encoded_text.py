@@ -107,6 +107,10 @@ class Decoded:
         content = self.stream.encoding.decode(self.stream.digits[start:stop])
         return content[skipped : skipped + span.stop - span.start]
 
+    def place_of(self, offset: int) -> int:
+        """Where in the text the digit stands with which the byte at ``offset`` begins."""
+        return self.stream.place_after(self.first + 8 * offset // self.stream.encoding.bits) - 1
+
     def place_after(self, size: int) -> int:
         """Where in the text the first ``size`` bytes end, with any padding that is due to them."""
         encoding = self.stream.encoding

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+from contextlib import suppress
 from typing import NamedTuple
 
 from fieldtally.llm.encoded_text import Decoded
@@ -36,6 +37,28 @@ _MOST_MEMBERS = 10
 _DER_SEQUENCE = b"\x30"
 _SSH_MAGIC = b"openssh-key-v1\0"
 
+# OpenPGP packets (RFC 9580): a secret key, a signature, and what else may belong to the key: secret
+# subkey, trust, user id, public subkey and user attribute.
+_PGP_SECRET_KEY, _PGP_SIGNATURE, _PGP_PARTS = 5, 2, (7, 12, 13, 14, 17)
+_PGP_VERSIONS = (4, 5, 6)
+
+# The public fields of each OpenPGP signing algorithm: a curve, a number, or so many plain bytes.
+_PGP_PUBLIC_FIELDS = {
+    1: ("number",) * 2,  # RSA
+    3: ("number",) * 2,  # RSA, for signing only
+    17: ("number",) * 4,  # DSA
+    19: ("curve", "number"),  # ECDSA
+    22: ("curve", "number"),  # EdDSA
+    27: (32,),  # Ed25519
+    28: (57,),  # Ed448
+}
+
+# How an OpenPGP key's secret fields are kept: in the clear, or under a password in three ways.
+_PGP_PROTECTIONS = (b"\0", b"\xfd", b"\xfe", b"\xff")
+
+# Every part of a key is signed, so no more packets than this lie between two signatures.
+_MOST_UNSIGNED = 3
+
 # Bytes of a token's signature, by algorithm (RFC 7518, 8037).
 _RSA_SIZES = range(128, 2049, 64)
 _SIGNATURE_SIZES = {
@@ -51,7 +74,7 @@ _SIGNATURE_SIZES = {
 
 
 class _Element(NamedTuple):
-    """An ASN.1 tag, and where its content lies."""
+    """An ASN.1 or OpenPGP tag, and where its content lies."""
 
     tag: int
     start: int
@@ -60,7 +83,8 @@ class _Element(NamedTuple):
 
 def read_private_key(data: Decoded) -> tuple[str, int]:
     """The kind and the length in bytes of the private key with which ``data`` begins."""
-    return _read_der_key(data) if data[0:1] == _DER_SEQUENCE else _read_ssh_key(data)
+    readers = {_DER_SEQUENCE: _read_der_key, _SSH_MAGIC[:1]: _read_ssh_key}
+    return readers.get(data[0:1], _read_pgp_key)(data)
 
 
 def check_signed_token(header: bytes, signature: bytes) -> None:
@@ -134,6 +158,63 @@ def _read_ssh_key(data: Decoded) -> tuple[str, int]:
     return "ssh_key", skip_strings(keys_at + 4, 2)
 
 
+def _read_pgp_key(data: Decoded) -> tuple[str, int]:
+    """A secret key's packet, and its users and subkeys up to the last signature that binds one."""
+    packet = _pgp_packet(data, 0)
+    _check_pgp_secret(data, packet)
+    end = unsigned = 0
+    # The packets end where the bytes stop parsing as such.
+    with suppress(ValueError):
+        while unsigned <= _MOST_UNSIGNED:
+            packet = _pgp_packet(data, packet.stop)
+            if packet.tag == _PGP_SIGNATURE:
+                version, _, algorithm, *_ = _opening(data, packet)
+                _require(version in _PGP_VERSIONS and algorithm in _PGP_PUBLIC_FIELDS)
+                end, unsigned = packet.stop, 0
+            else:
+                _require(packet.tag in _PGP_PARTS)
+                unsigned += 1
+    _require(end > 0)
+    return "pgp_key", end
+
+
+def _check_pgp_secret(data: Decoded, packet: _Element) -> None:
+    """Version, creation time, algorithm and its public fields must leave room for secret ones."""
+    at = packet.start + 6
+    version, *_, algorithm = data[packet.start : at]
+    _require(packet.tag == _PGP_SECRET_KEY)
+    _require(version in _PGP_VERSIONS and algorithm in _PGP_PUBLIC_FIELDS)
+    if version > 4:
+        at += 4
+    for field in _PGP_PUBLIC_FIELDS[algorithm]:
+        if field == "curve":
+            at += 1 + int.from_bytes(data[at : at + 1])
+        elif field == "number":
+            at += 2 + (int.from_bytes(data[at : at + 2]) + 7) // 8
+        else:
+            at += field
+    _require(at + 1 < packet.stop and data[at : at + 1] in _PGP_PROTECTIONS)
+
+
+def _pgp_packet(data: Decoded, at: int) -> _Element:
+    """In the legacy format the tag's byte tells the length's size; now the length's first does."""
+    head, first = data[at : at + 2]
+    _require(head >= 0x80)
+    if head < 0xC0:
+        tag, start = head >> 2 & 0x0F, at + 1 + (1 << (head & 3))
+        length = int.from_bytes(data[at + 1 : start])
+    elif first < 0xC0:
+        tag, start, length = head & 0x3F, at + 2, first
+    elif first < 0xFF:
+        tag, start = head & 0x3F, at + 3
+        length = int.from_bytes(data[at + 1 : start]) - 0xC000 + 0xC0
+    else:
+        tag, start = head & 0x3F, at + 6
+        length = int.from_bytes(data[at + 2 : start])
+    _require(start + length <= len(data))
+    return _Element(tag, start, start + length)
+
+
 def _require(condition: bool) -> None:
     if not condition:
         raise ValueError("The bytes do not have the structure of a secret")

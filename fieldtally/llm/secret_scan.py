@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from contextlib import suppress
+from functools import cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from fieldtally.llm.batches import Columns, measure_texts
 from fieldtally.llm.corpus import readable_text
-from fieldtally.llm.encoded_text import BASE64, HEX, DigitStream, from_base64
+from fieldtally.llm.encoded_text import BASE64, HEX, DigitStream, Encoding, from_base64
 from fieldtally.llm.key_formats import check_signed_token, read_private_key
 
 Span = tuple[str, int, int]
@@ -34,17 +35,34 @@ _TOKEN = r"(e[wy][\w-]{14,})\.[\w-]*\.([\w-]{40,})"
 _AFTER_BREAK = r"(?:(?<![\w-])|(?<=\\[nrt])|(?<=%[0-3][0-9A-F]))"
 
 # Digit by digit, how keys begin: as an ASN.1 sequence with a long length, as a short one that opens
-# with an integer or a sequence, or with OpenSSH's "openss".
+# with an integer or a sequence, with OpenSSH's "openss", or as an OpenPGP secret key, whose version
+# follows a length of one byte or of two.
 _KEY_BEGINNINGS = {
-    BASE64: ("M I [E-T]", "M [A-H] [A-Za-z0-9] [Cw]", "b 3 B l b n N z"),
-    HEX: ("3 0 8 [1-4]", "3 0 [0-7] [0-9a-fA-F] [03] [20]", "6 [fF] 7 0 6 5 6 [eE] 7 3 7 3"),
+    BASE64: (
+        "M I [E-T]",
+        "M [A-H] [A-Za-z0-9] [Cw]",
+        "b 3 B l b n N z",
+        "[lx] [A-Zab] [AEIMQUYcgkosw048] [EFG]",
+        "[lx] [QRcd] [A-Za-z0-9+/] [A-Za-z0-9+/] B",
+    ),
+    HEX: (
+        "3 0 8 [1-4]",
+        "3 0 [0-7] [0-9a-fA-F] [03] [20]",
+        "6 [fF] 7 0 6 5 6 [eE] 7 3 7 3",
+        "[9cC] [45] [0-9a-fA-F] [0-9a-fA-F] 0 [456]",
+        "[9cC] 5 [01cdCD] [0-9a-fA-F] [0-9a-fA-F] [0-9a-fA-F] 0 [456]",
+    ),
 }
 
+# "PRIVAT", "RIVATE" and "IVATE " in base64. An encoded key file has one, wherever its armour falls.
+_ENCODED_ARMOUR = ("U F J J V k F U", "U k l W Q V R F", "S V Z B V E U g")
+
 _ANY_CANDIDATE = "|".join(
     [
         *(pattern for pattern, *_ in PATTERNS.values()),
         _TOKEN,
         *("|".join(each).replace(" ", encoding.gap) for encoding, each in _KEY_BEGINNINGS.items()),
+        "|".join(_ENCODED_ARMOUR).replace(" ", BASE64.gap),
     ]
 )
 
@@ -54,11 +72,14 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     Places count code points from 0, and the end is exclusive. The span of one of ``PATTERNS`` is
     its whole match; matches of one kind do not overlap. Confirmed secrets are added to these:
-    private keys in base64 or hex, with or without armour, and signed tokens. A key may be of any
-    length, wrapped anywhere, and quoted or escaped as in source code, JSON or a URL; its span runs
-    from its first digit to its last. Spans are ordered by start, then as ``PATTERNS`` lists them,
-    confirmed ones last. A null text has none, and a repeated row is reported again. Other columns
-    are ignored, and no rows give no rows. However long a text is, it is searched to its end.
+    ASN.1, OpenSSH and OpenPGP private keys in base64 or hex, with or without armour, and signed
+    tokens. A key may be of any length, wrapped anywhere, and quoted or escaped as in source code,
+    JSON or a URL. With its armour it may also have been put into base64 once more, as deployment
+    settings do. Its span runs from its first digit to its last.
+
+    Spans are ordered by start, then as ``PATTERNS`` lists them, confirmed ones last. A null text
+    has none, and a repeated row is reported again. Other columns are ignored, and no rows give no
+    rows. However long a text is, it is searched to its end.
     """
     return measure_texts(
         docs.select("doc_id", readable_text().alias("text")),
@@ -74,8 +95,8 @@ def _scan(texts: pa.Array) -> Columns:
 
 
 def _spans(text: str) -> list[Span]:
-    spans = [*_pattern_matches(text), *_private_keys(text), *_signed_tokens(text)]
-    return sorted(spans, key=lambda span: span[1])
+    finders = _pattern_matches, _private_keys, _keys_in_encoded_files, _signed_tokens
+    return sorted((span for find in finders for span in find(text)), key=lambda span: span[1])
 
 
 def _pattern_matches(text: str) -> Iterator[Span]:
@@ -95,8 +116,7 @@ def _signed_tokens(text: str) -> Iterator[Span]:
 def _private_keys(text: str) -> Iterator[Span]:
     """Candidates within one stream of digits share it, so the time is linear in the text."""
     for encoding, beginnings in _KEY_BEGINNINGS.items():
-        beginning = re.compile("|".join(beginnings).replace(" ", f"{encoding.gap}+"), re.ASCII)
-        stream, at = None, 0
+        beginning, stream, at = _any_of(beginnings, encoding), None, 0
         while candidate := beginning.search(text, at):
             start, at = candidate.start(), candidate.start() + 1
             if stream is None or start >= stream.end:
@@ -105,3 +125,21 @@ def _private_keys(text: str) -> Iterator[Span]:
                 data = stream.from_place(start)
                 kind, size = read_private_key(data)
                 yield kind, start, (at := data.place_after(size))
+
+
+def _keys_in_encoded_files(text: str) -> Iterator[Span]:
+    """A stream is decoded at most once for each of the four ways in which its digits can group."""
+    stream, groupings = None, set()
+    for armour in _any_of(_ENCODED_ARMOUR, BASE64).finditer(text):
+        if stream is None or armour.start() >= stream.end:
+            stream, groupings = DigitStream(text, armour.start(), BASE64), set()
+        file = stream.from_place(armour.start())
+        if file.first % 4 not in groupings:
+            groupings.add(file.first % 4)
+            for kind, start, end in _private_keys(file[0 : len(file)].decode("latin-1")):
+                yield kind, file.place_of(start), file.place_after(end)
+
+
+@cache
+def _any_of(beginnings: tuple[str, ...], encoding: Encoding) -> re.Pattern:
+    return re.compile("|".join(beginnings).replace(" ", f"{encoding.gap}+"), re.ASCII)

@@ -44,6 +44,31 @@ def ssh_strings(*strings):
     return b"".join(len(string).to_bytes(4) + string for string in strings)
 
 
+def packet(tag, *members, legacy=False):
+    body = b"".join(members)
+    if legacy:
+        wide = len(body) > 255
+        return bytes([0x80 | tag << 2 | wide]) + len(body).to_bytes(1 + wide) + body
+    if len(body) > 8383:
+        return bytes([0xC0 | tag, 255]) + len(body).to_bytes(4) + body
+    length = bytes([len(body)]) if len(body) < 192 else (len(body) - 192 + 0xC000).to_bytes(2)
+    return bytes([0xC0 | tag]) + length + body
+
+
+def pgp_numbers(*sizes):
+    return b"".join((8 * size - 1).to_bytes(2) + noise(size) for size in sizes)
+
+
+def pgp_key(version, algorithm, public, secret, tags=(5, 7), legacy=False, photo=9):
+    """A key, a user, a photo and a subkey; all but the first are followed by a signature."""
+    head = bytes([version]) + noise(4) + bytes([algorithm])
+    fields = head, len(public).to_bytes(4) * (version > 4), public, secret
+    signature = 2, bytes([version, 0x13, algorithm]), noise(70)
+    bound = (13, b"Nobody <nobody@example.org>"), (17, noise(photo)), (tags[1], *fields)
+    packets = [(tags[0], *fields), *(each for part in bound for each in (part, signature))]
+    return b"".join(packet(*each, legacy=legacy and each[0] < 16) for each in packets)
+
+
 def encoded(data):
     return base64.b64encode(data).decode()
 
@@ -61,6 +86,7 @@ def spans_in(spark, texts):
 CURVE = der(0x30, der(0x06, bytes.fromhex("2b6570")))
 PASSWORD_SCHEME = der(0x30, der(0x06, bytes.fromhex("2a864886f70d01050d")), der(0x30))
 SSH_HEAD = b"openssh-key-v1\0" + ssh_strings(b"none", b"none", b"") + (1).to_bytes(4)
+PGP_POINT = bytes.fromhex("092b06010401da470f01") + pgp_numbers(33)
 KEYS = {
     "rsa_key": der(0x30, der(2, b"\0"), *(der(2, noise(64 + n)) for n in range(8))),
     "dsa_key": der(0x30, der(2, b"\0"), *(der(2, noise(20 + n)) for n in range(5))),
@@ -68,6 +94,7 @@ KEYS = {
     "pkcs8_key": der(0x30, der(2, b"\0"), CURVE, der(4, der(4, noise(32)))),
     "encrypted_key": der(0x30, PASSWORD_SCHEME, der(4, noise(200))),
     "ssh_key": SSH_HEAD + ssh_strings(noise(51), noise(137)),
+    "pgp_key": pgp_key(4, 1, pgp_numbers(256, 3), b"\xfe" + noise(700), legacy=True),
 }
 
 
@@ -181,11 +208,62 @@ def test_a_credentials_file(spark):
     assert found == [("pkcs8_key", in_json(body)), ("signed_token", bearer)]
 
 
+@pytest.mark.parametrize("legacy", [False, True])
+@pytest.mark.parametrize(
+    "version, algorithm, public, secret",
+    [
+        (4, 1, pgp_numbers(512, 3), b"\0" + pgp_numbers(512, 256, 256, 256) + noise(2)),
+        (4, 17, pgp_numbers(256, 32, 256, 256), b"\xfe" + noise(80)),
+        (4, 22, PGP_POINT, b"\0" + pgp_numbers(32) + noise(2)),
+        (4, 19, PGP_POINT, b"\xff" + noise(170)),
+        (6, 27, noise(32), b"\0" + noise(32)),
+    ],
+    ids=["rsa", "dsa", "eddsa", "ecdsa", "version 6"],
+)
+def test_secret_pgp_keys_are_told_from_public_ones(version, algorithm, public, secret, legacy):
+    key = pgp_key(version, algorithm, public, secret, legacy=legacy)
+    for written in (wrapped(encoded(key), 64), key.hex()):
+        assert confirmed(f"Version: 1\n\n{written}\n=AbCd\n-----") == [("pgp_key", written)]
+    lookalikes = [
+        pgp_key(version, algorithm, public, b"", (6, 14), legacy),
+        pgp_key(version, algorithm, public, b"", legacy=legacy),
+        pgp_key(version, 99, public, secret, legacy=legacy),
+        key[: len(public) + 20],
+    ]
+    assert not any(confirmed(encoded(each)) for each in lookalikes)
+
+
+def armoured(content, label="PRIVATE KEY"):
+    return f"-----BEGIN {label}-----\n{wrapped(encoded(content), 64)}\n-----END {label}-----\n"
+
+
+@pytest.mark.parametrize("lead", range(3))
+@pytest.mark.parametrize("quoting", [str, in_json])
+def test_an_armoured_key_that_was_encoded_again(lead, quoting):
+    for kind, key in KEYS.items():
+        file, body = " " * lead + quoting(armoured(key)), quoting(wrapped(encoded(key), 64))
+        start, digits = file.index(body), encoded(file.encode())
+        own = digits[start * 4 // 3 : -(-(start + len(body)) * 4 // 3)]
+        assert confirmed(f"é tls.key: {digits}\n") == [(kind, own)]
+        ((found, lines),) = confirmed(wrapped(digits, 5))
+        assert (found, lines.replace("\n", "")) == (kind, own) and lines == lines.strip()
+
+
+def test_encoded_armour_alone_is_no_secret_and_is_quick_to_pass():
+    public = armoured(der(0x30, CURVE, der(3, noise(33)))).encode()
+    line, key = encoded(public).rstrip("="), encoded(armoured(KEYS["ec_key"]).encode())
+    text = "".join(f"{'x' * (n % 7)} {line}\n" for n in range(1_000_000 // len(line)))
+    started = time.process_time()
+    assert [kind for kind, _ in confirmed(text + key)] == ["ec_key"]
+    assert time.process_time() - started < 4
+
+
 @pytest.mark.parametrize("size", [46_000, 1_000_001])
 def test_keys_of_any_length(size):
     long_keys = {
         "ssh_key": SSH_HEAD + ssh_strings(noise(51), noise(size)),
         "encrypted_key": der(0x30, PASSWORD_SCHEME, der(4, noise(size))),
+        "pgp_key": pgp_key(6, 27, noise(32), b"\0" + noise(32), photo=size),
     }
     for kind, key in long_keys.items():
         for written in (wrapped(encoded(key), 70), wrapped(key.hex().upper(), 32)):
