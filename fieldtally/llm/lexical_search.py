@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, count
+from numbers import Integral
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,13 @@ class Scoring:
     k1: int = 8
     b: int = 90
 
+    def __post_init__(self) -> None:
+        # Outside these ranges an impact can be negative, and the score bounds would not hold.
+        if self.k1 < 0 or not 0 <= self.b <= 100:
+            raise ValueError("k1 must be at least 0, and b between 0 and 100")
+        if not isinstance(self.k1, Integral) or not isinstance(self.b, Integral):
+            raise ValueError("k1 and b are whole tenths and hundredths: 12 and 75 for 1.2 and 0.75")
+
     def damping(self, lengths: np.ndarray, documents: int, terms: int) -> np.ndarray:
         """``k1 * (1 - b + b * length / mean length)`` in thousandths."""
         relative = self.b * lengths.astype(object) * documents // max(terms, 1)
@@ -108,13 +116,16 @@ def rank_documents(
     # Lists that no query will read need not be built.
     fits = (seen["size"] or 0) <= MAX_VOCABULARY_BYTES
     vocabulary = terms.toArrow()["term"].combine_chunks() if fits else None
-    return search(build_index(docs, scoring, vocabulary), queries, k)
+    return search(_index_under(vocabulary, docs, scoring), queries, k)
+
+
+def build_index(docs: DataFrame, scoring: Scoring = Scoring()) -> Index:
+    """Index every document under all its terms, so that any query can be answered."""
+    return _index_under(None, docs, scoring)
 
 
-def build_index(
-    docs: DataFrame, scoring: Scoring = Scoring(), vocabulary: pa.Array | None = None
-) -> Index:
-    """Index every document: under all its terms, or under those in ``vocabulary``."""
+def _index_under(vocabulary: pa.Array | None, docs: DataFrame, scoring: Scoring) -> Index:
+    """With a ``vocabulary``, the index is right only for queries that have no other terms."""
     texts = docs.select("doc_id", whole_text().cast("binary").alias("text"))
     lengths = measure_texts(texts.select("text"), lambda text: [_find_terms(text)[0]], "n long")
     documents, terms = lengths.selectExpr("count_if(n > 0)", "coalesce(sum(n), 0)").first()
@@ -131,8 +142,8 @@ def build_index(
 
 def search(index: Index, queries: DataFrame, k: int, query_block: int = QUERY_BLOCK) -> DataFrame:
     """``rank_documents`` on an index. A task holds about ``query_block`` queries at most."""
-    if k < 1:
-        raise ValueError("k must be at least 1")
+    if k < 1 or query_block < 1:
+        raise ValueError("k and query_block must be at least 1")
     blocks = max(math.ceil(queries.count() / query_block), 1)
     asked = (
         _query_terms(queries)

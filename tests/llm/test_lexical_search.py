@@ -96,6 +96,12 @@ def test_many_shards_and_blocks_of_queries(spark, without_broadcasts):
     assert bag(ranked) == plain_ranking(docs, queries, 5, 12, 75)
 
 
+@pytest.mark.parametrize("k1, b", [(1.2, 0.75), (-1, 90), (8, 101)])
+def test_settings_that_would_give_wrong_ranks_are_refused(k1, b):
+    with pytest.raises(ValueError, match="k1"):
+        Scoring(k1, b)
+
+
 def test_ties_case_and_terms_of_no_weight(spark):
     docs = [(n, "every_one") for n in range(2000, 9, -1)] + [(2, "Été every"), (1, "every éTé")]
     docs += [(None, "every twin"), (7, "twin, EVERY"), (3, "every twin"), (3, "every twin")]
