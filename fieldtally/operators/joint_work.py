@@ -66,10 +66,13 @@ def unlisted_companions(log: DataFrame, listed: DataFrame) -> DataFrame:
     - a replaced letter: both names are the same without the letter at that place;
     - a dropped letter: the companion is the listed name without one of its letters;
     - an added letter: the listed name is the companion without one of its letters.
+
+    Both joins are sort-merge joins. Spark sizes the list and its keys by the compressed file, which
+    is hundreds of times smaller than the keys, and would broadcast them.
     """
     items = log.select(F.explode(split_names("work_with")).alias("rep_name"))
     mentioned = items.groupBy("rep_name").agg(F.count("*").alias("mentions"))
-    unlisted = materialize(mentioned.join(listed, "rep_name", "left_anti"))
+    unlisted = materialize(mentioned.join(listed.hint("merge"), "rep_name", "left_anti"))
 
     index = (
         _edit_keys(listed, unlisted, whole="added", shortened="dropped")
@@ -78,7 +81,7 @@ def unlisted_companions(log: DataFrame, listed: DataFrame) -> DataFrame:
     )
     probes = _edit_keys(unlisted, listed, whole="dropped", shortened="added")
     return (
-        probes.join(index, ["edit", "rest"], "left")
+        probes.join(index.hint("merge"), ["edit", "rest"], "left")
         .groupBy(F.col("rep_name").alias("companion"), "mentions")
         .agg(total("names").alias("candidates"), F.min("first_name").alias("suggestion"))
     )

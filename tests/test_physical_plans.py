@@ -101,6 +101,11 @@ def test_a_busy_pair_is_split_when_visits_meet_the_lists(spark, make):
     assert "skew=true" in plans_run(session, off_list.collect)[-1]
 
 
+def test_neither_the_name_list_nor_its_typo_keys_are_broadcast(spark, tiny_dir):
+    plans = plans_run(spark, lambda: manager_cards.unlisted_companions(spark, tiny_dir).collect())
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_leave_days_are_computed_once(spark, tiny_dir):
     plans = plans_run(spark, lambda: leave.leave_days(spark, tiny_dir).collect())
     assert sum("masters.parquet" in plan for plan in plans) == 1
