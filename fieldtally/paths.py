@@ -33,6 +33,13 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def mounted_path(spark: SparkSession, location: str) -> str | None:
+    """The operating system's own path for a location; None if it lies in any other store."""
+    file_system, path = resolve(spark, location)
+    uri = file_system.makeQualified(path).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """Hadoop's ``FileSystem`` and ``Path`` for a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from fieldtally.functions.evaluation import computed_once
 from fieldtally.functions.payloads import csv_header
 from fieldtally.paths import escape_glob, is_folder
-from fieldtally.sinks.overwrite import overwriting
 from fieldtally.sinks.partitioned import folder_name, key_folder
+from fieldtally.sinks.small_files import read_small_files, write_small_files
 from fieldtally.sources.csv_files import scan_csv
-from fieldtally.workspace import shuffle_partitions
 
 _FOLDERS = ["for_workbook", "for_sheet"]
 
@@ -33,9 +32,7 @@ def csv_line(cells: Column) -> Column:
 
 def write_workbooks(lines: DataFrame, path: str) -> None:
     """Write the ``text`` of each ``workbook`` and ``sheet`` in ``order``, replacing them all."""
-    placed = _with_folders(lines).repartition(shuffle_partitions(lines.sparkSession), *_FOLDERS)
-    ordered = placed.sortWithinPartitions(*_FOLDERS, "order").select(*_FOLDERS, "text")
-    overwriting(ordered, path).option("maxRecordsPerFile", 0).partitionBy(*_FOLDERS).text(path)
+    write_small_files(_with_folders(lines), path, _FOLDERS, "order")
 
 
 def read_workbooks(contents: DataFrame, path: str) -> DataFrame:
@@ -44,11 +41,7 @@ def read_workbooks(contents: DataFrame, path: str) -> DataFrame:
     Folder names cannot be turned back into names, so ``contents`` lists each ``workbook`` and
     ``sheet`` that is expected. Its columns are null for any other sheet.
     """
-    reader = contents.sparkSession.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load(escape_glob(path)).select(
-        *(F.regexp_extract("path", f".*/{name}=([^/]*)/", 1).alias(name) for name in _FOLDERS),
-        F.col("content").alias("payload"),
-    )
+    files = read_small_files(contents.sparkSession, path, _FOLDERS)
     sheets = files.join(_with_folders(contents), _FOLDERS, "left").drop(*_FOLDERS)
     return sheets.withColumn("header", computed_once(csv_header(F.col("payload"))))
 
