@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,7 @@ from fieldtally.functions.predicates import present
 from fieldtally.operators.ordering import cumulate, quantile
 from fieldtally.operators.relational import union_tables
 from fieldtally.settings import TIERS
-from fieldtally.workspace import materialize
+from fieldtally.workspace import materialize, partitions_for
 
 # The account comes first because Spark's sorts are fastest when the first key tells rows apart.
 _PAIR = ("account_id", "employee_code")
@@ -22,6 +23,9 @@ _PAIR = ("account_id", "employee_code")
 # 2**14 registers give a standard error of 0.8%, in sketches of at most 8 KB.
 _SKETCH_BITS = 14
 
+# This much of a compressed table is up to a million calls, whose groups take a few hundred MB.
+_VISIT_BYTES_PER_TASK = 8 << 20
+
 
 def list_spells(assignments: DataFrame) -> DataFrame:
     """Per employee and account, the ``spells`` during which the account was on the list.
@@ -59,25 +63,37 @@ def off_list_visits(visits: DataFrame, assignments: DataFrame) -> DataFrame:
 def shared_doctors(visits: DataFrame) -> DataFrame:
     """Accounts that several divisions called on in a month, and the days on which they clashed.
 
-    One aggregation reduces the calls per division and per employee before they meet at the account,
-    so even a catch-all account brings together only a few counts and one row for each division.
+    The calls are reduced in three steps: copies meet, then an employee's calls on the account, then
+    its divisions. A task passes on one row per group, so even a catch-all account or a shared login
+    brings together only a few rows from each task. There are nearly as many groups as calls, so the
+    number of tasks follows the size of the table, and a task's memory does not.
     """
     keys = ["account_id", "month_start"]
-    calls = (
-        visits.where(present("account_id", "division", "work_date"))
-        .select("visit_id", "account_id", "division", "employee_code", "work_date")
+    call = ["account_id", "visit_id", "division", "employee_code", "work_date"]
+    tasks = partitions_for(visits, _VISIT_BYTES_PER_TASK)
+    delivered = visits.where(present("account_id", "division", "work_date")).select(*call)
+    by_employee = (
+        _in_lanes(delivered, call, tasks)
         .distinct()
         .withColumn("month_start", month_of("work_date"))
+        .groupBy(*keys, "employee_code", "division", "lane")
+        .agg(F.count("*").alias("calls"), days_mask("work_date").alias("days"))
     )
-    parties = ["division", "employee_code"]
-    by_party = calls.groupingSets([[*keys, party] for party in parties], *keys, *parties).agg(
-        F.count("*").alias("calls"), days_mask("work_date").alias("days")
-    )
-    of_division = present("division")
-    accounts = by_party.groupBy(*keys).agg(
-        F.collect_list(F.when(of_division, F.struct("division", "days"))).alias("by_division"),
-        F.count("employee_code").alias("employees"),
-        F.sum(F.when(of_division, F.col("calls"))).alias("calls"),
+
+    # An employee who called for several divisions is counted under the first of them alone.
+    own_rows = Window.partitionBy(*keys, "employee_code", "lane").orderBy("division")
+    counted = present("employee_code") & (F.row_number().over(own_rows) == 1)
+    counts = [F.sum(name).alias(name) for name in ("employees", "calls")]
+
+    def per_division(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys, "division", "lane").agg(*counts, F.bit_or("days").alias("days"))
+
+    employees = _in_lanes(by_employee, [*keys, "employee_code"], tasks)
+    shares = per_division(employees.withColumn("employees", counted.cast("long")))
+    accounts = (
+        per_division(_in_lanes(shares, keys, tasks))
+        .groupBy(*keys, "lane")
+        .agg(*counts, F.collect_list(F.struct("division", "days")).alias("by_division"))
     )
     return accounts.where(F.size("by_division") > 1).select(
         *keys,
@@ -160,6 +176,12 @@ def visit_gaps(visits: DataFrame) -> DataFrame:
     )
 
 
+def _in_lanes(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Shuffle by ``keys`` to a ``lane`` per task. Grouping within lanes needs no other shuffle."""
+    lane = F.pmod(F.xxhash64(*keys), F.lit(tasks)).cast("int")
+    return rows.withColumn("lane", lane).repartitionById(tasks, "lane")
+
+
 def _days_in_several(masks: str) -> Column:
     """The mask of the days that occur in at least two of an array of masks."""
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import uuid
 from collections.abc import Callable, Iterator
@@ -18,6 +19,12 @@ from fieldtally.paths import escape_glob, resolve
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
+# The size that Spark gives a source which it knows nothing about.
+_UNKNOWN_BYTES = 2**63 - 1
+
+# Beyond this, a shuffle's own bookkeeping costs more than larger tasks do by spilling.
+_MOST_PARTITIONS = 2**15
+
 
 class UnsharedStorageError(OSError):
     """The folder for intermediate results is not one that all machines of the cluster see."""
@@ -95,6 +102,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(rows: DataFrame, bytes_per_task: int) -> int:
+    """Enough partitions to give each ``bytes_per_task`` of the sources that ``rows`` are read from.
+
+    Adaptive execution merges small partitions, but never splits the large ones of an aggregation.
+    The result is never below the session's setting, which also serves for sources of unknown size.
+    """
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size()))
+    needed = math.ceil(sum(size for size in sizes if size < _UNKNOWN_BYTES) / bytes_per_task)
+    return max(shuffle_partitions(rows.sparkSession), min(needed, _MOST_PARTITIONS))
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent actions concurrently, so that a small write never idles the cluster.
 

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from fieldtally.operators.joins import lookup
-from fieldtally.operators.visit_patterns import off_list_visits
+from fieldtally.operators.visit_patterns import off_list_visits, shared_doctors
 from fieldtally.paths import is_file
 from fieldtally.plans import (
     coverage,
@@ -19,8 +19,14 @@ from fieldtally.plans import (
 )
 from fieldtally.plans.month import Month
 from fieldtally.settings import SCORED_ROLES
-from fieldtally.workspace import materialize, run_together, scratch_scope, shared_root
-from tests.compare import plans_run
+from fieldtally.workspace import (
+    materialize,
+    run_together,
+    scratch_scope,
+    shared_root,
+    shuffle_partitions,
+)
+from tests.compare import assert_rows, plans_run
 
 UNSCALABLE = ("CartesianProduct", "NestedLoopJoin", "Python", "InPandas")
 
@@ -101,6 +107,31 @@ def test_a_busy_pair_is_split_when_visits_meet_the_lists(spark, make):
     assert "skew=true" in plans_run(session, off_list.collect)[-1]
 
 
+def test_a_larger_table_gets_more_tasks_to_find_shared_doctors(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    tasks = []
+    for calls in (600, 360_000):
+        session.range(calls).selectExpr(
+            "id AS visit_id",
+            "id % 2 AS account_id",
+            "string(id % 3) AS division",
+            "nullif(string(id % 5), '0') AS employee_code",
+            "DATE '2025-11-03' + int(id % 7) AS work_date",
+            "sha2(string(id), 256) AS brand",
+        ).write.parquet(f"{tmp_path}/{calls}", compression="none")
+        shared = shared_doctors(session.read.parquet(f"{tmp_path}/{calls}")).drop("month_start")
+        assert_rows(shared, [(account, ["0", "1", "2"], 4, calls // 2, 7) for account in (0, 1)])
+        tasks.append(shared.rdd.getNumPartitions())
+    assert tasks[0] == 1 and tasks[1] >= 3
+
+
+def test_calls_of_unknown_size_get_the_tasks_that_the_session_sets(spark, make):
+    calls = make("visits", {})
+    shared = shared_doctors(spark.createDataFrame(calls.rdd, calls.schema))
+    assert shared.rdd.getNumPartitions() == shuffle_partitions(spark)
+
+
 def test_neither_the_name_list_nor_its_typo_keys_are_broadcast(spark, tiny_dir):
     plans = plans_run(spark, lambda: manager_cards.unlisted_companions(spark, tiny_dir).collect())
     assert plans and not any("BroadcastExchange" in plan for plan in plans)
