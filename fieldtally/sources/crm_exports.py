@@ -23,36 +23,36 @@ def id_column(name: str) -> str:
 
 
 def parse_exports(pages: DataFrame) -> DataFrame:
-    """A row per record of the known objects, which is in the column named after its object.
+    """A row per page of the known objects, with its records in the column named after its object.
 
-    ``position`` counts a page's records from 1. A page without any keeps one row, where it is null;
-    so does a page that is not ``readable`` as a whole.
+    They are null if the page is not ``readable`` as a whole. Pages stay whole so that, once they
+    are stored, reading one object's records does not mean stepping over those of all the others.
     """
     page = ["file_id", "object_name", "export_name", "page_no"]
     lists = (_of_object(name, page_records(_record_type(name))).alias(name) for name in CRM_OBJECTS)
     readable = F.expr(" OR ".join(f"{name} IS NOT NULL" for name in CRM_OBJECTS))
-    records = F.arrays_zip(*(F.coalesce(name, F.array()).alias(name) for name in CRM_OBJECTS))
-    return (
-        _known(pages)
-        .select(*page, *lists)
-        .withColumn("readable", readable)
-        .select(*page, "readable", F.posexplode_outer(records).alias("index", "record"))
-        .selectExpr(*page, "readable", "index + 1 AS position", "record.*")
-    )
+    return _known(pages).select(*page, *lists).withColumn("readable", readable)
+
+
+def record_count() -> Column:
+    """The number of records on a parsed page; 0 if it is unreadable."""
+    return F.coalesce(*map(F.array_size, CRM_OBJECTS), F.lit(0))
 
 
 def unreadable_pages(parsed: DataFrame) -> DataFrame:
-    return parsed.where("NOT readable").drop("readable", "position", *CRM_OBJECTS)
+    return parsed.where("NOT readable").drop("readable", *CRM_OBJECTS)
 
 
 def deliveries(parsed: DataFrame, name: str) -> DataFrame:
     """Each occurrence of an object's records that has an id, as a row of its table.
 
-    The table's columns are followed by ``file_id``, ``position`` and a count of ``deliveries``, 1.
+    The table's columns are followed by ``file_id``, the ``position`` in that page, from 1, and a
+    count of ``deliveries``, 1.
     """
-    columns = (f"{name}.{'.'.join(path)} AS {column}" for column, path in _paths(name).items())
-    records = parsed.where(F.col("object_name") == name)
-    rows = records.selectExpr(*columns, "file_id", "position", "1L AS deliveries")
+    columns = (f"record.{'.'.join(path)} AS {column}" for column, path in _paths(name).items())
+    pages = parsed.where(F.col("object_name") == name)
+    records = pages.select("file_id", F.posexplode(name).alias("index", "record"))
+    rows = records.selectExpr(*columns, "file_id", "index + 1 AS position", "1L AS deliveries")
     return rows.where(present(id_column(name)))
 
 

@@ -45,7 +45,7 @@ def crm_exports_feed(pages: DataFrame, folder: str) -> Feed:
 
     def apply(landed: DataFrame, batch: int) -> None:
         parsed = materialize(crm_exports.parse_exports(landed))
-        listed = parsed.groupBy(*_PAGE).agg(F.count("position").alias("records"))
+        listed = parsed.groupBy(*_PAGE).agg(F.sum(crm_exports.record_count()).alias("records"))
         with_records = ledger.upsert(listed, batch).where("records > 0")
         objects = with_records.select("object_name").distinct().collect()
         run_together(spark, *(partial(merge, parsed, name, batch) for (name,) in objects))

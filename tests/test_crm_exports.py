@@ -18,8 +18,15 @@ from fieldtally.plans import (
     scorecards_sql,
     visits_sql,
 )
-from fieldtally.sources.crm_exports import CRM_OBJECTS
+from fieldtally.sources.crm_exports import (
+    CRM_OBJECTS,
+    deliveries,
+    parse_exports,
+    record_count,
+    unreadable_pages,
+)
 from fieldtally.sources.tables import Tables, read_table
+from fieldtally.workspace import materialize
 from tests.builders import SCHEMAS, page, states
 from tests.compare import assert_rows, csv_lines, run_sql
 
@@ -166,6 +173,27 @@ def test_the_month_from_pages_equals_the_month_over_their_records(spark, small_d
     assert_rows(crm_exports.monthly_run_from_pages(spark, small_dir), expected)
 
 
+def test_an_object_is_read_without_the_records_of_the_others(make):
+    # Made-up pages: a long one, one with odd records, an empty one and one that is cut off.
+    odd = [{"roster_id": 7}, None, {"roster_id": None}, {"roster_id": 7, "territory": "T2"}]
+    pages = make(
+        "crm_exports",
+        {"object_name": "visits", "payload": page(*({"visit_id": n} for n in range(500)))},
+        {"object_name": "roster", "payload": json.dumps({"records": odd}).encode()},
+        {"object_name": "roster", "payload": page()},
+        {"object_name": "roster", "payload": b"{"},
+    )
+    parsed = materialize(parse_exports(pages))
+    assert_rows(
+        deliveries(parsed, "roster").select("roster_id", "file_id", "position"),
+        [(7, 2, 1), (7, 2, 4)],
+    )
+    assert deliveries(parsed, "visits").count() == 500
+    assert deliveries(parsed, "masters").count() == 0
+    assert_rows(unreadable_pages(parsed).select("file_id", "object_name"), [(4, "roster")])
+    assert_rows(parsed.select("file_id", record_count()), [(1, 500), (2, 4), (3, 0), (4, 0)])
+
+
 @pytest.mark.parametrize("operation", [record_changes, replace_records])
 def test_a_small_export_shuffles_few_stored_rows(spark, small_dir, without_broadcasts, operation):
     stored = read_table(spark, small_dir, "visits")
