@@ -26,7 +26,7 @@ def summarize_leaders(month: Month, figures: DataFrame) -> DataFrame:
     """The month's leadership summary, from scorecard figures that may repeat an employee."""
     team, stored = run_together(
         month.spark,
-        lambda: materialize(month.team),
+        lambda: month.stored_team,
         lambda: materialize(figures.select("employee_code", *leadership.TEAM_FIGURES).distinct()),
     )
     rollups = leadership.team_rollups(team, stored)

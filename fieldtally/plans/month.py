@@ -170,6 +170,11 @@ class Month:
         excluded = self.settings.unsummarized_divisions
         return hierarchy.team_hierarchy(self.roster, self.nodes, excluded)
 
+    @cached_property
+    def stored_team(self) -> DataFrame:
+        """``team`` for jobs that read it more than once, so that they climb the hierarchy once."""
+        return materialize(self.team)
+
     def effort(self, activities: Breakdown | None = None) -> DataFrame:
         """Days and calls per employee, with the tour plan applied if the plan company is scored."""
         totals = effort_totals(self.reports, activities=activities).drop("reports")

@@ -20,7 +20,7 @@ from fieldtally.plans.visits import count_focus_calls, publish_focus_calls
 from fieldtally.settings import DEFAULTS, MANAGER_ROLES, REP, Settings
 from fieldtally.sinks.datasets import CsvDataset
 from fieldtally.sources.tables import Tables
-from fieldtally.workspace import output_folder, run_together
+from fieldtally.workspace import materialize, output_folder, run_together
 
 Written = dict[str, list[CsvDataset]]
 
@@ -65,6 +65,9 @@ class MonthlyRun:
         plans = ["tour_plan"] if self.month.settings.uses_tour_plan else []
         sheets = ["org_nodes"] if Outputs.LEADERSHIP in outputs else []
         self.month.check_inputs(*plans, *sheets)
+        if Outputs.EXTRACTS in outputs and outputs & _FROM_SCORECARDS:
+            # The leave detail and the scorecards would each count these days for themselves.
+            self.month.leave_days = materialize(self.month.leave_days)
         jobs = {
             _FROM_SCORECARDS: partial(self._score, outputs),
             Outputs.FOCUS_CALLS: self._focus_calls,

@@ -42,10 +42,10 @@ def restate_month(
         merged = merge_tables(tables, pages, output_dir) | {"org_nodes": tables["org_nodes"]}
         run = MonthlyRun(merged, output_dir, settings)
         run.publish()
-        return audited_figures(run.scorecards, run.focus_calls)
+        return audited_figures(run.scorecards, run.focus_calls, run.month.stored_team)
 
     def recompute() -> DataFrame:
-        return audited_figures(Scorecards(before), count_focus_calls(before))
+        return audited_figures(Scorecards(before), count_focus_calls(before), before.team)
 
     ledger = materialize(restated_figures(*run_together(before.spark, recompute, republish)))
     in_order = ledger.orderBy("dataset", "subject", "figure")
@@ -53,14 +53,14 @@ def restate_month(
     return ledger
 
 
-def audited_figures(scorecards: Scorecards, focus_calls: DataFrame) -> DataFrame:
+def audited_figures(scorecards: Scorecards, focus_calls: DataFrame, team: DataFrame) -> DataFrame:
     """The figures that people are judged by, from representatives up to national teams."""
 
     def of_roles(*roles: str) -> DataFrame:
         return with_role(scorecards.rows, *roles).select(*scorecard_columns(roles[0]))
 
     by_employee = scorecards.rows.select("employee_code", *TEAM_FIGURES).distinct()
-    teams = team_rollups(scorecards.month.team, by_employee)
+    teams = team_rollups(team, by_employee)
     return union_tables(
         subject_figures(of_roles(REP), "rep_scorecard", ["roster_id"]),
         subject_figures(of_roles(*MANAGER_ROLES), "manager_scorecard", ["roster_id"]),

@@ -59,7 +59,7 @@ class Scorecards:
         sheets = {SHEET_NAMES[role]: self._sheet(role) for role in self.roles}
         overall = period_path(output_dir, "KPI", self.month.period)
         by_division = period_path(output_dir, "KPI by division", self.month.period)
-        reporting = reporting_divisions(self.rows)
+        reporting = materialize(reporting_divisions(self.rows))
         divisions, *whole = run_together(
             self.month.spark,
             partial(write_partitioned_reports, sheets, reporting, by_division, ["roster_id"]),

@@ -18,6 +18,7 @@ from fieldtally.plans import (
     visits,
 )
 from fieldtally.plans.month import Month
+from fieldtally.plans.monthly_run import MonthlyRun
 from fieldtally.settings import SCORED_ROLES
 from fieldtally.workspace import (
     materialize,
@@ -26,7 +27,8 @@ from fieldtally.workspace import (
     shared_root,
     shuffle_partitions,
 )
-from tests.compare import assert_rows, plans_run
+from tests.builders import nov
+from tests.compare import assert_rows, plans_run, rows_of
 
 UNSCALABLE = ("CartesianProduct", "NestedLoopJoin", "Python", "InPandas")
 
@@ -193,3 +195,26 @@ def test_the_shared_folder_is_the_checkpoint_folder_or_else_the_warehouse():
     assert shared_root(session) == "hdfs:/data"
     session.conf["spark.checkpoint.dir"] = "hdfs:/shared/"
     assert shared_root(session) == "hdfs:/shared"
+
+
+def test_a_monthly_run_works_out_shared_results_once(spark, make, tmp_path, plan_of):
+    dated = {"from_date": nov(3), "to_date": nov(4)}
+    repeated = {**dated, "request_id": 1}
+    tables = make.tables(
+        roster=[{}, {}, {"employee_code": None}, {"employee_code": "E2", "division": None}],
+        leave_requests=[dated, repeated, {**dated, "employee_code": None, "leave_type": None}],
+    )
+    run, fresh = MonthlyRun(tables, str(tmp_path)), Month(tables)
+    written = run.publish()
+    for stored, rows in [
+        (run.month.leave_days, fresh.leave_days),
+        (run.month.stored_team, fresh.team),
+    ]:
+        assert "Join" not in plan_of(stored)
+        assert_rows(stored, rows_of(rows))
+    assert_rows(written["leave_days"][0].read().select("days"), [(2,)] * 3)
+    assert_rows(written["rep_scorecard"][0].read().select("leaves"), [(4,), (4,), (0,), (0,)])
+
+    # One plan lists the divisions and one finds their empty sheets; no sheet lists them again.
+    plans = plans_run(spark, lambda: run.scorecards.publish_reports(str(tmp_path)))
+    assert sum("HashAggregate" in plan for plan in plans) == 2
