@@ -17,19 +17,37 @@ _BITS_PER_KEY = 64
 
 
 def screen(
-    rows: DataFrame, keys: DataFrame, on: str, key_count: int, max_bytes: int = MAX_BITMAP_BYTES
+    rows: DataFrame,
+    keys: DataFrame,
+    on: str,
+    key_count: int,
+    max_bytes: int = MAX_BITMAP_BYTES,
+    exact: bool = False,
 ) -> DataFrame:
     """Add ``suspect``: true for each row whose column ``on`` is among ``keys``, and for few others.
 
     The keys are hashed into a bitmap of at most ``max_bytes``, which is broadcast. Keys beyond its
     capacity only make more rows suspect; none is ever missed.
+
+    With ``exact`` each key is its own spot, and no other row is suspect. The keys must then be
+    whole numbers from 0, and the caller bounds their ``pages_taken``.
     """
-    bits = min(key_count * _BITS_PER_KEY, max_bytes * 8)
     key = F.col(on).try_cast(rows.schema[on].dataType.simpleString())
-    spot = F.pmod(F.xxhash64(key), max(math.ceil(bits / PAGE_BITS), 1) * PAGE_BITS)
+    hashed = F.pmod(F.xxhash64(key), hashed_pages(key_count, max_bytes) * PAGE_BITS)
+    spot = key if exact else hashed
     return mark_bits(rows, pack_bits(keys, spot), "suspect", spot)
 
 
+def hashed_pages(key_count: int, max_bytes: int = MAX_BITMAP_BYTES) -> int:
+    """The number of pages that ``screen`` hashes so many keys into."""
+    return max(math.ceil(min(key_count * _BITS_PER_KEY, max_bytes * 8) / PAGE_BITS), 1)
+
+
+def pages_taken(spot: Column) -> Column:
+    """Aggregate: about how many pages a bitmap of these spots has."""
+    return F.approx_count_distinct(F.shiftright(spot, _PAGE_SHIFT))
+
+
 def pack_bits(rows: DataFrame, spot: Column, owner: Column | None = None) -> DataFrame:
     """The pages of a bitmap with each row's ``spot`` set, or of one for each ``owner``."""
     digits = F.hex(F.bitmap_construct_agg(spot % PAGE_BITS))

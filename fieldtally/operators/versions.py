@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.predicates import present
-from fieldtally.operators.bitmaps import screen
+from fieldtally.operators.bitmaps import hashed_pages, pages_taken, screen
 from fieldtally.operators.relational import union_tables
 from fieldtally.workspace import materialize_measured
 
@@ -65,7 +65,7 @@ def record_changes(stored: DataFrame, arrived: DataFrame, key: str) -> DataFrame
     ``arrived`` has one row per key, and at least the columns of ``stored``, whose rows may repeat.
     What is shuffled follows the size of ``arrived``, however long the stored history is.
     """
-    arrived, stored, _ = _narrow(stored, arrived, key)
+    arrived, stored, *_ = _narrow(stored, arrived, key)
     compared = sorted(name for name in stored.columns if name != key)
     old, new = (
         rows.select(F.col(key).alias("record_id"), F.struct(*compared).alias(side))
@@ -84,21 +84,33 @@ def record_changes(stored: DataFrame, arrived: DataFrame, key: str) -> DataFrame
 def replace_records(stored: DataFrame, arrived: DataFrame, key: str) -> DataFrame:
     """``stored``, with each arrived record in place of all rows of its key, or added if new.
 
-    Rows that no arrived record concerns go from the scan to the output without a shuffle.
+    Rows that no arrived record concerns go from the scan to the output without a shuffle. A second
+    scan is needed only if the bitmap may have held back some of them by mistake.
     """
-    arrived, near, untouched = _narrow(stored, arrived, key)
+    arrived, near, untouched, exact = _narrow(stored, arrived, key)
+    if exact:
+        return union_tables(untouched, arrived)
     return union_tables(untouched, near.join(arrived.select(key), key, "left_anti"), arrived)
 
 
-def _narrow(stored: DataFrame, arrived: DataFrame, key: str) -> tuple[DataFrame, ...]:
-    """The arrived records; the stored rows that have their keys, with a few more; and the rest.
+def _narrow(
+    stored: DataFrame, arrived: DataFrame, key: str
+) -> tuple[DataFrame, DataFrame, DataFrame, bool]:
+    """The arrived records; the stored rows that have their keys; the rest; and if that is exact.
 
     The range of the keys lets the scan skip whole row groups, and a bitmap thins out the others.
+    Ids get a bit each where that takes no more room than hashing them, which lets a few more by.
     """
     arrived, seen = materialize_measured(
-        arrived.select(*stored.columns), keys=F.count("*"), low=F.min(key), high=F.max(key)
+        arrived.select(*stored.columns),
+        keys=F.count("*"),
+        low=F.min(key),
+        high=F.max(key),
+        pages=pages_taken(F.col(key).try_cast("long")),
     )
-    screened = screen(stored, arrived, key, seen["keys"])
+    is_id = all((key, "bigint") in rows.dtypes for rows in (stored, arrived))
+    exact = is_id and (seen["low"] or 0) >= 0 and seen["pages"] <= hashed_pages(seen["keys"])
+    screened = screen(stored, arrived, key, seen["keys"], exact=exact)
     is_near = F.col(key).between(seen["low"], seen["high"]) & F.col("suspect")
     near, untouched = screened.where(is_near), screened.where(~is_near.eqNullSafe(True))
-    return arrived, near.drop("suspect"), untouched.drop("suspect")
+    return arrived, near.drop("suspect"), untouched.drop("suspect"), exact

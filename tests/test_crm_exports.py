@@ -206,6 +206,32 @@ def test_a_small_export_shuffles_few_stored_rows(spark, small_dir, without_broad
     assert 0 < max(map(float, shuffled)) < 4 * arrived.count() < stored.count() / 100
 
 
+@pytest.mark.parametrize(("step", "scans"), [(1, 1), (2**40, 2)])
+def test_a_merge_scans_once_unless_the_ids_are_scattered(
+    spark, tmp_path, without_broadcasts, step, scans
+):
+    path = f"{tmp_path}/stored"
+    spark.range(100_000).selectExpr(f"id * {step} AS id", "'old' AS note").write.parquet(path)
+    stored = spark.read.parquet(path)
+    arrived = spark.range(0, 110_000, 10).selectExpr(f"id * {step} AS id", "'new' AS note")
+    merged = replace_records(stored, arrived, "id")
+    sources = merged._jdf.queryExecution().optimizedPlan().collectLeaves()
+    files = [list(sources.apply(at).relation().inputFiles()) for at in range(sources.size())]
+    assert sum(path in found[0] for found in files) == scans
+    assert_rows(merged.groupBy("note").count(), [("old", 90_000), ("new", 11_000)])
+
+
+@pytest.mark.parametrize(
+    "ids", [[], [None], [0, 5, 32_767, None], [32_768], [-5, -1], [2**63 - 1], [-(2**63), 5, 2**62]]
+)
+def test_a_merge_keeps_null_repeated_and_extreme_ids(make, ids):
+    held = [None, None, 0, 5, 5, 6, 6, -1, -5, -32_763, 32_767, 32_768, 32_773, -(2**63), 2**63 - 1]
+    old, new = [(n, "old") for n in held], [(n, "new") for n in ids]
+    stored, arrived = (make.frame("id bigint, note string", rows) for rows in (old, new))
+    kept = [row for row in old if row[0] is None or row[0] not in ids]
+    assert_rows(replace_records(stored, arrived, "id"), kept + new)
+
+
 def plain_merge(data_dir, folder):
     """The tables with the exports' records in them, written to a data folder."""
     folder.mkdir()
