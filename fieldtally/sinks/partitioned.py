card_cells: let tasks write and read the card files

Symptom: Most of the job's CPU went into creating, listing and opening a tiny Parquet file for each manager, not into the figures.
Evidence: With 3,601 managers, Spark's writer took 9 and its reader 8 of the 26 JVM CPU seconds, for 28,808 cells. Reading them back took 903 tasks, after a job that only listed the folders.
Fix: On a mounted file system, tasks write and read the Parquet files themselves, as they do for workbook sheets. The folders, the _SUCCESS marker and earlier outputs stay usable as they are. Any other store keeps Spark's writer and reader, and their cost.
Effect: at 1 GB of input CPU 1267 -> 406 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.21 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 5382 -> 1033 s, shuffle 2.21 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 1.31 GB, longest task 42 -> 13 s, peak JVM execution memory of a task 273 -> 273 MB; with hot keys, at 1 GB of input CPU 1759 -> 441 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.21 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -12,8 +12,8 @@ from fieldtally.operators.joins import lookup
 from fieldtally.operators.relational import union_tables
 from fieldtally.paths import escape_glob, is_folder
 from fieldtally.sinks.datasets import CSV_DIALECT, CsvDataset, report_layout
-from fieldtally.sinks.editions import write_part
 from fieldtally.sinks.overwrite import overwriting
+from fieldtally.sinks.small_files import read_small_tables, write_small_tables
 from fieldtally.workspace import shuffle_partitions
 
 
@@ -94,7 +94,7 @@ def write_keyed(rows: DataFrame, path: str, key: str, order: Sequence[str]) -> N
     folder = f"for_{key}"
     placed = rows.withColumn(folder, folder_name(F.col(key)))
     spread = placed.repartitionByRange(shuffle_partitions(rows.sparkSession), folder, *order)
-    write_part(spread.sortWithinPartitions(folder, *order), path, folder)
+    write_small_tables(spread.sortWithinPartitions(folder, *order), path, folder)
 
 
 def read_keyed(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
@@ -107,4 +107,4 @@ def read_keyed(spark: SparkSession, path: str, key: str, value: str) -> DataFram
 
 def read_all_keys(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Everything that ``write_keyed`` wrote."""
-    return spark.read.schema(schema).parquet(escape_glob(path), recursiveFileLookup=True)
+    return read_small_tables(spark, path, schema)

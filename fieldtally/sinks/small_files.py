@@ -1,4 +1,4 @@
-"""A small text file in each of very many partition folders, written and read in one job each.
+"""A small file in each of very many partition folders, written and read in one job each.
 
 On a mounted file system, Spark's writer and reader cost far more per file than a few lines do.
 Without its native library Hadoop starts a ``chmod`` process for every folder, file and checksum;
@@ -17,15 +17,24 @@ from itertools import batched, chain, groupby
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fieldtally.paths import escape_glob, mounted_path
+from fieldtally.sinks.editions import write_part
 from fieldtally.sinks.overwrite import overwriting
 from fieldtally.workspace import shuffle_partitions
 
 _ROWS_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 4 << 20
+_PIECES_PER_BATCH = 100
+
+# The footer entry from which Spark restores a table's exact types and column metadata.
+_SPARK_SCHEMA = "org.apache.spark.sql.parquet.row.metadata"
 
 
 def write_small_files(lines: DataFrame, path: str, folders: Sequence[str], order: str) -> None:
@@ -52,17 +61,40 @@ def read_small_files(spark: SparkSession, path: str, folders: Sequence[str]) ->
             *(F.regexp_extract("path", f".*/{name}=([^/]*)/", 1).alias(name) for name in folders),
             F.col("content").alias("payload"),
         )
+    schema = ", ".join([*(f"{name} string" for name in folders), "payload binary"])
+    return _outermost(spark, root, f"{folders[0]}=").mapInArrow(_file_reader(root, folders), schema)
+
+
+def write_small_tables(rows: DataFrame, path: str, folder: str) -> None:
+    """Write Parquet, a file for each task and value of ``folder``, replacing them all.
+
+    Each partition must be sorted by ``folder``, whose values must be results of ``folder_name``.
+    As with ``write_small_files``, only whole files appear and the marker comes last.
+    """
+    if root := mounted_path(rows.sparkSession, path):
+        rows = rows.mapInArrow(_table_writer(root, folder, rows.drop(folder).schema), rows.schema)
+    write_part(rows, path, folder)
+
+
+def read_small_tables(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of all files that ``write_small_tables`` wrote, without their folders."""
+    if not (root := mounted_path(spark, path)):
+        return spark.read.schema(schema).parquet(escape_glob(path), recursiveFileLookup=True)
+    nullable = schema.toNullable()
+    return _outermost(spark, root, "for_").mapInArrow(_table_reader(root, nullable), nullable)
+
+
+def _outermost(spark: SparkSession, root: str, prefix: str) -> DataFrame:
+    """The ``name`` of each folder in ``root`` that has the prefix, spread over all tasks."""
 
     def list_outermost(_: Iterable) -> Iterator:
         with os.scandir(root) as entries:
-            names = (entry.name for entry in entries if entry.name.startswith(f"{folders[0]}="))
+            names = (entry.name for entry in entries if entry.name.startswith(prefix))
             for some in batched(names, _ROWS_PER_BATCH):
                 yield pa.record_batch({"name": some})
 
     outermost = spark.range(1, numPartitions=1).mapInArrow(list_outermost, "name string")
-    schema = ", ".join([*(f"{name} string" for name in folders), "payload binary"])
-    spread = outermost.repartition(shuffle_partitions(spark), "name")
-    return spread.mapInArrow(_file_reader(root, folders), schema)
+    return outermost.repartition(shuffle_partitions(spark), "name")
 
 
 def _file_writer(root: str, folders: Sequence[str]) -> Callable[[Iterable], Iterator]:
@@ -108,3 +140,49 @@ def _file_reader(root: str, folders: Sequence[str]) -> Callable[[Iterable], Iter
             yield pa.RecordBatch.from_pylist(rows)
 
     return read_files
+
+
+def _table_writer(root: str, folder: str, schema: StructType) -> Callable[[Iterable], Iterator]:
+    """A function that writes Arrow batches, sorted by ``folder``, and returns no rows."""
+    columns = to_arrow_schema(schema.toNullable()).with_metadata({_SPARK_SCHEMA: schema.json()})
+
+    def runs_of(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
+        rows, start = batch.drop_columns(folder).cast(columns), 0
+        for value, same in groupby(batch[folder].to_pylist()):
+            length = len(list(same))
+            yield value, rows.slice(start, length)
+            start += length
+
+    def write_tables(batches: Iterable) -> Iterator:
+        # A task's own final name lets several share a folder, and a repeated attempt replace it.
+        draft, name = f".draft-{uuid.uuid4().hex}", f"part-{TaskContext.get().partitionId():05}"
+        runs = chain.from_iterable(map(runs_of, batches))
+        for value, own_runs in groupby(runs, lambda run: run[0]):
+            target = Path(root, f"{folder}={value}")
+            target.mkdir(parents=True, exist_ok=True)
+            with open(target / draft, "wb") as file, pq.ParquetWriter(file, columns) as writer:
+                for _, rows in own_runs:
+                    writer.write_batch(rows)
+            os.replace(target / draft, target / f"{name}.parquet")
+        yield from ()
+
+    return write_tables
+
+
+def _table_reader(root: str, schema: StructType) -> Callable[[Iterable], Iterator]:
+    """A function from Arrow batches of each folder's ``name`` to the rows of its files."""
+    columns, piece_rows = to_arrow_schema(schema), _ROWS_PER_BATCH // _PIECES_PER_BATCH
+
+    def pieces_of(name: str) -> Iterator[pa.RecordBatch]:
+        for part in Path(root, name).iterdir():
+            if part.name.startswith("part-"):
+                with pa.OSFile(str(part)) as file:
+                    yield from pq.ParquetFile(file).iter_batches(piece_rows, use_threads=False)
+
+    def read_tables(batches: Iterable) -> Iterator:
+        names = (name for batch in batches for name in batch["name"].to_pylist())
+        for pieces in batched(chain.from_iterable(map(pieces_of, names)), _PIECES_PER_BATCH):
+            rows = pa.Table.from_batches(pieces).select(columns.names).combine_chunks()
+            yield from rows.cast(columns).to_batches()
+
+    return read_tables
