fill_card_months: store a first edition's cells once

Symptom: Filling an empty card store wrote every cell to scratch storage twice before writing the cards.
Evidence: With no earlier cards to merge, the second scratch table held the same 254,649 cells as the first. Making and counting it read 509,298 rows.
Fix: Write a first edition from the cells already stored. Later editions still store their merge, so that its join runs once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1333 -> 587 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.20 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 5442 -> 1341 s, shuffle 3.10 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 1.27 GB, longest task 35 -> 12 s, peak JVM execution memory of a task 273 -> 273 MB; with hot keys, at 1 GB of input CPU 1309 -> 488 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.20 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -52,8 +52,11 @@ class CardStore:
         stored, cells = self.cells(), materialize(cells)
         outdated = F.col("column_no").isin(*clear_columns) & F.col("month_start").isNotNull()
         kept = stored.where(~outdated).join(cells.select(_ADDRESS), _ADDRESS, "left_anti")
-        edition = materialize(union_tables(kept, cells).to(stored.schema))
-        write_keyed(edition, f"{self.folder}/{self._edition() + 1}", "manager", _ADDRESS[1:])
+        edition = union_tables(kept, cells).to(stored.schema)
+        if previous := self._edition():
+            # The write reads its rows twice. A first edition is just the cells, stored above.
+            edition = materialize(edition)
+        write_keyed(edition, f"{self.folder}/{previous + 1}", "manager", _ADDRESS[1:])
 
     def _edition(self) -> int:
         return max(complete_parts(self.spark, self.folder), default=0)

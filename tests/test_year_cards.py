@@ -1,6 +1,7 @@
 """Cards that are filled month by month, and the check of the joint days behind them."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
@@ -9,6 +10,7 @@ from fieldtally.operators.joint_days import verify_joint_days
 from fieldtally.operators.joint_work import listed_names
 from fieldtally.operators.relational import MissingColumnsError
 from fieldtally.plans.manager_cards import fill_cards, publish_cards
+from fieldtally.sinks import card_store
 from tests.builders import nov
 from tests.compare import assert_rows, rows_of
 
@@ -55,6 +57,17 @@ def test_a_month_replaces_its_figures_and_nothing_else(make, tmp_path):
     )
 
 
+def test_a_first_edition_is_stored_once_and_keeps_odd_cells(spark, make, tmp_path):
+    schema = "manager string, row_no int, column_no int, value double"
+    odd = [*[("a", 2, 3, 1.0)] * 2, ("", 2, 3, None), (None, None, None, None)]
+    for rows in (odd, []):
+        store = card_store.CardStore(spark, f"{tmp_path}/{len(rows)}")
+        with patch.object(card_store, "materialize", wraps=card_store.materialize) as stored:
+            store.put(make.frame(schema, rows), clear_columns=[3])
+        assert_rows(store.cells().select(*CELL), rows)
+        assert stored.call_count == 1
+
+
 def test_a_single_card_follows_the_layout(make, tmp_path):
     inputs = make("manager_sheet", *SHEET[:3]), make("joint_work"), make("rep_names")
     cells = publish_cards(*inputs, str(tmp_path), LAYOUT).cells
